@@ -1,0 +1,49 @@
+"""The form of an answer, and the aggregates that several questions have in common."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+FIELD_SEPARATOR = "|"
+
+
+def answer(number: int, rows: DataFrame, response: Column | str) -> DataFrame:
+    """Rows of the report. With an aggregate as ``response`` there is exactly one."""
+    value = F.col(response) if isinstance(response, str) else response
+    return rows.select(F.lit(number).alias("id"), value.cast("string").alias("response"))
+
+
+def fields(*values: Column | str) -> Column:
+    """Several values as one response. A null is left out together with its separator."""
+    return F.concat_ws(FIELD_SEPARATOR, *values)
+
+
+def booking_sizes(tickets: DataFrame) -> DataFrame:
+    """Per booking its ``ticket_rows`` and its ``size``, the number of those that name a passenger."""
+    return tickets.groupBy("book_ref").agg(
+        F.count("passenger_id").alias("size"), F.count("*").alias("ticket_rows")
+    )
+
+
+def ticket_copies(tickets: DataFrame) -> DataFrame:
+    """Each ticket once, with its booking, its passenger and its number of ``copies``.
+
+    Multiplying by ``copies`` gives what a join of the repeated rows would, without making those rows.
+    """
+    return tickets.groupBy("ticket_no", "book_ref", "passenger_id").agg(F.count("*").alias("copies"))
+
+
+def ticket_segment_rows(tickets: DataFrame, ticket_flights: DataFrame) -> DataFrame:
+    """Per ticket with segments its booking, its passenger and the ``segments`` that its rows pair up to."""
+    per_ticket = ticket_flights.groupBy("ticket_no").count()
+    return (
+        ticket_copies(tickets)
+        .join(per_ticket, "ticket_no")
+        .select("book_ref", "passenger_id", (F.col("copies") * F.col("count")).alias("segments"))
+    )
+
+
+def flight_takings(ticket_flights: DataFrame) -> DataFrame:
+    """Per flight with sales its number of ``segments`` rows and the sum of their amounts, ``revenue``."""
+    return ticket_flights.groupBy("flight_id").agg(
+        F.count("*").alias("segments"), F.sum("amount").alias("revenue")
+    )
