@@ -1,25 +1,53 @@
 """Passenger names and JSON contact text in comparable form."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OK = "ok"
 MISSING = "missing"
 MALFORMED = "malformed"
 
+# A JSON object of nothing but strings without escapes.
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_MEMBER = f"{_PLAIN_STRING}: ?{_PLAIN_STRING}"
+_PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:, ?{_PLAIN_MEMBER})*+\}}\z"
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Variants keep the JSON type, which tells the string "123" from the number 123.
 _SEALED_CONTACT = "array<struct<phone: variant, email: variant, seal: string>>"
 
 
-def contact_columns(column: str) -> Column:
-    """Expands, inside a ``select``, to the columns ``state``, ``phone`` and ``email`` of contact text.
+def with_contact(rows: DataFrame, column: str) -> DataFrame:
+    """Add the ``state``, ``phone`` and ``email`` of the contact text in a column.
 
     ``state`` is 'missing' for null or blank text, 'ok' for a well-formed JSON object and 'malformed' for
     anything else. ``phone`` holds only the digits, ``email`` is trimmed and in lower case; each is null
     unless the object has it as a string that leaves something.
     """
     text = F.col(column)
+    # Nearly all contacts are plain, and matching them is several times faster than parsing them.
+    plain = _described(F.lit(OK), _plain_member(text, "phone"), _plain_member(text, "email"))
+    # As a generator over one element, the text is read once however often the columns are used.
+    members = F.inline(F.when(text.rlike(_PLAIN_OBJECT), F.array(plain)).otherwise(_parsed(text)))
+    return rows.select("*", members).withColumns(
+        {
+            "phone": _unless_empty(F.regexp_replace("phone", "[^0-9]+", "")),
+            "email": _unless_empty(F.lower(F.trim("email"))),
+        }
+    )
+
+
+def normal_name(column: str) -> Column:
+    """A name in upper case, trimmed, with single spaces; null if nothing is left."""
+    return _unless_empty(F.upper(F.regexp_replace(F.trim(column), " {2,}", " ")))
+
+
+def _plain_member(text: Column, name: str) -> Column:
+    return F.regexp_extract(text, f'"{name}": ?"([^"]*)"', 1)
+
+
+def _parsed(text: Column) -> Column:
+    """The description of any text, as an array of one element."""
     # Spark's parser stops after the first value and so overlooks trailing junk. Inside an array, a
     # seal that follows the text is reached only if the text is exactly one value.
     seal = F.xxhash64(text).cast("string")
@@ -29,21 +57,13 @@ def contact_columns(column: str) -> Column:
         contact = F.get(values, 0)
         well_formed = (F.size(values) == 2) & contact.isNotNull() & (F.get(values, 1)["seal"] == seal)
         state = F.when(well_formed, OK).when(F.trim(text) != "", MALFORMED).otherwise(MISSING)
-        phone = F.regexp_replace(_json_string(contact["phone"]), "[^0-9]+", "")
-        email = F.lower(F.trim(_json_string(contact["email"])))
-        return F.struct(
-            state.alias("state"),
-            F.when(well_formed, _unless_empty(phone)).alias("phone"),
-            F.when(well_formed, _unless_empty(email)).alias("email"),
-        )
+        return _described(state, *[F.when(well_formed, _json_string(contact[name])) for name in ("phone", "email")])
 
-    # As a generator over one element, the text is parsed once however often the columns are used.
-    return F.inline(F.transform(F.array(F.from_json(sealed, _SEALED_CONTACT, _STRICT_JSON)), describe))
+    return F.transform(F.array(F.from_json(sealed, _SEALED_CONTACT, _STRICT_JSON)), describe)
 
 
-def normal_name(column: str) -> Column:
-    """A name in upper case, trimmed, with single spaces; null if nothing is left."""
-    return _unless_empty(F.upper(F.regexp_replace(F.trim(column), " {2,}", " ")))
+def _described(state: Column, phone: Column, email: Column) -> Column:
+    return F.struct(state.alias("state"), phone.alias("phone"), email.alias("email"))
 
 
 def _json_string(value: Column) -> Column:

@@ -1,14 +1,11 @@
-"""Keeping stored flights up to date from the change feed.
-
-A change carries the flight's whole row. Changes arrive late and repeatedly, so only their own order counts:
-that of ``changed_at``, then ``change_id``.
-"""
+"""Keeping stored flights up to date from the change feed."""
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.changes import CHANGE_ORDER, is_delete
 from skyledger.jobs.extract_load import DEPARTURE_DATE, with_departure_date
 from skyledger.operators.batches import in_batches
 from skyledger.operators.extremes import latest_per_key
@@ -19,18 +16,12 @@ from skyledger.sources.schemas import FLIGHT_COLUMNS
 from skyledger.sources.tables import Source, read_table, read_tables
 from skyledger.sources.warehouse import Warehouse, in_partitions, partition_values
 
-CHANGE_ORDER = ("changed_at", "change_id")
-
 # Deleted flights stay in it, marked, so that an older change that comes late can't bring them back.
 MERGED_FLIGHTS = KeyedTable("flights_merged", "flight_id", CHANGE_ORDER)
 FLIGHTS_BY_DATE = "flights_by_date"
 STATUS_HISTORY = "flight_status_history"
 
 
-def is_delete() -> Column:
-    return F.col("change_type") == "delete"
-
-
 def flight_versions(changes: DataFrame) -> DataFrame:
     """Changes as versions of a flight: its columns, the change's order, and whether it is ``deleted``."""
     return changes.select(*FLIGHT_COLUMNS, *CHANGE_ORDER, is_delete().alias("deleted"))

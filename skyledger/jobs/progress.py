@@ -1,20 +1,28 @@
 """A lasting record of the steps that a job has finished, so that a later run can go on from there."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from skyledger.concurrency import side_by_side
 from skyledger.sources.warehouse import Warehouse
 
+# The states that a step passes through.
+STARTING = "starting"
 WRITTEN = "written"
 RECORDED = "recorded"
 
-# Told the step and its new state, first WRITTEN and then RECORDED.
+# Told the step and its new state. By raising an error it ends that step there.
 Observer = Callable[[str, str], None]
 
+# Steps by name that don't depend on each other.
+Phase = Mapping[str, Callable[[], object]]
+
 _log = logging.getLogger(__name__)
 
 
@@ -29,10 +37,11 @@ class ProgressRecord:
     warehouse: Warehouse
     table: str
 
-    def run(self, batch: str, steps: Mapping[str, Callable[[], object]], observer: Observer = log_progress) -> None:
-        """Do, in order, the steps not yet finished for ``batch``. Another ``batch`` than last time starts afresh.
+    def run(self, batch: str, phases: Sequence[Phase], observer: Observer = log_progress) -> None:
+        """Do the steps not yet finished for ``batch``. Another ``batch`` than last time starts afresh.
 
-        A step is recorded after it has finished, so one that was cut off is done again and must replace
+        The steps of a phase run side by side, and the next phase begins only if all of them succeeded. A
+        step is recorded after it has finished, so one that was cut off is done again and must replace
         whatever it wrote.
         """
         entries = self._entries(batch)
@@ -40,28 +49,32 @@ class ProgressRecord:
         begin = self.warehouse.append if entries else self.warehouse.overwrite
         begin(self.table, self._entry(batch, run, None))
         finished = {entry.step for entry in entries}
-        for step, action in steps.items():
-            if step in finished:
-                continue
+        one_writer = Lock()
+
+        def attempt(step: str, action: Callable[[], object]) -> None:
+            observer(step, STARTING)
             action()
             observer(step, WRITTEN)
-            self.warehouse.append(self.table, self._entry(batch, run, step))
+            with one_writer:
+                self.warehouse.append(self.table, self._entry(batch, run, step))
             observer(step, RECORDED)
 
+        for phase in phases:
+            open_steps = [partial(attempt, step, action) for step, action in phase.items() if step not in finished]
+            side_by_side(self.warehouse.spark, open_steps)
+
     def finished(self) -> DataFrame:
         """Each finished ``step`` with the number of the run that finished it, ``completed_in_run``."""
         steps = self.warehouse[self.table].where(F.col("step").isNotNull())
         return steps.groupBy("step").agg(F.max("run").alias("completed_in_run"))
 
-    def _entries(self, batch: str) -> list:
+    def _entries(self, batch: str) -> list[Row]:
         if self.table not in self.warehouse:
             return []
-        return self.warehouse[self.table].where(F.col("batch") == batch).collect()
+        return self.warehouse[self.table].where(F.col("batch") == batch).select("run", "step").collect()
 
     def _entry(self, batch: str, run: int, step: str | None) -> DataFrame:
-        return self.warehouse.spark.range(1, numPartitions=1).select(
-            F.lit(batch).alias("batch"),
-            F.lit(run).alias("run"),
-            F.lit(step).cast("string").alias("step"),
-            F.current_timestamp().alias("recorded_at"),
+        return self.warehouse.spark.sql(
+            "SELECT :batch AS batch, :run AS run, STRING(:step) AS step, current_timestamp() AS recorded_at",
+            {"batch": batch, "run": run, "step": step},
         )

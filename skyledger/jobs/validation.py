@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.contacts import MALFORMED, contact_columns
+from skyledger.functions.contacts import MALFORMED, with_contact
 from skyledger.functions.durations import duration_minutes
 from skyledger.functions.status import STATUSES, has_arrived, has_departed
 from skyledger.operators.joins import join_back
@@ -60,7 +60,7 @@ def contact_extract(spark: SparkSession, source: Source, target: Warehouse | Non
     is_malformed = F.col("state") == MALFORMED
     # Parsing comes before copies are removed, so only malformed text goes through the shuffle.
     contacts = (
-        tickets.select("ticket_no", contact_columns("contact_data"), "contact_data")
+        with_contact(tickets.select("ticket_no", "contact_data"), "contact_data")
         .withColumn("contact_data", F.when(is_malformed, F.col("contact_data")))
         .distinct()
     )

@@ -1,18 +1,23 @@
-"""The resumable load of the tables that the business report reads."""
+"""Loading the tables that the business report reads: resumably, and laid out for its joins."""
 
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.concurrency import side_by_side
 from skyledger.functions.numbers import or_zero
 from skyledger.jobs.progress import Observer, ProgressRecord, log_progress
-from skyledger.plans.report.questions import NEEDED_COLUMNS
+from skyledger.plans.facts import distinct_segments, distinct_tickets
+from skyledger.plans.report.inputs import NEEDED_COLUMNS
+from skyledger.session import shuffle_partitions
 from skyledger.sources.schemas import check_schema
-from skyledger.sources.tables import Source, read_table
-from skyledger.sources.warehouse import Warehouse
+from skyledger.sources.tables import Source, read_tables
+from skyledger.sources.warehouse import Buckets, Warehouse
 
 LOADED_TABLES = tuple(NEEDED_COLUMNS)
+TICKET_TABLES = ("tickets", "ticket_flights")
 PROGRESS_TABLE = "warehouse_load_progress"
 
 
@@ -24,9 +29,9 @@ def load_warehouse(
     ``batch`` names the delivery, for example by its date. A run with the same name as the last leaves the
     tables finished so far untouched and replaces the others.
     """
-    checked = {name: check_schema(read_table(spark, source, name), name) for name in LOADED_TABLES}
-    steps = {name: partial(target.overwrite, name, rows) for name, rows in checked.items()}
-    ProgressRecord(target, PROGRESS_TABLE).run(batch, steps, observer)
+    tables = zip(LOADED_TABLES, read_tables(spark, source, *LOADED_TABLES))
+    copies = {name: partial(target.overwrite, name, check_schema(rows, name)) for name, rows in tables}
+    ProgressRecord(target, PROGRESS_TABLE).run(batch, [copies], observer)
 
 
 def load_summary(target: Warehouse) -> DataFrame:
@@ -46,3 +51,30 @@ def load_summary(target: Warehouse) -> DataFrame:
 
     finished = ProgressRecord(target, PROGRESS_TABLE).finished().withColumnRenamed("step", "table_name")
     return reduce(DataFrame.union, map(counts, LOADED_TABLES)).join(finished, "table_name", "left")
+
+
+def with_ticket_buckets(target: Warehouse, buckets: int) -> Warehouse:
+    """The same warehouse, set to store each ticket and its segments in the same one of ``buckets``.
+
+    Removing their copies, adding up per ticket and joining the two are the largest shuffles of the report
+    and of most analyses. On tables stored this way none of these needs one.
+    """
+    return replace(target, buckets={**target.buckets, **dict.fromkeys(TICKET_TABLES, Buckets(buckets, "ticket_no"))})
+
+
+def colocated_ticket_load(
+    spark: SparkSession, source: Source, target: Warehouse | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Copy tickets and segments into tables bucketed alike; return how many tickets have how many segments.
+
+    By default there are as many ``buckets`` as shuffle partitions.
+    """
+    target = with_ticket_buckets(target or Warehouse.scratch(spark), buckets or shuffle_partitions(spark))
+    tables = zip(TICKET_TABLES, read_tables(spark, source, *TICKET_TABLES))
+    tickets, segments = side_by_side(spark, [partial(target.overwrite, name, rows) for name, rows in tables])
+    return (
+        distinct_tickets(tickets)
+        .join(distinct_segments(segments).groupBy("ticket_no").count(), "ticket_no", "left")
+        .groupBy(or_zero("count").alias("segment_count"))
+        .agg(F.count("*").alias("ticket_count"))
+    )

@@ -1,10 +1,13 @@
 """Kinds of passengers, by how much they book, fly and spend."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.concurrency import side_by_side
 from skyledger.functions.numbers import money_sum
 from skyledger.plans.facts import distinct_segments, ticket_holders
 from skyledger.scratch import materialize
@@ -67,6 +70,7 @@ def _centres(passengers: DataFrame, point: list[Column], clusters: int) -> list[
     if cells.isEmpty():
         return [[0.0] * len(point)]
     training = cells.select(array_to_vector(F.col("mean")).alias("features"), "passengers")
-    fits = [KMeans(k=clusters, weightCol="passengers", tol=0.01, seed=seed).fit(training) for seed in range(_STARTS)]
+    starts = [KMeans(k=clusters, weightCol="passengers", tol=0.01, seed=seed) for seed in range(_STARTS)]
+    fits = side_by_side(cells.sparkSession, [partial(start.fit, training) for start in starts])
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda centre: centre[::-1])

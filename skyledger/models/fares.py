@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import DAY, elapsed, start_of_day
 from skyledger.functions.numbers import or_zero
-from skyledger.plans.facts import AIRPORT_PAIR, distinct_segments, ticket_book_dates
+from skyledger.plans.facts import AIRPORT_PAIR, distinct_segments, ticket_book_dates, with_distance
 from skyledger.scratch import materialize
 from skyledger.sources.tables import Source, read_tables
 
@@ -24,7 +24,6 @@ _SURCHARGE_FADES = (3, 10, 30)
 _LONGEST_LEAD = 90
 # A route's own deviation is believed by half when it rests on this many fares.
 _PRIOR_FARES = 3
-_EARTH_RADIUS_KM = 6371
 
 
 def fare_model(spark: SparkSession, source: Source, first_day: date = FIRST_PREDICTED_DAY) -> DataFrame:
@@ -48,7 +47,7 @@ def fare_model(spark: SparkSession, source: Source, first_day: date = FIRST_PRED
     )
     upcoming = segments.where(~F.col("past"))
     cells = materialize(
-        _with_distance(
+        with_distance(
             segments.where(F.col("past") & (F.col("amount") > 0))
             .groupBy(*market, "lead")
             .agg(F.avg(F.ln("amount")).alias("label"), F.count("*").alias("fares")),
@@ -65,7 +64,7 @@ def fare_model(spark: SparkSession, source: Source, first_day: date = FIRST_PRED
     )
     within_experience = F.least(F.greatest(trend + or_zero("deviation"), F.lit(lowest)), F.lit(highest))
     return (
-        _with_distance(upcoming, airports)
+        with_distance(upcoming, airports)
         .join(deviations, market, "left")
         .select("ticket_no", "flight_id", "amount", F.exp(within_experience).alias("predicted_amount"))
     )
@@ -84,20 +83,3 @@ def _fit_trend(cells: DataFrame) -> Column:
     regression = LinearRegression(weightCol="fares", solver="normal", regParam=1e-6)
     model = regression.fit(cells.withColumn("features", array_to_vector(F.array(terms))))
     return sum((term * float(weight) for term, weight in zip(terms, model.coefficients)), F.lit(model.intercept))
-
-
-def _with_distance(rows: DataFrame, airports: DataFrame) -> DataFrame:
-    """Add ``km``, the great-circle distance between the two airports; null if a position is unknown."""
-    for end in ("departure", "arrival"):
-        positions = airports.select(
-            F.col("airport_code").alias(f"{end}_airport"),
-            F.struct(F.radians("latitude").alias("north"), F.radians("longitude").alias("east")).alias(end),
-        )
-        rows = rows.join(positions, f"{end}_airport", "left")
-    here, there = F.col("departure"), F.col("arrival")
-    haversine = (
-        F.sin((there.north - here.north) / 2) ** 2
-        + F.cos(here.north) * F.cos(there.north) * F.sin((there.east - here.east) / 2) ** 2
-    )
-    km = F.nanvl(2 * _EARTH_RADIUS_KM * F.asin(F.sqrt(haversine)), F.lit(None))
-    return rows.withColumn("km", km).drop("departure", "arrival")

@@ -5,6 +5,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.scratch import materialize
+
 
 def in_batches(rows: DataFrame, count: int, arrival: str | None = None) -> list[DataFrame]:
     """Batches of about equal size that together hold every row once.
@@ -13,7 +15,9 @@ def in_batches(rows: DataFrame, count: int, arrival: str | None = None) -> list[
     that a scan can use. Without one, rows are dealt out at random.
     """
     if arrival is None:
-        return rows.randomSplit([1.0] * count, seed=0)
+        # Written out, so that all batches rest on the same draw.
+        dealt = materialize(rows.withColumn("_batch", F.floor(F.rand(seed=0) * count)))
+        return [dealt.where(F.col("_batch") == number).drop("_batch") for number in range(count)]
     shares = [step / count for step in range(1, count)]
     quantiles = rows.select(F.percentile_approx(F.unix_micros(arrival), shares)).first()[0] if shares else None
     before = [F.col(arrival) < F.timestamp_micros(F.lit(cut)) for cut in quantiles or []]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import join_back
-from skyledger.operators.paths import settle
+from skyledger.operators.paths import least_costs
 from skyledger.scratch import materialize
 
 
@@ -102,29 +102,18 @@ def _rename(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 def _first_in_both_directions(links: DataFrame, seed: int) -> DataFrame:
     """For each linked ``node``, the first node ``upstream`` and ``downstream`` of it, itself included."""
-    forward = links.select(F.lit(True).alias("forward"), F.col("src").alias("node"), F.col("dst").alias("next"))
-    directed = forward.union(links.select(F.lit(False), "dst", "src"))
+    both_ways = links.withColumn("forward", F.lit(True)).union(links.select("dst", "src", F.lit(False)))
     own = (
-        directed.select("node")
+        both_ways.select(F.col("src").alias("node"))
         .distinct()
-        .select(
-            F.explode(F.lit([True, False])).alias("forward"),
-            "node",
-            F.xxhash64(F.lit(seed), "node").alias("position"),
-            F.col("node").alias("first"),
-        )
+        .withColumn("search", F.explode(F.lit([True, False])))
+        .withColumn("cost", F.struct(F.xxhash64(F.lit(seed), "node").alias("position"), "node"))
     )
-
-    def step(labels: DataFrame) -> DataFrame:
-        return labels.join(directed, ["forward", "node"]).withColumn("node", F.col("next"))
-
+    forward, first = F.col("search"), F.col("cost.node")
     return (
-        settle(own, ["forward", "node"], ["position", "first"], step)
+        least_costs(own, both_ways, F.when(F.col("forward") == forward, F.col("cost")))
         .groupBy("node")
-        .agg(
-            F.min(F.when(F.col("forward"), F.col("first"))).alias("upstream"),
-            F.min(F.when(~F.col("forward"), F.col("first"))).alias("downstream"),
-        )
+        .agg(F.min(F.when(forward, first)).alias("upstream"), F.min(F.when(~forward, first)).alias("downstream"))
     )
 
 

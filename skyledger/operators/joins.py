@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROW_LIMIT = 200_000
+BROADCAST_ROWS_SETTING = "spark.skyledger.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 50_000
 
 
 def join_back(rows: DataFrame, per_key: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -19,6 +20,7 @@ def join_back(rows: DataFrame, per_key: DataFrame, *keys: str, how: str = "inner
     return rows.join(per_key.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def broadcast_if_small(rows: DataFrame, most_rows: int) -> DataFrame:
-    """Mark narrow rows for broadcast if the bound that the caller measured allows it; else they shuffle."""
-    return F.broadcast(rows) if most_rows <= BROADCAST_ROW_LIMIT else rows
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Count stored, narrow rows, and say if every executor can be given a copy of them."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    return rows.count() <= limit

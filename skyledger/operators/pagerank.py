@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import join_back
+from skyledger.functions.numbers import or_zero
+from skyledger.operators.joins import fits_broadcast, join_back
 from skyledger.scratch import materialize
 
 _STEPS_PER_PASS = 10
@@ -15,6 +16,9 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     A node without outgoing links passes its score evenly to all. That only scales the solution, so the
     iteration lets such scores drain away, needs no global sum per step, and normalises once at the end.
     The scores add up to 1, and their errors to at most ``tolerance``.
+
+    Every step is a join and a grouping across the cluster, unless the links are counted to be few enough to
+    broadcast. The scores, which are fewer still, then stay in one partition and need no shuffle.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
@@ -23,22 +27,24 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     outflow = links.groupBy("src").agg(F.sum("weight").alias("outflow"))
     shares = materialize(
         join_back(links, outflow, "src")
-        .select(F.col("src").alias("node"), "dst", (damping * F.col("weight") / F.col("outflow")).alias("share"))
-        # An empty link to itself keeps a node that nothing points to in every step.
-        .union(nodes.select("node", "node", F.lit(0.0)))
+        .select("src", "dst", (damping * F.col("weight") / F.col("outflow")).alias("share"))
+        # A link to itself without a share keeps a node in every step, and its earlier score with it.
+        .union(nodes.select("node", "node", F.lit(None)))
     )
-    inflow = (1 + F.sum(F.col("score") * F.col("share"))).alias("score")
+    few_links = fits_broadcast(shares)
+    outgoing, receiver = F.col("node") == F.col("src"), F.col("dst").alias("node")
+    inflow = (1 + or_zero(F.sum(F.col("score") * F.col("share")))).alias("score")
+    kept = F.max(F.when(F.col("share").isNull(), F.col("earlier"))).alias("earlier")
     # The error left after a pass is at most this multiple of the change that the pass made.
     error_per_change = damping**_STEPS_PER_PASS / (1 - damping**_STEPS_PER_PASS)
 
     scores = nodes.withColumn("score", F.lit(1 / (1 - damping)))
     while True:
-        before = scores.select("node", F.col("score").alias("before"))
+        scores = (scores.coalesce(1) if few_links else scores).withColumn("earlier", F.col("score"))
         for _ in range(_STEPS_PER_PASS):
-            scores = scores.join(shares, "node").groupBy(F.col("dst").alias("node")).agg(inflow)
+            passed_on = scores.join(F.broadcast(shares) if few_links else shares, outgoing)
+            scores = passed_on.groupBy(receiver).agg(inflow, kept)
         scores = materialize(scores)
-        total, change = (
-            scores.join(before, "node").agg(F.sum("score"), F.sum(F.abs(F.col("score") - F.col("before")))).first()
-        )
+        total, change = scores.agg(F.sum("score"), F.sum(F.abs(F.col("score") - F.col("earlier")))).first()
         if total is None or 2 * error_per_change * change <= tolerance * total:
             return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))

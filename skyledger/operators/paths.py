@@ -1,44 +1,44 @@
 """Best paths through a graph, by improving labels until none changes (Bellman-Ford)."""
 
-from collections.abc import Callable, Sequence
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import fits_broadcast
 from skyledger.scratch import materialize
+from skyledger.session import shuffle_partitions
 
-STEPS_PER_PASS = 4
-
+_STEPS_PER_PASS = 8
 
-def settle(
-    start: DataFrame,
-    keys: Sequence[str],
-    cost: Sequence[str],
-    step: Callable[[DataFrame], DataFrame],
-    steps_per_pass: int = STEPS_PER_PASS,
-) -> DataFrame:
-    """The least cost per key that any number of steps from ``start`` can reach.
 
-    Labels have the ``keys`` and the ``cost`` columns, which compare in the order given. ``step`` maps labels
-    to all those one link further; no cycle of steps may lower a cost. Only labels that improved are
-    extended again. The labels are written out after every few steps, and there is no limit on depth.
-    """
+def least_costs(start: DataFrame, links: DataFrame, cost_at_dst: Column) -> DataFrame:
+    """The least ``cost`` at which each ``search`` reaches each ``node``, over any number of links.
 
-    def least(labels: DataFrame, *tie_break: str) -> DataFrame:
-        best = F.min(F.struct(*cost, *tie_break)).alias("best")
-        return labels.groupBy(*keys).agg(best).select(*keys, "best.*")
+    ``start`` has these three columns, and ``links`` has ``src``, ``dst`` and any others. ``cost_at_dst``
+    works out from those and the ``cost`` at ``src`` what taking the link leads to, null if it can't be
+    taken. No cycle may lower a cost.
 
-    known = frontier = start.select(*keys, *cost)
+    Only labels that improved are extended again, and all are written out after every few steps. If the links
+    are few enough to broadcast, the searches are spread over the tasks and their steps need no shuffle.
+    Otherwise every step is a join and a grouping across the cluster.
+    """
+    # A link to itself carries a node's label into the next step, so each step reads the labels only once.
+    nodes = start.select("node").union(links.select("dst")).distinct()
+    stays = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(True).alias("stays"))
+    moves = materialize(links.withColumn("stays", F.lit(False)).unionByName(stays, allowMissingColumns=True))
+    few_links = fits_broadcast(moves)
+
+    usable = (F.col("node") == F.col("src")) & (F.col("improved") | F.col("stays"))
+    before = F.min(F.when(F.col("stays"), F.col("cost")))
+    after = F.min(F.when(F.col("stays"), F.col("cost")).otherwise(cost_at_dst))
+    place = [F.col("search"), F.col("dst").alias("node")]
+    label = [after.alias("cost"), (~after.eqNullSafe(before)).alias("improved")]
+
+    labels = start.select("search", "node", "cost", F.lit(True).alias("improved"))
     while True:
-        extended = [known]
-        for _ in range(steps_per_pass - 1):
-            frontier = least(step(frontier))
-            extended.append(frontier)
-        # False sorts first, so a label of the last step stays open only if it beats all that went before.
-        closed = reduce(DataFrame.unionByName, extended).withColumn("open", F.lit(False))
-        opened = step(frontier).select(*keys, *cost, F.lit(True).alias("open"))
-        labels = materialize(least(closed.unionByName(opened), "open"))
-        known, frontier = labels.drop("open"), labels.where("open").drop("open")
-        if frontier.isEmpty():
-            return known
+        if few_links:
+            labels = labels.repartition(shuffle_partitions(labels.sparkSession), "search")
+        for _ in range(_STEPS_PER_PASS):
+            labels = labels.join(F.broadcast(moves) if few_links else moves, usable).groupBy(place).agg(*label)
+        labels = materialize(labels)
+        if labels.where("improved").isEmpty():
+            return labels.where(F.col("cost").isNotNull()).drop("improved")

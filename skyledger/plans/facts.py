@@ -10,6 +10,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.geography import great_circle_km
+
 # The city that the network is built around.
 HUB = "Москва"
 
@@ -59,11 +61,24 @@ def flight_segment_counts(ticket_flights: DataFrame) -> DataFrame:
     return distinct_segments(ticket_flights).groupBy("flight_id").agg(F.count("*").alias("segment_count"))
 
 
+def aircraft_seats(seats: DataFrame) -> DataFrame:
+    """The ``seat_count`` of each aircraft model that has seats."""
+    return seats.groupBy("aircraft_code").agg(F.count("*").alias("seat_count"))
+
+
 def cabin_seats(seats: DataFrame) -> DataFrame:
     """The number of ``seats`` per aircraft model and cabin."""
     return seats.groupBy("aircraft_code", "fare_conditions").agg(F.count("*").alias("seats"))
 
 
+def with_distance(rows: DataFrame, airports: DataFrame) -> DataFrame:
+    """Add ``km``, the great-circle distance between the two airports; null if a position is unknown."""
+    for end in ("departure", "arrival"):
+        positions = airports.select("airport_code", F.struct("latitude", "longitude")).toDF(f"{end}_airport", end)
+        rows = rows.join(positions, f"{end}_airport", "left")
+    return rows.withColumn("km", great_circle_km(F.col("departure"), F.col("arrival"))).drop("departure", "arrival")
+
+
 def airport_cities(airports: DataFrame) -> DataFrame:
     """Each ``city`` with an airport once."""
     return airports.select("city").where(F.col("city").isNotNull()).distinct()

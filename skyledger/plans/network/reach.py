@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import MINUTE, elapsed, micros, micros_between, start_of_day
+from skyledger.functions.numbers import div
 from skyledger.functions.status import not_cancelled
-from skyledger.operators.joins import broadcast_if_small, join_back
-from skyledger.operators.paths import settle
+from skyledger.operators.paths import least_costs
 from skyledger.plans.facts import AIRPORT_PAIR, HUB, MIN_CONNECTION, city_links, network_cities
 from skyledger.scratch import materialize
 from skyledger.sources.tables import Source, read_table, read_tables
@@ -19,16 +19,16 @@ TRAVEL_DAY = date(2016, 9, 13)
 def hops_from_hub(spark: SparkSession, source: Source, hub: str = HUB) -> DataFrame:
     """For every city the fewest routes from the hub and the city before it; both null if there is no way."""
     routes, airports = read_tables(spark, source, "routes", "airports")
-    links = materialize(city_links(routes).distinct()).withColumnRenamed("src", "city")
-    start = spark.range(1, numPartitions=1).select(
-        F.lit(hub).alias("city"), F.lit(0).alias("hops"), F.lit(None).cast("string").alias("previous_city")
+    links = city_links(routes).distinct()
+    cities = network_cities(airports, routes)
+    start = _setting_out(cities.where(F.col("city") == hub))
+    reached = least_costs(start, links, F.col("cost") + 1).select("node", F.col("cost").cast("int"))
+    previous = (
+        links.join(reached.select("node", F.col("cost") + 1).toDF("src", "hops"), "src")
+        .groupBy(F.col("dst").alias("city"), "hops")
+        .agg(F.min("src").alias("previous_city"))
     )
-
-    def fly_on(reached: DataFrame) -> DataFrame:
-        return reached.join(links, "city").select("dst", F.col("hops") + 1, "city").toDF(*start.columns)
-
-    reached = settle(start, ["city"], ["hops", "previous_city"], fly_on)
-    return network_cities(airports, routes).join(reached, "city", "left")
+    return cities.join(reached.toDF("city", "hops"), "city", "left").join(previous, ["city", "hops"], "left")
 
 
 def shortest_city_flying_times(spark: SparkSession, source: Source) -> DataFrame:
@@ -37,21 +37,21 @@ def shortest_city_flying_times(spark: SparkSession, source: Source) -> DataFrame
     The flights are first reduced to the fastest per city pair; the search runs on those links only.
     """
     flights = read_table(spark, source, "flights_v").where(not_cancelled())
-    timed = flights.withColumn("cost", elapsed("scheduled_departure", "scheduled_arrival", MINUTE))
+    timed = flights.withColumn("minutes", elapsed("scheduled_departure", "scheduled_arrival", MINUTE))
     links = materialize(
-        city_links(timed, "cost").where(F.col("cost") >= 1).groupBy("src", "dst").agg(F.min("cost").alias("cost"))
+        city_links(timed.where(F.col("minutes") >= 1), "minutes")
+        .groupBy("src", "dst")
+        .agg(F.min("minutes").alias("minutes"))
+    )
+    # A leg costs 1, and a minute more than all legs together: one number orders by minutes, then legs.
+    cost, per_minute = F.col("cost"), links.count() + 1
+    trips = least_costs(_setting_out(links.select("src").distinct()), links, cost + F.col("minutes") * per_minute + 1)
+    return trips.where(F.col("search") != F.col("node")).select(
+        F.col("search").alias("origin_city"),
+        F.col("node").alias("destination_city"),
+        div(cost, per_minute).alias("minutes"),
+        (cost % per_minute).cast("int").alias("legs"),
     )
-    pair, cost = ["origin_city", "destination_city"], ["minutes", "legs"]
-
-    def fly_on(trips: DataFrame) -> DataFrame:
-        return (
-            trips.join(links, F.col("destination_city") == F.col("src"))
-            .where(F.col("origin_city") != F.col("dst"))
-            .select("origin_city", "dst", F.col("minutes") + F.col("cost"), F.col("legs") + 1)
-            .toDF(*pair, *cost)
-        )
-
-    return settle(links.withColumn("legs", F.lit(1)).toDF(*pair, *cost), pair, cost, fly_on)
 
 
 def earliest_arrival_from_hub(
@@ -69,18 +69,17 @@ def earliest_arrival_from_hub(
     flights = read_table(spark, source, "flights_v").where(
         not_cancelled() & (departure >= start_of_day(day)) & (arrival > departure)
     )
-    timetable = materialize(flights.select(*AIRPORT_PAIR, departure, arrival))
-    airport_count = timetable.select("arrival_airport").distinct().count()
-
-    def landings(taken: DataFrame) -> DataFrame:
-        return taken.groupBy(F.col("arrival_airport").alias("airport_code")).agg(
-            F.min(arrival).alias("earliest_arrival")
-        )
+    timetable = flights.select(*AIRPORT_PAIR, departure, arrival).toDF("src", "dst", "leaves", "lands")
+    first_flights = (
+        flights.where(F.col("departure_city") == hub)
+        .groupBy(F.col("departure_city").alias("search"), F.col("arrival_airport").alias("node"))
+        .agg(F.min(arrival).alias("cost"))
+    )
+    in_time = micros_between("cost", "leaves") >= micros(min_connection)
+    reached = least_costs(first_flights, timetable, F.when(in_time, F.col("lands")))
+    return reached.select(F.col("node").alias("airport_code"), F.col("cost").alias("earliest_arrival"))
 
-    def fly_on(reached: DataFrame) -> DataFrame:
-        ready = broadcast_if_small(reached, airport_count).withColumnRenamed("airport_code", "departure_airport")
-        in_time = micros_between("earliest_arrival", departure) >= micros(min_connection)
-        return landings(join_back(timetable, ready, "departure_airport").where(in_time))
 
-    start = landings(flights.where(F.col("departure_city") == hub))
-    return settle(start, ["airport_code"], ["earliest_arrival"], fly_on)
+def _setting_out(cities: DataFrame) -> DataFrame:
+    """One search from each of the cities, named after it, with nothing spent yet."""
+    return cities.toDF("node").withColumns({"search": F.col("node"), "cost": F.lit(0).cast("bigint")})

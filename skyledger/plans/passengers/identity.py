@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.contacts import contact_columns, normal_name
+from skyledger.functions.contacts import normal_name, with_contact
 from skyledger.operators.components import connected_components, links_within_groups
 from skyledger.plans.facts import party_members
+from skyledger.scratch import materialize
 from skyledger.sources.tables import Source, read_table
 
 
@@ -23,14 +24,13 @@ def passenger_identity_clusters(spark: SparkSession, source: Source) -> DataFram
     punctuation are set aside. The phone alone would merge households, the name alone namesakes.
     """
     tickets = read_table(spark, source, "tickets")
-    traits = (
-        tickets.select("passenger_id", normal_name("passenger_name").alias("name"), contact_columns("contact_data"))
-        .select("passenger_id", "name", "phone")
-        .dropna()
+    traits = materialize(
+        with_contact(tickets.where(F.col("passenger_id").isNotNull()), "contact_data")
+        .select("passenger_id", normal_name("passenger_name").alias("name"), "phone")
         .distinct()
     )
-    links = links_within_groups(traits, "passenger_id", "name", "phone")
-    return connected_components(_passengers(tickets), links).toDF("passenger_id", "person_id", "document_count")
+    links = links_within_groups(traits.dropna(), "passenger_id", "name", "phone")
+    return connected_components(_passengers(traits), links).toDF("passenger_id", "person_id", "document_count")
 
 
 def _passengers(tickets: DataFrame) -> DataFrame:

@@ -10,21 +10,22 @@ from skyledger.functions.numbers import div, or_zero
 from skyledger.operators.extremes import tied_at
 from skyledger.operators.joins import join_back
 from skyledger.operators.sets import distinct_sets
-from skyledger.plans.report.shared import answer, booking_sizes, fields, ticket_segment_rows
+from skyledger.plans.report.answers import answer, fields
+from skyledger.plans.report.inputs import booking_sizes, ticket_segments
 from skyledger.scratch import materialize
-from skyledger.sources.tables import Source, read_table, read_tables
+from skyledger.sources.tables import Source, read_table, tables_of
 
 LISTED_BOOKING_SIZE = 3
 
 
 def largest_booking(spark: SparkSession, source: Source) -> DataFrame:
     """1. The largest number of passengers in one booking; null without tickets."""
-    return answer(1, booking_sizes(read_table(spark, source, "tickets")), F.max("size"))
+    return answer(1, booking_sizes(spark, source), F.max("size"))
 
 
 def bookings_above_mean_size(spark: SparkSession, source: Source) -> DataFrame:
     """2. The number of bookings larger than the mean, which is all ticket rows over all bookings."""
-    histogram = booking_sizes(read_table(spark, source, "tickets")).groupBy("size", "ticket_rows").count()
+    histogram = booking_sizes(spark, source).groupBy("size", "ticket_rows").count()
     # A whole number exceeds the mean just when it exceeds the mean rounded down, so no fraction is needed.
     whole_mean = histogram.select(div(F.sum(F.col("ticket_rows") * F.col("count")), F.sum("count")))
     return answer(2, histogram.where(F.col("size") > whole_mean.scalar()), or_zero(F.sum("count")))
@@ -35,10 +36,10 @@ def repeated_largest_parties(spark: SparkSession, source: Source) -> DataFrame:
 
     Two lists are equal if they hold the same ids equally often.
     """
-    tickets = read_table(spark, source, "tickets")
-    largest = materialize(tied_at(booking_sizes(tickets).select("book_ref", "size"), F.max, "size"))
+    source = tables_of(spark, source)
+    largest = materialize(tied_at(booking_sizes(spark, source).select("book_ref", "size"), F.max, "size"))
     entries = (
-        join_back(tickets, largest, "book_ref")
+        join_back(read_table(spark, source, "tickets"), largest, "book_ref")
         # If no booking names anybody, all have the same list: one entry that counts nobody.
         .where(F.col("passenger_id").isNotNull() | (F.col("size") == 0))
         .groupBy("book_ref", "size", "passenger_id")
@@ -50,9 +51,9 @@ def repeated_largest_parties(spark: SparkSession, source: Source) -> DataFrame:
 
 def three_passenger_bookings(spark: SparkSession, source: Source, size: int = LISTED_BOOKING_SIZE) -> DataFrame:
     """4. Every ticket row of the bookings of the given size, with its passenger and contact."""
-    tickets = read_table(spark, source, "tickets")
-    wanted = booking_sizes(tickets).where(F.col("size") == size).select("book_ref")
-    rows = join_back(tickets, wanted, "book_ref", how="left_semi")
+    source = tables_of(spark, source)
+    wanted = booking_sizes(spark, source).where(F.col("size") == size).select("book_ref")
+    rows = join_back(read_table(spark, source, "tickets"), wanted, "book_ref", how="left_semi")
     return answer(4, rows, fields("book_ref", "passenger_id", "passenger_name", "contact_data"))
 
 
@@ -72,5 +73,5 @@ def most_segments_per_passenger(spark: SparkSession, source: Source) -> DataFram
 
 
 def _most_segments(number: int, spark: SparkSession, source: Source, *keys: str) -> DataFrame:
-    per_ticket = ticket_segment_rows(*read_tables(spark, source, "tickets", "ticket_flights"))
-    return answer(number, per_ticket.groupBy(*keys).agg(F.sum("segments").alias("total")), F.max("total"))
+    totals = ticket_segments(spark, source).groupBy(*keys).agg(F.sum("segments").alias("total"))
+    return answer(number, totals, F.max("total"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.extremes import tied_at
 from skyledger.operators.pairs import missing_pairs
 from skyledger.plans.facts import HUB, airport_cities, city_links
-from skyledger.plans.report.shared import answer, fields
+from skyledger.plans.report.answers import answer, fields
 from skyledger.sources.tables import Source, read_table, read_tables
 
 

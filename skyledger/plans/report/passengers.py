@@ -1,54 +1,51 @@
-"""Questions 8 and 9: the passengers at the extremes. Tickets without an id count as one passenger."""
+"""Questions 8 and 9: the passengers at the extremes. Tickets without an id count as one passenger.
+
+Totals are added up per ticket and then per passenger, on narrow rows. Names and contacts are fetched for
+the winners only.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.durations import duration_minutes, format_minutes
-from skyledger.functions.status import has_arrived, not_cancelled
+from skyledger.functions.durations import format_minutes
+from skyledger.functions.status import not_cancelled
 from skyledger.operators.extremes import tied_at
 from skyledger.operators.joins import join_back
-from skyledger.plans.report.shared import answer, fields, ticket_copies
+from skyledger.plans.report.answers import answer, fields
+from skyledger.plans.report.inputs import flown_tickets, ticket_spend
 from skyledger.scratch import materialize
-from skyledger.sources.tables import Source, read_tables
+from skyledger.sources.tables import Source, read_table, read_tables, tables_of
 
 _PERSON = ("passenger_id", "passenger_name", "contact_data")
 
 
 def lowest_spending_passengers(spark: SparkSession, source: Source) -> DataFrame:
     """8. Those who spent the least on flights that were not cancelled, once per segment, with their total."""
+    source = tables_of(spark, source)
     flights, ticket_flights, tickets = read_tables(spark, source, "flights", "ticket_flights", "tickets")
-    segments = ticket_flights.join(flights.where(not_cancelled()), "flight_id", "left_semi")
-    rows = _tickets_at_extreme(tickets, segments, "amount", F.min).join(segments, "ticket_no")
+    winning = materialize(_tickets_at_extreme(tickets, ticket_spend(spark, source), "spend", F.min))
+    rows = winning.join(ticket_flights, "ticket_no").join(flights.where(not_cancelled()), "flight_id")
     return answer(8, rows, fields(*_PERSON, "total"))
 
 
 def longest_flying_passengers(spark: SparkSession, source: Source) -> DataFrame:
     """9. Those with the most time on arrived flights, once per name and contact, with that time."""
-    flights, ticket_flights, tickets = read_tables(spark, source, "flights_v", "ticket_flights", "tickets")
-    flown = flights.where(has_arrived()).select("flight_id", duration_minutes("actual_duration").alias("minutes"))
-    segments = ticket_flights.join(flown, "flight_id")
-    winning = _tickets_at_extreme(tickets, segments, "minutes", F.max).distinct()
-    rows = winning.join(segments, "ticket_no")
+    source = tables_of(spark, source)
+    flown = flown_tickets(spark, source)
+    winning = _tickets_at_extreme(read_table(spark, source, "tickets"), flown, "minutes", F.max)
+    rows = winning.join(flown, "ticket_no", "left_semi")
     return answer(9, rows, fields(*_PERSON, format_minutes(F.col("total")))).distinct()
 
 
 def _tickets_at_extreme(
-    tickets: DataFrame, segments: DataFrame, measure: str, extreme: Callable[[str], Column]
+    tickets: DataFrame, per_ticket: DataFrame, measure: str, extreme: Callable[[str], Column]
 ) -> DataFrame:
-    """The ticket rows, with the ``total``, of the passengers whose total of a segment measure is extreme.
+    """The ticket rows, with the ``total``, of the passengers whose total of a measure is extreme.
 
-    The totals are added up per ticket and then per passenger, on narrow rows. Names and contacts are fetched
-    for the winners only. As these are written out first, Spark sees how few they are and need not shuffle
-    the large tables again.
+    The winners are written out first. Spark then sees how few they are and need not shuffle the tickets.
     """
-    per_ticket = segments.groupBy("ticket_no").agg(F.sum(measure).alias("subtotal"))
-    totals = (
-        ticket_copies(tickets)
-        .join(per_ticket, "ticket_no")
-        .groupBy("passenger_id")
-        .agg(F.sum(F.col("subtotal") * F.col("copies")).alias("total"))
-    )
+    totals = per_ticket.groupBy("passenger_id").agg(F.sum(measure).alias("total"))
     winners = materialize(tied_at(totals, extreme, "total"))
-    return materialize(join_back(tickets.select("ticket_no", *_PERSON), winners, "passenger_id"))
+    return join_back(tickets.select("ticket_no", *_PERSON), winners, "passenger_id")

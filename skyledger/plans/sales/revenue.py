@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from skyledger.functions.calendar import business_month
 from skyledger.functions.numbers import money_sum, or_zero
 from skyledger.functions.status import not_cancelled
-from skyledger.plans.facts import AIRPORT_PAIR, cabin_seats, distinct_segments, flight_sales, ticket_holders
+from skyledger.plans.facts import (
+    AIRPORT_PAIR,
+    aircraft_seats,
+    cabin_seats,
+    distinct_segments,
+    flight_sales,
+    ticket_holders,
+)
 from skyledger.sources.tables import Source, read_tables
 
 FARE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -35,7 +42,7 @@ def flight_revenue_and_load(spark: SparkSession, source: Source) -> DataFrame:
             money_sum("amount").alias("revenue"),
             F.sum(F.greatest(excess, F.lit(0))).alias("oversold"),
         )
-        .join(seats.groupBy("aircraft_code").agg(F.count("*").alias("seat_count")), "aircraft_code", "left")
+        .join(aircraft_seats(seats), "aircraft_code", "left")
         .select(
             "flight_id",
             "segment_count",

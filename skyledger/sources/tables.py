@@ -5,11 +5,13 @@ for a table name, such as a ``Warehouse``, a ``JdbcSource`` or a plain dict.
 """
 
 import os
-from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.concurrency import side_by_side
+
 
 class Tables(Protocol):
     def __getitem__(self, name: str, /) -> DataFrame: ...
@@ -18,24 +20,33 @@ class Tables(Protocol):
 Source = str | os.PathLike | Tables
 
 
-@dataclass(frozen=True)
 class ParquetFolder:
-    """A folder that holds each table as ``<name>.parquet``, a file or a folder of files."""
+    """A folder that holds each table as ``<name>.parquet``, a file or a folder of files.
+
+    A table's files are listed when it is first asked for, and later requests get the same files.
+    """
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str | os.PathLike) -> None:
+        self._spark = spark
+        self._path = os.fspath(path).rstrip("/")
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path.rstrip('/')}/{name}.parquet")
+        if name not in self._opened:
+            self._opened[name] = self._spark.read.parquet(f"{self._path}/{name}.parquet")
+        return self._opened[name]
+
+
+def tables_of(spark: SparkSession, source: Source) -> Tables:
+    """A source as something to look tables up in."""
+    return ParquetFolder(spark, source) if isinstance(source, str | os.PathLike) else source
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """One table of a source."""
-    if isinstance(source, str | os.PathLike):
-        source = ParquetFolder(spark, os.fspath(source))
-    return source[name]
+    return tables_of(spark, source)[name]
 
 
 def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
-    """Several tables of a source, in the order named."""
-    return [read_table(spark, source, name) for name in names]
+    """Several tables of a source, in the order named. Their files and schemas are looked up side by side."""
+    return side_by_side(spark, [partial(read_table, spark, source, name) for name in names])

@@ -7,9 +7,9 @@ import json
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
-from typing import Self
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.scratch import scratch_path
@@ -31,18 +31,25 @@ class TargetIsSourceError(ValueError):
     """A table was to be replaced by rows that are read from it."""
 
 
+class Buckets(NamedTuple):
+    count: int
+    column: str
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The tables of one catalog database.
 
     ``names`` maps the names that the jobs use to those in the catalog, where they differ; a name with a
     dot brings its own database. ``format`` is that of new tables, for example 'parquet', 'orc' or 'hive'.
+    A table named in ``buckets`` is stored in those, so joins and groupings on their column need no shuffle.
     """
 
     spark: SparkSession
     database: str
     names: Mapping[str, str] = field(default_factory=dict)
     format: str = "parquet"
+    buckets: Mapping[str, Buckets] = field(default_factory=dict)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -137,10 +144,9 @@ class Warehouse:
         # A new name each time, so that the files of a killed attempt can't block the next one.
         staged = self.qualified(name, f"__staged_{uuid.uuid4().hex[:12]}")
         table = self.qualified(name, suffix)
-        # Rebalancing gives small partitions one file each and splits large ones over several tasks.
-        writer = rows.hint("rebalance", partition_by).write if partition_by else rows.write
+        writer = _writer(rows, partition_by, None if suffix else self.buckets.get(name))
         with session_settings(rows.sparkSession, _PARTITIONED_WRITE if partition_by else {}):
-            writer.saveAsTable(staged, format=self.format, partitionBy=partition_by)
+            writer.saveAsTable(staged, format=self.format)
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         self.spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
         if partition_by and self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
@@ -159,6 +165,15 @@ def in_partitions(column: str, values: Collection) -> Column:
     return wanted | F.col(column).isNull() if None in values else wanted
 
 
+def _writer(rows: DataFrame, partition_by: str | None, buckets: Buckets | None) -> DataFrameWriter:
+    """Rebalancing gives a small partition or bucket one file, and splits a large one over several tasks."""
+    if buckets:
+        writer = rows.hint("rebalance", *buckets).write.bucketBy(*buckets).sortBy(buckets.column)
+    else:
+        writer = rows.hint("rebalance", partition_by).write if partition_by else rows.write
+    return writer.partitionBy(partition_by) if partition_by else writer
+
+
 def _identifier(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 

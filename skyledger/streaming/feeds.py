@@ -19,9 +19,11 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # A batch then uploads only what it changed.
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # That statistic costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Saving only what a batch changed suits many small batches, but a restart has to play it all back.
+_SAVE_CHANGES_ONLY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, batch_bytes: int = 64 * 2**30) -> DataFrame:
@@ -36,7 +38,7 @@ def start(spark: SparkSession, job: DataStreamWriter, checkpoint: str, every: st
     been delivered and stops.
     """
     job = job.trigger(processingTime=every) if every else job.trigger(availableNow=True)
-    with session_settings(spark, _STATE_ON_DISK):
+    with session_settings(spark, {**_STATE_ON_DISK, _SAVE_CHANGES_ONLY: "true" if every else "false"}):
         return job.option("checkpointLocation", checkpoint).start()
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.calendar import SECOND, business_date, elapsed, micros, micros_between
+from skyledger.functions.changes import CHANGE_ORDER, is_delete, is_late_delivery
 from skyledger.functions.numbers import floor_div
 from skyledger.functions.status import ARRIVED, DEPARTED, has_departed
-from skyledger.jobs.changes import CHANGE_ORDER, flight_versions, is_delete
+from skyledger.jobs.changes import flight_versions
 from skyledger.sources.keyed import SHARD, KeyedTable
 from skyledger.sources.tables import Source, read_table
 from skyledger.sources.warehouse import Warehouse, in_partitions
@@ -22,7 +23,6 @@ SHARD_DEPARTURES = "daily_departures_by_shard"
 DAILY_DEPARTURES = "daily_departures"
 REPORT_MATCHES = "departure_arrival_matches"
 
-LATE_DELIVERY = timedelta(minutes=10)
 LONGEST_FLIGHT = timedelta(hours=24)
 
 
@@ -36,9 +36,8 @@ def stream_changes_landing(spark: SparkSession, source: Source) -> DataFrame:
     """Replay the feed through ``land_changes``; return the stored changes and if each was delivered late."""
     target = Warehouse.scratch(spark)
     replay(spark, source, "flight_changes", lambda changes: land_changes(changes, target))
-    late = micros_between("changed_at", "received_at") > micros(LATE_DELIVERY)
     return target[LANDED_CHANGES].select(
-        "change_id", "flight_id", "change_type", "changed_at", "status", "change_date", late.alias("late")
+        "change_id", "flight_id", "change_type", "changed_at", "status", "change_date", is_late_delivery().alias("late")
     )
 
 
