@@ -21,8 +21,9 @@ DEFAULT_HOT_GROUP_ROWS = 50_000
 
 # A group just large enough to be hot shows up this often among the rows that are counted.
 _EXPECTED_SIGHTINGS = 200
-# More slices than tasks, so that hashing spreads them evenly.
+# More ranges than tasks, so that a group with a fraction of the rows still reaches every task.
 _SLICES_PER_TASK = 4
+# Counts up along a hot group. Any other group is one slice, with a negative number drawn from its key.
 _SLICE = "_slice"
 
 
@@ -91,11 +92,12 @@ class OrderedGroups:
         hot = _hot_key_hashes(rows if sized_by is None else sized_by, keys)
         if not hot:
             return cls(rows, keys, order, sliced=False)
-        ranges = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-        number = F.when(F.xxhash64(*keys).isin(hot), F.spark_partition_id())
+        tasks, key = shuffle_partitions(rows.sparkSession), F.xxhash64(*keys)
+        number = F.when(key.isin(hot), F.spark_partition_id()).otherwise(-1 - F.pmod(key, F.lit(tasks)).cast("int"))
+        ranges = rows.repartitionByRange(_SLICES_PER_TASK * tasks, *keys, *order)
         # Written out because the range limits would differ from one evaluation to the next.
-        numbered = materialize(rows.repartitionByRange(ranges, *keys, *order).withColumn(_SLICE, number))
-        return cls(numbered, keys, order, sliced=True)
+        numbered = materialize(ranges.withColumn(_SLICE, number))
+        return cls(numbered.repartitionById(tasks, _SLICE), keys, order, sliced=True)
 
     def scan(self, **scans: Scan) -> Self:
         """Add one column per calculation. Calls can be chained and then share one shuffle and sort."""
@@ -110,7 +112,7 @@ class OrderedGroups:
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carries = {name: f"_carry_{name}" for name in scans}
         carried = (
-            inputs.where(F.col(_SLICE).isNotNull())
+            inputs.where(F.col(_SLICE) >= 0)
             .groupBy(parts)
             .agg(*[scan.summary(name, position).alias(name) for name, scan in scans.items()])
             .select(*parts, *[scan.across(name, slices).alias(carries[name]) for name, scan in scans.items()])

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.sources.schemas import COLUMNS
 
@@ -33,6 +34,12 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return in_order(zip(*[column.to_pylist() for column in table.columns]))
 
 
+def files_by(table: DataFrame, column: str) -> dict:
+    """The files that hold the rows of each value of a column."""
+    files = table.withColumn("file", F.input_file_name()).groupBy(column).agg(F.collect_set("file"))
+    return {value: set(names) for value, names in files.collect()}
+
+
 def sql_rows(folder: Path | str, statement: str) -> list[tuple]:
     return rows_of(run_sql(folder, statement))
 
