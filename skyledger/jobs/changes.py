@@ -105,10 +105,10 @@ def flight_status_history(spark: SparkSession, source: Source, target: Warehouse
     A change that repeats the status extends the period. A delete ends it and starts none.
     """
     feed = read_table(spark, source, "flight_changes")
-    changes = feed.select("flight_id", *CHANGE_ORDER, "status", (~is_delete()).alias("exists")).distinct()
+    changes = feed.select("flight_id", *CHANGE_ORDER, "status", (~is_delete()).alias("exists"))
     state = F.struct("exists", "status")
     periods = (
-        OrderedGroups.of(changes, ["flight_id"], CHANGE_ORDER, sized_by=feed)
+        OrderedGroups.of(changes, ["flight_id"], CHANGE_ORDER, drop_copies=True)
         .scan(previous=last_before(state))
         .where(~state.eqNullSafe(F.col("previous")))
         .scan(version=running_sum(F.col("exists").cast("int")), valid_to=first_after(F.col("changed_at")))

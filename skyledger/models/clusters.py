@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.concurrency import side_by_side
 from skyledger.functions.numbers import money_sum
-from skyledger.plans.facts import distinct_segments, ticket_holders
+from skyledger.plans.facts import counted_tickets, distinct_segments, with_passenger
 from skyledger.scratch import materialize
 from skyledger.sources.tables import Source, read_tables
 
@@ -34,7 +34,7 @@ def passenger_clusters(spark: SparkSession, source: Source, clusters: int = 5) -
         .agg(F.count("*").alias("segments"), F.sum(F.when(F.col("amount") > 0, F.col("amount"))).alias("spend"))
     )
     passengers = materialize(
-        ticket_holders(tickets, "book_ref")
+        counted_tickets(with_passenger(tickets), "passenger_id", "book_ref")
         .join(per_ticket, "ticket_no")
         .groupBy("passenger_id")
         .agg(

@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 
 def tied_at(rows: DataFrame, extreme: Callable[[str], Column], measure: str) -> DataFrame:
-    """All rows whose measure equals its ``F.min`` or ``F.max``. Null measures take no part."""
+    """All rows whose measure equals its ``F.min`` or ``F.max``. Null measures take no part.
+
+    ``rows`` is read twice. If it comes from a join, store it first: Spark would run that join again, and
+    the second time without splitting its hot keys.
+    """
     return rows.where(F.col(measure) == rows.select(extreme(measure)).scalar())
 
 

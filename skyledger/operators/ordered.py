@@ -21,10 +21,11 @@ DEFAULT_HOT_GROUP_ROWS = 50_000
 
 # A group just large enough to be hot shows up this often among the rows that are counted.
 _EXPECTED_SIGHTINGS = 200
-# More ranges than tasks, so that a group with a fraction of the rows still reaches every task.
-_SLICES_PER_TASK = 4
-# Counts up along a hot group. Any other group is one slice, with a negative number drawn from its key.
+# A group is hot if this many like it would make up a task's fair share of the rows.
+_HOT_GROUPS_PER_TASK = 4
+# Counts up along a hot group, and is null for all others.
 _SLICE = "_slice"
+_TASK = "_task"
 
 
 @dataclass(frozen=True)
@@ -73,46 +74,60 @@ def first_after(value: Column) -> Scan:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and in ascending ``order``, which must leave no ties within a group."""
+    """Rows grouped by ``keys`` and in ascending ``order``, which must leave no ties within a group.
+
+    Make them with ``of``, unless it is known that no group is hot.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    sliced: bool
+    sliced: bool = False
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        sized_by: DataFrame | None = None,
+        drop_copies: bool = False,
     ) -> Self:
         """Look for hot groups and slice them.
 
         ``sized_by`` is a frame with the key columns that is cheaper than ``rows`` and has at least as many
         rows per key. The sizes only choose the plan; the result is the same whatever they are.
+
+        With ``drop_copies``, a row may occur several times and counts once. Sorting puts copies next to
+        each other, so this takes one shuffle less than removing them beforehand.
         """
         hot = _hot_key_hashes(rows if sized_by is None else sized_by, keys)
-        if not hot:
-            return cls(rows, keys, order, sliced=False)
-        tasks, key = shuffle_partitions(rows.sparkSession), F.xxhash64(*keys)
-        number = F.when(key.isin(hot), F.spark_partition_id()).otherwise(-1 - F.pmod(key, F.lit(tasks)).cast("int"))
-        ranges = rows.repartitionByRange(_SLICES_PER_TASK * tasks, *keys, *order)
-        # Written out because the range limits would differ from one evaluation to the next.
-        numbered = materialize(ranges.withColumn(_SLICE, number))
-        return cls(numbered.repartitionById(tasks, _SLICE), keys, order, sliced=True)
+        if hot:
+            tasks, is_hot = shuffle_partitions(rows.sparkSession), F.xxhash64(*keys).isin(hot)
+            crowded = rows.where(is_hot).distinct() if drop_copies else rows.where(is_hot)
+            ranges = crowded.repartitionByRange(tasks, *keys, *order)
+            rows = (
+                # Written out because the range limits would differ from one evaluation to the next.
+                materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+                .unionByName(rows.where(~is_hot), allowMissingColumns=True)
+                .withColumn(_TASK, F.coalesce(_SLICE, F.hash(*keys)))
+                .repartitionById(tasks, _TASK)
+            )
+        groups = cls(rows, keys, order, sliced=bool(hot))
+        return groups._without_copies() if drop_copies else groups
 
     def scan(self, **scans: Scan) -> Self:
         """Add one column per calculation. Calls can be chained and then share one shuffle and sort."""
         inputs = self.rows.withColumns({name: scan.value for name, scan in scans.items()})
-        parts = [*self.keys, _SLICE] if self.sliced else [*self.keys]
-        window = Window.partitionBy(parts).orderBy(*self.order)
-        rows = inputs.withColumns({name: scan.within(name, window) for name, scan in scans.items()})
+        rows = inputs.withColumns({name: scan.within(name, self._window()) for name, scan in scans.items()})
         if not self.sliced:
             return replace(self, rows=rows)
 
-        position = F.struct(*self.order)
+        parts, position = [*self.keys, _SLICE], F.struct(*self.order)
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carries = {name: f"_carry_{name}" for name in scans}
         carried = (
-            inputs.where(F.col(_SLICE) >= 0)
+            inputs.where(F.col(_SLICE).isNotNull())
             .groupBy(parts)
             .agg(*[scan.summary(name, position).alias(name) for name, scan in scans.items()])
             .select(*parts, *[scan.across(name, slices).alias(carries[name]) for name, scan in scans.items()])
@@ -129,7 +144,20 @@ class OrderedGroups:
 
     def result(self) -> DataFrame:
         """The rows with all the columns added so far."""
-        return self.rows.drop(_SLICE)
+        return self.rows.drop(_SLICE, _TASK)
+
+    def _window(self) -> WindowSpec:
+        parts = [*self.keys, _SLICE, _TASK] if self.sliced else [*self.keys]
+        return Window.partitionBy(parts).orderBy(*self.order)
+
+    def _without_copies(self) -> Self:
+        is_first = F.rank().over(self._window()) == F.row_number().over(self._window())
+        return replace(self, rows=self.rows.withColumn("_first", is_first).where("_first").drop("_first"))
+
+
+def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a group is so large that ``OrderedGroups.of`` would slice it."""
+    return bool(_hot_key_hashes(rows, keys))
 
 
 def _running(value: Column, aggregate: Callable[[str], Column], merge: Callable[..., Column]) -> Scan:
@@ -150,21 +178,21 @@ def _nearest(value: Column, offset_function: str, pick: Callable[[str, Column],
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that hold both many rows and more than a slice's fair share, by an estimate."""
+    """Hashes of the keys that hold both many rows and a good part of a task's share, by an estimate."""
     spark = rows.sparkSession
     hot_rows = int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    ranges = _SLICES_PER_TASK * shuffle_partitions(spark)
+    most = _HOT_GROUPS_PER_TASK * shuffle_partitions(spark)
     fraction = min(1.0, _EXPECTED_SIGHTINGS / hot_rows)
-    # The rollup's total comes first. Fewer than `ranges` keys can hold more than a share of 1 / `ranges`.
+    # The rollup's total comes first. Fewer than `most` keys can hold more than a share of 1 / `most`.
     largest = (
         rows.select(F.xxhash64(*keys).alias("key"))
         .sample(fraction, seed=0)
         .rollup("key")
         .count()
         .orderBy(F.desc("count"))
-        .take(ranges + 1)
+        .take(most + 1)
     )
     if not largest:
         return []
-    limit = max(hot_rows * fraction, largest[0]["count"] / ranges)
+    limit = max(hot_rows * fraction, largest[0]["count"] / most)
     return [key for key, count in largest if key is not None and count > limit]

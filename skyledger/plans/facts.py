@@ -32,9 +32,24 @@ def distinct_tickets(tickets: DataFrame, *columns: str) -> DataFrame:
     return tickets.select("ticket_no", *columns).distinct()
 
 
-def ticket_holders(tickets: DataFrame, *columns: str) -> DataFrame:
-    """Each ticket that has a ``passenger_id`` once, with the further columns named."""
-    return distinct_tickets(tickets.where(F.col("passenger_id").isNotNull()), "passenger_id", *columns)
+def counted_tickets(tickets: DataFrame, *columns: str) -> DataFrame:
+    """Each ticket once, with its number of ``copies`` and the further columns named.
+
+    The result is partitioned and sorted by ticket, so it meets totals per ticket without another shuffle.
+    Such a join can't be split, though: to meet the segments themselves, take ``distinct_tickets``.
+    """
+    values = [F.any_value(name).alias(name) for name in columns]
+    return tickets.groupBy("ticket_no").agg(F.count("*").alias("copies"), *values)
+
+
+def with_passenger(tickets: DataFrame) -> DataFrame:
+    """The ticket rows that have a ``passenger_id``."""
+    return tickets.where(F.col("passenger_id").isNotNull())
+
+
+def ticket_holders(tickets: DataFrame) -> DataFrame:
+    """Each ticket that has a ``passenger_id`` once, with that id."""
+    return distinct_tickets(with_passenger(tickets), "passenger_id")
 
 
 def ticket_book_dates(tickets: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -44,7 +59,7 @@ def ticket_book_dates(tickets: DataFrame, bookings: DataFrame) -> DataFrame:
 
 def party_members(tickets: DataFrame) -> DataFrame:
     """Each combination of ``book_ref`` and non-null ``passenger_id`` once."""
-    return tickets.where(F.col("passenger_id").isNotNull()).select("book_ref", "passenger_id").distinct()
+    return with_passenger(tickets).select("book_ref", "passenger_id").distinct()
 
 
 def flight_sales(ticket_flights: DataFrame) -> DataFrame:

@@ -9,18 +9,19 @@ the flight that their place in the queue leads to. Each flight admits them, the
 has room. Whoever is turned away queues again for what is left.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import MINUTE, elapsed
 from skyledger.functions.numbers import div, or_zero
 from skyledger.functions.status import is_cancelled, not_cancelled
 from skyledger.operators.joins import join_back
-from skyledger.operators.ordered import OrderedGroups, first_after, running_min, running_sum
+from skyledger.operators.ordered import OrderedGroups, first_after, has_hot_group, running_min, running_sum
 from skyledger.plans.facts import AIRPORT_PAIR, MIN_CONNECTION, distinct_segments, distinct_tickets
 from skyledger.plans.journeys.itineraries import ticket_legs
 from skyledger.scratch import materialize
@@ -53,9 +54,11 @@ def disruption_rebooking(spark: SparkSession, source: Source, min_connection: ti
     )
     offers = materialize(_free_seats(flights, ticket_flights, seats))
 
-    decided = []
+    decided, crowded = [], True
     while True:
-        answers = materialize(_admit(_requests(waiting, offers)))
+        # Every queue lies within one route, and from pass to pass the routes only empty.
+        crowded = crowded and has_hot_group(waiting.unionByName(offers, allowMissingColumns=True), AIRPORT_PAIR)
+        answers = materialize(_admit(_requests(waiting, offers, crowded), crowded))
         decided.append(answers.where(F.col("outcome").isNotNull()).select(*_PARTY, "outcome", "offer"))
         waiting = answers.where(F.col("outcome").isNull()).select(waiting.columns)
         if waiting.isEmpty():
@@ -75,7 +78,11 @@ def disruption_rebooking(spark: SparkSession, source: Source, min_connection: ti
     )
 
 
-def _cabin_counts(names: list[str]) -> list:
+def _in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], crowded: bool) -> OrderedGroups:
+    return OrderedGroups.of(materialize(rows), keys, order) if crowded else OrderedGroups(rows, keys, order)
+
+
+def _cabin_counts(names: list[str]) -> list[Column]:
     cabin = F.when(F.col("fare_conditions").isin(*CABINS), F.col("fare_conditions")).otherwise(CABINS[0])
     return [F.count_if(cabin == value).alias(name) for value, name in zip(CABINS, names)]
 
@@ -122,7 +129,7 @@ def _free_seats(flights: DataFrame, ticket_flights: DataFrame, seats: DataFrame)
     )
 
 
-def _requests(waiting: DataFrame, offers: DataFrame) -> DataFrame:
+def _requests(waiting: DataFrame, offers: DataFrame, crowded: bool) -> DataFrame:
     """Each waiting party with the ``offer`` that it asks for, or with the ``refusal`` that is final.
 
     Parties with the same route and needs form a queue, and a flight has room for a whole number of them.
@@ -140,14 +147,14 @@ def _requests(waiting: DataFrame, offers: DataFrame) -> DataFrame:
     timeline = waiting.withColumn("room", F.lit(0)).unionByName(openings, allowMissingColumns=True)
     in_time_order = ["scheduled_departure", "party", "flight_id"]
 
-    def lands_in_time(flight: str):
+    def lands_in_time(flight: str) -> Column:
         return F.col(flight).isNotNull() & F.coalesce(F.col(flight).scheduled_arrival <= F.col("deadline"), F.lit(True))
 
     is_party = F.col("party").isNotNull()
     # Room that goes by while nobody waits is lost; the rest is the number of parties served so far.
     served = F.col("offered") + F.least(F.col("shortfall"), F.lit(0))
     numbered = (
-        OrderedGroups.of(timeline, queue, in_time_order)
+        _in_order(timeline, queue, in_time_order, crowded)
         .scan(soonest=first_after(F.col("opening")), offered=running_sum(F.col("room")))
         .scan(queued=running_sum((is_party & lands_in_time("soonest")).cast("int")))
         .scan(shortfall=running_min(F.col("queued") - F.col("offered")))
@@ -155,7 +162,7 @@ def _requests(waiting: DataFrame, offers: DataFrame) -> DataFrame:
         .withColumn("number", F.when(is_party, F.col("queued")).otherwise(served))
     )
     return (
-        OrderedGroups.of(numbered, queue, ["number", *in_time_order], sized_by=timeline)
+        _in_order(numbered, queue, ["number", *in_time_order], crowded)
         .scan(in_turn=first_after(F.col("opening")))
         .where(is_party)
         .result()
@@ -170,23 +177,20 @@ def _requests(waiting: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
-def _admit(requests: DataFrame) -> DataFrame:
+def _admit(requests: DataFrame, crowded: bool) -> DataFrame:
     """Add the ``outcome``, null for a party that has to ask again. A flight always admits its first."""
     asking = F.col("refusal").isNull()
-    requests = materialize(
-        requests.withColumns(
-            {"wanted": F.when(asking, F.col("offer.flight_id")), "can_wait": F.col("deadline").isNull()}
-        )
-    )
+    # A refused party stands in a line of its own.
+    line = {"wanted": F.when(asking, F.col("offer.flight_id")), "refused": F.when(~asking, F.struct(_PARTY))}
+    lined_up = requests.withColumns({**line, "can_wait": F.col("deadline").isNull()})
     claims = {f"claimed_{free}": running_sum(F.col(need)) for need, free in zip(_NEEDS, _FREE)}
     fits = reduce(and_, [F.col(claimed) <= F.col("offer")[free] for claimed, free in zip(claims, _FREE)])
-    admitted = (
-        OrderedGroups.of(requests.where(asking), ["wanted"], ["can_wait", "deadline", "scheduled_departure", *_PARTY])
+    return (
+        _in_order(lined_up, list(line), ["can_wait", "deadline", "scheduled_departure", *_PARTY], crowded)
         .scan(**claims)
         .result()
-        .select(*requests.columns, F.when(fits, REBOOKED).alias("outcome"))
+        .select(*requests.columns, F.coalesce("refusal", F.when(fits, REBOOKED)).alias("outcome"))
     )
-    return admitted.union(requests.where(~asking).withColumn("outcome", F.col("refusal")))
 
 
 def _less_taken(offers: DataFrame, admitted: DataFrame, waiting: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.contacts import normal_name, with_contact
 from skyledger.operators.components import connected_components, links_within_groups
-from skyledger.plans.facts import party_members
+from skyledger.plans.facts import party_members, with_passenger
 from skyledger.scratch import materialize
 from skyledger.sources.tables import Source, read_table
 
@@ -25,7 +25,7 @@ def passenger_identity_clusters(spark: SparkSession, source: Source) -> DataFram
     """
     tickets = read_table(spark, source, "tickets")
     traits = materialize(
-        with_contact(tickets.where(F.col("passenger_id").isNotNull()), "contact_data")
+        with_contact(with_passenger(tickets), "contact_data")
         .select("passenger_id", normal_name("passenger_name").alias("name"), "phone")
         .distinct()
     )
@@ -34,4 +34,4 @@ def passenger_identity_clusters(spark: SparkSession, source: Source) -> DataFram
 
 
 def _passengers(tickets: DataFrame) -> DataFrame:
-    return tickets.select(F.col("passenger_id").alias("node")).where(F.col("node").isNotNull()).distinct()
+    return with_passenger(tickets).select(F.col("passenger_id").alias("node")).distinct()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import business_month
 from skyledger.functions.status import has_departed
-from skyledger.plans.facts import ticket_holders
+from skyledger.plans.facts import ticket_holders, with_passenger
 from skyledger.session import shuffle_partitions
 from skyledger.sources.tables import Source, read_table, read_tables
 from skyledger.sources.warehouse import Warehouse
@@ -44,7 +44,7 @@ def approx_heavy_passengers(spark: SparkSession, source: Source, one_in: int = 1
     A frequent-items summary names a few thousand candidates at most, among them every such id. A second
     scan counts only those, so the counts returned are exact.
     """
-    ids = read_table(spark, source, "tickets").select("passenger_id").where(F.col("passenger_id").isNotNull())
+    ids = with_passenger(read_table(spark, source, "tickets")).select("passenger_id")
     # One summary per task is merged at the end, so there should be as many as tasks, not as files.
     summary = ids.coalesce(shuffle_partitions(spark)).freqItems(["passenger_id"], support=1 / (2 * one_in))
     candidates = summary.select(F.explode("passenger_id_freqItems").alias("candidate"))

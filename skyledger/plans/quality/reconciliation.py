@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import MONEY_TOTAL, money_sum, or_zero
-from skyledger.plans.facts import distinct_segments, distinct_tickets
+from skyledger.plans.facts import counted_tickets, distinct_segments
 from skyledger.sources.schemas import FLIGHT_COLUMNS
 from skyledger.sources.tables import Source, read_tables
 
@@ -34,7 +34,7 @@ def booking_total_reconciliation(spark: SparkSession, source: Source) -> DataFra
     """The bookings whose charged total isn't the sum of their fares, or that lack a row, tickets or a total."""
     bookings, tickets, ticket_flights = read_tables(spark, source, "bookings", "tickets", "ticket_flights")
     fares = (
-        distinct_tickets(tickets, "book_ref")
+        counted_tickets(tickets, "book_ref")
         .join(
             distinct_segments(ticket_flights, "amount").groupBy("ticket_no").agg(F.sum("amount").alias("fare")),
             "ticket_no",

@@ -11,21 +11,21 @@ from skyledger.operators.extremes import tied_at
 from skyledger.operators.joins import join_back
 from skyledger.operators.sets import distinct_sets
 from skyledger.plans.report.answers import answer, fields
-from skyledger.plans.report.inputs import booking_sizes, ticket_segments
+from skyledger.plans.report.inputs import ReportInputs
 from skyledger.scratch import materialize
-from skyledger.sources.tables import Source, read_table, tables_of
+from skyledger.sources.tables import Source
 
 LISTED_BOOKING_SIZE = 3
 
 
 def largest_booking(spark: SparkSession, source: Source) -> DataFrame:
     """1. The largest number of passengers in one booking; null without tickets."""
-    return answer(1, booking_sizes(spark, source), F.max("size"))
+    return answer(1, ReportInputs.of(spark, source).booking_sizes(), F.max("size"))
 
 
 def bookings_above_mean_size(spark: SparkSession, source: Source) -> DataFrame:
     """2. The number of bookings larger than the mean, which is all ticket rows over all bookings."""
-    histogram = booking_sizes(spark, source).groupBy("size", "ticket_rows").count()
+    histogram = ReportInputs.of(spark, source).booking_sizes().groupBy("size", "ticket_rows").count()
     # A whole number exceeds the mean just when it exceeds the mean rounded down, so no fraction is needed.
     whole_mean = histogram.select(div(F.sum(F.col("ticket_rows") * F.col("count")), F.sum("count")))
     return answer(2, histogram.where(F.col("size") > whole_mean.scalar()), or_zero(F.sum("count")))
@@ -36,10 +36,10 @@ def repeated_largest_parties(spark: SparkSession, source: Source) -> DataFrame:
 
     Two lists are equal if they hold the same ids equally often.
     """
-    source = tables_of(spark, source)
-    largest = materialize(tied_at(booking_sizes(spark, source).select("book_ref", "size"), F.max, "size"))
+    inputs = ReportInputs.of(spark, source)
+    largest = materialize(tied_at(inputs.booking_sizes().select("book_ref", "size"), F.max, "size"))
     entries = (
-        join_back(read_table(spark, source, "tickets"), largest, "book_ref")
+        join_back(inputs["tickets"], largest, "book_ref")
         # If no booking names anybody, all have the same list: one entry that counts nobody.
         .where(F.col("passenger_id").isNotNull() | (F.col("size") == 0))
         .groupBy("book_ref", "size", "passenger_id")
@@ -51,9 +51,9 @@ def repeated_largest_parties(spark: SparkSession, source: Source) -> DataFrame:
 
 def three_passenger_bookings(spark: SparkSession, source: Source, size: int = LISTED_BOOKING_SIZE) -> DataFrame:
     """4. Every ticket row of the bookings of the given size, with its passenger and contact."""
-    source = tables_of(spark, source)
-    wanted = booking_sizes(spark, source).where(F.col("size") == size).select("book_ref")
-    rows = join_back(read_table(spark, source, "tickets"), wanted, "book_ref", how="left_semi")
+    inputs = ReportInputs.of(spark, source)
+    wanted = inputs.booking_sizes().where(F.col("size") == size).select("book_ref")
+    rows = join_back(inputs["tickets"], wanted, "book_ref", how="left_semi")
     return answer(4, rows, fields("book_ref", "passenger_id", "passenger_name", "contact_data"))
 
 
@@ -69,9 +69,9 @@ def most_segments_per_booking_passenger(spark: SparkSession, source: Source) ->
 
 def most_segments_per_passenger(spark: SparkSession, source: Source) -> DataFrame:
     """7. The largest number of segments of one passenger; tickets without an id count as one passenger."""
-    return _most_segments(7, spark, source, "passenger_id")
+    return answer(7, ReportInputs.of(spark, source).passenger_totals("segments"), F.max("segments"))
 
 
 def _most_segments(number: int, spark: SparkSession, source: Source, *keys: str) -> DataFrame:
-    totals = ticket_segments(spark, source).groupBy(*keys).agg(F.sum("segments").alias("total"))
-    return answer(number, totals, F.max("total"))
+    tickets = ReportInputs.of(spark, source).ticket_totals("segments")
+    return answer(number, tickets.groupBy(*keys).agg(F.sum("segments").alias("total")), F.max("total"))

@@ -13,6 +13,7 @@ from skyledger.functions.status import has_arrived, has_departed, not_cancelled
 from skyledger.operators.extremes import top
 from skyledger.plans.facts import HUB
 from skyledger.plans.report.answers import answer
+from skyledger.plans.report.inputs import ReportInputs
 from skyledger.sources.tables import Source, read_table, read_tables
 
 # What the standing report asks about: a city and its day, the hub's month, and what makes a long haul.
@@ -31,9 +32,9 @@ def most_flown_model(spark: SparkSession, source: Source) -> DataFrame:
 
 def most_carrying_model(spark: SparkSession, source: Source) -> DataFrame:
     """15. The aircraft model with the most segments on arrived flights; no row if its code is unknown."""
-    flights, ticket_flights, aircrafts = read_tables(spark, source, "flights", "ticket_flights", "aircrafts")
-    carried = flights.where(has_arrived()).join(ticket_flights.groupBy("flight_id").count(), "flight_id")
-    return _leading_model(15, carried, F.sum("count"), aircrafts)
+    inputs = ReportInputs.of(spark, source)
+    carried = inputs["flights"].where(has_arrived()).join(inputs.flight_totals(), "flight_id")
+    return _leading_model(15, carried, F.sum("segments"), inputs["aircrafts"])
 
 
 def minutes_over_schedule(spark: SparkSession, source: Source) -> DataFrame:
@@ -57,9 +58,8 @@ def destinations_on_day(
 
 def top_revenue_flight(spark: SparkSession, source: Source) -> DataFrame:
     """18. The flight with the highest revenue among those not cancelled."""
-    flights, ticket_flights = read_tables(spark, source, "flights", "ticket_flights")
-    takings = ticket_flights.groupBy("flight_id").agg(F.sum("amount").alias("revenue"))
-    sold = flights.where(not_cancelled()).join(takings, "flight_id")
+    inputs = ReportInputs.of(spark, source)
+    sold = inputs["flights"].where(not_cancelled()).join(inputs.flight_totals(), "flight_id")
     return answer(18, top(sold, F.desc_nulls_last("revenue"), "flight_id"), "flight_id")
 
 

@@ -1,12 +1,9 @@
-"""The tables that the report reads, and the two large aggregates that questions 1 to 9 start from.
+"""The tables that the report reads, and the large aggregates that several questions start from."""
 
-A question asked on its own builds just the part of an aggregate that it needs. Asked with ``SharedInputs``
-as their source, all questions read one stored copy, so segments meet their tickets once per report.
-"""
-
-from collections.abc import Callable
-from functools import cache
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from threading import Lock
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +11,10 @@ from pyspark.sql import functions as F
 from skyledger.functions.durations import duration_minutes
 from skyledger.functions.status import has_arrived, not_cancelled
 from skyledger.operators.joins import join_back
+from skyledger.plans.facts import counted_tickets
 from skyledger.scratch import materialize
 from skyledger.sources.schemas import require_columns
-from skyledger.sources.tables import Source, read_table, read_tables
+from skyledger.sources.tables import Source, read_tables, tables_of
 
 # The tables that the report reads, and the columns that it needs of each.
 NEEDED_COLUMNS = {
@@ -37,100 +35,108 @@ NEEDED_COLUMNS = {
     "flights": ("flight_id", "status", "aircraft_code", "actual_departure"),
 }
 
+# What can be added up over a ticket's segments: all of them, the amounts on flights not cancelled, and the
+# segments and minutes on arrived flights. A sum without any value is null.
+MEASURES = ("segments", "spend", "flown_segments", "minutes")
 
-class SharedInputs:
-    """A source for all questions of one report. Opening it raises ``SchemaError`` if a column is missing.
 
-    Each aggregate is stored when the first question asks for it, so a resumed report pays only for what
-    its open questions need.
-    """
+def report_tables(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
+    """The tables that the report reads. Raises ``SchemaError`` if one lacks a column that it needs."""
+    tables = zip(NEEDED_COLUMNS, read_tables(spark, source, *NEEDED_COLUMNS))
+    return {name: require_columns(rows, name, NEEDED_COLUMNS[name]) for name, rows in tables}
+
+
+class ReportInputs:
+    """What a question asked on its own starts from. Nothing is read or computed that it doesn't use."""
 
     def __init__(self, spark: SparkSession, source: Source) -> None:
-        tables = dict(zip(NEEDED_COLUMNS, read_tables(spark, source, *NEEDED_COLUMNS)))
-        self._tables = {name: require_columns(rows, name, NEEDED_COLUMNS[name]) for name, rows in tables.items()}
-        self.booking_sizes = _stored_once(lambda: booking_sizes(spark, tables))
-        self.ticket_totals = _stored_once(self._all_ticket_totals)
+        self._tables = tables_of(spark, source)
+
+    @classmethod
+    def of(cls, spark: SparkSession, source: Source, **options) -> Self:
+        """The inputs of a source, which may itself be those that a whole report shares."""
+        return source if isinstance(source, cls) else cls(spark, source, **options)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._tables[name]
 
-    def _all_ticket_totals(self) -> DataFrame:
-        flights = (
-            _charged_flights(self["flights"])
-            .unionByName(_flown_flights(self["flights_v"]), allowMissingColumns=True)
-            .groupBy("flight_id")
-            .agg(*[F.max(name).alias(name) for name in ("charged", "flown", "minutes")])
+    def booking_sizes(self) -> DataFrame:
+        """Per booking its ``ticket_rows`` and its ``size``, the number of those that name a passenger."""
+        bookings = self["tickets"].groupBy("book_ref")
+        return bookings.agg(F.count("passenger_id").alias("size"), F.count("*").alias("ticket_rows"))
+
+    def flight_totals(self) -> DataFrame:
+        """Per flight with sales its ``segments`` and its ``revenue``."""
+        flights = self["ticket_flights"].groupBy("flight_id")
+        return flights.agg(F.count("*").alias("segments"), F.sum("amount").alias("revenue"))
+
+    def ticket_totals(self, *measures: str) -> DataFrame:
+        """Each ticket with a segment that counts, with its booking, its passenger and the ``measures``.
+
+        Multiplying by a ticket's number of copies gives what joining them would, without making those rows.
+        """
+        totals = {
+            "segments": F.count("*"),
+            "spend": F.sum(F.when(F.col("charged"), F.col("amount"))),
+            "flown_segments": F.count("flown"),
+            "minutes": F.sum("minutes"),
+        }
+        sums = self._segments(measures).groupBy("ticket_no").agg(*[totals[name].alias(name) for name in measures])
+        return (
+            counted_tickets(self["tickets"], "book_ref", "passenger_id")
+            .join(sums, "ticket_no")
+            .withColumns({name: F.col(name) * F.col("copies") for name in measures})
+            .drop("copies")
         )
-        segments = join_back(self["ticket_flights"], flights, "flight_id", how="left")
-        return _per_ticket(self["tickets"], segments, "segments", "spend", "flown_segments", "minutes")
-
-
-def booking_sizes(spark: SparkSession, source: Source) -> DataFrame:
-    """Per booking its ``ticket_rows`` and its ``size``, the number of those that name a passenger."""
-    if isinstance(source, SharedInputs):
-        return source.booking_sizes()
-    tickets = read_table(spark, source, "tickets")
-    return tickets.groupBy("book_ref").agg(F.count("passenger_id").alias("size"), F.count("*").alias("ticket_rows"))
-
-
-def ticket_segments(spark: SparkSession, source: Source) -> DataFrame:
-    """Each ticket that has ``segments`` with their number, its booking and its passenger."""
-    if isinstance(source, SharedInputs):
-        return source.ticket_totals()
-    return _per_ticket(*read_tables(spark, source, "tickets", "ticket_flights"), "segments")
-
-
-def ticket_spend(spark: SparkSession, source: Source) -> DataFrame:
-    """Tickets with their passenger and their ``spend`` on flights not cancelled, null without any amount."""
-    if isinstance(source, SharedInputs):
-        return source.ticket_totals()
-    tickets, ticket_flights, flights = read_tables(spark, source, "tickets", "ticket_flights", "flights")
-    return _per_ticket(tickets, ticket_flights.join(_charged_flights(flights), "flight_id"), "spend")
-
-
-def flown_tickets(spark: SparkSession, source: Source) -> DataFrame:
-    """Each ticket with an arrived flight, its passenger and its ``minutes``; stored, to be read twice."""
-    if isinstance(source, SharedInputs):
-        return source.ticket_totals().where(F.col("flown_segments") > 0)
-    tickets, ticket_flights, flights = read_tables(spark, source, "tickets", "ticket_flights", "flights_v")
-    return materialize(_per_ticket(tickets, ticket_flights.join(_flown_flights(flights), "flight_id"), "minutes"))
 
+    def passenger_totals(self, *measures: str) -> DataFrame:
+        """The ``measures`` per passenger. Tickets without an id count as one passenger."""
+        passengers = self.ticket_totals(*measures).groupBy("passenger_id")
+        return passengers.agg(*[F.sum(name).alias(name) for name in measures])
+
+    def _segments(self, measures: Sequence[str]) -> DataFrame:
+        """The segments with what the measures need to know of their flights, from at most one join."""
+        marks = []
+        if "spend" in measures:
+            marks.append(self["flights"].where(not_cancelled()).select("flight_id", F.lit(True).alias("charged")))
+        if "minutes" in measures or "flown_segments" in measures:
+            flown = [F.lit(True).alias("flown"), duration_minutes("actual_duration").alias("minutes")]
+            marks.append(self["flights_v"].where(has_arrived()).select("flight_id", *flown))
+        if not marks:
+            return self["ticket_flights"]
+        flights = marks[0].join(marks[1], "flight_id", "full") if len(marks) == 2 else marks[0]
+        how = "left" if "segments" in measures else "inner"
+        return join_back(self["ticket_flights"], flights, "flight_id", how=how)
+
+
+class SharedInputs(ReportInputs):
+    """Inputs that are read more than once, as by the questions of one report.
+
+    Each aggregate is stored, with all the ``measures``, when it is first asked for. So segments meet their
+    tickets once per report, and a resumed report pays only for what its open questions need.
+    """
 
-def _charged_flights(flights: DataFrame) -> DataFrame:
-    return flights.where(not_cancelled()).select("flight_id", F.lit(True).alias("charged"))
+    def __init__(self, spark: SparkSession, source: Source, measures: Sequence[str] = MEASURES) -> None:
+        super().__init__(spark, source)
+        self._measures = measures
+        self._aggregates: dict[Callable, DataFrame] = {}
+        self._locks = defaultdict(Lock)
 
+    def booking_sizes(self) -> DataFrame:
+        return self._stored(super().booking_sizes)
 
-def _flown_flights(view: DataFrame) -> DataFrame:
-    minutes = duration_minutes("actual_duration").alias("minutes")
-    return view.where(has_arrived()).select("flight_id", F.lit(True).alias("flown"), minutes)
+    def flight_totals(self) -> DataFrame:
+        return self._stored(super().flight_totals)
 
+    def ticket_totals(self, *measures: str) -> DataFrame:
+        return self._stored(super().ticket_totals, *self._measures)
 
-def _per_ticket(tickets: DataFrame, segments: DataFrame, *wanted: str) -> DataFrame:
-    """Each ticket that has segments once, with the ``wanted`` totals over all pairs of its rows and theirs.
+    def passenger_totals(self, *measures: str) -> DataFrame:
+        return self._stored(super().passenger_totals, *self._measures)
 
-    Multiplying by a ticket's number of copies gives what joining them would, without making those rows.
-    """
-    totals = {
-        "segments": F.count("*"),
-        "spend": F.sum(F.when(F.col("charged"), F.col("amount"))),
-        "flown_segments": F.count("flown"),
-        "minutes": F.sum("minutes"),
-    }
-    ticket = ["ticket_no", "book_ref", "passenger_id"]
-    return (
-        tickets.groupBy(ticket)
-        .agg(F.count("*").alias("copies"))
-        .join(segments.groupBy("ticket_no").agg(*[totals[name].alias(name) for name in wanted]), "ticket_no")
-        .select(*ticket, *[(F.col(name) * F.col("copies")).alias(name) for name in wanted])
-    )
-
-
-def _stored_once(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
-    """A getter that stores the rows at its first call; questions that ask meanwhile wait for them."""
-    lock, store = Lock(), cache(lambda: materialize(build()))
-
-    def stored() -> DataFrame:
-        with lock:
-            return store()
-
-    return stored
+    def _stored(self, aggregate: Callable[..., DataFrame], *measures: str) -> DataFrame:
+        """Questions that ask while an aggregate is being stored wait for it."""
+        with self._locks[aggregate]:
+            if aggregate not in self._aggregates:
+                self._aggregates[aggregate] = materialize(aggregate(*measures))
+            return self._aggregates[aggregate]

@@ -14,38 +14,37 @@ from skyledger.functions.status import not_cancelled
 from skyledger.operators.extremes import tied_at
 from skyledger.operators.joins import join_back
 from skyledger.plans.report.answers import answer, fields
-from skyledger.plans.report.inputs import flown_tickets, ticket_spend
+from skyledger.plans.report.inputs import ReportInputs, SharedInputs
 from skyledger.scratch import materialize
-from skyledger.sources.tables import Source, read_table, read_tables, tables_of
+from skyledger.sources.tables import Source
 
 _PERSON = ("passenger_id", "passenger_name", "contact_data")
 
 
 def lowest_spending_passengers(spark: SparkSession, source: Source) -> DataFrame:
     """8. Those who spent the least on flights that were not cancelled, once per segment, with their total."""
-    source = tables_of(spark, source)
-    flights, ticket_flights, tickets = read_tables(spark, source, "flights", "ticket_flights", "tickets")
-    winning = materialize(_tickets_at_extreme(tickets, ticket_spend(spark, source), "spend", F.min))
-    rows = winning.join(ticket_flights, "ticket_no").join(flights.where(not_cancelled()), "flight_id")
-    return answer(8, rows, fields(*_PERSON, "total"))
+    inputs = ReportInputs.of(spark, source)
+    winners = _winners(inputs, "spend", F.min)
+    tickets = materialize(join_back(inputs["tickets"].select("ticket_no", *_PERSON), winners, "passenger_id"))
+    segments = tickets.join(inputs["ticket_flights"], "ticket_no")
+    return answer(8, segments.join(inputs["flights"].where(not_cancelled()), "flight_id"), fields(*_PERSON, "total"))
 
 
 def longest_flying_passengers(spark: SparkSession, source: Source) -> DataFrame:
     """9. Those with the most time on arrived flights, once per name and contact, with that time."""
-    source = tables_of(spark, source)
-    flown = flown_tickets(spark, source)
-    winning = _tickets_at_extreme(read_table(spark, source, "tickets"), flown, "minutes", F.max)
-    rows = winning.join(flown, "ticket_no", "left_semi")
-    return answer(9, rows, fields(*_PERSON, format_minutes(F.col("total")))).distinct()
+    inputs = SharedInputs.of(spark, source, measures=["flown_segments", "minutes"])
+    winners = _winners(inputs, "minutes", F.max)
+    totals = join_back(inputs.ticket_totals("flown_segments"), winners, "passenger_id")
+    flown = totals.where(F.col("flown_segments") > 0).select("ticket_no")
+    tickets = join_back(inputs["tickets"], winners, "passenger_id").join(flown, "ticket_no")
+    return answer(9, tickets, fields(*_PERSON, format_minutes(F.col("total")))).distinct()
 
 
-def _tickets_at_extreme(
-    tickets: DataFrame, per_ticket: DataFrame, measure: str, extreme: Callable[[str], Column]
-) -> DataFrame:
-    """The ticket rows, with the ``total``, of the passengers whose total of a measure is extreme.
+def _winners(inputs: ReportInputs, measure: str, extreme: Callable[[str], Column]) -> DataFrame:
+    """The passengers whose ``total`` of a measure is extreme.
 
-    The winners are written out first. Spark then sees how few they are and need not shuffle the tickets.
+    They are written out. Spark then sees their size, and as long as they are few it needn't shuffle the
+    tickets to find theirs.
     """
-    totals = per_ticket.groupBy("passenger_id").agg(F.sum(measure).alias("total"))
-    winners = materialize(tied_at(totals, extreme, "total"))
-    return join_back(tickets.select("ticket_no", *_PERSON), winners, "passenger_id")
+    totals = materialize(inputs.passenger_totals(measure)).select("passenger_id", F.col(measure).alias("total"))
+    return materialize(tied_at(totals, extreme, "total"))

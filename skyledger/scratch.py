@@ -9,12 +9,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[str, str] = {}
+_materialized: WeakSet[DataFrame] = WeakSet()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -26,15 +28,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage and return them as a fresh scan.
+    """Compute ``rows`` into shared storage, unless that is where they come from, and return them as a scan.
 
     Besides cutting the lineage, this tells Spark their true size: a later join broadcasts them if they
     are below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles them if not.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    if rows in _materialized:
+        return rows
+    path = scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _materialized.add(stored)
+    return stored
 
 
 @contextmanager

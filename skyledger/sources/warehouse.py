@@ -26,6 +26,9 @@ _PARTITIONED_WRITE = {
 }
 _KEEP_OTHER_PARTITIONS = {"spark.sql.sources.partitionOverwriteMode": "dynamic", **_PARTITIONED_WRITE}
 
+# Hive's default, text, splits a value at a line break, and Spark can't read its null date partition.
+_FORMAT_OPTIONS = {"hive": {"fileFormat": "parquet"}}
+
 
 class TargetIsSourceError(ValueError):
     """A table was to be replaced by rows that are read from it."""
@@ -42,7 +45,8 @@ class Warehouse:
 
     ``names`` maps the names that the jobs use to those in the catalog, where they differ; a name with a
     dot brings its own database. ``format`` is that of new tables, for example 'parquet', 'orc' or 'hive'.
-    A table named in ``buckets`` is stored in those, so joins and groupings on their column need no shuffle.
+    A table named in ``buckets`` is stored in those, so joins and groupings on their column need no shuffle;
+    Spark can't do that in the format 'hive'.
     """
 
     spark: SparkSession
@@ -146,7 +150,7 @@ class Warehouse:
         table = self.qualified(name, suffix)
         writer = _writer(rows, partition_by, None if suffix else self.buckets.get(name))
         with session_settings(rows.sparkSession, _PARTITIONED_WRITE if partition_by else {}):
-            writer.saveAsTable(staged, format=self.format)
+            writer.saveAsTable(staged, format=self.format, **_FORMAT_OPTIONS.get(self.format, {}))
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         self.spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
         if partition_by and self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":

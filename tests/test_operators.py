@@ -44,7 +44,8 @@ def random_links(seed: int, nodes: int, links: int) -> dict[tuple[int, int], int
     return {(rng.randrange(nodes), rng.randrange(nodes)): rng.randint(1, 9) for _ in range(links)}
 
 
-def test_ordered_scans_match_a_walk_through_each_group(either_plan):
+@pytest.mark.parametrize("drop_copies", [False, True])
+def test_ordered_scans_match_a_walk_through_each_group(either_plan, drop_copies):
     rng = random.Random(0)
     rows = [
         (rng.choice(["hot", "hot", None, f"rare {rng.randrange(40)}"]), position, rng.randint(-5, 9), sparse)
@@ -52,8 +53,9 @@ def test_ordered_scans_match_a_walk_through_each_group(either_plan):
         for sparse in [rng.randrange(100) if rng.random() < 0.05 else None]
     ]
     value, sparse = F.col("value"), F.col("sparse")
-    frame = either_plan.createDataFrame(rows, "key string, position int, value int, sparse int")
-    result = OrderedGroups.of(frame, ["key"], ["position"]).scan(
+    copies = rng.choices(rows[:20], k=100) if drop_copies else []
+    frame = either_plan.createDataFrame(rows + copies, "key string, position int, value int, sparse int")
+    result = OrderedGroups.of(frame, ["key"], ["position"], drop_copies=drop_copies).scan(
         so_far=running_sum(value),
         total=group_sum(value),
         least=running_min(sparse),
