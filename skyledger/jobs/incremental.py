@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import business_date, start_of_day
+from skyledger.jobs.changes import MERGED_FLIGHTS, merge_changes, merged_flights, store_flights
 from skyledger.operators.batches import in_batches
+from skyledger.scratch import materialize
 from skyledger.sources.tables import Source, read_table
 from skyledger.sources.warehouse import Warehouse
 
 RECEIVED_DATE = "received_date"
+MERGED_CHANGES = "flight_changes_merged"
 
 
 def extract_new_changes(changes: DataFrame, target: Warehouse) -> DataFrame:
@@ -19,16 +22,24 @@ def extract_new_changes(changes: DataFrame, target: Warehouse) -> DataFrame:
     The source is asked only for the days from the last one stored, which may have been incomplete. Those
     days are replaced, so a rerun doubles nothing, and the table itself is the record of how far it got.
     """
-    target.finish_pending("flight_changes")
-    if "flight_changes" in target:
-        (last_day,) = target["flight_changes"].select(F.max(RECEIVED_DATE)).first()
-        if last_day is not None:
-            changes = changes.where(F.col("received_at") >= start_of_day(last_day))
-    dated = changes.withColumn(RECEIVED_DATE, business_date("received_at"))
-    target.replace_partitions("flight_changes", dated, RECEIVED_DATE)
+    target.replace_partitions("flight_changes", _open_days(changes, target, "flight_changes"), RECEIVED_DATE)
     return target["flight_changes"]
 
 
+def catch_up(spark: SparkSession, source: Source, target: Warehouse) -> DataFrame:
+    """Merge what the feed has delivered since the last run into the stored flights, and return those.
+
+    The first run starts from the source's ``flights``. The changes are stored last, so after a stop they
+    still count as new and are merged again, which does no harm.
+    """
+    if MERGED_FLIGHTS.name not in target:
+        store_flights(target, read_table(spark, source, "flights"))
+    changes = materialize(_open_days(read_table(spark, source, "flight_changes"), target, MERGED_CHANGES))
+    merge_changes(target, changes)
+    target.replace_partitions(MERGED_CHANGES, changes, RECEIVED_DATE)
+    return merged_flights(target)
+
+
 def changes_incremental_extract(
     spark: SparkSession, source: Source, target: Warehouse | None = None, runs: int = 2
 ) -> DataFrame:
@@ -42,3 +53,13 @@ def changes_incremental_extract(
         .groupBy(RECEIVED_DATE)
         .agg(F.count("*").alias("row_count"), F.max("received_at").alias("last_received_at"))
     )
+
+
+def _open_days(changes: DataFrame, target: Warehouse, table: str) -> DataFrame:
+    """The changes, with their day of delivery, from the last day that a table holds."""
+    target.finish_pending(table)
+    if table in target:
+        (last_day,) = target[table].select(F.max(RECEIVED_DATE)).first()
+        if last_day is not None:
+            changes = changes.where(F.col("received_at") >= start_of_day(last_day))
+    return changes.withColumn(RECEIVED_DATE, business_date("received_at"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.contacts import MALFORMED, with_contact
 from skyledger.functions.durations import duration_minutes
 from skyledger.functions.status import STATUSES, has_arrived, has_departed
-from skyledger.operators.joins import join_back
+from skyledger.operators.joins import join_back, look_up
 from skyledger.plans.facts import distinct_tickets
 from skyledger.scratch import cached
 from skyledger.sources.schemas import check_schema
@@ -42,11 +42,11 @@ def segments_validated_load(spark: SparkSession, source: Source, target: Warehou
         .otherwise("bad_amount")
     )
     segments = ticket_flights.groupBy(ticket_flights.columns).agg(F.count("*").alias("copies"))
-    judged = (
-        join_back(segments, distinct_tickets(tickets).withColumn("known_ticket", F.lit(True)), "ticket_no", how="left")
-        .join(flights.select("flight_id", F.lit(True).alias("known_flight")), "flight_id", "left")
-        .select(*segments.columns, outcome.alias("outcome"))
-    )
+    known_flights = flights.select("flight_id", F.lit(True).alias("known_flight"))
+    known_tickets = distinct_tickets(tickets).withColumn("known_ticket", F.lit(True))
+    checked = look_up(segments, known_flights, "flight_id", "left", sized_by=ticket_flights)
+    checked = join_back(checked, known_tickets, "ticket_no", how="left")
+    judged = checked.select(*segments.columns, outcome.alias("outcome"))
     with cached(judged):
         accepted = target.overwrite("segments_accepted", judged.where(F.col("outcome") == ACCEPTED))
         rejected = target.overwrite("segments_quarantine", judged.where(F.col("outcome") != ACCEPTED))

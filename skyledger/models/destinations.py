@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.calendar import start_of_day
 from skyledger.functions.status import has_arrived
 from skyledger.operators.joins import join_back
-from skyledger.plans.facts import ticket_holders
+from skyledger.plans.facts import segments_on, ticket_holders
 from skyledger.scratch import materialize
 from skyledger.sources.tables import Source, read_tables
 
@@ -30,7 +30,7 @@ def destination_recommendations(
     tickets, ticket_flights, flights = read_tables(spark, source, "tickets", "ticket_flights", "flights_v")
     is_past = F.col("scheduled_departure") < start_of_day(first_day)
     profiles = materialize(
-        ticket_flights.join(flights.where(has_arrived() & is_past & F.col("arrival_city").isNotNull()), "flight_id")
+        segments_on(flights.where(has_arrived() & is_past & F.col("arrival_city").isNotNull()), ticket_flights)
         .join(ticket_holders(tickets), "ticket_no")
         .groupBy("passenger_id")
         .agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import DAY, elapsed, start_of_day
 from skyledger.functions.numbers import or_zero
-from skyledger.plans.facts import AIRPORT_PAIR, distinct_segments, ticket_book_dates, with_distance
+from skyledger.plans.facts import AIRPORT_PAIR, segments_on, ticket_book_dates, with_distance
 from skyledger.scratch import materialize
 from skyledger.sources.tables import Source, read_tables
 
@@ -40,9 +40,8 @@ def fare_model(spark: SparkSession, source: Source, first_day: date = FIRST_PRED
     market = [*AIRPORT_PAIR, "fare_conditions"]
     is_past = F.col("book_date") < start_of_day(first_day)
     segments = materialize(
-        distinct_segments(ticket_flights, "fare_conditions", "amount")
+        segments_on(flights, ticket_flights, "fare_conditions", "amount")
         .join(ticket_book_dates(tickets, bookings), "ticket_no")
-        .join(flights, "flight_id")
         .select("ticket_no", "flight_id", "amount", *market, lead.alias("lead"), is_past.alias("past"))
     )
     upcoming = segments.where(~F.col("past"))

@@ -3,10 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.skew import hot_keys
+
 BROADCAST_ROWS_SETTING = "spark.skyledger.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 50_000
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", sized_by: DataFrame | None = None
+) -> DataFrame:
+    """Join rows with a stored ``table`` that has each key at most once. ``how`` is an inner or a left join.
+
+    A table that is counted to be small is broadcast. Of a larger one only the hot keys are, one row each:
+    their partners stay where they are, and all other rows meet in an even shuffle. ``sized_by`` is a frame
+    with the same hot keys as ``rows`` that is cheaper to count.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    is_hot = hot_keys(rows if sized_by is None else sized_by, [key])
+    if is_hot is None:
+        return rows.join(table, key, how)
+    in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, how)
+    return rows.where(~is_hot).join(table, key, how).union(in_place)
+
+
 def join_back(rows: DataFrame, per_key: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Give each row the columns that ``per_key`` has for its key. Null is a key like any other.
 

@@ -13,16 +13,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import join_back
+from skyledger.operators.skew import hot_keys
 from skyledger.scratch import materialize
 from skyledger.session import shuffle_partitions
 
-HOT_GROUP_ROWS_SETTING = "spark.skyledger.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 50_000
-
-# A group just large enough to be hot shows up this often among the rows that are counted.
-_EXPECTED_SIGHTINGS = 200
-# A group is hot if this many like it would make up a task's fair share of the rows.
-_HOT_GROUPS_PER_TASK = 4
 # Counts up along a hot group, and is null for all others.
 _SLICE = "_slice"
 _TASK = "_task"
@@ -85,36 +79,25 @@ class OrderedGroups:
     sliced: bool = False
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        sized_by: DataFrame | None = None,
-        drop_copies: bool = False,
-    ) -> Self:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None) -> Self:
         """Look for hot groups and slice them.
 
-        ``sized_by`` is a frame with the key columns that is cheaper than ``rows`` and has at least as many
-        rows per key. The sizes only choose the plan; the result is the same whatever they are.
-
-        With ``drop_copies``, a row may occur several times and counts once. Sorting puts copies next to
-        each other, so this takes one shuffle less than removing them beforehand.
+        ``sized_by`` is a frame with the key columns that is cheaper to count than ``rows`` and has at least
+        as many rows per key.
         """
-        hot = _hot_key_hashes(rows if sized_by is None else sized_by, keys)
-        if hot:
-            tasks, is_hot = shuffle_partitions(rows.sparkSession), F.xxhash64(*keys).isin(hot)
-            crowded = rows.where(is_hot).distinct() if drop_copies else rows.where(is_hot)
-            ranges = crowded.repartitionByRange(tasks, *keys, *order)
-            rows = (
-                # Written out because the range limits would differ from one evaluation to the next.
-                materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
-                .unionByName(rows.where(~is_hot), allowMissingColumns=True)
-                .withColumn(_TASK, F.coalesce(_SLICE, F.hash(*keys)))
-                .repartitionById(tasks, _TASK)
-            )
-        groups = cls(rows, keys, order, sliced=bool(hot))
-        return groups._without_copies() if drop_copies else groups
+        is_hot = hot_keys(rows if sized_by is None else sized_by, keys)
+        if is_hot is None:
+            return cls(rows, keys, order)
+        tasks = shuffle_partitions(rows.sparkSession)
+        ranges = rows.where(is_hot).repartitionByRange(tasks, *keys, *order)
+        # Written out because the range limits would differ from one evaluation to the next.
+        slices = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+        dealt = (
+            slices.unionByName(rows.where(~is_hot), allowMissingColumns=True)
+            .withColumn(_TASK, F.coalesce(_SLICE, F.hash(*keys)))
+            .repartitionById(tasks, _TASK)
+        )
+        return cls(dealt, keys, order, sliced=True)
 
     def scan(self, **scans: Scan) -> Self:
         """Add one column per calculation. Calls can be chained and then share one shuffle and sort."""
@@ -150,15 +133,6 @@ class OrderedGroups:
         parts = [*self.keys, _SLICE, _TASK] if self.sliced else [*self.keys]
         return Window.partitionBy(parts).orderBy(*self.order)
 
-    def _without_copies(self) -> Self:
-        is_first = F.rank().over(self._window()) == F.row_number().over(self._window())
-        return replace(self, rows=self.rows.withColumn("_first", is_first).where("_first").drop("_first"))
-
-
-def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a group is so large that ``OrderedGroups.of`` would slice it."""
-    return bool(_hot_key_hashes(rows, keys))
-
 
 def _running(value: Column, aggregate: Callable[[str], Column], merge: Callable[..., Column]) -> Scan:
     def up_to(last: int) -> Callable[[str, WindowSpec], Column]:
@@ -175,24 +149,3 @@ def _nearest(value: Column, offset_function: str, pick: Callable[[str, Column],
         return pick(name, F.when(F.col(name).isNotNull(), position))
 
     return Scan(value, neighbour, outermost, neighbour, F.coalesce)
-
-
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that hold both many rows and a good part of a task's share, by an estimate."""
-    spark = rows.sparkSession
-    hot_rows = int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    most = _HOT_GROUPS_PER_TASK * shuffle_partitions(spark)
-    fraction = min(1.0, _EXPECTED_SIGHTINGS / hot_rows)
-    # The rollup's total comes first. Fewer than `most` keys can hold more than a share of 1 / `most`.
-    largest = (
-        rows.select(F.xxhash64(*keys).alias("key"))
-        .sample(fraction, seed=0)
-        .rollup("key")
-        .count()
-        .orderBy(F.desc("count"))
-        .take(most + 1)
-    )
-    if not largest:
-        return []
-    limit = max(hot_rows * fraction, largest[0]["count"] / most)
-    return [key for key, count in largest if key is not None and count > limit]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geography import great_circle_km
+from skyledger.operators.joins import look_up
 
 # The city that the network is built around.
 HUB = "Москва"
@@ -27,6 +28,14 @@ def distinct_segments(ticket_flights: DataFrame, *columns: str) -> DataFrame:
     return ticket_flights.select("ticket_no", "flight_id", *columns).distinct()
 
 
+def segments_on(flights: DataFrame, ticket_flights: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+    """Each segment on one of the flights once, with the further columns named and all of its flight's.
+
+    One flight can hold a large share of all segments, such as the holding flight for open-dated tickets.
+    """
+    return look_up(distinct_segments(ticket_flights, *columns), flights, "flight_id", how, sized_by=ticket_flights)
+
+
 def distinct_tickets(tickets: DataFrame, *columns: str) -> DataFrame:
     """Each ticket once, with the further columns named."""
     return tickets.select("ticket_no", *columns).distinct()

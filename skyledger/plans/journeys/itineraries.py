@@ -13,7 +13,7 @@ from skyledger.functions.calendar import business_date, micros, micros_between
 from skyledger.functions.numbers import money_sum
 from skyledger.functions.status import CANCELLED
 from skyledger.operators.ordered import OrderedGroups, last_before, running_sum
-from skyledger.plans.facts import AIRPORT_PAIR, CITY_PAIR
+from skyledger.plans.facts import AIRPORT_PAIR, CITY_PAIR, segments_on
 from skyledger.sources.tables import Source, read_tables
 
 LONGEST_STOPOVER = timedelta(hours=24)
@@ -74,9 +74,9 @@ def missed_connections(spark: SparkSession, source: Source) -> DataFrame:
 def ticket_legs(ticket_flights: DataFrame, flights: DataFrame, *columns: str) -> OrderedGroups:
     """Each ticket's segments on known flights in order, with their schedule and the further columns named."""
     schedule = ["ticket_no", "flight_id", *AIRPORT_PAIR, "scheduled_departure", "scheduled_arrival"]
-    legs = ticket_flights.join(flights, "flight_id").select(*dict.fromkeys([*schedule, *columns]))
-    in_time_order = ["scheduled_departure", "flight_id"]
-    return OrderedGroups.of(legs, ["ticket_no"], in_time_order, sized_by=ticket_flights, drop_copies=True)
+    segments = segments_on(flights, ticket_flights, *[name for name in columns if name in ticket_flights.columns])
+    legs = segments.select(*dict.fromkeys([*schedule, *columns]))
+    return OrderedGroups.of(legs, ["ticket_no"], ["scheduled_departure", "flight_id"], sized_by=ticket_flights)
 
 
 def _continues_previous() -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.calendar import MINUTE, elapsed
 from skyledger.functions.numbers import or_zero
 from skyledger.functions.status import is_cancelled, not_cancelled
-from skyledger.operators.joins import join_back
+from skyledger.operators.joins import look_up
 from skyledger.operators.ordered import OrderedGroups, first_after
 from skyledger.plans.facts import CITY_PAIR, flight_segment_counts
 from skyledger.sources.tables import Source, read_tables
@@ -30,7 +30,7 @@ def cancelled_flight_alternatives(spark: SparkSession, source: Source) -> DataFr
         .result()
     )
     cancelled_ids = flights.where(is_cancelled()).select("flight_id")
-    stranded = flight_segment_counts(join_back(ticket_flights, cancelled_ids, "flight_id", how="left_semi"))
+    stranded = flight_segment_counts(look_up(ticket_flights, cancelled_ids, "flight_id"))
     return cancelled.join(stranded, "flight_id", "left").select(
         "flight_id",
         or_zero("segment_count").alias("segment_count"),

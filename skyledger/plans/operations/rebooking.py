@@ -6,7 +6,8 @@ every one of their tickets, and no cabin is ever filled beyond its seats.
 
 Seats are given out in passes. In each, the waiting parties queue along their route's timetable and ask for
 the flight that their place in the queue leads to. Each flight admits them, the most urgent first, while it
-has room. Whoever is turned away queues again for what is left.
+has room. Whoever is turned away queues again for what is left. A party first looks at the next week, and
+further and further ahead as long as it finds nothing, up to the route's last flight.
 """
 
 from collections.abc import Sequence
@@ -17,11 +18,12 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.calendar import MINUTE, elapsed
+from skyledger.functions.calendar import MINUTE, business_date, elapsed
 from skyledger.functions.numbers import div, or_zero
 from skyledger.functions.status import is_cancelled, not_cancelled
-from skyledger.operators.joins import join_back
-from skyledger.operators.ordered import OrderedGroups, first_after, has_hot_group, running_min, running_sum
+from skyledger.operators.joins import join_back, look_up
+from skyledger.operators.ordered import OrderedGroups, first_after, running_min, running_sum
+from skyledger.operators.skew import hot_keys
 from skyledger.plans.facts import AIRPORT_PAIR, MIN_CONNECTION, distinct_segments, distinct_tickets
 from skyledger.plans.journeys.itineraries import ticket_legs
 from skyledger.scratch import materialize
@@ -37,27 +39,30 @@ CABINS = ("Economy", "Comfort", "Business")
 _NEEDS = [f"needs_{cabin}" for cabin in CABINS]
 _FREE = [f"free_{cabin}" for cabin in CABINS]
 _PARTY = ["flight_id", "party"]
+_QUEUE = [*AIRPORT_PAIR, *_NEEDS]
+
+_FIRST_DAYS_AHEAD = 7
+_LOOK_AHEAD_GROWTH = 16
 
 
 def disruption_rebooking(spark: SparkSession, source: Source, min_connection: timedelta = MIN_CONNECTION) -> DataFrame:
     """One row per segment of a cancelled flight, with its new flight and the delay, or why it has none.
 
-    ``outcome`` is 'rebooked', 'no_seats' if no later flight has room for the whole party, or
-    'misses_connection' if the next one that has lands too late for somebody's onward flight.
+    ``outcome`` is 'rebooked' if a flight with room for the whole party lands in time. If none does, it is
+    'misses_connection' for a party in which somebody has an onward flight, and else 'no_seats'.
     """
     flights, ticket_flights, tickets, seats = read_tables(
         spark, source, "flights", "ticket_flights", "tickets", "seats"
     )
     stranded = materialize(_stranded_segments(flights, ticket_flights, tickets))
-    waiting = stranded.groupBy(*_PARTY, *AIRPORT_PAIR, "scheduled_departure").agg(
-        (F.min("next_departure") - min_connection).alias("deadline"), *_cabin_counts(_NEEDS)
-    )
     offers = materialize(_free_seats(flights, ticket_flights, seats))
+    waiting = materialize(_parties(stranded, offers, min_connection))
 
     decided, crowded = [], True
     while True:
         # Every queue lies within one route, and from pass to pass the routes only empty.
-        crowded = crowded and has_hot_group(waiting.unionByName(offers, allowMissingColumns=True), AIRPORT_PAIR)
+        if crowded:
+            crowded = hot_keys(waiting.unionByName(offers, allowMissingColumns=True), AIRPORT_PAIR) is not None
         answers = materialize(_admit(_requests(waiting, offers, crowded), crowded))
         decided.append(answers.where(F.col("outcome").isNotNull()).select(*_PARTY, "outcome", "offer"))
         waiting = answers.where(F.col("outcome").isNull()).select(waiting.columns)
@@ -92,9 +97,8 @@ def _stranded_segments(flights: DataFrame, ticket_flights: DataFrame, tickets: D
 
     A next flight that is cancelled too only ever moves to a later time, so its old time is a safe limit.
     """
-    affected = materialize(
-        ticket_flights.join(flights.where(is_cancelled()), "flight_id", "left_semi").select("ticket_no").distinct()
-    )
+    on_cancelled = look_up(ticket_flights, flights.where(is_cancelled()), "flight_id")
+    affected = materialize(on_cancelled.select("ticket_no").distinct())
     segments = (
         ticket_legs(ticket_flights.join(affected, "ticket_no", "left_semi"), flights, "fare_conditions", "status")
         .scan(next_departure=first_after(F.col("scheduled_departure")))
@@ -124,72 +128,101 @@ def _free_seats(flights: DataFrame, ticket_flights: DataFrame, seats: DataFrame)
             *AIRPORT_PAIR,
             "scheduled_departure",
             "scheduled_arrival",
+            business_date("scheduled_departure").alias("day"),
             *[F.greatest(balance - overflow, F.lit(0)).alias(free) for balance, free in zip(balances, _FREE)],
         )
     )
 
 
+def _parties(stranded: DataFrame, offers: DataFrame, min_connection: timedelta) -> DataFrame:
+    """Each party with its needs, the ``deadline`` for landing, and the ``last_day`` with a flight on its route."""
+    parties = stranded.groupBy(*_PARTY, *AIRPORT_PAIR, "scheduled_departure").agg(
+        (F.min("next_departure") - min_connection).alias("deadline"), *_cabin_counts(_NEEDS)
+    )
+    last_days = offers.groupBy(*AIRPORT_PAIR).agg(F.max("day").alias("last_day"))
+    return join_back(parties, last_days, *AIRPORT_PAIR, how="left").withColumn("days_ahead", F.lit(_FIRST_DAYS_AHEAD))
+
+
+def _horizon() -> Column:
+    """The last day that a party looks at in this pass."""
+    return F.date_add(business_date("scheduled_departure"), "days_ahead")
+
+
+def _openings(waiting: DataFrame, offers: DataFrame) -> DataFrame:
+    """For each queue, the flights on the days that its parties look at, with the ``room`` for such parties."""
+    days = (
+        waiting.groupBy(*_QUEUE, business_date("scheduled_departure").alias("first_day"))
+        .agg(F.max(_horizon()).alias("horizon"))
+        .select(*_QUEUE, F.explode(F.sequence("first_day", "horizon")).alias("day"))
+        .distinct()
+    )
+    room = F.least(*[F.when(F.col(need) > 0, div(F.col(free), F.col(need))) for need, free in zip(_NEEDS, _FREE)])
+    offer = F.struct("flight_id", "scheduled_departure", "scheduled_arrival", "day", *_FREE)
+    return (
+        offers.join(days, [*AIRPORT_PAIR, "day"])
+        .select(*_QUEUE, "flight_id", "scheduled_departure", room.alias("room"), offer.alias("opening"))
+        .where(F.col("room") > 0)
+    )
+
+
 def _requests(waiting: DataFrame, offers: DataFrame, crowded: bool) -> DataFrame:
-    """Each waiting party with the ``offer`` that it asks for, or with the ``refusal`` that is final.
+    """Each waiting party with the ``offer`` that it asks for, a final ``refusal``, or more days to look at.
 
     Parties with the same route and needs form a queue, and a flight has room for a whole number of them.
     Serving that queue in order spreads a crowd over as many flights as it takes, in a single pass.
     """
-    queue = [*AIRPORT_PAIR, *_NEEDS]
-    room = F.least(*[F.when(F.col(need) > 0, div(F.col(free), F.col(need))) for need, free in zip(_NEEDS, _FREE)])
-    offer = F.struct("flight_id", "scheduled_departure", "scheduled_arrival", *_FREE)
-    openings = (
-        offers.join(waiting.select(queue).distinct(), list(AIRPORT_PAIR))
-        .select(*queue, "flight_id", "scheduled_departure", room.alias("room"), offer.alias("opening"))
-        .where(F.col("room") > 0)
-    )
+    timeline = waiting.withColumn("room", F.lit(0)).unionByName(_openings(waiting, offers), allowMissingColumns=True)
     # Flights have no party and so sort first at equal times: only a later one serves a party.
-    timeline = waiting.withColumn("room", F.lit(0)).unionByName(openings, allowMissingColumns=True)
     in_time_order = ["scheduled_departure", "party", "flight_id"]
 
-    def lands_in_time(flight: str) -> Column:
-        return F.col(flight).isNotNull() & F.coalesce(F.col(flight).scheduled_arrival <= F.col("deadline"), F.lit(True))
+    def in_view(flight: str) -> Column:
+        return F.coalesce(F.col(flight).day <= _horizon(), F.lit(False))
+
+    def suits(flight: str) -> Column:
+        return in_view(flight) & F.coalesce(F.col(flight).scheduled_arrival <= F.col("deadline"), F.lit(True))
 
     is_party = F.col("party").isNotNull()
     # Room that goes by while nobody waits is lost; the rest is the number of parties served so far.
     served = F.col("offered") + F.least(F.col("shortfall"), F.lit(0))
     numbered = (
-        _in_order(timeline, queue, in_time_order, crowded)
+        _in_order(timeline, _QUEUE, in_time_order, crowded)
         .scan(soonest=first_after(F.col("opening")), offered=running_sum(F.col("room")))
-        .scan(queued=running_sum((is_party & lands_in_time("soonest")).cast("int")))
+        .scan(queued=running_sum((is_party & suits("soonest")).cast("int")))
         .scan(shortfall=running_min(F.col("queued") - F.col("offered")))
         .result()
         .withColumn("number", F.when(is_party, F.col("queued")).otherwise(served))
     )
+    # A party whose turn would come too late, or never, tries for the soonest flight instead.
+    offer = F.when(suits("in_turn"), F.col("in_turn")).when(suits("soonest"), F.col("soonest"))
+    sees_all = F.col("last_day").isNull() | (F.col("last_day") <= _horizon())
+    hopeless = offer.isNull() & (sees_all | (business_date("deadline") <= _horizon()))
+    refusal = F.when(hopeless, F.when(F.col("deadline").isNull(), NO_SEATS).otherwise(MISSES_CONNECTION))
+    days_ahead = F.col("days_ahead") * F.when(in_view("in_turn") | sees_all, 1).otherwise(_LOOK_AHEAD_GROWTH)
     return (
-        _in_order(numbered, queue, ["number", *in_time_order], crowded)
+        _in_order(numbered, _QUEUE, ["number", *in_time_order], crowded)
         .scan(in_turn=first_after(F.col("opening")))
         .where(is_party)
         .result()
-        .select(
-            *waiting.columns,
-            # A party whose turn would come too late, or never, tries for the soonest flight instead.
-            F.when(lands_in_time("in_turn"), F.col("in_turn")).otherwise(F.col("soonest")).alias("offer"),
-            F.when(F.col("soonest").isNull(), NO_SEATS)
-            .when(~lands_in_time("soonest"), MISSES_CONNECTION)
-            .alias("refusal"),
-        )
+        .withColumns({"offer": offer, "refusal": refusal, "days_ahead": days_ahead})
+        .select(*waiting.columns, "offer", "refusal")
     )
 
 
 def _admit(requests: DataFrame, crowded: bool) -> DataFrame:
     """Add the ``outcome``, null for a party that has to ask again. A flight always admits its first."""
-    asking = F.col("refusal").isNull()
-    # A refused party stands in a line of its own.
-    line = {"wanted": F.when(asking, F.col("offer.flight_id")), "refused": F.when(~asking, F.struct(_PARTY))}
+    # A party that asks for no flight stands in a line of its own.
+    line = {"wanted": F.col("offer.flight_id"), "alone": F.when(F.col("offer").isNull(), F.struct(_PARTY))}
     lined_up = requests.withColumns({**line, "can_wait": F.col("deadline").isNull()})
     claims = {f"claimed_{free}": running_sum(F.col(need)) for need, free in zip(_NEEDS, _FREE)}
-    fits = reduce(and_, [F.col(claimed) <= F.col("offer")[free] for claimed, free in zip(claims, _FREE)])
+    fits = [
+        (F.col(need) == 0) | (F.col(claimed) <= F.col("offer")[free])
+        for need, claimed, free in zip(_NEEDS, claims, _FREE)
+    ]
     return (
         _in_order(lined_up, list(line), ["can_wait", "deadline", "scheduled_departure", *_PARTY], crowded)
         .scan(**claims)
         .result()
-        .select(*requests.columns, F.coalesce("refusal", F.when(fits, REBOOKED)).alias("outcome"))
+        .select(*requests.columns, F.coalesce("refusal", F.when(reduce(and_, fits), REBOOKED)).alias("outcome"))
     )
 
 

@@ -7,7 +7,7 @@ from skyledger.functions.durations import duration_minutes
 from skyledger.functions.numbers import MONEY_TOTAL, div, money_sum, or_zero
 from skyledger.functions.status import has_arrived, not_cancelled
 from skyledger.operators.ordered import OrderedGroups, first_after, group_sum, running_sum
-from skyledger.plans.facts import counted_tickets, distinct_segments, ticket_holders, with_passenger
+from skyledger.plans.facts import counted_tickets, segments_on, ticket_holders, with_passenger
 from skyledger.scratch import materialize
 from skyledger.sources.tables import Source, read_tables
 
@@ -21,8 +21,7 @@ def passenger_totals(spark: SparkSession, source: Source) -> DataFrame:
         F.when(has_arrived(), duration_minutes("actual_duration")).alias("minutes"),
     )
     per_ticket = (
-        distinct_segments(ticket_flights, "amount")
-        .join(operated, "flight_id", "left")
+        segments_on(operated, ticket_flights, "amount", how="left")
         .groupBy("ticket_no")
         .agg(
             F.count("*").alias("segments"),
@@ -48,8 +47,7 @@ def segment_share_of_spend(spark: SparkSession, source: Source) -> DataFrame:
     """Each paid segment of a flight not cancelled, beside its passenger's total and running spend."""
     ticket_flights, tickets, flights = read_tables(spark, source, "ticket_flights", "tickets", "flights")
     segments = materialize(
-        distinct_segments(ticket_flights.where(F.col("amount").isNotNull()), "amount")
-        .join(flights.where(not_cancelled()), "flight_id")
+        segments_on(flights.where(not_cancelled()), ticket_flights.where(F.col("amount").isNotNull()), "amount")
         .join(ticket_holders(tickets), "ticket_no")
         .select("ticket_no", "flight_id", "passenger_id", "amount", "scheduled_departure")
     )
@@ -79,9 +77,8 @@ def overlapping_passenger_segments(spark: SparkSession, source: Source) -> DataF
     tickets, ticket_flights, flights = read_tables(spark, source, "tickets", "ticket_flights", "flights")
     timed = flights.where(not_cancelled() & (F.col("scheduled_arrival") > F.col("scheduled_departure")))
     moments = materialize(
-        distinct_segments(ticket_flights)
+        segments_on(timed, ticket_flights)
         .join(ticket_holders(tickets), "ticket_no")
-        .join(timed, "flight_id")
         .select("passenger_id", F.posexplode(F.array("scheduled_departure", "scheduled_arrival")).alias("end", "time"))
         .groupBy("passenger_id", "time")
         .agg(F.sum(1 - F.col("end")).alias("starts"), F.sum("end").alias("ends"))

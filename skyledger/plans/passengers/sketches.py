@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import business_month
 from skyledger.functions.status import has_departed
-from skyledger.plans.facts import ticket_holders, with_passenger
+from skyledger.plans.facts import segments_on, ticket_holders, with_passenger
 from skyledger.session import shuffle_partitions
 from skyledger.sources.tables import Source, read_table, read_tables
 from skyledger.sources.warehouse import Warehouse
@@ -27,8 +27,8 @@ def approx_city_passengers(spark: SparkSession, source: Source, target: Warehous
     sketch = F.hll_sketch_agg(F.xxhash64("passenger_id"), _SKETCH_PRECISION)
     monthly = (target or Warehouse.scratch(spark)).overwrite(
         SKETCH_TABLE,
-        ticket_flights.join(ticket_holders(tickets), "ticket_no")
-        .join(departed.withColumn("flight_month", business_month("scheduled_departure")), "flight_id")
+        segments_on(departed.withColumn("flight_month", business_month("scheduled_departure")), ticket_flights)
+        .join(ticket_holders(tickets), "ticket_no")
         .groupBy("departure_city", "flight_month")
         .agg(sketch.alias("sketch")),
     )

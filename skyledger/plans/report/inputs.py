@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.durations import duration_minutes
 from skyledger.functions.status import has_arrived, not_cancelled
-from skyledger.operators.joins import join_back
+from skyledger.operators.joins import look_up
 from skyledger.plans.facts import counted_tickets
 from skyledger.scratch import materialize
 from skyledger.sources.schemas import require_columns
@@ -104,9 +104,8 @@ class ReportInputs:
             marks.append(self["flights_v"].where(has_arrived()).select("flight_id", *flown))
         if not marks:
             return self["ticket_flights"]
-        flights = marks[0].join(marks[1], "flight_id", "full") if len(marks) == 2 else marks[0]
-        how = "left" if "segments" in measures else "inner"
-        return join_back(self["ticket_flights"], flights, "flight_id", how=how)
+        flights = materialize(marks[0].join(marks[1], "flight_id", "full")) if len(marks) == 2 else marks[0]
+        return look_up(self["ticket_flights"], flights, "flight_id", "left" if "segments" in measures else "inner")
 
 
 class SharedInputs(ReportInputs):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.calendar import business_date, business_month
 from skyledger.functions.numbers import div, money_sum
 from skyledger.functions.status import has_departed
-from skyledger.plans.facts import distinct_segments, ticket_book_dates
+from skyledger.plans.facts import segments_on, ticket_book_dates
 from skyledger.sources.tables import Source, read_tables
 
 
@@ -46,9 +46,8 @@ def booking_curve(spark: SparkSession, source: Source) -> DataFrame:
     departed = flights.where(has_departed() & F.col("departure_city").isNotNull())
     days_ahead = F.datediff(business_date("scheduled_departure"), business_date("book_date"))
     curve = (
-        distinct_segments(ticket_flights, "amount")
+        segments_on(departed, ticket_flights, "amount")
         .join(ticket_book_dates(tickets, bookings), "ticket_no")
-        .join(departed, "flight_id")
         .groupBy("departure_city", days_ahead.alias("days_ahead"))
         .agg(F.count("*").alias("segment_count"), money_sum("amount").alias("revenue"))
     )

@@ -12,6 +12,7 @@ from skyledger.plans.facts import (
     cabin_seats,
     distinct_segments,
     flight_sales,
+    segments_on,
     ticket_holders,
 )
 from skyledger.sources.tables import Source, read_tables
@@ -79,9 +80,8 @@ def revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
     operated = flights.where(not_cancelled()).withColumn("flight_month", business_month("scheduled_departure"))
     levels = ["flight_month", "departure_city", "fare_conditions"]
     return (
-        distinct_segments(ticket_flights, "fare_conditions", "amount")
+        segments_on(operated, ticket_flights, "fare_conditions", "amount")
         .join(ticket_holders(tickets), "ticket_no", "left")
-        .join(operated, "flight_id")
         .rollup(levels)
         .agg(
             (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
@@ -100,9 +100,8 @@ def approx_fare_quantiles(spark: SparkSession, source: Source, accuracy: int = 2
     summaries of bounded size instead of fares.
     """
     ticket_flights, flights = read_tables(spark, source, "ticket_flights", "flights")
-    fares = distinct_segments(ticket_flights.where(F.col("amount").isNotNull()), "fare_conditions", "amount")
     return (
-        fares.join(flights, "flight_id")
+        segments_on(flights, ticket_flights.where(F.col("amount").isNotNull()), "fare_conditions", "amount")
         .groupBy(*AIRPORT_PAIR, "fare_conditions")
         .agg(
             F.count("*").alias("fare_count"),

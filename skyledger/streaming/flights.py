@@ -14,7 +14,7 @@ from skyledger.jobs.changes import flight_versions
 from skyledger.sources.keyed import SHARD, KeyedTable
 from skyledger.sources.tables import Source, read_table
 from skyledger.sources.warehouse import Warehouse, in_partitions
-from skyledger.streaming.feeds import appended_to, each_batch, replay
+from skyledger.streaming.feeds import appended_to, each_batch, first_deliveries, replay
 
 LANDED_CHANGES = "flight_changes_landed"
 FLIGHT_BOARD = KeyedTable("flight_board", "flight_id", CHANGE_ORDER)
@@ -28,7 +28,7 @@ LONGEST_FLIGHT = timedelta(hours=24)
 
 def land_changes(changes: DataFrame, target: Warehouse) -> DataStreamWriter:
     """Store every change once, with all its columns, partitioned by the date on which it was made."""
-    once = changes.dropDuplicates(["change_id"]).withColumn("change_date", business_date("changed_at"))
+    once = first_deliveries(changes, "change_id").withColumn("change_date", business_date("changed_at"))
     return appended_to(once, target, LANDED_CHANGES, "change_date")
 
 
@@ -105,10 +105,10 @@ def match_reports(changes: DataFrame, target: Warehouse) -> DataStreamWriter:
     """
 
     def reports(status: str, role: str) -> DataFrame:
+        delivered = changes.where(~is_delete() & (F.col("status") == status))
         return (
-            changes.where(~is_delete() & (F.col("status") == status))
-            .select("flight_id", F.col("change_id").alias(f"{role}_change_id"), F.col("changed_at").alias(role))
-            .dropDuplicates([f"{role}_change_id"])
+            first_deliveries(delivered.select("flight_id", "change_id", "changed_at"), "change_id")
+            .toDF("flight_id", f"{role}_change_id", role)
             .withColumn("period", floor_div(F.unix_micros(role), micros(LONGEST_FLIGHT)))
         )
 

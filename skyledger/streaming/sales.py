@@ -12,7 +12,7 @@ from skyledger.scratch import materialize
 from skyledger.sources.keyed import KeyedTable
 from skyledger.sources.tables import Source, read_table
 from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming.feeds import each_batch, replay
+from skyledger.streaming.feeds import each_batch, first_deliveries, replay
 
 BOOKING_WINDOWS = "booking_windows"
 # A flight's count only grows, so the greater count marks the newer totals.
@@ -54,8 +54,7 @@ def keep_flight_revenue(segments: DataFrame, flights: DataFrame, target: Warehou
     changed are joined with ``flights``.
     """
     totals = (
-        segments.select("ticket_no", "flight_id", "amount")
-        .dropDuplicates(["ticket_no", "flight_id"])
+        first_deliveries(segments.select("ticket_no", "flight_id", "amount"), "ticket_no", "flight_id")
         .groupBy("flight_id")
         .agg(F.count("*").alias("segment_count"), F.sum("amount").alias("revenue"))
     )

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.joins import BROADCAST_ROWS_SETTING
-from skyledger.operators.ordered import HOT_GROUP_ROWS_SETTING
+from skyledger.operators.skew import HOT_GROUP_ROWS_SETTING
 
 # Nothing is small enough to broadcast, and a handful of rows make a group hot.
 AS_IF_LARGE = {

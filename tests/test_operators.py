@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.batches import in_batches
 from skyledger.operators.components import connected_components, strong_components
 from skyledger.operators.extremes import latest_per_key, tied_at, top
-from skyledger.operators.joins import join_back
+from skyledger.operators.joins import join_back, look_up
 from skyledger.operators.ordered import OrderedGroups, first_after, group_sum, last_before, running_min, running_sum
 from skyledger.operators.pagerank import pagerank
 from skyledger.operators.pairs import missing_pairs, repeated_pairs, similar_sets
@@ -44,8 +44,7 @@ def random_links(seed: int, nodes: int, links: int) -> dict[tuple[int, int], int
     return {(rng.randrange(nodes), rng.randrange(nodes)): rng.randint(1, 9) for _ in range(links)}
 
 
-@pytest.mark.parametrize("drop_copies", [False, True])
-def test_ordered_scans_match_a_walk_through_each_group(either_plan, drop_copies):
+def test_ordered_scans_match_a_walk_through_each_group(either_plan):
     rng = random.Random(0)
     rows = [
         (rng.choice(["hot", "hot", None, f"rare {rng.randrange(40)}"]), position, rng.randint(-5, 9), sparse)
@@ -53,9 +52,8 @@ def test_ordered_scans_match_a_walk_through_each_group(either_plan, drop_copies)
         for sparse in [rng.randrange(100) if rng.random() < 0.05 else None]
     ]
     value, sparse = F.col("value"), F.col("sparse")
-    copies = rng.choices(rows[:20], k=100) if drop_copies else []
-    frame = either_plan.createDataFrame(rows + copies, "key string, position int, value int, sparse int")
-    result = OrderedGroups.of(frame, ["key"], ["position"], drop_copies=drop_copies).scan(
+    frame = either_plan.createDataFrame(rows, "key string, position int, value int, sparse int")
+    result = OrderedGroups.of(frame, ["key"], ["position"]).scan(
         so_far=running_sum(value),
         total=group_sum(value),
         least=running_min(sparse),
@@ -85,6 +83,20 @@ def test_a_hot_ordered_group_is_spread_over_tasks(spark):
     assert max(row[1] for row in per_task) <= 1500
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_gives_the_rows_of_a_plain_join(either_plan, how):
+    rows = either_plan.createDataFrame(enumerate([*range(30), *[None, 1, 99] * 40]), "serial int, id bigint")
+    table = either_plan.range(20).withColumn("square", F.col("id") * F.col("id"))
+    assert rows_of(look_up(rows, table, "id", how)) == rows_of(rows.join(table, "id", how))
+
+
+def test_a_lookup_leaves_a_hot_key_spread_over_tasks(spark):
+    session = new_session(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"})
+    rows = session.range(8000, numPartitions=8).select(F.least("id", F.lit(100)).alias("id"))
+    per_task = look_up(rows, session.range(200), "id").groupBy(F.spark_partition_id()).count()
+    assert per_task.select(F.sum("count"), F.max("count")).first() == (8000, 1000)
+
+
 def test_join_back_lets_spark_split_a_hot_key(spark):
     tiny_limits = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",

@@ -73,8 +73,8 @@ def test_the_rules_hold_for_every_stranded_segment(spark, request, data):
         for row in read_export(folder, "ticket_flights")
     }
     seats = Counter((row["aircraft_code"], row["fare_conditions"]) for row in read_export(folder, "seats"))
-    in_order = sorted(cabins, key=lambda leg: (leg[0], flights.get(leg[1], {}).get("scheduled_departure", NOON), leg[1]))
-    known = [leg for leg in in_order if leg[1] in flights]
+    known = [leg for leg in cabins if leg[1] in flights]
+    known.sort(key=lambda leg: (leg[0], flights[leg[1]]["scheduled_departure"], leg[1]))
     onward = {leg: flights[following[1]] for leg, following in pairwise(known) if leg[0] == following[0]}
 
     moves = disruption_rebooking(spark, folder).toArrow().to_pylist()
