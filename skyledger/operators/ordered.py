@@ -68,7 +68,7 @@ def first_after(value: Column) -> Scan:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and in ascending ``order``, which must leave no ties within a group.
+    """Rows grouped by ``keys`` and in ascending ``order``, which may tie only interchangeable rows.
 
     Make them with ``of``, unless it is known that no group is hot.
     """

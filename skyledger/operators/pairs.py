@@ -42,47 +42,41 @@ def missing_pairs(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return missing.join(targets, "number").select("src", "dst")
 
 
-def repeated_pairs(memberships: DataFrame) -> DataFrame:
+def repeated_pairs(memberships: DataFrame, few: int = 50) -> DataFrame:
     """The pairs of members that are together in at least two groups, exactly.
 
     ``memberships`` has distinct rows of ``group`` and ``member``. The result has ``member_a`` <
-    ``member_b``, the number of groups ``shared``, and each one's own number, ``groups_a`` and ``groups_b``.
+    ``member_b``, the number of groups ``shared``, and the number of groups that hold ``either``.
 
-    This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Each member's largest group is set aside.
-    Two members who share two groups still meet in the smaller one, and one lookup adds the group set aside.
-    A giant group is the largest of all its members, so no pair is ever formed in it.
+    Members are paired within a group only if it has at most ``few``. The large groups name their candidates
+    by other means, and are then looked up for each pair, from the side of the member who is in fewer.
     """
-    memberships = materialize(memberships)
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
-    regulars = (
-        join_back(memberships, sizes, "group")
-        .groupBy("member")
-        .agg(F.count("*").alias("groups"), F.max(F.struct("size", "group")).alias("largest"))
-        .where(F.col("groups") >= 2)
+    regulars = materialize(_regulars(materialize(memberships), few))
+    small, large = regulars.where(~F.col("is_large")), regulars.where("is_large").drop("is_large")
+    candidates = materialize(
+        _meetings(small, small, "group")
+        .withColumn("shared", F.lit(1))
+        .union(_candidates_in_large_groups(large, few).withColumn("shared", F.lit(0)))
+        .groupBy("a", "b")
+        .agg(F.sum("shared").alias("shared"))
+        .where(F.col("shared") + F.col("a.large_groups") >= 2)
     )
-    prefixes = materialize(
-        join_back(memberships, regulars, "member").where(F.col("group") != F.col("largest.group"))
-    )
-    met = (
-        _side(prefixes, "a", "group")
-        .join(_side(prefixes, "b", "group"), "group")
-        .where(F.col("member_a") < F.col("member_b"))
-        .groupBy("member_a", "groups_a", "largest_a", "member_b", "groups_b", "largest_b")
-        .count()
-    )
-    # Of the two groups set aside, only the lesser can hold both members.
-    a_is_lesser = F.col("largest_a") < F.col("largest_b")
-    lookups = met.withColumns(
-        {
-            "group": F.least("largest_a", "largest_b")["group"],
-            "member": F.when(a_is_lesser, F.col("member_b")).otherwise(F.col("member_a")),
-        }
+    in_large_groups = (
+        candidates.join(large.withColumnRenamed("who", "a"), "a")
+        .join(large.withColumnRenamed("who", "b"), ["group", "b"])
+        .select("a", "b", F.lit(1))
     )
     return (
-        lookups.join(memberships.withColumn("found", F.lit(1)), ["group", "member"], "left")
-        .withColumn("shared", F.col("count") + F.coalesce("found", F.lit(0)))
+        candidates.union(in_large_groups)
+        .groupBy("a", "b")
+        .agg(F.sum("shared").alias("shared"))
         .where(F.col("shared") >= 2)
-        .select("member_a", "member_b", "shared", "groups_a", "groups_b")
+        .select(
+            F.least("a.member", "b.member").alias("member_a"),
+            F.greatest("a.member", "b.member").alias("member_b"),
+            "shared",
+            (F.col("a.groups") + F.col("b.groups") - F.col("shared")).alias("either"),
+        )
     )
 
 
@@ -136,5 +130,33 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _regulars(memberships: DataFrame, few: int) -> DataFrame:
+    """The memberships of those in several groups: the ``group``, if it ``is_large``, and ``who`` is in it."""
+    large_groups = materialize(memberships.groupBy("group").count().where(F.col("count") > few))
+    marked = join_back(memberships, large_groups, "group", how="left").withColumn("is_large", F.isnotnull("count"))
+    totals = marked.groupBy("member").agg(F.count("*").alias("groups"), F.count_if("is_large").alias("large_groups"))
+    who = F.struct("large_groups", "member", "groups").alias("who")
+    return join_back(marked, totals.where(F.col("groups") >= 2), "member").select("group", "is_large", who)
+
+
+def _candidates_in_large_groups(large: DataFrame, few: int) -> DataFrame:
+    """Pairs, among them all that share two large groups.
+
+    Members are joined on two groups at once, so every pair formed is in the result. The exception is a member
+    of more than ``few`` large groups, which has too many twos of them and meets the others group by group.
+    """
+    several = large.where(F.col("who.large_groups") >= 2)
+    is_frequent = F.col("who.large_groups") > few
+    occasional = several.where(~is_frequent)
+    twos = occasional.join(occasional.withColumnRenamed("group", "other"), "who").where(F.col("group") < F.col("other"))
+    return _meetings(twos, twos, "group", "other").union(_meetings(several, several.where(is_frequent), "group"))
+
+
+def _meetings(left: DataFrame, right: DataFrame, *place: str) -> DataFrame:
+    """The pairs ``a`` < ``b`` of ``who`` is in the same place on either side."""
+    both = left.select(*place, F.col("who").alias("a")).join(right.select(*place, F.col("who").alias("b")), list(place))
+    return both.where(F.col("a") < F.col("b")).select("a", "b")
+
+
 def _side(rows: DataFrame, suffix: str, join_key: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in rows.columns if name != join_key})

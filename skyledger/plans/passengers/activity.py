@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.durations import duration_minutes
-from skyledger.functions.numbers import MONEY_TOTAL, div, money_sum, or_zero
+from skyledger.functions.numbers import MONEY_TOTAL, money_sum, or_zero
 from skyledger.functions.status import has_arrived, not_cancelled
 from skyledger.operators.ordered import OrderedGroups, first_after, group_sum, running_sum
 from skyledger.plans.facts import counted_tickets, segments_on, ticket_holders, with_passenger
 from skyledger.scratch import materialize
 from skyledger.sources.tables import Source, read_tables
 
+# How an event changes the number of segments under way. At equal times ends sort first: touching is no overlap.
+_STARTS, _ENDS = 1, -1
+
 
 def passenger_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Every passenger's bookings, tickets, segments, spend on flights not cancelled, and minutes flown."""
@@ -71,31 +74,32 @@ def segment_share_of_spend(spark: SparkSession, source: Source) -> DataFrame:
 def overlapping_passenger_segments(spark: SparkSession, source: Source) -> DataFrame:
     """The passenger ids booked on flights at the same time: double bookings or shared documents.
 
-    The overlapping pairs are counted, never formed. Along a passenger's time line, segments that start
-    overlap each other and all those still under way.
+    The overlapping pairs are counted, never formed. Along a passenger's time line, a segment that starts
+    overlaps all those still under way.
     """
     tickets, ticket_flights, flights = read_tables(spark, source, "tickets", "ticket_flights", "flights")
     timed = flights.where(not_cancelled() & (F.col("scheduled_arrival") > F.col("scheduled_departure")))
-    moments = materialize(
+    segments = materialize(
         segments_on(timed, ticket_flights)
         .join(ticket_holders(tickets), "ticket_no")
-        .select("passenger_id", F.posexplode(F.array("scheduled_departure", "scheduled_arrival")).alias("end", "time"))
-        .groupBy("passenger_id", "time")
-        .agg(F.sum(1 - F.col("end")).alias("starts"), F.sum("end").alias("ends"))
+        .select("passenger_id", "ticket_no", "scheduled_departure", "scheduled_arrival")
     )
-    starts, under_way = F.col("starts"), F.col("under_way")
-    new_pairs = starts * (under_way - starts) + div(starts * (starts - 1), 2)
-    # A segment overlaps nothing if it starts alone and has ended by the next moment.
-    undisturbed = (starts == 1) & (under_way == 1) & (F.col("next_ends") == 1)
+    steps = [
+        F.struct(F.col(time).alias("time"), F.lit(step).alias("step"))
+        for time, step in (("scheduled_departure", _STARTS), ("scheduled_arrival", _ENDS))
+    ]
+    events = segments.select("passenger_id", "ticket_no", F.inline(F.array(steps)))
+    starts, others = F.col("step") == _STARTS, F.col("under_way") - 1
     return (
-        OrderedGroups.of(moments, ["passenger_id"], ["time"])
-        .scan(under_way=running_sum(starts - F.col("ends")), next_ends=first_after(F.col("ends")))
+        OrderedGroups.of(events, ["passenger_id"], ["time", "step", "ticket_no"])
+        .scan(under_way=running_sum(F.col("step")), next_step=first_after(F.col("step")))
+        .where(starts)
         .result()
         .groupBy("passenger_id")
         .agg(
-            F.sum(starts).alias("segment_count"),
-            (F.sum(starts) - F.count_if(undisturbed)).alias("overlapping_segments"),
-            F.sum(new_pairs).alias("overlapping_pairs"),
+            F.count("*").alias("segment_count"),
+            F.count_if((others > 0) | (F.col("next_step") == _STARTS)).alias("overlapping_segments"),
+            F.sum(others).alias("overlapping_pairs"),
         )
         .where(F.col("overlapping_pairs") > 0)
     )

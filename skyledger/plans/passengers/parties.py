@@ -40,7 +40,7 @@ def similar_travel_parties(
 ) -> DataFrame:
     """All pairs of different parties whose shared members are at least ``threshold`` of those in either.
 
-    Equal parties are one, named by their first booking.
+    Equal parties, told by their 128-bit fingerprints, are one, named by their first booking.
     """
     members = party_members(read_table(spark, source, "tickets"))
     parties = (
@@ -66,10 +66,9 @@ def frequent_companions(spark: SparkSession, source: Source) -> DataFrame:
     ``affinity`` is the share of their bookings, taken together, that hold both.
     """
     pairs = repeated_pairs(party_members(read_table(spark, source, "tickets")).toDF("group", "member"))
-    shared = F.col("shared")
     return pairs.select(
         F.col("member_a").alias("passenger_a"),
         F.col("member_b").alias("passenger_b"),
-        shared.alias("shared_bookings"),
-        (shared / (F.col("groups_a") + F.col("groups_b") - shared)).alias("affinity"),
+        F.col("shared").alias("shared_bookings"),
+        (F.col("shared") / F.col("either")).alias("affinity"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import div, or_zero
 from skyledger.operators.extremes import tied_at
-from skyledger.operators.joins import join_back
+from skyledger.operators.joins import look_up
 from skyledger.operators.sets import distinct_sets
 from skyledger.plans.report.answers import answer, fields
 from skyledger.plans.report.inputs import ReportInputs
@@ -39,7 +39,7 @@ def repeated_largest_parties(spark: SparkSession, source: Source) -> DataFrame:
     inputs = ReportInputs.of(spark, source)
     largest = materialize(tied_at(inputs.booking_sizes().select("book_ref", "size"), F.max, "size"))
     entries = (
-        join_back(inputs["tickets"], largest, "book_ref")
+        look_up(inputs["tickets"], largest, "book_ref")
         # If no booking names anybody, all have the same list: one entry that counts nobody.
         .where(F.col("passenger_id").isNotNull() | (F.col("size") == 0))
         .groupBy("book_ref", "size", "passenger_id")
@@ -52,8 +52,8 @@ def repeated_largest_parties(spark: SparkSession, source: Source) -> DataFrame:
 def three_passenger_bookings(spark: SparkSession, source: Source, size: int = LISTED_BOOKING_SIZE) -> DataFrame:
     """4. Every ticket row of the bookings of the given size, with its passenger and contact."""
     inputs = ReportInputs.of(spark, source)
-    wanted = inputs.booking_sizes().where(F.col("size") == size).select("book_ref")
-    rows = join_back(inputs["tickets"], wanted, "book_ref", how="left_semi")
+    wanted = materialize(inputs.booking_sizes().where(F.col("size") == size).select("book_ref"))
+    rows = look_up(inputs["tickets"], wanted, "book_ref")
     return answer(4, rows, fields("book_ref", "passenger_id", "passenger_name", "contact_data"))
 
 

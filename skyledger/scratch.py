@@ -5,6 +5,7 @@ Everything goes into one folder per Spark application, made below ``spark.checkp
 
 import tempfile
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[str, str] = {}
+_databases: dict[str, list[str]] = defaultdict(list)
 _materialized: WeakSet[DataFrame] = WeakSet()
 
 
@@ -27,6 +29,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_run_folders[application]}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_database(spark: SparkSession) -> str:
+    """A new, unused name for a catalog database that is to last only until ``clear_scratch``."""
+    name = f"skyledger_{uuid.uuid4().hex}"
+    _databases[spark.conf.get("spark.app.id")].append(name)
+    return name
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into shared storage, unless that is where they come from, and return them as a scan.
 
@@ -55,8 +64,11 @@ def cached(*frames: DataFrame) -> Iterator[None]:
 
 
 def clear_scratch(spark: SparkSession) -> None:
-    """Remove the folder that this application made. Frames that read from it become unusable."""
-    folder = _run_folders.pop(spark.conf.get("spark.app.id"), None)
+    """Remove the scratch folder and databases that this application made. Frames that read them become unusable."""
+    application = spark.conf.get("spark.app.id")
+    for database in _databases.pop(application, []):
+        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
+    folder = _run_folders.pop(application, None)
     if folder is not None:
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

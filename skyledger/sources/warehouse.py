@@ -12,7 +12,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.scratch import scratch_path
+from skyledger.scratch import scratch_database, scratch_path
 from skyledger.session import session_settings
 
 _PENDING = "__pending"
@@ -58,7 +58,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
         """A new, empty database in the shared scratch folder, for a run that names no target."""
-        return cls(spark, f"skyledger_{uuid.uuid4().hex}").create(scratch_path(spark, "warehouse"))
+        return cls(spark, scratch_database(spark)).create(scratch_path(spark, "warehouse"))
 
     def create(self, location: str | None = None) -> Self:
         """Create the database unless it exists."""

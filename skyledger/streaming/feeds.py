@@ -69,7 +69,7 @@ def replay(
     job: Callable[[DataFrame], DataStreamWriter],
     deliveries: int = 3,
 ) -> None:
-    """Feed a stored table through a streaming job, to fill a new target or to rehearse the job.
+    """Feed a stored table through a streaming job, to rehearse the job or to check what it gives.
 
     The table is delivered in several parts. The job stops after each and resumes from its stored progress
     for the next, just as when it is started on a schedule.

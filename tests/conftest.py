@@ -22,7 +22,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.driver.extraJavaOptions": f"-XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}",
         # The tests run the same plans in many sessions, which can then share the generated code.
         "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "4",
         # Neither UTC nor the business zone, and with summer time: no result may depend on it.
         "spark.sql.session.timeZone": "America/St_Johns",

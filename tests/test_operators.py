@@ -149,12 +149,13 @@ def test_missing_pairs(either_plan):
     assert rows_of(found) == [pair for pair in combinations(range(25), 2) if pair not in links]
 
 
-def test_repeated_pairs(either_plan):
+@pytest.mark.parametrize("few", [0, 4, 7, 1000])
+def test_repeated_pairs(spark, few):
     groups = random_groups(3)
     own = Counter(member for members in groups.values() for member in members)
     shared = Counter(pair for members in groups.values() for pair in combinations(sorted(members), 2))
-    found = repeated_pairs(memberships(either_plan, groups).drop("size"))
-    assert_rows(rows_of(found), [(a, b, count, own[a], own[b]) for (a, b), count in shared.items() if count >= 2])
+    found = repeated_pairs(memberships(spark, groups).drop("size"), few)
+    assert_rows(rows_of(found), [(a, b, n, own[a] + own[b] - n) for (a, b), n in shared.items() if n >= 2])
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 4), Fraction(3, 5), Fraction(1)], ids=str)

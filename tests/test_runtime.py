@@ -1,11 +1,12 @@
 """Scratch storage, temporary settings and concurrent jobs."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from skyledger.concurrency import side_by_side
-from skyledger.scratch import SHARED_FOLDER_SETTING, materialize, scratch_path
+from skyledger.scratch import SHARED_FOLDER_SETTING, clear_scratch, materialize, scratch_path
 from skyledger.session import session_settings
 
 
@@ -16,6 +17,15 @@ def test_intermediate_rows_are_stored_once_in_the_shared_folder(spark):
     assert materialize(stored) is stored
 
 
+def test_clearing_removes_only_what_the_application_made(spark, warehouse):
+    foreign = Path(spark.conf.get(SHARED_FOLDER_SETTING)) / "foreign"
+    foreign.mkdir(parents=True)
+    warehouse.overwrite("numbers", materialize(spark.range(3)))
+    clear_scratch(spark)
+    assert foreign.exists() and not list(foreign.parent.glob("skyledger-*"))
+    assert not spark.catalog.databaseExists(warehouse.database)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     on_cluster = SimpleNamespace(
         conf={"spark.app.id": "elsewhere", "spark.master": "yarn"},
