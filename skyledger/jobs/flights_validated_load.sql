@@ -1,19 +1,7 @@
 WITH parsed AS (
   SELECT *,
-    CASE WHEN regexp_full_match(scheduled_duration, '\s*(-?\d+ days?\s*)?(-?\d+:[0-5]\d:[0-5]\d(\.\d+)?)?\s*')
-          AND regexp_matches(scheduled_duration, '\d')
-    THEN 1440 * coalesce(try_cast(regexp_extract(scheduled_duration, '(-?\d+) day', 1) AS BIGINT), 0)
-         + if(regexp_matches(scheduled_duration, '-\d+:'), -1, 1)
-         * coalesce(60 * try_cast(regexp_extract(scheduled_duration, '(\d+):', 1) AS BIGINT)
-                    + try_cast(regexp_extract(scheduled_duration, ':(\d+):', 1) AS BIGINT), 0)
-    END AS scheduled_minutes,
-    CASE WHEN regexp_full_match(actual_duration, '\s*(-?\d+ days?\s*)?(-?\d+:[0-5]\d:[0-5]\d(\.\d+)?)?\s*')
-          AND regexp_matches(actual_duration, '\d')
-    THEN 1440 * coalesce(try_cast(regexp_extract(actual_duration, '(-?\d+) day', 1) AS BIGINT), 0)
-         + if(regexp_matches(actual_duration, '-\d+:'), -1, 1)
-         * coalesce(60 * try_cast(regexp_extract(actual_duration, '(\d+):', 1) AS BIGINT)
-                    + try_cast(regexp_extract(actual_duration, ':(\d+):', 1) AS BIGINT), 0)
-    END AS actual_minutes
+    duration_minutes(scheduled_duration) AS scheduled_minutes,
+    duration_minutes(actual_duration) AS actual_minutes
   FROM flights_v
 ), judged AS (
   SELECT flight_id, concat_ws(',',

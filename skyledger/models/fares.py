@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import DAY, elapsed, start_of_day
 from skyledger.functions.numbers import or_zero
-from skyledger.plans.facts import AIRPORT_PAIR, segments_on, ticket_book_dates, with_distance
+from skyledger.plans.facts import AIRPORT_PAIR, CABINS, segments_on, ticket_book_dates, with_distance
 from skyledger.scratch import materialize
 from skyledger.sources.tables import Source, read_tables
 
@@ -17,7 +17,6 @@ FIRST_PREDICTED_DAY = date(2016, 10, 1)
 # Without a single fare to learn from there is no scale, and every segment gets this.
 UNTRAINED_FARE = 1.0
 
-_UPPER_CABINS = ("Comfort", "Business")
 # The late-booking surcharge is a mix of curves that fade over these numbers of days.
 _SURCHARGE_FADES = (3, 10, 30)
 # Fares no longer depend on the lead time beyond this many days.
@@ -76,7 +75,7 @@ def _fit_trend(cells: DataFrame) -> Column:
         log_km,
         log_km**2,
         F.col("km").isNull().cast("double"),
-        *[F.col("fare_conditions").eqNullSafe(cabin).cast("double") for cabin in _UPPER_CABINS],
+        *[F.col("fare_conditions").eqNullSafe(cabin).cast("double") for cabin in CABINS[1:]],
         *[F.exp(-F.col("lead") / days) for days in _SURCHARGE_FADES],
     ]
     regression = LinearRegression(weightCol="fares", solver="normal", regParam=1e-6)

@@ -19,6 +19,9 @@ HUB = "Москва"
 # The least time in which a passenger can be expected to change flights.
 MIN_CONNECTION = timedelta(minutes=40)
 
+# The values of ``fare_conditions``, from the cheapest up.
+CABINS = ("Economy", "Comfort", "Business")
+
 AIRPORT_PAIR = ("departure_airport", "arrival_airport")
 CITY_PAIR = ("departure_city", "arrival_city")
 

@@ -3,29 +3,21 @@
 A party, the passengers of one booking on one cancelled flight, moves as a whole: to one later flight between
 the same airports, each in the cabin they paid for. That flight must land in time for the next flight on
 every one of their tickets, and no cabin is ever filled beyond its seats.
-
-Seats are given out in passes. In each, the waiting parties queue along their route's timetable and ask for
-the flight that their place in the queue leads to. Each flight admits them, the most urgent first, while it
-has room. Whoever is turned away queues again for what is left. A party first looks at the next week, and
-further and further ahead as long as it finds nothing, up to the route's last flight.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.calendar import MINUTE, business_date, elapsed
-from skyledger.functions.numbers import div, or_zero
+from skyledger.functions.calendar import MINUTE, elapsed
+from skyledger.functions.numbers import or_zero
 from skyledger.functions.status import is_cancelled, not_cancelled
 from skyledger.operators.joins import join_back, look_up
-from skyledger.operators.ordered import OrderedGroups, first_after, running_min, running_sum
-from skyledger.operators.skew import hot_keys
-from skyledger.plans.facts import AIRPORT_PAIR, MIN_CONNECTION, distinct_segments, distinct_tickets
+from skyledger.operators.ordered import first_after
+from skyledger.plans.facts import AIRPORT_PAIR, CABINS, MIN_CONNECTION, distinct_segments, distinct_tickets
 from skyledger.plans.journeys.itineraries import ticket_legs
+from skyledger.plans.operations.seating import FREE, NEEDS, PARTY, assign_seats
 from skyledger.scratch import materialize
 from skyledger.sources.tables import Source, read_tables
 
@@ -33,17 +25,6 @@ REBOOKED = "rebooked"
 NO_SEATS = "no_seats"
 MISSES_CONNECTION = "misses_connection"
 
-# A seat or segment whose cabin is missing or none of these counts towards the first.
-CABINS = ("Economy", "Comfort", "Business")
-
-_NEEDS = [f"needs_{cabin}" for cabin in CABINS]
-_FREE = [f"free_{cabin}" for cabin in CABINS]
-_PARTY = ["flight_id", "party"]
-_QUEUE = [*AIRPORT_PAIR, *_NEEDS]
-
-_FIRST_DAYS_AHEAD = 7
-_LOOK_AHEAD_GROWTH = 16
-
 
 def disruption_rebooking(spark: SparkSession, source: Source, min_connection: timedelta = MIN_CONNECTION) -> DataFrame:
     """One row per segment of a cancelled flight, with its new flight and the delay, or why it has none.
@@ -55,43 +36,28 @@ def disruption_rebooking(spark: SparkSession, source: Source, min_connection: ti
         spark, source, "flights", "ticket_flights", "tickets", "seats"
     )
     stranded = materialize(_stranded_segments(flights, ticket_flights, tickets))
-    offers = materialize(_free_seats(flights, ticket_flights, seats))
-    waiting = materialize(_parties(stranded, offers, min_connection))
-
-    decided, crowded = [], True
-    while True:
-        # Every queue lies within one route, and from pass to pass the routes only empty.
-        if crowded:
-            crowded = hot_keys(waiting.unionByName(offers, allowMissingColumns=True), AIRPORT_PAIR) is not None
-        answers = materialize(_admit(_requests(waiting, offers, crowded), crowded))
-        decided.append(answers.where(F.col("outcome").isNotNull()).select(*_PARTY, "outcome", "offer"))
-        waiting = answers.where(F.col("outcome").isNull()).select(waiting.columns)
-        if waiting.isEmpty():
-            break
-        offers = materialize(_less_taken(offers, answers.where(F.col("outcome") == REBOOKED), waiting))
-
-    new = F.when(F.col("outcome") == REBOOKED, F.col("offer"))
-    return stranded.join(reduce(DataFrame.union, decided), _PARTY).select(
+    parties = stranded.groupBy(*PARTY, *AIRPORT_PAIR, "scheduled_departure").agg(
+        (F.min("next_departure") - min_connection).alias("deadline"), *_cabin_counts(NEEDS)
+    )
+    seated = assign_seats(parties, _free_seats(flights, ticket_flights, seats))
+    decisions = parties.select(*PARTY, "deadline").join(seated, PARTY, "left")
+    outcome = (
+        F.when(F.col("offer").isNotNull(), REBOOKED)
+        .when(F.col("deadline").isNotNull(), MISSES_CONNECTION)
+        .otherwise(NO_SEATS)
+    )
+    return join_back(stranded, decisions, *PARTY).select(
         "ticket_no",
         "flight_id",
         "book_ref",
         "fare_conditions",
-        "outcome",
-        new["flight_id"].alias("new_flight_id"),
-        new["scheduled_departure"].alias("new_departure"),
-        elapsed("scheduled_departure", new["scheduled_departure"], MINUTE).alias("delay_minutes"),
+        outcome.alias("outcome"),
+        F.col("offer.flight_id").alias("new_flight_id"),
+        F.col("offer.scheduled_departure").alias("new_departure"),
+        elapsed("scheduled_departure", "offer.scheduled_departure", MINUTE).alias("delay_minutes"),
     )
 
 
-def _in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], crowded: bool) -> OrderedGroups:
-    return OrderedGroups.of(materialize(rows), keys, order) if crowded else OrderedGroups(rows, keys, order)
-
-
-def _cabin_counts(names: list[str]) -> list[Column]:
-    cabin = F.when(F.col("fare_conditions").isin(*CABINS), F.col("fare_conditions")).otherwise(CABINS[0])
-    return [F.count_if(cabin == value).alias(name) for value, name in zip(CABINS, names)]
-
-
 def _stranded_segments(flights: DataFrame, ticket_flights: DataFrame, tickets: DataFrame) -> DataFrame:
     """The segments of cancelled flights, with their ``party`` and their ticket's ``next_departure``.
 
@@ -115,123 +81,25 @@ def _free_seats(flights: DataFrame, ticket_flights: DataFrame, seats: DataFrame)
     """The flights on the routes with a cancellation, and their free seats per cabin."""
     routes = flights.where(is_cancelled()).select(*AIRPORT_PAIR).distinct()
     usable = flights.where(not_cancelled() & (F.col("scheduled_arrival") > F.col("scheduled_departure")))
-    sold = distinct_segments(ticket_flights, "fare_conditions").groupBy("flight_id").agg(*_cabin_counts(_NEEDS))
-    balances = [F.col(free) - or_zero(taken) for free, taken in zip(_FREE, _NEEDS)]
+    sold = distinct_segments(ticket_flights, "fare_conditions").groupBy("flight_id").agg(*_cabin_counts(NEEDS))
+    balances = [F.col(free) - or_zero(taken) for free, taken in zip(FREE, NEEDS)]
     # Those beyond an oversold cabin will need seats in the others.
     overflow = sum(F.greatest(-balance, F.lit(0)) for balance in balances)
     return (
         join_back(usable, routes, *AIRPORT_PAIR, how="left_semi")
-        .join(seats.groupBy("aircraft_code").agg(*_cabin_counts(_FREE)), "aircraft_code")
+        .join(seats.groupBy("aircraft_code").agg(*_cabin_counts(FREE)), "aircraft_code")
         .join(sold, "flight_id", "left")
         .select(
             "flight_id",
             *AIRPORT_PAIR,
             "scheduled_departure",
             "scheduled_arrival",
-            business_date("scheduled_departure").alias("day"),
-            *[F.greatest(balance - overflow, F.lit(0)).alias(free) for balance, free in zip(balances, _FREE)],
+            *[F.greatest(balance - overflow, F.lit(0)).alias(free) for balance, free in zip(balances, FREE)],
         )
     )
 
 
-def _parties(stranded: DataFrame, offers: DataFrame, min_connection: timedelta) -> DataFrame:
-    """Each party with its needs, the ``deadline`` for landing, and the ``last_day`` with a flight on its route."""
-    parties = stranded.groupBy(*_PARTY, *AIRPORT_PAIR, "scheduled_departure").agg(
-        (F.min("next_departure") - min_connection).alias("deadline"), *_cabin_counts(_NEEDS)
-    )
-    last_days = offers.groupBy(*AIRPORT_PAIR).agg(F.max("day").alias("last_day"))
-    return join_back(parties, last_days, *AIRPORT_PAIR, how="left").withColumn("days_ahead", F.lit(_FIRST_DAYS_AHEAD))
-
-
-def _horizon() -> Column:
-    """The last day that a party looks at in this pass."""
-    return F.date_add(business_date("scheduled_departure"), "days_ahead")
-
-
-def _openings(waiting: DataFrame, offers: DataFrame) -> DataFrame:
-    """For each queue, the flights on the days that its parties look at, with the ``room`` for such parties."""
-    days = (
-        waiting.groupBy(*_QUEUE, business_date("scheduled_departure").alias("first_day"))
-        .agg(F.max(_horizon()).alias("horizon"))
-        .select(*_QUEUE, F.explode(F.sequence("first_day", "horizon")).alias("day"))
-        .distinct()
-    )
-    room = F.least(*[F.when(F.col(need) > 0, div(F.col(free), F.col(need))) for need, free in zip(_NEEDS, _FREE)])
-    offer = F.struct("flight_id", "scheduled_departure", "scheduled_arrival", "day", *_FREE)
-    return (
-        offers.join(days, [*AIRPORT_PAIR, "day"])
-        .select(*_QUEUE, "flight_id", "scheduled_departure", room.alias("room"), offer.alias("opening"))
-        .where(F.col("room") > 0)
-    )
-
-
-def _requests(waiting: DataFrame, offers: DataFrame, crowded: bool) -> DataFrame:
-    """Each waiting party with the ``offer`` that it asks for, a final ``refusal``, or more days to look at.
-
-    Parties with the same route and needs form a queue, and a flight has room for a whole number of them.
-    Serving that queue in order spreads a crowd over as many flights as it takes, in a single pass.
-    """
-    timeline = waiting.withColumn("room", F.lit(0)).unionByName(_openings(waiting, offers), allowMissingColumns=True)
-    # Flights have no party and so sort first at equal times: only a later one serves a party.
-    in_time_order = ["scheduled_departure", "party", "flight_id"]
-
-    def in_view(flight: str) -> Column:
-        return F.coalesce(F.col(flight).day <= _horizon(), F.lit(False))
-
-    def suits(flight: str) -> Column:
-        return in_view(flight) & F.coalesce(F.col(flight).scheduled_arrival <= F.col("deadline"), F.lit(True))
-
-    is_party = F.col("party").isNotNull()
-    # Room that goes by while nobody waits is lost; the rest is the number of parties served so far.
-    served = F.col("offered") + F.least(F.col("shortfall"), F.lit(0))
-    numbered = (
-        _in_order(timeline, _QUEUE, in_time_order, crowded)
-        .scan(soonest=first_after(F.col("opening")), offered=running_sum(F.col("room")))
-        .scan(queued=running_sum((is_party & suits("soonest")).cast("int")))
-        .scan(shortfall=running_min(F.col("queued") - F.col("offered")))
-        .result()
-        .withColumn("number", F.when(is_party, F.col("queued")).otherwise(served))
-    )
-    # A party whose turn would come too late, or never, tries for the soonest flight instead.
-    offer = F.when(suits("in_turn"), F.col("in_turn")).when(suits("soonest"), F.col("soonest"))
-    sees_all = F.col("last_day").isNull() | (F.col("last_day") <= _horizon())
-    hopeless = offer.isNull() & (sees_all | (business_date("deadline") <= _horizon()))
-    refusal = F.when(hopeless, F.when(F.col("deadline").isNull(), NO_SEATS).otherwise(MISSES_CONNECTION))
-    days_ahead = F.col("days_ahead") * F.when(in_view("in_turn") | sees_all, 1).otherwise(_LOOK_AHEAD_GROWTH)
-    return (
-        _in_order(numbered, _QUEUE, ["number", *in_time_order], crowded)
-        .scan(in_turn=first_after(F.col("opening")))
-        .where(is_party)
-        .result()
-        .withColumns({"offer": offer, "refusal": refusal, "days_ahead": days_ahead})
-        .select(*waiting.columns, "offer", "refusal")
-    )
-
-
-def _admit(requests: DataFrame, crowded: bool) -> DataFrame:
-    """Add the ``outcome``, null for a party that has to ask again. A flight always admits its first."""
-    # A party that asks for no flight stands in a line of its own.
-    line = {"wanted": F.col("offer.flight_id"), "alone": F.when(F.col("offer").isNull(), F.struct(_PARTY))}
-    lined_up = requests.withColumns({**line, "can_wait": F.col("deadline").isNull()})
-    claims = {f"claimed_{free}": running_sum(F.col(need)) for need, free in zip(_NEEDS, _FREE)}
-    fits = [
-        (F.col(need) == 0) | (F.col(claimed) <= F.col("offer")[free])
-        for need, claimed, free in zip(_NEEDS, claims, _FREE)
-    ]
-    return (
-        _in_order(lined_up, list(line), ["can_wait", "deadline", "scheduled_departure", *_PARTY], crowded)
-        .scan(**claims)
-        .result()
-        .select(*requests.columns, F.coalesce("refusal", F.when(reduce(and_, fits), REBOOKED)).alias("outcome"))
-    )
-
-
-def _less_taken(offers: DataFrame, admitted: DataFrame, waiting: DataFrame) -> DataFrame:
-    """The offers on routes where somebody still waits, without the seats just given out."""
-    taken = admitted.groupBy(F.col("offer.flight_id")).agg(*[F.sum(need).alias(need) for need in _NEEDS])
-    return (
-        join_back(offers, waiting.select(*AIRPORT_PAIR).distinct(), *AIRPORT_PAIR, how="left_semi")
-        .join(taken, "flight_id", "left")
-        .withColumns({free: F.col(free) - or_zero(need) for need, free in zip(_NEEDS, _FREE)})
-        .select(offers.columns)
-    )
+def _cabin_counts(names: list[str]) -> list[Column]:
+    """Aggregates: the rows per cabin. A missing or unknown cabin counts as the first."""
+    cabin = F.when(F.col("fare_conditions").isin(*CABINS), F.col("fare_conditions")).otherwise(CABINS[0])
+    return [F.count_if(cabin == value).alias(name) for value, name in zip(CABINS, names)]

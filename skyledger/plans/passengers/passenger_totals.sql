@@ -1,12 +1,6 @@
 WITH timed AS (
   SELECT flight_id, status,
-    CASE WHEN regexp_full_match(actual_duration, '\s*(-?\d+ days?\s*)?(-?\d+:[0-5]\d:[0-5]\d(\.\d+)?)?\s*')
-          AND regexp_matches(actual_duration, '\d')
-    THEN 1440 * coalesce(try_cast(regexp_extract(actual_duration, '(-?\d+) day', 1) AS BIGINT), 0)
-         + if(regexp_matches(actual_duration, '-\d+:'), -1, 1)
-         * coalesce(60 * try_cast(regexp_extract(actual_duration, '(\d+):', 1) AS BIGINT)
-                    + try_cast(regexp_extract(actual_duration, ':(\d+):', 1) AS BIGINT), 0)
-    END AS minutes
+    duration_minutes(actual_duration) AS minutes
   FROM flights_v
 )
 SELECT passenger_id,

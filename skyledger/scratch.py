@@ -10,23 +10,28 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_run_folders: dict[str, str] = {}
+_RUN_FOLDER = f"skyledger-{uuid.uuid4().hex}"
+
+# What this process has made, by Spark application.
+_folders: dict[str, set[str]] = defaultdict(set)
 _databases: dict[str, list[str]] = defaultdict(list)
 _materialized: WeakSet[DataFrame] = WeakSet()
+_first_use = Lock()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path that all executors can reach."""
     application = spark.conf.get("spark.app.id")
-    if application not in _run_folders:
-        _run_folders[application] = f"{_shared_folder(spark)}/skyledger-{uuid.uuid4().hex}"
-    return f"{_run_folders[application]}/{label}-{uuid.uuid4().hex}"
+    folder = f"{_shared_folder(spark)}/{_RUN_FOLDER}-{application}"
+    _folders[application].add(folder)
+    return f"{folder}/{label}-{uuid.uuid4().hex}"
 
 
 def scratch_database(spark: SparkSession) -> str:
@@ -68,8 +73,7 @@ def clear_scratch(spark: SparkSession) -> None:
     application = spark.conf.get("spark.app.id")
     for database in _databases.pop(application, []):
         spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
-    folder = _run_folders.pop(application, None)
-    if folder is not None:
+    for folder in _folders.pop(application, []):
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
@@ -80,7 +84,8 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not spark.conf.get("spark.master").startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return f"file://{Path(_local_folder().name).as_posix()}"
+    with _first_use:
+        return f"file://{Path(_local_folder().name).as_posix()}"
 
 
 @cache

@@ -5,11 +5,19 @@ for DuckDB, over views named like the tables, and pay no heed to scale: they doc
 the tests something independent to compare with.
 """
 
+import re
 from collections.abc import Callable
 from importlib.resources import files
 
+from skyledger.functions.durations import duration_minutes
+
 
 def sql_for(query: Callable) -> str:
-    """The SQL statement that returns the same rows as ``query``."""
-    package = query.__module__.rpartition(".")[0]
-    return files(package).joinpath(f"{query.__name__}.sql").read_text(encoding="utf-8")
+    """The SQL statement that returns the same rows as ``query``, with ``duration_minutes`` written out."""
+    rule = _text_beside(duration_minutes)
+    return re.sub(r"duration_minutes\((\w+)\)", lambda call: rule.replace("$text", call[1]), _text_beside(query))
+
+
+def _text_beside(function: Callable) -> str:
+    package = function.__module__.rpartition(".")[0]
+    return files(package).joinpath(f"{function.__name__}.sql").read_text(encoding="utf-8")

@@ -6,9 +6,10 @@ from itertools import pairwise
 
 import pytest
 
-from skyledger.plans.facts import MIN_CONNECTION
-from skyledger.plans.operations.rebooking import CABINS, MISSES_CONNECTION, NO_SEATS, REBOOKED, disruption_rebooking
+from skyledger.plans.facts import CABINS, MIN_CONNECTION
+from skyledger.plans.operations.rebooking import MISSES_CONNECTION, NO_SEATS, REBOOKED, disruption_rebooking
 from tests.exports import at, read_export, records
+from tests.sessions import PLANS, new_session
 
 NOON = at("2016-09-13T12:00")
 SEATS = records("aircraft_code seat_no fare_conditions", *[("SML", f"{row}A", "Economy") for row in range(3)])
@@ -27,7 +28,7 @@ def flight(flight_id: int, hour: int, status: str = "Scheduled", route: str = "A
 def rebook(spark, exports):
     """Gives each ticket's new flight, or why it has none. A ticket's first letter is its booking."""
 
-    def outcomes(flights: list[dict], booked: dict[int, str]) -> dict:
+    def outcomes(flights: list[dict], booked: dict[int, str], plan: str = "small") -> dict:
         legs = [(ticket, flight_id, "Economy") for flight_id, tickets in booked.items() for ticket in tickets.split()]
         folder = exports(
             flights=flights,
@@ -35,7 +36,7 @@ def rebook(spark, exports):
             ticket_flights=records("ticket_no flight_id fare_conditions", *legs),
             tickets=records("ticket_no book_ref", *[(leg[0], leg[0][0]) for leg in legs]),
         )
-        moves = disruption_rebooking(spark, folder).collect()
+        moves = disruption_rebooking(new_session(spark, PLANS[plan]), folder).collect()
         return {move.ticket_no: move.new_flight_id or move.outcome for move in moves}
 
     return outcomes
@@ -54,12 +55,17 @@ def test_the_last_seat_goes_to_the_connection_that_it_saves(rebook):
     assert outcomes == {"A1": 3, "B1": MISSES_CONNECTION, "C1": 2}
 
 
-def test_a_crowd_fills_the_next_flights_in_turn(rebook):
+@pytest.mark.parametrize("plan", PLANS)
+def test_a_crowd_fills_the_next_flights_in_turn(rebook, plan):
     crowd = " ".join(f"{booking}1" for booking in "ABCDEFGHIJKLMNOPQRST")
-    outcomes = rebook([flight(99, 0, "Cancelled"), *[flight(hour, hour) for hour in range(1, 10)]], {99: crowd})
+    outcomes = rebook([flight(99, 0, "Cancelled"), *[flight(hour, hour) for hour in range(1, 10)]], {99: crowd}, plan)
     assert Counter(outcomes.values()) == dict.fromkeys(range(1, 7), 3) | {7: 2}
 
 
+def test_the_only_flight_may_be_a_year_away(rebook):
+    assert rebook([flight(1, 0, "Cancelled"), flight(2, 24 * 365)], {1: "A1"}) == {"A1": 2}
+
+
 def test_without_cancellations_nobody_moves(rebook):
     assert rebook([flight(1, 0)], {1: "A1"}) == {}
 
@@ -82,17 +88,32 @@ def test_the_rules_hold_for_every_stranded_segment(spark, request, data):
     stranded = [leg for leg in known if flights[leg[1]]["status"] == "Cancelled"]
     assert sorted((move["ticket_no"], move["flight_id"]) for move in moves) == sorted(stranded)
     assert any(move["outcome"] == REBOOKED for move in moves)
+    assert all((move["outcome"] == REBOOKED) == (move["new_flight_id"] is not None) for move in moves)
     taken = Counter((flight_id, cabin) for (_, flight_id), cabin in cabins.items())
-    parties = defaultdict(set)
+    parties = defaultdict(dict)
     for move in moves:
         leg = move["ticket_no"], move["flight_id"]
-        parties[move["book_ref"] or leg, move["flight_id"]].add(move["new_flight_id"])
-        assert (move["outcome"] == REBOOKED) == (move["new_flight_id"] is not None)
-        if move["outcome"] == REBOOKED:
-            old, new = flights[move["flight_id"]], flights[move["new_flight_id"]]
-            assert all(new[end] == old[end] for end in ("departure_airport", "arrival_airport"))
-            assert new["status"] not in (None, "Cancelled") and new["scheduled_departure"] > old["scheduled_departure"]
-            assert leg not in onward or new["scheduled_arrival"] + MIN_CONNECTION <= onward[leg]["scheduled_departure"]
-            taken[new["flight_id"], cabins[leg]] += 1
-            assert taken[new["flight_id"], cabins[leg]] <= seats[new["aircraft_code"], cabins[leg]]
-    assert all(len(new_flights) == 1 for new_flights in parties.values())
+        parties[move["book_ref"] or leg, move["flight_id"]][leg] = move["new_flight_id"]
+        taken[move["new_flight_id"], cabins[leg]] += 1
+
+    def can_replace(new: dict, leg: tuple) -> bool:
+        old = flights[leg[1]]
+        return (
+            all(new[end] == old[end] for end in ("departure_airport", "arrival_airport"))
+            and new["status"] not in (None, "Cancelled")
+            and old["scheduled_departure"] < new["scheduled_departure"] < new["scheduled_arrival"]
+            and (leg not in onward or new["scheduled_arrival"] + MIN_CONNECTION <= onward[leg]["scheduled_departure"])
+        )
+
+    def free(new: dict, cabin: str) -> int:
+        return seats[new["aircraft_code"], cabin] - taken[new["flight_id"], cabin]
+
+    for party in parties.values():
+        (new_flight_id,) = set(party.values())
+        needs = Counter(cabins[leg] for leg in party)
+        usable = [new for new in flights.values() if all(can_replace(new, leg) for leg in party)]
+        if new_flight_id is None:
+            assert not any(all(free(new, cabin) >= needs[cabin] for cabin in CABINS) for new in usable)
+        else:
+            assert flights[new_flight_id] in usable
+            assert all(free(flights[new_flight_id], cabin) >= 0 for cabin in needs)
