@@ -62,15 +62,21 @@ def _standardised_logs(passengers: DataFrame) -> list[Column]:
 
 
 def _centres(passengers: DataFrame, point: list[Column], clusters: int) -> list[list[float]]:
+    """The centres by rising spend. With no more cells than clusters, each cell is one."""
     cells = materialize(
         passengers.groupBy(F.array([F.floor(value / _CELL_WIDTH) for value in point]).alias("cell")).agg(
             F.array([F.avg(value) for value in point]).alias("mean"), F.count("*").alias("passengers")
         )
     )
-    if cells.isEmpty():
-        return [[0.0] * len(point)]
+    centres = [cell["mean"] for cell in cells.take(clusters + 1)] or [[0.0] * len(point)]
+    if len(centres) > clusters:
+        centres = _k_means(cells, clusters)
+    return sorted(centres, key=lambda centre: centre[::-1])
+
+
+def _k_means(cells: DataFrame, clusters: int) -> list[list[float]]:
     training = cells.select(array_to_vector(F.col("mean")).alias("features"), "passengers")
     starts = [KMeans(k=clusters, weightCol="passengers", tol=0.01, seed=seed) for seed in range(_STARTS)]
     fits = side_by_side(cells.sparkSession, [partial(start.fit, training) for start in starts])
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda centre: centre[::-1])
+    return [centre.tolist() for centre in best.clusterCenters()]

@@ -15,7 +15,7 @@ from skyledger.models.destinations import destination_recommendations
 from skyledger.models.fares import fare_model
 from skyledger.sources.tables import read_table
 from tests.compare import assert_rows, data_folder, rows_of, sql_rows
-from tests.exports import at
+from tests.exports import at, records
 
 OCTOBER = "TIMESTAMPTZ '2016-10-01 00:00:00+03'"
 BEFORE_ALL_DATA = date(2000, 1, 1)
@@ -140,6 +140,15 @@ def test_clusters_rest_on_exact_measures(spark, awkward):
     assert len({row[1:] for row in passengers}) == len({row[1:4] for row in passengers})
 
 
+@pytest.mark.parametrize("count", [1, 3])
+def test_with_fewer_passengers_than_clusters_each_has_its_own(spark, exports, count):
+    folder = exports(
+        tickets=records("ticket_no book_ref passenger_id", *[(f"t{n}", f"B{n}", f"p{n}") for n in range(count)]),
+        ticket_flights=records("ticket_no flight_id amount", *[(f"t{n}", 1, 10**n) for n in range(count)]),
+    )
+    assert [row[-1] for row in rows_of(passenger_clusters(spark, folder))] == list(range(count))
+
+
 def test_suggestions_come_true_more_often_than_the_most_popular_cities(spark, large):
     earlier, later = visits(large, f"< {OCTOBER}"), visits(large, f">= {OCTOBER}")
     visitors = Counter(city for cities in earlier.values() for city in cities)
