@@ -1,5 +1,6 @@
 """Loading the tables that the business report reads: resumably, and laid out for its joins."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.concurrency import side_by_side
 from skyledger.functions.numbers import or_zero
 from skyledger.jobs.progress import Observer, ProgressRecord, log_progress
+from skyledger.operators.sets import row_differences
 from skyledger.plans.facts import distinct_segments, distinct_tickets
 from skyledger.plans.report.inputs import NEEDED_COLUMNS
 from skyledger.session import shuffle_partitions
@@ -53,6 +55,22 @@ def load_summary(target: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, map(counts, LOADED_TABLES)).join(finished, "table_name", "left")
 
 
+def verify_copies(
+    spark: SparkSession, source: Source, target: Warehouse, names: Sequence[str] = LOADED_TABLES
+) -> DataFrame:
+    """Per table, the rows that the warehouse has in surplus and those it is missing; both 0 for a true copy.
+
+    Every source column is compared. This shows, for example, whether a database changed while it was read.
+    """
+
+    def counts(name: str, original: DataFrame) -> DataFrame:
+        totals = [or_zero(F.sum(kind)).alias(f"{kind}_rows") for kind in ("surplus", "missing")]
+        differences = row_differences(target[name].select(original.columns), original)
+        return differences.select(F.lit(name).alias("table_name"), *totals)
+
+    return reduce(DataFrame.union, map(counts, names, read_tables(spark, source, *names)))
+
+
 def with_ticket_buckets(target: Warehouse, buckets: int) -> Warehouse:
     """The same warehouse, set to store each ticket and its segments in the same one of ``buckets``.
 

@@ -1,4 +1,4 @@
-"""Finding groups that have the same members.
+"""Finding groups that have the same members, and rows that two frames don't share.
 
 A set is given as rows of a group and a member, each combination once, so no group has to fit in a row.
 """
@@ -42,3 +42,19 @@ def distinct_sets(
         .agg(F.min(group).alias(group), F.count("*").alias("groups"))
         .select(group, "size", "groups")
     )
+
+
+def row_differences(rows: DataFrame, expected: DataFrame) -> DataFrame:
+    """Each row that the two frames don't hold equally often, with how many are ``surplus`` or ``missing``.
+
+    One shuffle finds both kinds, where ``exceptAll`` would take one for each.
+    """
+    signed = rows.withColumn("_sign", F.lit(1)).unionByName(expected.withColumn("_sign", F.lit(-1)))
+    balance = F.col("_balance")
+    return (
+        signed.groupBy(rows.columns)
+        .agg(F.sum("_sign").alias("_balance"))
+        .where(balance != 0)
+        .withColumns({"surplus": F.greatest(balance, F.lit(0)), "missing": F.greatest(-balance, F.lit(0))})
+        .drop("_balance")
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import MONEY_TOTAL, money_sum, or_zero
-from skyledger.plans.facts import counted_tickets, distinct_segments
+from skyledger.plans.facts import AIRPORT_PAIR, CITY_PAIR, counted_tickets, distinct_segments
 from skyledger.sources.schemas import FLIGHT_COLUMNS
 from skyledger.sources.tables import Source, read_tables
 
@@ -63,3 +63,29 @@ def booking_total_reconciliation(spark: SparkSession, source: Source) -> DataFra
         )
         .where(F.col("kind").isNotNull())
     )
+
+
+def city_name_conflicts(spark: SparkSession, source: Source) -> DataFrame:
+    """Where the view or the routes name another city for an airport than ``airports`` lists, and how often.
+
+    The report compares cities exactly, so each such spelling, or missing city, takes flights out of an answer.
+    """
+    view, routes, airports = read_tables(spark, source, "flights_v", "routes", "airports")
+    ends = [
+        F.struct(F.col(airport).alias("airport_code"), F.col(city).alias("named_city"))
+        for airport, city in zip(AIRPORT_PAIR, CITY_PAIR)
+    ]
+
+    def mentions(name: str, rows: DataFrame) -> DataFrame:
+        return rows.select(F.lit(name).alias("table_name"), F.inline(F.array(ends)))
+
+    spelling = ["table_name", "airport_code", "named_city"]
+    return (
+        mentions("flights_v", view)
+        .union(mentions("routes", routes))
+        .groupBy(spelling)
+        .agg(F.count("*").alias("mentions"))
+        .join(airports, "airport_code")
+        .where(~F.col("named_city").eqNullSafe(F.col("city")))
+        .select(*spelling, F.col("city").alias("listed_city"), "mentions")
+    )

@@ -6,10 +6,10 @@ WITH segments AS (
          (SELECT count(*) FROM segments s WHERE s.flight_id = f.flight_id) AS sold,
          (SELECT coalesce(sum(amount), 0) FROM segments s WHERE s.flight_id = f.flight_id) AS takings,
          (SELECT count(*) FROM seats s WHERE s.aircraft_code = f.aircraft_code) AS seat_count,
-         2 * 6371 * asin(sqrt(
+         nullif(2 * 6371 * asin(sqrt(
            pow(sin(radians(b.latitude - a.latitude) / 2), 2)
            + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2)
-         )) AS km
+         )), 'NaN') AS km
   FROM flights f
   LEFT JOIN airports a ON a.airport_code = departure_airport
   LEFT JOIN airports b ON b.airport_code = arrival_airport
