@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.joins import join_back
 from skyledger.operators.paths import least_costs
+from skyledger.operators.skew import hot_keys
 from skyledger.scratch import materialize
 
 
@@ -22,7 +23,8 @@ def links_within_groups(memberships: DataFrame, node: str, *group: str) -> DataF
         .agg(F.min(node).alias("src"), F.max(node).alias("greatest"))
         .where(F.col("src") != F.col("greatest"))
     )
-    return join_back(memberships, anchors, *group).select("src", F.col(node).alias("dst"))
+    anchored = join_back(memberships.select(node, *group).distinct(), anchors, *group, hot=hot_keys(memberships, group))
+    return anchored.select("src", F.col(node).alias("dst"))
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -37,14 +39,18 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     for seed in count():
         if links.isEmpty():
             break
-        merge = materialize(_leaders(links, seed))
+        hubs = hot_keys(links.select(F.explode(F.array("src", "dst")).alias("node")), ["node"])
+        merge = materialize(_leaders(links, seed, hubs))
         merges.append(merge)
-        links = materialize(_simple(_rename(_rename(links, "src", merge), "dst", merge)))
+        led = _with_leader(_with_leader(links, "src", merge, hubs), "dst", merge, hubs)
+        links = materialize(_simple(led.select("src_leader", "dst_leader").toDF("src", "dst")))
 
     # From the last, smallest merge back to the first, so that each is joined only once.
-    roots = nodes.select("node", F.col("node").alias("leader")).limit(0)
+    roots = merges.pop() if merges else links.toDF("node", "leader")
     for merge in reversed(merges):
-        roots = _rename(merge, "leader", roots)
+        hubs = hot_keys(merge.select(F.col("leader").alias("node")), ["node"])
+        led = _with_leader(merge.toDF("src", "dst"), "dst", roots, hubs)
+        roots = led.select("src", "dst_leader").toDF("node", "leader")
     return _name_components(nodes, roots)
 
 
@@ -78,26 +84,25 @@ def _simple(links: DataFrame) -> DataFrame:
     return links.where(F.col("src") != F.col("dst")).select(ends).distinct()
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
+def _leaders(links: DataFrame, seed: int, hubs: Column | None) -> DataFrame:
     """For each linked ``node``, the ``leader`` with the least hash within two links, itself included."""
 
     def first(column: str) -> Column:
         return F.min(F.struct(F.xxhash64(F.lit(seed), column), column))[column].alias("leader")
 
-    both_ways = links.union(links.select("dst", "src"))
-    neighbour = both_ways.groupBy(F.col("src").alias("dst")).agg(first("dst"))
+    both_ways = links.union(links.select("dst", "src")).toDF("node", "neighbour")
     return (
-        join_back(both_ways, neighbour, "dst")
-        .select(F.col("src").alias("node"), F.explode(F.array("dst", "leader")).alias("candidate"))
-        .groupBy("node")
+        join_back(both_ways, both_ways.groupBy("node").agg(first("neighbour")), "node", hot=hubs)
+        .withColumn("candidate", F.explode(F.array("node", "leader")))
+        .groupBy(F.col("neighbour").alias("node"))
         .agg(first("candidate"))
     )
 
 
-def _rename(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their leaders, where they have one."""
-    lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_new"))
-    return rows.join(lookup, column, "left").withColumn(column, F.coalesce("_new", column)).drop("_new")
+def _with_leader(links: DataFrame, end: str, leaders: DataFrame, hubs: Column | None) -> DataFrame:
+    """Add ``<end>_leader``: the leader of the node at that end of each link, or the node if it has none."""
+    led = join_back(links.withColumn("node", F.col(end)), leaders, "node", how="left", hot=hubs)
+    return led.select(*links.columns, F.coalesce("leader", "node").alias(f"{end}_leader"))
 
 
 def _first_in_both_directions(links: DataFrame, seed: int) -> DataFrame:
@@ -121,7 +126,8 @@ def _name_components(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     """Turn arbitrary leaders into least nodes and sizes; a node without a leader stands alone."""
     roots = materialize(roots)
     components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return nodes.join(join_back(roots, components, "leader"), "node", "left").select(
+    named = join_back(roots, components, "leader", hot=hot_keys(roots, ["leader"]))
+    return nodes.join(named, "node", "left").select(
         "node",
         F.coalesce("component", "node").alias("component"),
         F.coalesce("size", F.lit(1)).alias("component_size"),

@@ -1,13 +1,16 @@
 """Joins that stay parallel when a key is hot."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.skew import hot_keys
+from skyledger.session import shuffle_partitions
 
 BROADCAST_ROWS_SETTING = "spark.skyledger.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 50_000
 
+_SALT = "_salt"
+
 
 def look_up(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", sized_by: DataFrame | None = None
@@ -23,21 +26,33 @@ def look_up(
     is_hot = hot_keys(rows if sized_by is None else sized_by, [key])
     if is_hot is None:
         return rows.join(table, key, how)
-    in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, how)
+    # Hot keys are told by their hash, which depends on the type.
+    hot_rows = table.withColumn(key, F.col(key).try_cast(rows.select(key).dtypes[0][1])).where(is_hot)
+    in_place = rows.where(is_hot).join(F.broadcast(hot_rows), key, how)
     return rows.where(~is_hot).join(table, key, how).union(in_place)
 
 
-def join_back(rows: DataFrame, per_key: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+def join_back(
+    rows: DataFrame, per_key: DataFrame, *keys: str, how: str = "inner", hot: Column | None = None
+) -> DataFrame:
     """Give each row the columns that ``per_key`` has for its key. Null is a key like any other.
 
-    This stands in for a window over a whole group, which would put a hot key into one task. Adaptive
-    execution splits a hot key of a join, but only where both sides come straight from a shuffle and
-    nothing after the join relies on its partitioning. A plain join with an aggregate on the same key
-    meets neither condition. The null-safe comparison is shuffled on expressions of its own and meets both.
+    This stands in for a window over a whole group, which would put a hot key into one task. The keys that
+    ``hot_keys`` found, passed as ``hot``, are salted: their rows, which should differ from each other, are
+    dealt out to all tasks.
+
+    Any other key can still be split by adaptive execution. That needs both sides to come straight from a
+    shuffle, and nothing after the join to rely on its partitioning. A plain join with an aggregate on the
+    same key meets neither condition; the null-safe comparison is shuffled on its own terms and meets both.
     """
+    if hot is not None:
+        salts = F.when(hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+        rows = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), salts))
+        per_key = per_key.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        keys = (*keys, _SALT)
     aliases = {key: f"_same_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(per_key.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    return rows.join(per_key.withColumnsRenamed(aliases), same_key, how).drop(_SALT, *aliases.values())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

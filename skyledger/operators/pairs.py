@@ -5,8 +5,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import join_back
+from skyledger.operators.joins import join_back, look_up
 from skyledger.operators.ordered import OrderedGroups, first_after, group_sum, running_sum
+from skyledger.operators.skew import hot_keys
 from skyledger.scratch import materialize
 
 
@@ -91,8 +92,8 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     so sets are only joined on members of such ranks, and a member of very many sets joins none of them.
     """
     members = materialize(members)
-    frequencies = members.groupBy("member").count().where(F.col("count") >= 2)
-    shareable = join_back(members, frequencies.select("member", (-F.col("count")).alias("rarity")), "member")
+    rarities = members.groupBy("member").agg((-F.count("*")).alias("rarity")).where(F.col("rarity") <= -2)
+    shareable = join_back(members, rarities, "member", hot=hot_keys(members, ["member"]))
     ranked = materialize(
         OrderedGroups.of(shareable, ["group"], ["rarity", "member"], sized_by=members)
         .scan(rank=running_sum(F.lit(1)))
@@ -133,10 +134,10 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
 def _regulars(memberships: DataFrame, few: int) -> DataFrame:
     """The memberships of those in several groups: the ``group``, if it ``is_large``, and ``who`` is in it."""
     large_groups = materialize(memberships.groupBy("group").count().where(F.col("count") > few))
-    marked = join_back(memberships, large_groups, "group", how="left").withColumn("is_large", F.isnotnull("count"))
+    marked = look_up(memberships, large_groups, "group", "left").withColumn("is_large", F.isnotnull("count"))
     totals = marked.groupBy("member").agg(F.count("*").alias("groups"), F.count_if("is_large").alias("large_groups"))
-    who = F.struct("large_groups", "member", "groups").alias("who")
-    return join_back(marked, totals.where(F.col("groups") >= 2), "member").select("group", "is_large", who)
+    regulars = join_back(marked, totals.where(F.col("groups") >= 2), "member", hot=hot_keys(memberships, ["member"]))
+    return regulars.select("group", "is_large", F.struct("large_groups", "member", "groups").alias("who"))
 
 
 def _candidates_in_large_groups(large: DataFrame, few: int) -> DataFrame:

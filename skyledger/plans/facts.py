@@ -66,7 +66,8 @@ def ticket_holders(tickets: DataFrame) -> DataFrame:
 
 def ticket_book_dates(tickets: DataFrame, bookings: DataFrame) -> DataFrame:
     """Each ticket of a known booking once, with its ``book_date``."""
-    return distinct_tickets(tickets, "book_ref").join(bookings, "book_ref").select("ticket_no", "book_date")
+    booked = look_up(distinct_tickets(tickets, "book_ref"), bookings, "book_ref", sized_by=tickets)
+    return booked.select("ticket_no", "book_date")
 
 
 def party_members(tickets: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.contacts import normal_name, with_contact
 from skyledger.operators.components import connected_components, links_within_groups
-from skyledger.plans.facts import party_members, with_passenger
+from skyledger.plans.facts import with_passenger
 from skyledger.scratch import materialize
 from skyledger.sources.tables import Source, read_table
 
@@ -13,7 +13,7 @@ from skyledger.sources.tables import Source, read_table
 def travel_communities(spark: SparkSession, source: Source) -> DataFrame:
     """Each passenger's community, all those connected by shared bookings, named by its first id."""
     tickets = read_table(spark, source, "tickets")
-    links = links_within_groups(party_members(tickets), "passenger_id", "book_ref")
+    links = links_within_groups(with_passenger(tickets), "passenger_id", "book_ref")
     return connected_components(_passengers(tickets), links).toDF("passenger_id", "community", "community_size")
 
 
@@ -24,11 +24,8 @@ def passenger_identity_clusters(spark: SparkSession, source: Source) -> DataFram
     punctuation are set aside. The phone alone would merge households, the name alone namesakes.
     """
     tickets = read_table(spark, source, "tickets")
-    traits = materialize(
-        with_contact(with_passenger(tickets), "contact_data")
-        .select("passenger_id", normal_name("passenger_name").alias("name"), "phone")
-        .distinct()
-    )
+    contacts = with_contact(with_passenger(tickets), "contact_data")
+    traits = materialize(contacts.select("passenger_id", normal_name("passenger_name").alias("name"), "phone"))
     links = links_within_groups(traits.dropna(), "passenger_id", "name", "phone")
     return connected_components(_passengers(traits), links).toDF("passenger_id", "person_id", "document_count")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.joins import join_back
 from skyledger.operators.pairs import repeated_pairs, similar_sets
 from skyledger.operators.sets import fingerprints
+from skyledger.operators.skew import hot_keys
 from skyledger.plans.facts import party_members
 from skyledger.sources.tables import Source, read_table
 
@@ -20,12 +21,13 @@ def repeated_travel_parties(spark: SparkSession, source: Source) -> DataFrame:
     Fingerprints rule out the bookings without a twin, so a member list is only built for a party that will
     be returned. The lists themselves then decide what is equal.
     """
-    members = party_members(read_table(spark, source, "tickets"))
+    tickets = read_table(spark, source, "tickets")
+    members = party_members(tickets)
     prints = fingerprints(members, "book_ref", "passenger_id").where(F.col("size") >= 2)
     repeated = prints.groupBy("fingerprint").count().where(F.col("count") >= 2)
     twins = join_back(prints, repeated, "fingerprint", how="left_semi").select("book_ref")
     return (
-        join_back(members, twins, "book_ref")
+        join_back(members, twins, "book_ref", hot=hot_keys(tickets, ["book_ref"]))
         .groupBy("book_ref")
         .agg(F.sort_array(F.collect_list("passenger_id")).alias("members"))
         .groupBy("members")
@@ -42,14 +44,15 @@ def similar_travel_parties(
 
     Equal parties, told by their 128-bit fingerprints, are one, named by their first booking.
     """
-    members = party_members(read_table(spark, source, "tickets"))
+    tickets = read_table(spark, source, "tickets")
+    members = party_members(tickets)
     parties = (
         fingerprints(members, "book_ref", "passenger_id")
         .where(F.col("size") >= min_size)
         .groupBy("size", "fingerprint")
         .agg(F.min("book_ref").alias("book_ref"))
     )
-    sets = join_back(members, parties, "book_ref").select(
+    sets = join_back(members, parties, "book_ref", hot=hot_keys(tickets, ["book_ref"])).select(
         F.col("book_ref").alias("group"), F.col("passenger_id").alias("member"), "size"
     )
     return similar_sets(sets, threshold).select(

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import business_month
-from skyledger.plans.facts import party_members
+from skyledger.operators.joins import look_up
+from skyledger.plans.facts import with_passenger
 from skyledger.sources.tables import Source, read_tables
 
 
@@ -12,8 +13,7 @@ def passenger_cohort_retention(spark: SparkSession, source: Source) -> DataFrame
     """Of the passengers who first booked in a month, how many and what share booked in each later one."""
     tickets, bookings = read_tables(spark, source, "tickets", "bookings")
     active_months = (
-        party_members(tickets)
-        .join(bookings, "book_ref")
+        look_up(with_passenger(tickets), bookings, "book_ref")
         .select("passenger_id", business_month("book_date").alias("month"))
         .distinct()
     )

@@ -24,8 +24,7 @@ _PERSON = ("passenger_id", "passenger_name", "contact_data")
 def lowest_spending_passengers(spark: SparkSession, source: Source) -> DataFrame:
     """8. Those who spent the least on flights that were not cancelled, once per segment, with their total."""
     inputs = ReportInputs.of(spark, source)
-    winners = _winners(inputs, "spend", F.min)
-    tickets = materialize(join_back(inputs["tickets"].select("ticket_no", *_PERSON), winners, "passenger_id"))
+    tickets = materialize(_tickets_of(inputs, _winners(inputs, "spend", F.min)))
     segments = tickets.join(inputs["ticket_flights"], "ticket_no")
     return answer(8, segments.join(inputs["flights"].where(not_cancelled()), "flight_id"), fields(*_PERSON, "total"))
 
@@ -36,7 +35,7 @@ def longest_flying_passengers(spark: SparkSession, source: Source) -> DataFrame:
     winners = _winners(inputs, "minutes", F.max)
     totals = join_back(inputs.ticket_totals("flown_segments"), winners, "passenger_id")
     flown = totals.where(F.col("flown_segments") > 0).select("ticket_no")
-    tickets = join_back(inputs["tickets"], winners, "passenger_id").join(flown, "ticket_no")
+    tickets = _tickets_of(inputs, winners).distinct().join(flown, "ticket_no")
     return answer(9, tickets, fields(*_PERSON, format_minutes(F.col("total")))).distinct()
 
 
@@ -48,3 +47,7 @@ def _winners(inputs: ReportInputs, measure: str, extreme: Callable[[str], Column
     """
     totals = materialize(inputs.passenger_totals(measure)).select("passenger_id", F.col(measure).alias("total"))
     return materialize(tied_at(totals, extreme, "total"))
+
+
+def _tickets_of(inputs: ReportInputs, winners: DataFrame) -> DataFrame:
+    return join_back(inputs["tickets"].select("ticket_no", *_PERSON), winners, "passenger_id")

@@ -17,6 +17,7 @@ from skyledger.operators.pagerank import pagerank
 from skyledger.operators.pairs import missing_pairs, repeated_pairs, similar_sets
 from skyledger.operators.paths import least_costs
 from skyledger.operators.sets import distinct_sets
+from skyledger.operators.skew import hot_keys
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
 from tests.exports import at
@@ -90,6 +91,12 @@ def test_a_lookup_gives_the_rows_of_a_plain_join(either_plan, how):
     assert rows_of(look_up(rows, table, "id", how)) == rows_of(rows.join(table, "id", how))
 
 
+def test_a_lookup_finds_a_hot_key_of_another_integer_type(spark):
+    session = new_session(spark, AS_IF_LARGE)
+    rows = session.range(100).select(F.lit(7).cast("int").alias("id"))
+    assert look_up(rows, session.range(10), "id").count() == 100
+
+
 def test_a_lookup_leaves_a_hot_key_spread_over_tasks(spark):
     session = new_session(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"})
     rows = session.range(8000, numPartitions=8).select(F.least("id", F.lit(100)).alias("id"))
@@ -97,6 +104,16 @@ def test_a_lookup_leaves_a_hot_key_spread_over_tasks(spark):
     assert per_task.select(F.sum("count"), F.max("count")).first() == (8000, 1000)
 
 
+def test_join_back_deals_a_hot_key_out_to_all_tasks(spark):
+    session = new_session(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"})
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    rows = session.range(8000).withColumn("key", F.when(F.col("id") < 100, F.col("id")))
+    joined = join_back(rows, rows.groupBy("key").count(), "key", hot=hot_keys(rows, ["key"]))
+    placed = joined.select("count", F.spark_partition_id()).collect()
+    assert Counter(count for count, _ in placed) == {1: 100, 7900: 7900}
+    assert max(Counter(task for _, task in placed).values()) < 8000 / 5
+
+
 def test_join_back_lets_spark_split_a_hot_key(spark):
     tiny_limits = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
