@@ -2,12 +2,14 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from skyledger.operators.skew import hot_keys
 from skyledger.session import shuffle_partitions
 
 BROADCAST_ROWS_SETTING = "spark.skyledger.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 50_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 32 << 20
 
 _SALT = "_salt"
 
@@ -56,6 +58,23 @@ def join_back(
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Count stored, narrow rows, and say if every executor can be given a copy of them."""
+    """Count stored rows and their bytes, and say if every executor can be given a copy of them."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return rows.count() <= limit
+    row_bytes = _bytes(F.col("row"), rows.schema)
+    count, size = rows.select(F.struct("*").alias("row")).agg(F.count("*"), F.sum(row_bytes)).first()
+    return count <= limit and (size or 0) <= BROADCAST_BYTES
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About the room that a value takes in a row."""
+    match kind:
+        case StructType():
+            return sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(16))
+        case StringType() | BinaryType():
+            return 8 + F.coalesce(F.octet_length(value), F.lit(0))
+        case ArrayType():
+            elements = F.aggregate(value, F.lit(16), lambda total, item: total + _bytes(item, kind.elementType))
+            return F.coalesce(elements, F.lit(8))
+        case MapType():
+            return _bytes(F.to_json(value), StringType())
+    return F.lit(8)

@@ -86,8 +86,11 @@ class OrderedGroups:
         as many rows per key.
         """
         is_hot = hot_keys(rows if sized_by is None else sized_by, keys)
-        if is_hot is None:
-            return cls(rows, keys, order)
+        return cls(rows, keys, order) if is_hot is None else cls.slicing(rows, keys, order, is_hot)
+
+    @classmethod
+    def slicing(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], is_hot: Column) -> Self:
+        """Slice the groups for which ``is_hot`` holds. They must be no more than a few per shuffle partition."""
         tasks = shuffle_partitions(rows.sparkSession)
         ranges = rows.where(is_hot).repartitionByRange(tasks, *keys, *order)
         # Written out because the range limits would differ from one evaluation to the next.
