@@ -81,15 +81,20 @@ class PrefixCounter:
         totals = np.cumulative_sum(steps.view(np.int16), dtype=np.int32, include_initial=True)
         return pack_lists(totals[1:] - np.repeat(totals[offsets[:-1]], np.diff(offsets)), offsets)
 
-    def _steps_of_piece(self, piece: str) -> bytes:
+    def _steps_of_piece(self, piece: bytes) -> bytes:
         """By how much each character changes the count."""
-        *parts, rest = self._added.split(piece)
+        text, word = piece.decode(), single_word(piece)
+        counts = [0, *(self._of_word(word, text, 0) if word else self._of_any(text))]
+        return array("h", map(sub, counts[1:], counts)).tobytes()
+
+    def _of_any(self, text: str) -> list[int]:
+        """Until its last character, a special token is ordinary text."""
+        *parts, rest = self._added.split(text)
         counts = [0]
         for plain, added in zip(parts[::2], parts[1::2]):
             complete = [counts[-1], *self._of_plain(plain, counts[-1])][-1] + 1
             counts += [*self._of_plain(plain + added[:-1], counts[-1]), complete]
-        counts += self._of_plain(rest, counts[-1])
-        return array("h", map(sub, counts[1:], counts)).tobytes()
+        return counts[1:] + self._of_plain(rest, counts[-1])
 
     def _of_plain(self, text: str, before: int) -> list[int]:
         """Counts for a text without special tokens that follows ``before`` tokens.
@@ -98,11 +103,7 @@ class PrefixCounter:
         """
         counts, exceptions, previous = [before], {}, 0
         for word, (start, stop) in self._split(text):
-            by_byte = self._of_word(word, counts[-1])
-            if len(word) == stop - start:
-                counts += by_byte[1:]
-            else:
-                counts += [by_byte[end] for end in accumulate(len(char.encode()) for char in text[start:stop])]
+            counts += self._of_word(word, text[start:stop], counts[-1])
             # A run of white space gives up its last character only if something follows it.
             if 0 < start < len(text) - 1 and text[start - 1 : start + 1].isspace():
                 exceptions[start + 1] = self._of_plain(text[previous : start + 1], counts[previous])[-1]
@@ -114,8 +115,8 @@ class PrefixCounter:
             counts[length] = count
         return counts[1:]
 
-    def _of_word(self, word: str, before: int) -> list[int]:
-        """Counts for the prefixes of a word, the empty one included. Its characters stand for bytes."""
+    def _of_word(self, word: str, text: str, before: int) -> list[int]:
+        """Counts for a text that the tokenizer takes as one word, which is spelt with a character per byte."""
         last_tokens, counts = [""], [before]
         find, fits, start = self._vocabulary.get, self._fits, 0
         for stop in range(1, len(word) + 1):
@@ -126,7 +127,7 @@ class PrefixCounter:
                     break
             last_tokens.append(token)
             counts.append(counts[start] + 1)
-        return counts
+        return counts[1:] if text.isascii() else [counts[end] for end in accumulate(map(len, map(str.encode, text)))]
 
     def _stay_apart(self, left: str, right: str) -> bool:
         return [token.value for token in self._merge(left + right)] == ([left, right] if left else [right])

@@ -7,6 +7,8 @@ Most pieces are words that have been seen before.
 
 import json
 import os
+import re
+from codecs import charmap_decode
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
@@ -21,7 +23,7 @@ from skyledger.llm.batches import map_texts, pack_bytes, unpack_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_REMEMBERED_PIECES, _LONGEST_REMEMBERED = 400_000, 48
+_REMEMBERED_PIECES, _LONGEST_REMEMBERED = 690_000, 48
 
 
 def _among(characters: str) -> np.ndarray:
@@ -31,6 +33,10 @@ def _among(characters: str) -> np.ndarray:
 _IS_SPACE, _IS_ALPHANUMERIC, _IS_MARK = _among(whitespace), _among(ascii_letters + digits), _among('!"#$%&)*,.:;?')
 # The last two bytes of each white space character beyond ASCII.
 _WIDE_SPACE_ENDS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
+_LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xC3[^\x97\xB7])++")
+# Byte-level models write a visible byte as its Latin-1 character, and number the others from U+0100.
+_HIDDEN_BYTES = [byte for byte in range(256) if not chr(byte).isprintable() or byte == 0x20]
+_BYTE_SPELLING = "".join(chr(256 + _HIDDEN_BYTES.index(b) if b in _HIDDEN_BYTES else b) for b in range(256))
 
 
 def read_definition(path: str | os.PathLike | None = None) -> str:
@@ -60,6 +66,7 @@ def works_by_pieces(definition: str) -> bool:
         and not (splitter.get("add_prefix_space") or settings.get("normalizer"))
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and not any(token["content"].lstrip(" ").isalpha() or token["content"].isspace() for token in added)
         and len(_cut(contents)[0]) == len(added)
     )
 
@@ -69,21 +76,30 @@ def token_ids(spark: SparkSession, definition: str, id_type: np.dtype) -> Column
     return map_texts(spark, lambda texts: _encoder(definition, id_type)(texts), "binary")
 
 
-class PieceMap:
-    """Applies a function to the pieces of texts, and remembers its results for the most recent short ones."""
+def single_word(piece: bytes) -> str | None:
+    """The piece as a byte-level model spells it, if it is plain that the tokenizer wouldn't split it."""
+    return charmap_decode(piece, "strict", _BYTE_SPELLING)[0] if _LATIN_WORD.fullmatch(piece) else None
 
-    def __init__(self, function: Callable[[str], bytes]) -> None:
+
+class PieceMap(dict[bytes, bytes]):
+    """Applies a function to the UTF-8 pieces of texts, and remembers its results for a bounded number of them."""
+
+    def __init__(self, function: Callable[[bytes], bytes]) -> None:
         self._function = function
-        self._remembered = lru_cache(_REMEMBERED_PIECES)(function)
+
+    def __missing__(self, piece: bytes) -> bytes:
+        result = self._function(piece)
+        if len(self) >= _REMEMBERED_PIECES:
+            self.clear()
+        if len(piece) <= _LONGEST_REMEMBERED:
+            self[piece] = result
+        return result
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The results of all pieces end to end, and the offsets of each text's bytes among them."""
         pieces, first_piece = _cut(texts)
         coded = pieces.dictionary_encode()
-        results = [
-            self._remembered(piece) if len(piece) <= _LONGEST_REMEMBERED else self._function(piece)
-            for piece in coded.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
-        ]
+        results = list(map(self.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)))
         data, offsets = unpack_bytes(pa.array(results, pa.large_binary()).take(coded.indices))
         return data, offsets[first_piece]
 
@@ -106,11 +122,16 @@ def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _encoder(definition: str, id_type: np.dtype) -> Callable[[pa.Array], pa.Array]:
     """Lives as long as the Python worker, so that later tasks profit from what earlier ones have seen."""
     tokenizer = load_tokenizer(definition)
+    merge = tokenizer.model.tokenize
+
+    def encode(text: bytes) -> bytes:
+        return np.array(tokenizer.encode(text.decode(), add_special_tokens=False).ids, id_type).tobytes()
 
-    def encode(text: str) -> bytes:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, id_type).tobytes()
+    def encode_piece(piece: bytes) -> bytes:
+        word = single_word(piece)
+        return np.array([token.id for token in merge(word)], id_type).tobytes() if word else encode(piece)
 
     if not works_by_pieces(definition):
-        return lambda texts: pa.array(map(encode, texts.to_pylist()), pa.binary())
-    by_pieces = PieceMap(encode)
+        return lambda texts: pa.array(map(encode, texts.cast(pa.large_binary()).to_pylist()), pa.binary())
+    by_pieces = PieceMap(encode_piece)
     return lambda texts: pack_bytes(*by_pieces(texts))
