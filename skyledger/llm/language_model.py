@@ -168,12 +168,12 @@ def _train_round(encoded: DataFrame, predictor: MaxEnt, workers: int) -> MaxEnt:
 
 
 def _learn(shared: Broadcast, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    start, own = shared.value, shared.value.copy()
+    start, own, random = shared.value, shared.value.copy(), np.random.default_rng(0)
     for batch in rows:
         data, offsets = batches.unpack_bytes(batch["symbols"])
         for texts in batches.slices(np.diff(offsets), batches.SLICE_BYTES // 4):
             bounds = offsets[texts.start : texts.stop + 1]
-            own.learn(data[bounds[0] : bounds[-1]].view(np.uint16), (bounds - bounds[0]) // 2)
+            own.learn(data[bounds[0] : bounds[-1]].view(np.uint16), (bounds - bounds[0]) // 2, random)
     visits, weights = own.visits - start.visits, own.weights - start.weights
     for first_row in range(0, len(visits), _ROWS_PER_BLOCK):
         block = slice(first_row, first_row + _ROWS_PER_BLOCK)

@@ -20,7 +20,7 @@ TEMPLATES = ((1,), (1, 2), (2,), (3,))
 
 _REACH = max(map(max, TEMPLATES))
 _BATCH_TOKENS = 2048
-_LEARNING_RATE, _WARM_UP = 0.35, 10.0
+_LEARNING_RATE, _WARM_UP = 1.0, 100.0
 
 
 @dataclass(frozen=True)
@@ -57,21 +57,24 @@ class MaxEnt:
                 result[batch] += np.log10(chosen / np.einsum("ij->i", odds).astype(float))
         return result
 
-    def learn(self, symbols: np.ndarray, offsets: np.ndarray) -> None:
-        """One pass of stochastic gradient ascent on the likelihood of the sequences, in place."""
+    def learn(self, symbols: np.ndarray, offsets: np.ndarray, random: np.random.Generator) -> None:
+        """One pass of stochastic gradient ascent on the likelihood of the sequences, in place.
+
+        The gradient is the choice seen minus the model's probabilities. One draw from those stands in for
+        them, which is right on average and changes two weights of a row instead of all.
+        """
         batches = -(-len(symbols) // _BATCH_TOKENS)
-        cells, outputs = self.weights.reshape(-1), np.arange(WIDTH)
+        cells, adding_up = self.weights.reshape(-1), np.triu(np.ones((WIDTH, WIDTH), np.float32))
         for priors, rows, choices in self._choices(symbols, offsets):
             # A batch takes every so many symbols, and thus few of any one text.
             for batch in (slice(first, None, batches) for first in range(batches)):
                 active = np.ascontiguousarray(rows[:, batch])
-                errors = self._odds(priors[batch], active)
-                errors /= -np.einsum("ij->i", errors)[:, None]
-                errors[np.arange(len(errors)), choices[batch]] += 1
-                for row in active:
-                    np.add.at(self.visits, row, 1.0)
-                    steps = (_LEARNING_RATE / np.sqrt(self.visits[row] + _WARM_UP)).astype(np.float32)
-                    np.add.at(cells, (row[:, None] * WIDTH + outputs).ravel(), (steps[:, None] * errors).ravel())
+                sums = self._odds(priors[batch], active) @ adding_up
+                drawn = (sums >= random.random((len(sums), 1), np.float32) * sums[:, -1:]).argmax(axis=1)
+                np.add.at(self.visits, active.ravel(), 1.0)
+                steps = _LEARNING_RATE / np.sqrt(self.visits.take(active.ravel()) + _WARM_UP, dtype=np.float32)
+                np.add.at(cells, (active * WIDTH + choices[batch]).ravel(), steps)
+                np.subtract.at(cells, (active * WIDTH + drawn).ravel(), steps)
 
     def _odds(self, priors: np.ndarray, rows: np.ndarray) -> np.ndarray:
         logits = self.priors.take(priors, axis=0)
