@@ -24,7 +24,7 @@ def remove_repeated_chunks(docs: DataFrame, paragraph_words: int | None = PARAGR
     paragraph that merely lacks its line breaks, and counts as a chunk too, unless that is ``None``.
 
     No row is dropped: a null text stays null, and a text that loses all lines is empty. Rows equal in id
-    and text are one document and fare alike. Up to two short lines at either end of a repeated passage
+    and text are one document and fare alike. A few short lines at either end of a repeated passage
     can stay, since the borders there depend on the lines around it.
     """
     chunks = _chunks(docs, paragraph_words)
@@ -62,7 +62,7 @@ def _chunks(docs: DataFrame, paragraph_words: int | None) -> DataFrame:
         return F.when((value < F.get(rolling, i - 1)) & (value <= F.get(rolling, i + 1)), i + 1)
 
     def chunk_if_paragraph(line: Column, i: Column) -> Column:
-        return F.when(F.substring_index(line, " ", paragraph_words) != line, chunk(i + 1, i + 1))
+        return F.when(line.rlike(rf"^\s*+(?:\S++\s++){{{paragraph_words}}}\S"), chunk(i + 1, i + 1))
 
     chunks = F.filter(
         F.zip_with(F.array_prepend("cuts", 0), F.array_append("cuts", n_lines), lambda cut, last: chunk(cut + 1, last)),
