@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import map_texts, pack_lists
-from skyledger.llm.tokenizer import PieceMap, load_tokenizer, read_definition, works_by_pieces
+from skyledger.llm.tokenizer import PieceMap, load_tokenizer, read_definition, single_word, works_by_pieces
 
 _REMEMBERED_PAIRS = 200_000
 
