@@ -64,7 +64,7 @@ def _repeat(times: str) -> Column:
 
 
 def _draw(docs: DataFrame, mix: Mix) -> DataFrame:
-    size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    size = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long")
     # As a struct, the null source joins like the others and sorts after them.
     origin = F.struct(F.col("key.source").isNull().alias("unnamed"), F.col("key.source").alias("name"))
     units = materialize(

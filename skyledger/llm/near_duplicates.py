@@ -91,7 +91,8 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         known = components.select(F.col("node").alias("src"), F.col("component").alias("dst"))
         components = _components(sets.select("node"), known.union(more_links))
 
-    leaders = nodes.join(components, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("lead"))
+    lead = F.coalesce("component", "node").alias("lead")
+    leaders = nodes.join(components, "node", "left").select("fingerprint", lead)
     rows = sketches.drop("buckets")
     return join_back(rows, leaders, "fingerprint", how="left", hot=hot_keys(rows, ["fingerprint"])).select(
         "key", "n_shingles", F.when(takes_part, F.col("lead")).otherwise(F.col("key")).alias("component")
@@ -142,7 +143,9 @@ def _confirmed(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -
     )
 
 
-def _pairs_beyond_stars(members: DataFrame, components: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _pairs_beyond_stars(
+    members: DataFrame, components: DataFrame, sets: DataFrame, similarity: Similarity
+) -> DataFrame:
     """Candidates that include every link between different components of the members of one bucket.
 
     This is a positional prefix filter (Xiao et al., 2008). Order the shingles from rare to common. Two

@@ -97,7 +97,8 @@ def nearest_vectors(spark: SparkSession, source: Source, k: int = 20, query_step
 
     Components are rounded down to 64ths and counted in those, so that scores and ties are exact.
     """
-    vectors = read_table(spark, source, "embeddings").select("vec_id", quantized(F.col("embedding"), 64).alias("vector"))
+    vector = quantized(F.col("embedding"), 64).alias("vector")
+    vectors = read_table(spark, source, "embeddings").select("vec_id", vector)
     return top_inner_products(vectors.where(F.col("vec_id") % query_step == 0), vectors, k)
 
 
