@@ -9,8 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.sources.schemas import COLUMNS
-
 
 def data_folder(scale: str) -> Path:
     """The exports of one scale, below the folder that TEST_DATA_DIR names."""
@@ -21,10 +19,9 @@ def run_sql(folder: Path | str, statement: str) -> pa.Table:
     """The result of a statement over the tables in a folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in COLUMNS:
-            path = Path(folder) / f"{table}.parquet"
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(database.sql(statement))
 
 
