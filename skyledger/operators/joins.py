@@ -1,10 +1,12 @@
 """Joins that stay parallel when a key is hot."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from skyledger.operators.skew import hot_keys
+from skyledger.operators.skew import hot_keys, hot_pair_keys
 from skyledger.session import shuffle_partitions
 
 BROADCAST_ROWS_SETTING = "spark.skyledger.broadcastRows"
@@ -15,23 +17,54 @@ _SALT = "_salt"
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", sized_by: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    sized_by: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Join rows with a stored ``table`` that has each key at most once. ``how`` is an inner or a left join.
 
     A table that is counted to be small is broadcast. Of a larger one only the hot keys are, one row each:
     their partners stay where they are, and all other rows meet in an even shuffle. ``sized_by`` is a frame
-    with the same hot keys as ``rows`` that is cheaper to count.
+    with the same hot keys as ``rows`` that is cheaper to count. With ``distinct``, copies among the rows
+    are dropped first, in the same shuffle where there is one.
     """
+    whole = rows.distinct() if distinct else rows
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
+        return whole.join(F.broadcast(table), key, how)
+    shuffled = rows.repartition(key).distinct() if distinct else rows
     is_hot = hot_keys(rows if sized_by is None else sized_by, [key])
     if is_hot is None:
-        return rows.join(table, key, how)
+        return shuffled.join(table, key, how)
     # Hot keys are told by their hash, which depends on the type.
     hot_rows = table.withColumn(key, F.col(key).try_cast(rows.select(key).dtypes[0][1])).where(is_hot)
-    in_place = rows.where(is_hot).join(F.broadcast(hot_rows), key, how)
-    return rows.where(~is_hot).join(table, key, how).union(in_place)
+    in_place = whole.where(is_hot).join(F.broadcast(hot_rows), key, how)
+    return shuffled.where(~is_hot).join(table, key, how).union(in_place)
+
+
+def repeated_join(
+    rows: DataFrame, key: str, keys: DataFrame, rows_per_key: int = 1
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that joins stored rows with what each step of an iteration knows about their keys.
+
+    That is at most ``rows_per_key`` narrow rows for each of ``keys``. If so many are counted to be few, they
+    are broadcast and the stored rows never move. Otherwise both are shuffled, with hot keys salted.
+    """
+    if fits_broadcast(keys, rows_per_key):
+        return lambda state: rows.join(F.broadcast(state), key)
+    hot = hot_keys(rows, [key])
+    return lambda state: join_back(rows, state, key, hot=hot)
+
+
+def pair_up(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+    """An inner join in which a key can have many rows on both sides.
+
+    Adaptive execution sees the size of a key's input, not that of its pairs. Here a key with many pairs is
+    salted: its rows on the left are dealt out to all tasks, and those on the right are copied to each.
+    """
+    return join_back(left, right, *keys, hot=hot_pair_keys(left, right, keys))
 
 
 def join_back(
@@ -57,12 +90,12 @@ def join_back(
     return rows.join(per_key.withColumnsRenamed(aliases), same_key, how).drop(_SALT, *aliases.values())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Count stored rows and their bytes, and say if every executor can be given a copy of them."""
+def fits_broadcast(rows: DataFrame, times: int = 1) -> bool:
+    """Count stored rows and their bytes, and say if every executor can be given ``times`` as much."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
     row_bytes = _bytes(F.col("row"), rows.schema)
     count, size = rows.select(F.struct("*").alias("row")).agg(F.count("*"), F.sum(row_bytes)).first()
-    return count <= limit and (size or 0) <= BROADCAST_BYTES
+    return count * times <= limit and (size or 0) * times <= BROADCAST_BYTES
 
 
 def _bytes(value: Column, kind: DataType) -> Column:

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import join_back, look_up
+from skyledger.operators.joins import join_back, look_up, pair_up
 from skyledger.operators.ordered import OrderedGroups, first_after, group_sum, running_sum
 from skyledger.operators.skew import hot_keys
 from skyledger.scratch import materialize
@@ -55,8 +55,10 @@ def repeated_pairs(memberships: DataFrame, few: int = 50) -> DataFrame:
     regulars = materialize(_regulars(materialize(memberships), few))
     small, large = regulars.where(~F.col("is_large")), regulars.where("is_large").drop("is_large")
     candidates = materialize(
-        _meetings(small, small, "group")
-        .withColumn("shared", F.lit(1))
+        small.withColumnRenamed("who", "a")
+        .join(small.withColumnRenamed("who", "b"), "group")
+        .where(F.col("a") < F.col("b"))
+        .select("a", "b", F.lit(1).alias("shared"))
         .union(_candidates_in_large_groups(large, few).withColumn("shared", F.lit(0)))
         .groupBy("a", "b")
         .agg(F.sum("shared").alias("shared"))
@@ -155,7 +157,7 @@ def _candidates_in_large_groups(large: DataFrame, few: int) -> DataFrame:
 
 def _meetings(left: DataFrame, right: DataFrame, *place: str) -> DataFrame:
     """The pairs ``a`` < ``b`` of ``who`` is in the same place on either side."""
-    both = left.select(*place, F.col("who").alias("a")).join(right.select(*place, F.col("who").alias("b")), list(place))
+    both = pair_up(left.select(*place, F.col("who").alias("a")), right.select(*place, F.col("who").alias("b")), *place)
     return both.where(F.col("a") < F.col("b")).select("a", "b")
 
 

@@ -5,6 +5,7 @@ same result.
 """
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,21 +20,44 @@ _EXPECTED_SIGHTINGS = 200
 # A key is hot if this many like it would make up more than a task's fair share of the rows.
 _HOT_KEYS_PER_TASK = 4
 
+_found: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], Column | None]] = WeakKeyDictionary()
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the rows of hot keys, or ``None`` if no key is hot.
 
-    However large the data, there are fewer than four hot keys per shuffle partition.
+    However large the data, there are fewer than four hot keys per shuffle partition. A frame is counted
+    once for the same keys, however often it is asked about.
     """
-    spark = rows.sparkSession
-    hot_rows = int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    most = _HOT_KEYS_PER_TASK * shuffle_partitions(spark)
-    fraction = min(1.0, _EXPECTED_SIGHTINGS / hot_rows)
-    sightings = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0).rollup("key").count()
+    found, keys = _found.setdefault(rows, {}), tuple(keys)
+    if keys not in found:
+        fraction = min(1.0, _EXPECTED_SIGHTINGS / _hot_rows(rows))
+        sightings = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0).rollup("key").count()
+        found[keys] = _largest(sightings, keys, _hot_rows(rows) * fraction)
+    return found[keys]
+
+
+def hot_pair_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Like ``hot_keys`` for the rows that a join of two frames would give. They are counted without being made."""
+    hashed = F.xxhash64(*keys).alias("key")
+    both = left.select(hashed, F.lit(True).alias("is_left")).union(right.select(hashed, F.lit(False)))
+    pairs = F.count_if("is_left").cast("double") * F.count_if(~F.col("is_left"))
+    sizes = both.groupBy("key").agg(pairs.alias("pairs"))
+    # Keys that can't be hot only count towards the total.
+    lumped = sizes.withColumn("key", F.when(F.col("pairs") > _hot_rows(left), F.col("key")))
+    return _largest(lumped.rollup("key").agg(F.sum("pairs").alias("count")), keys, _hot_rows(left))
+
+
+def _hot_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+
+
+def _largest(rollup: DataFrame, keys: Sequence[str], least: float) -> Column | None:
+    most = _HOT_KEYS_PER_TASK * shuffle_partitions(rollup.sparkSession)
     # The rollup's total comes first.
-    largest = sightings.orderBy(F.desc("count")).take(most + 1)
+    largest = rollup.orderBy(F.desc("count")).take(most + 1)
     if not largest:
         return None
-    limit = max(hot_rows * fraction, largest[0]["count"] / most)
+    limit = max(least, largest[0]["count"] / most)
     hashes = [key for key, count in largest if key is not None and count > limit]
     return F.xxhash64(*keys).isin(hashes) if hashes else None

@@ -36,7 +36,8 @@ def segments_on(flights: DataFrame, ticket_flights: DataFrame, *columns: str, ho
 
     One flight can hold a large share of all segments, such as the holding flight for open-dated tickets.
     """
-    return look_up(distinct_segments(ticket_flights, *columns), flights, "flight_id", how, sized_by=ticket_flights)
+    segments = ticket_flights.select("ticket_no", "flight_id", *columns)
+    return look_up(segments, flights, "flight_id", how, sized_by=ticket_flights, distinct=True)
 
 
 def distinct_tickets(tickets: DataFrame, *columns: str) -> DataFrame:
