@@ -1,13 +1,16 @@
 """Weighted PageRank."""
 
+from itertools import combinations_with_replacement
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import or_zero
-from skyledger.operators.joins import fits_broadcast, join_back
+from skyledger.operators.joins import look_up, repeated_join
 from skyledger.scratch import materialize
 
-_STEPS_PER_PASS = 10
+_STEPS_PER_PASS = 8
 
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -17,34 +20,54 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     iteration lets such scores drain away, needs no global sum per step, and normalises once at the end.
     The scores add up to 1, and their errors to at most ``tolerance``.
 
-    Every step is a join and a grouping across the cluster, unless the links are counted to be few enough to
-    broadcast. The scores, which are fewer still, then stay in one partition and need no shuffle.
+    In every step the scores meet the links, and each task adds up what flows to a node before passing it on.
+    After a few steps, the next ones start from where those were heading, which saves most of them.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     links = materialize(links)
     nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    outflow = links.groupBy("src").agg(F.sum("weight").alias("outflow"))
+    outflow = materialize(links.groupBy("src").agg(F.sum("weight").alias("outflow")))
     shares = materialize(
-        join_back(links, outflow, "src")
+        look_up(links, outflow, "src")
         .select("src", "dst", (damping * F.col("weight") / F.col("outflow")).alias("share"))
-        # A link to itself without a share keeps a node in every step, and its earlier score with it.
+        # A link to itself without a share keeps a node in every step, and its earlier scores with it.
         .union(nodes.select("node", "node", F.lit(None)))
     )
-    few_links = fits_broadcast(shares)
-    outgoing, receiver = F.col("node") == F.col("src"), F.col("dst").alias("node")
-    inflow = (1 + or_zero(F.sum(F.col("score") * F.col("share")))).alias("score")
-    kept = F.max(F.when(F.col("share").isNull(), F.col("earlier"))).alias("earlier")
-    # The error left after a pass is at most this multiple of the change that the pass made.
-    error_per_change = damping**_STEPS_PER_PASS / (1 - damping**_STEPS_PER_PASS)
-
-    scores = nodes.withColumn("score", F.lit(1 / (1 - damping)))
+    stays = F.col("share").isNull()
+    meet = repeated_join(shares, "src", shares.where(stays))
+    steps = [f"score_{step}" for step in range(_STEPS_PER_PASS + 1)]
+
+    scores, error = shares.where(stays).select("src", F.lit(1 / (1 - damping)).alias(steps[0])), np.inf
+    extrapolating = True
     while True:
-        scores = (scores.coalesce(1) if few_links else scores).withColumn("earlier", F.col("score"))
-        for _ in range(_STEPS_PER_PASS):
-            passed_on = scores.join(F.broadcast(shares) if few_links else shares, outgoing)
-            scores = passed_on.groupBy(receiver).agg(inflow, kept)
+        for done in range(1, len(steps)):
+            earlier = [F.max(F.when(stays, F.col(name))).alias(name) for name in steps[:done]]
+            inflow = 1 + or_zero(F.sum(F.col(steps[done - 1]) * F.col("share")))
+            scores = meet(scores).groupBy(F.col("dst").alias("src")).agg(*earlier, inflow.alias(steps[done]))
         scores = materialize(scores)
-        total, change = scores.agg(F.sum("score"), F.sum(F.abs(F.col("score") - F.col("earlier")))).first()
-        if total is None or 2 * error_per_change * change <= tolerance * total:
-            return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
+        total, change, products = _progress(scores, steps)
+        error_before, error = error, change * damping / (1 - damping)
+        if 2 * error <= tolerance * total:
+            return scores.select(F.col("src").alias("node"), (F.col(steps[-1]) / total).alias("score"))
+        # Plain steps are sure to converge, so they take over if extrapolating ever does worse than they must.
+        extrapolating &= error <= error_before * damping**_STEPS_PER_PASS
+        weights = _extrapolation(products) if extrapolating else np.eye(_STEPS_PER_PASS)[-1]
+        start = sum(F.col(name) * weight for name, weight in zip(steps[1:], weights.tolist()))
+        scores = scores.select("src", start.alias(steps[0]))
+
+
+def _progress(scores: DataFrame, steps: list[str]) -> tuple[float, float, np.ndarray]:
+    """The sum of the last scores, that of their last changes, and the inner products of all steps' changes."""
+    changes = [F.col(after) - F.col(before) for before, after in zip(steps, steps[1:])]
+    terms = [F.col(steps[-1]), F.abs(changes[-1]), *[a * b for a, b in combinations_with_replacement(changes, 2)]]
+    total, change, *upper = scores.agg(*[or_zero(F.sum(term)) for term in terms]).first()
+    products = np.zeros((len(changes), len(changes)))
+    products[np.triu_indices(len(changes))] = upper
+    return total, change, products + np.triu(products, 1).T
+
+
+def _extrapolation(products: np.ndarray) -> np.ndarray:
+    """The weights, with a sum of 1, under which the steps' changes cancel best: reduced rank extrapolation."""
+    weights = np.linalg.solve(products + 1e-13 * np.diag(products.diagonal()), np.ones(len(products)))
+    return weights / weights.sum()

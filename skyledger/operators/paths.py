@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import fits_broadcast
+from skyledger.operators.joins import repeated_join
 from skyledger.scratch import materialize
-from skyledger.session import shuffle_partitions
 
-_STEPS_PER_PASS = 8
+_STEPS_PER_PASS = 6
 
 
 def least_costs(start: DataFrame, links: DataFrame, cost_at_dst: Column) -> DataFrame:
@@ -17,28 +16,24 @@ def least_costs(start: DataFrame, links: DataFrame, cost_at_dst: Column) -> Data
     works out from those and the ``cost`` at ``src`` what taking the link leads to, null if it can't be
     taken. No cycle may lower a cost.
 
-    Only labels that improved are extended again, and all are written out after every few steps. If the links
-    are few enough to broadcast, the searches are spread over the tasks and their steps need no shuffle.
-    Otherwise every step is a join and a grouping across the cluster.
+    There is at most one label per search and node. In each step the labels meet the links, and every task
+    passes on only the best that it found for a node. All are written out after every few steps.
     """
+    start = materialize(start)
     # A link to itself carries a node's label into the next step, so each step reads the labels only once.
     nodes = start.select("node").union(links.select("dst")).distinct()
     stays = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(True).alias("stays"))
     moves = materialize(links.withColumn("stays", F.lit(False)).unionByName(stays, allowMissingColumns=True))
-    few_links = fits_broadcast(moves)
+    meet = repeated_join(moves, "src", moves.where("stays"), rows_per_key=start.select("search").distinct().count())
 
-    usable = (F.col("node") == F.col("src")) & (F.col("improved") | F.col("stays"))
     before = F.min(F.when(F.col("stays"), F.col("cost")))
-    after = F.min(F.when(F.col("stays"), F.col("cost")).otherwise(cost_at_dst))
-    place = [F.col("search"), F.col("dst").alias("node")]
+    after = F.min(F.when(F.col("stays"), F.col("cost")).when(F.col("improved"), cost_at_dst))
     label = [after.alias("cost"), (~after.eqNullSafe(before)).alias("improved")]
 
-    labels = start.select("search", "node", "cost", F.lit(True).alias("improved"))
+    labels = start.select("search", F.col("node").alias("src"), "cost", F.lit(True).alias("improved"))
     while True:
-        if few_links:
-            labels = labels.repartition(shuffle_partitions(labels.sparkSession), "search")
         for _ in range(_STEPS_PER_PASS):
-            labels = labels.join(F.broadcast(moves) if few_links else moves, usable).groupBy(place).agg(*label)
+            labels = meet(labels).groupBy("search", F.col("dst").alias("src")).agg(*label)
         labels = materialize(labels)
         if labels.where("improved").isEmpty():
-            return labels.where(F.col("cost").isNotNull()).drop("improved")
+            return labels.where(F.col("cost").isNotNull()).select("search", F.col("src").alias("node"), "cost")

@@ -3,10 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.jobs.warehouse_load import colocated_ticket_load
+from skyledger.operators import pagerank, paths
+from skyledger.plans.facts import segments_on
 from skyledger.plans.report import bookings, cities, flights
 from skyledger.plans.sales.revenue import top_flights_per_city
+from skyledger.scratch import materialize
+from skyledger.sources.tables import read_tables
 from skyledger.sources.warehouse import Warehouse
 from tests.sessions import AS_IF_LARGE, new_session, plan_of
 
@@ -53,3 +58,22 @@ def test_top_flights_are_thinned_out_before_the_shuffle(large, sample):
 
 def test_missing_routes_need_no_cross_product(large, sample):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(cities.city_pairs_without_route(large, sample)))
+
+
+def test_ordinary_segments_are_shuffled_once_to_lose_their_copies_and_meet_their_flights(large, sample):
+    segments = segments_on(*read_tables(large, sample, "flights", "ticket_flights"), "amount")
+    # One shuffle each for the ordinary segments, for the flights, and for the copies on hot flights.
+    assert shuffles(segments) == ["flight_id", "flight_id", "ticket_no"]
+
+
+@pytest.mark.parametrize("module", [paths, pagerank])
+def test_graph_iterations_leave_the_links_in_their_partitions(spark, monkeypatch, module):
+    plans = []
+    monkeypatch.setattr(module, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    links = spark.range(100, numPartitions=4).selectExpr("id % 3 AS src", "id % 5 AS dst", "1 AS weight")
+    if module is paths:
+        paths.least_costs(spark.sql("SELECT 0 AS search, 0L AS node, 0 AS cost"), links, F.col("cost") + 1)
+    else:
+        pagerank.pagerank(links)
+    assert "BuildRight" in plans[-1] and "partial_" in plans[-1]
+    assert not re.search("Coalesce|SinglePartition|REPARTITION|SortMergeJoin|BuildLeft", plans[-1])
