@@ -1,8 +1,11 @@
 """Seats on later flights for the passengers of cancelled ones.
 
-A party, the passengers of one booking on one cancelled flight, moves as a whole: to one later flight between
-the same airports, each in the cabin they paid for. That flight must land in time for the next flight on
-every one of their tickets, and no cabin is ever filled beyond its seats.
+Everything on a ticket from its first cancelled flight on is rebooked as one unit. Each cancelled leg moves
+to a later flight between the same airports, and so does each operating leg that can then no longer be
+reached. Either all of that succeeds or nothing moves, so nobody is flown to where they can't go on.
+
+The passengers of one booking who share those flights are a party and move together, each in the cabin that
+they paid for. No cabin is filled beyond its seats. Seats that a party gives up aren't offered again.
 """
 
 from datetime import timedelta
@@ -14,10 +17,11 @@ from skyledger.functions.calendar import MINUTE, elapsed
 from skyledger.functions.numbers import or_zero
 from skyledger.functions.status import is_cancelled, not_cancelled
 from skyledger.operators.joins import join_back, look_up
-from skyledger.operators.ordered import first_after
+from skyledger.operators.ordered import group_sum, running_sum
+from skyledger.operators.skew import hot_keys
 from skyledger.plans.facts import AIRPORT_PAIR, CABINS, MIN_CONNECTION, distinct_segments, distinct_tickets
 from skyledger.plans.journeys.itineraries import ticket_legs
-from skyledger.plans.operations.seating import FREE, NEEDS, PARTY, assign_seats
+from skyledger.plans.operations.seating import FREE, NEEDS, assign_seats
 from skyledger.scratch import materialize
 from skyledger.sources.tables import Source, read_tables
 
@@ -27,73 +31,83 @@ MISSES_CONNECTION = "misses_connection"
 
 
 def disruption_rebooking(spark: SparkSession, source: Source, min_connection: timedelta = MIN_CONNECTION) -> DataFrame:
-    """One row per segment of a cancelled flight, with its new flight and the delay, or why it has none.
+    """One row per segment that is ``cancelled`` or moved, with its new flight and the delay, or why it has none.
 
-    ``outcome`` is 'rebooked' if a flight with room for the whole party lands in time. If none does, it is
-    'misses_connection' for a party in which somebody has an onward flight, and else 'no_seats'.
+    ``outcome`` is 'rebooked' if the party's whole way could be seated. It is 'no_seats' if no later flight
+    has room for its first leg, and 'misses_connection' if one has but the way ends further on.
     """
     flights, ticket_flights, tickets, seats = read_tables(
         spark, source, "flights", "ticket_flights", "tickets", "seats"
     )
-    stranded = materialize(_stranded_segments(flights, ticket_flights, tickets))
-    parties = stranded.groupBy(*PARTY, *AIRPORT_PAIR, "scheduled_departure").agg(
-        (F.min("next_departure") - min_connection).alias("deadline"), *_cabin_counts(NEEDS)
-    )
-    seated = assign_seats(parties, _free_seats(flights, ticket_flights, seats))
-    decisions = parties.select(*PARTY, "deadline").join(seated, PARTY, "left")
-    outcome = (
-        F.when(F.col("offer").isNotNull(), REBOOKED)
-        .when(F.col("deadline").isNotNull(), MISSES_CONNECTION)
-        .otherwise(NO_SEATS)
-    )
-    return join_back(stranded, decisions, *PARTY).select(
-        "ticket_no",
-        "flight_id",
-        "book_ref",
-        "fare_conditions",
-        outcome.alias("outcome"),
-        F.col("offer.flight_id").alias("new_flight_id"),
-        F.col("offer.scheduled_departure").alias("new_departure"),
-        elapsed("scheduled_departure", "offer.scheduled_departure", MINUTE).alias("delay_minutes"),
-    )
+    segments = materialize(_remaining_segments(flights, ticket_flights, tickets))
+    decisions = assign_seats(_parties(segments), _free_seats(flights, ticket_flights, seats), min_connection)
 
+    moves = F.when(F.col("seated"), F.col("moves"))
+    move = F.get(F.filter(moves, lambda each: each["flight_id"] == F.col("flight_id")), 0)
+    outcome = F.when(F.col("seated"), REBOOKED).when(F.size("moves") > 0, MISSES_CONNECTION).otherwise(NO_SEATS)
+    new_departure = F.timestamp_micros("move.leaves")
+    return (
+        join_back(segments, decisions, "party", hot=hot_keys(segments, ["party"]))
+        .withColumn("move", move)
+        .where(F.col("cancelled") | F.col("move").isNotNull())
+        .select(
+            "ticket_no",
+            "flight_id",
+            "book_ref",
+            "fare_conditions",
+            "cancelled",
+            outcome.alias("outcome"),
+            "move.new_flight_id",
+            new_departure.alias("new_departure"),
+            elapsed("scheduled_departure", new_departure, MINUTE).alias("delay_minutes"),
+        )
+    )
 
-def _stranded_segments(flights: DataFrame, ticket_flights: DataFrame, tickets: DataFrame) -> DataFrame:
-    """The segments of cancelled flights, with their ``party`` and their ticket's ``next_departure``.
 
-    A next flight that is cancelled too only ever moves to a later time, so its old time is a safe limit.
-    """
-    on_cancelled = look_up(ticket_flights, flights.where(is_cancelled()), "flight_id")
+def _remaining_segments(flights: DataFrame, ticket_flights: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Each ticket's segments from its first cancelled one on, with their ``party``."""
+    on_cancelled = look_up(ticket_flights, flights.where(is_cancelled()).select("flight_id"), "flight_id")
     affected = materialize(on_cancelled.select("ticket_no").distinct())
+    cancelled = F.coalesce(is_cancelled(), F.lit(False))
     segments = (
-        ticket_legs(ticket_flights.join(affected, "ticket_no", "left_semi"), flights, "fare_conditions", "status")
-        .scan(next_departure=first_after(F.col("scheduled_departure")))
-        .where(is_cancelled())
+        ticket_legs(look_up(ticket_flights, affected, "ticket_no"), flights, "fare_conditions", "status")
+        .scan(cancellations=running_sum(cancelled.cast("int")))
+        .where(F.col("cancellations") > 0)
+        .scan(way=group_sum(F.xxhash64("flight_id").cast("decimal(20, 0)")))
         .result()
     )
-    bookings = distinct_tickets(join_back(tickets, affected, "ticket_no", how="left_semi"), "book_ref")
+    bookings = distinct_tickets(look_up(tickets, affected, "ticket_no"), "book_ref")
     # The holder of an unknown ticket is a party of one.
-    party = F.coalesce(F.concat(F.lit("booking "), "book_ref"), F.concat(F.lit("ticket "), "ticket_no"))
-    return segments.join(bookings, "ticket_no", "left").withColumn("party", party)
+    holder = F.coalesce(F.concat(F.lit("booking "), "book_ref"), F.concat(F.lit("ticket "), "ticket_no"))
+    party = F.concat_ws(" ", "way", holder)
+    return segments.join(bookings, "ticket_no", "left").withColumns({"cancelled": cancelled, "party": party})
+
+
+def _parties(segments: DataFrame) -> DataFrame:
+    """Each party's legs in order. The sooner it has a flight to catch, the more urgent it is."""
+    leaves = F.unix_micros("scheduled_departure").alias("leaves")
+    legs = segments.groupBy("party", leaves, "flight_id", *AIRPORT_PAIR, "cancelled").agg(*_cabin_counts(NEEDS))
+    to_catch = F.min(F.when(~F.col("cancelled"), F.col("leaves")))
+    urgency = F.struct(to_catch.isNull().alias("can_wait"), F.coalesce(to_catch, F.min("leaves")).alias("due"))
+    in_order = F.sort_array(F.collect_list(F.struct(legs.columns[1:])))
+    return legs.groupBy("party").agg(in_order.alias("legs"), urgency.alias("urgency"))
 
 
 def _free_seats(flights: DataFrame, ticket_flights: DataFrame, seats: DataFrame) -> DataFrame:
-    """The flights on the routes with a cancellation, and their free seats per cabin."""
-    routes = flights.where(is_cancelled()).select(*AIRPORT_PAIR).distinct()
+    """The flights that operate, with their free seats per cabin."""
     usable = flights.where(not_cancelled() & (F.col("scheduled_arrival") > F.col("scheduled_departure")))
     sold = distinct_segments(ticket_flights, "fare_conditions").groupBy("flight_id").agg(*_cabin_counts(NEEDS))
     balances = [F.col(free) - or_zero(taken) for free, taken in zip(FREE, NEEDS)]
     # Those beyond an oversold cabin will need seats in the others.
     overflow = sum(F.greatest(-balance, F.lit(0)) for balance in balances)
     return (
-        join_back(usable, routes, *AIRPORT_PAIR, how="left_semi")
-        .join(seats.groupBy("aircraft_code").agg(*_cabin_counts(FREE)), "aircraft_code")
+        usable.join(seats.groupBy("aircraft_code").agg(*_cabin_counts(FREE)), "aircraft_code")
         .join(sold, "flight_id", "left")
         .select(
-            "flight_id",
+            F.col("flight_id").alias("new_flight_id"),
             *AIRPORT_PAIR,
-            "scheduled_departure",
-            "scheduled_arrival",
+            F.unix_micros("scheduled_departure").alias("leaves"),
+            F.unix_micros("scheduled_arrival").alias("lands"),
             *[F.greatest(balance - overflow, F.lit(0)).alias(free) for balance, free in zip(balances, FREE)],
         )
     )

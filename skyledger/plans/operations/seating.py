@@ -1,19 +1,19 @@
-"""Giving out the free seats of later flights to waiting parties.
+"""Finding new itineraries for waiting parties, and giving out the free seats on them.
 
-Seats are given out in passes. In each, the parties queue along their route's timetable and ask for the flight
-that their place in the queue leads to. Each flight admits them, the most urgent first, while it has room.
-Whoever is turned away queues again for what is left. A party first looks at the next week, and further and
-further ahead as long as it finds nothing, up to the route's last flight.
+Seats are given out in passes. In each, a party plans all its legs, one after the other, and asks for the
+whole plan. It gets every seat of it or none, so no seat is ever held for a journey that then fails. A party
+is refused only if no plan is left for it even with the first pick of the seats still free.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.calendar import business_date
+from skyledger.functions.calendar import micros
 from skyledger.functions.numbers import div, or_zero
 from skyledger.operators.joins import join_back
 from skyledger.operators.ordered import OrderedGroups, first_after, running_min, running_sum
@@ -21,134 +21,148 @@ from skyledger.operators.skew import hot_keys
 from skyledger.plans.facts import AIRPORT_PAIR, CABINS
 from skyledger.scratch import materialize
 
-# The columns that tell parties apart, and those that hold the seats needed and free per cabin.
-PARTY = ["flight_id", "party"]
+# The columns that hold the seats needed and free per cabin.
 NEEDS = [f"needs_{cabin}" for cabin in CABINS]
 FREE = [f"free_{cabin}" for cabin in CABINS]
 
 _QUEUE = [*AIRPORT_PAIR, *NEEDS]
-_FIRST_DAYS_AHEAD = 7
-_LOOK_AHEAD_GROWTH = 16
+_OFFER = ["new_flight_id", "leaves", "lands", *FREE]
+_MOVES = f"array<struct<{', '.join(f'{name}: bigint' for name in ['flight_id', *NEEDS, *_OFFER])}>>"
 
 
-def assign_seats(parties: DataFrame, offers: DataFrame) -> DataFrame:
-    """The parties that get seats, each with its new flight as ``offer``.
+def assign_seats(parties: DataFrame, offers: DataFrame, min_connection: timedelta) -> DataFrame:
+    """For each ``party``, whether it is ``seated``, and its ``moves``: of a refused one, those it could plan.
 
-    Both inputs have the airport pair and a ``scheduled_departure``. ``parties`` also has the ``PARTY`` and
-    ``NEEDS`` columns and a ``deadline`` for landing, which may be null. ``offers`` also has ``flight_id``,
-    ``scheduled_arrival`` and the ``FREE`` columns. If the next flight with room lands after a party's
-    deadline, the party doesn't hope for a later one that overtakes it.
+    Times are in microseconds. ``parties`` has an ``urgency``, lowest first, and ``legs`` in order, each
+    with ``leaves``, ``flight_id``, the airport pair, the ``NEEDS`` and whether it is ``cancelled``.
+    ``offers`` has ``new_flight_id``, the airport pair, ``leaves``, ``lands`` and the ``FREE`` seats.
+    A move has the columns of a leg and of the offer that replaces it.
     """
-    offers = materialize(offers.withColumn("day", business_date("scheduled_departure")))
-    last_days = offers.groupBy(*AIRPORT_PAIR).agg(F.max("day").alias("last_day"))
-    waiting = materialize(
-        join_back(parties, last_days, *AIRPORT_PAIR).withColumn("days_ahead", F.lit(_FIRST_DAYS_AHEAD))
-    )
-    seated, crowded = [], True
+    waiting, offers = materialize(parties).withColumn("queues", F.lit(False)), materialize(offers)
+    legs = waiting.select(F.inline("legs"))
+    # Every queue lies within one route, and from pass to pass the routes only empty.
+    crowded = hot_keys(legs.select(*AIRPORT_PAIR).union(offers.select(*AIRPORT_PAIR)), AIRPORT_PAIR)
+    options = join_back(offers, legs.select(_QUEUE).distinct(), *AIRPORT_PAIR, hot=crowded)
+    decided = []
     while True:
-        # Every queue lies within one route, and from pass to pass the routes only empty.
-        if crowded:
-            crowded = hot_keys(waiting.unionByName(offers, allowMissingColumns=True), AIRPORT_PAIR) is not None
-        answers = materialize(_admit(_requests(waiting, offers, crowded), crowded))
-        seated.append(answers.where("admitted"))
-        waiting = answers.where(~F.col("admitted") & ~F.col("hopeless")).select(waiting.columns)
+        options = materialize(_with_room(options, crowded))
+        answers = materialize(_admit(_plans(waiting, options, min_connection, crowded), crowded))
+        is_decided = F.col("seated") | ~(F.col("complete") | F.col("waited"))
+        decided.append(answers.where(is_decided).select("party", "seated", "moves"))
+        # Who was turned away now queues. Who found nothing by queueing tries for the best flights again.
+        waiting = answers.where(~is_decided).withColumn("queues", F.col("complete")).select(waiting.columns)
         if waiting.isEmpty():
-            return reduce(DataFrame.union, seated).select(*PARTY, "offer")
-        offers = materialize(_less_taken(offers, seated[-1], waiting))
+            return reduce(DataFrame.union, decided)
+        options = _less_taken(options, answers.where("seated"), waiting, crowded)
 
 
-def _requests(waiting: DataFrame, offers: DataFrame, crowded: bool) -> DataFrame:
-    """Each waiting party with the ``offer`` that it asks for. One without is ``hopeless`` or looks further.
+def _with_room(options: DataFrame, crowded: Column | None) -> DataFrame:
+    """The flights with ``room`` for parties of each queue, and whether a later one of them has ``overtaken`` them.
 
-    Parties with the same route and needs form a queue, and a flight has room for a whole number of them.
-    Serving that queue in order spreads a crowd over as many flights as it takes, in a single pass.
+    Of those not overtaken, the first to leave is also the first to land, and so the best for any later leg.
     """
-    timeline = waiting.withColumn("room", F.lit(0)).unionByName(_openings(waiting, offers), allowMissingColumns=True)
-    # Flights have no party and so sort first at equal times: only a later one serves a party.
-    in_time_order = ["scheduled_departure", "party", "flight_id"]
+    room = F.least(*[F.when(F.col(need) > 0, div(F.col(free), F.col(need))) for need, free in zip(NEEDS, FREE)])
+    roomy = options.select(*_QUEUE, *_OFFER, room.alias("room"), (-F.col("leaves")).alias("last_first"))
+    return (
+        _in_order(roomy.where(F.col("room") > 0), _QUEUE, ["last_first", "lands"], crowded)
+        .scan(soonest_landing=running_min(F.col("lands")))
+        .result()
+        .select(*_QUEUE, *_OFFER, "room", (F.col("soonest_landing") < F.col("lands")).alias("overtaken"))
+    )
+
+
+def _plans(waiting: DataFrame, options: DataFrame, min_connection: timedelta, crowded: Column | None) -> DataFrame:
+    """Move each party's first open ``leg`` until its plan is ``complete`` or it is stuck."""
+    openings = options.where(~F.col("overtaken")).select(*_QUEUE, "leaves", "room", F.struct(_OFFER).alias("opening"))
+    planning = waiting.withColumns({"moves": F.array().cast(_MOVES), "waited": F.lit(False)})
+    planning = planning.withColumn("leg", _first_open_leg(min_connection))
+    goes_on, plans = F.col("leg").isNotNull() & ~F.col("stuck"), []
+    while True:
+        moved = materialize(_move_leg(planning, openings, crowded).withColumn("leg", _first_open_leg(min_connection)))
+        plans.append(moved.where(~goes_on).withColumn("complete", ~F.col("stuck")).drop("leg", "stuck"))
+        planning = moved.where(goes_on).drop("stuck")
+        if planning.isEmpty():
+            return reduce(DataFrame.union, plans)
+
+
+def _first_open_leg(min_connection: timedelta) -> Column:
+    """The first leg that is cancelled or out of reach after the ``moves``, with the time from which it can leave."""
+    ready = F.try_element_at("moves", F.lit(-1))["lands"] + micros(min_connection)
+
+    def if_open(leg: Column) -> Column:
+        is_moved = F.array_contains(F.col("moves.flight_id"), leg["flight_id"])
+        later = leg.withField("leaves", F.greatest(ready, leg["leaves"] + 1))
+        return F.when(~is_moved & (leg["cancelled"] | (ready > leg["leaves"])), later)
 
-    def in_view(flight: str) -> Column:
-        return F.coalesce(F.col(flight).day <= _horizon(), F.lit(False))
+    return F.get(F.array_compact(F.transform("legs", if_open)), 0)
 
-    def suits(flight: str) -> Column:
-        return in_view(flight) & F.coalesce(F.col(flight).scheduled_arrival <= F.col("deadline"), F.lit(True))
 
-    is_party = F.col("party").isNotNull()
+def _move_leg(planning: DataFrame, openings: DataFrame, crowded: Column | None) -> DataFrame:
+    """Add a move for each party's ``leg``: to the soonest flight or, if it ``queues``, to that of its turn.
+
+    Parties with the same route and needs form a queue, and a flight has room for a whole number of them.
+    Serving that queue in order spreads a crowd over as many flights as it takes, in a single pass.
+    """
+    arrivals = planning.select("*", *[f"leg.{name}" for name in (*_QUEUE, "leaves")], F.lit(0).alias("room"))
+    # Parties have no opening and so sort first at equal times.
+    in_time_order = ["leaves", "opening", "urgency", "party"]
+    is_party = F.col("opening").isNull()
     # Room that goes by while nobody waits is lost; the rest is the number of parties served so far.
     served = F.col("offered") + F.least(F.col("shortfall"), F.lit(0))
     numbered = (
-        _in_order(timeline, _QUEUE, in_time_order, crowded)
-        .scan(soonest=first_after(F.col("opening")), offered=running_sum(F.col("room")))
-        .scan(queued=running_sum((is_party & suits("soonest")).cast("int")))
+        _in_order(arrivals.unionByName(openings, allowMissingColumns=True), _QUEUE, in_time_order, crowded)
+        .scan(
+            soonest=first_after(F.col("opening")),
+            offered=running_sum(F.col("room")),
+            queued=running_sum(or_zero(F.col("queues").cast("int"))),
+        )
         .scan(shortfall=running_min(F.col("queued") - F.col("offered")))
         .result()
         .withColumn("number", F.when(is_party, F.col("queued")).otherwise(served))
     )
-    # A party whose turn would come too late, or never, tries for the soonest flight instead.
-    offer = F.when(suits("in_turn"), F.col("in_turn")).when(suits("soonest"), F.col("soonest"))
-    sees_all = F.least("last_day", business_date("deadline")) <= _horizon()
-    days_ahead = F.col("days_ahead") * F.when(in_view("in_turn") | sees_all, 1).otherwise(_LOOK_AHEAD_GROWTH)
+    offer = F.when(F.col("queues"), F.col("in_turn")).otherwise(F.col("soonest"))
+    move = F.struct("leg.flight_id", *NEEDS, *[offer[name].alias(name) for name in _OFFER])
+    outcome = {
+        "moves": F.when(offer.isNull(), F.col("moves")).otherwise(F.concat("moves", F.array(move))),
+        "waited": F.col("waited") | ~offer.eqNullSafe(F.col("soonest")),
+        "stuck": offer.isNull(),
+    }
     return (
         _in_order(numbered, _QUEUE, ["number", *in_time_order], crowded)
         .scan(in_turn=first_after(F.col("opening")))
         .where(is_party)
         .result()
-        .withColumns({"offer": offer, "hopeless": offer.isNull() & sees_all, "days_ahead": days_ahead})
-        .select(*waiting.columns, "offer", "hopeless")
+        .withColumns(outcome)
+        .select(*planning.columns, "stuck")
     )
 
 
-def _openings(waiting: DataFrame, offers: DataFrame) -> DataFrame:
-    """For each queue, the flights on the days that its parties look at, with the ``room`` for such parties."""
-    days = (
-        waiting.groupBy(*_QUEUE, business_date("scheduled_departure").alias("first_day"))
-        .agg(F.max(_horizon()).alias("horizon"))
-        .select(*_QUEUE, F.explode(F.sequence("first_day", "horizon")).alias("day"))
-        .distinct()
-    )
-    room = F.least(*[F.when(F.col(need) > 0, div(F.col(free), F.col(need))) for need, free in zip(NEEDS, FREE)])
-    offer = F.struct("flight_id", "scheduled_departure", "scheduled_arrival", "day", *FREE)
-    return (
-        offers.join(days, [*AIRPORT_PAIR, "day"])
-        .select(*_QUEUE, "flight_id", "scheduled_departure", room.alias("room"), offer.alias("opening"))
-        .where(F.col("room") > 0)
-    )
-
-
-def _admit(requests: DataFrame, crowded: bool) -> DataFrame:
-    """Add whether each party is ``admitted`` to the flight that it asks for. A flight always admits its first."""
-    # A party that asks for no flight stands in a line of its own.
-    line = {"wanted": F.col("offer.flight_id"), "alone": F.when(F.col("offer").isNull(), F.struct(PARTY))}
-    lined_up = requests.withColumns({**line, "can_wait": F.col("deadline").isNull()})
+def _admit(plans: DataFrame, crowded: Column | None) -> DataFrame:
+    """Add whether each party is ``seated``. All flights rank the parties alike, so the first of all always is."""
     claims = {f"claimed_{free}": running_sum(F.col(need)) for need, free in zip(NEEDS, FREE)}
-    fits = [
-        (F.col(need) == 0) | (F.col(claimed) <= F.col("offer")[free])
-        for need, claimed, free in zip(NEEDS, claims, FREE)
-    ]
-    return (
-        _in_order(lined_up, list(line), ["can_wait", "deadline", "scheduled_departure", *PARTY], crowded)
+    fits = [(F.col(need) == 0) | (F.col(claimed) <= F.col(free)) for need, claimed, free in zip(NEEDS, claims, FREE)]
+    requests = plans.where("complete").select("party", "urgency", F.inline("moves"))
+    answers = (
+        _in_order(requests, ["new_flight_id"], ["urgency", "party"], crowded)
         .scan(**claims)
         .result()
-        .select(*requests.columns, reduce(and_, fits, F.col("offer").isNotNull()).alias("admitted"))
+        .groupBy("party")
+        .agg(F.every(reduce(and_, fits)).alias("seated"))
     )
+    return plans.join(answers, "party", "left").withColumn("seated", F.coalesce("seated", F.lit(False)))
 
 
-def _less_taken(offers: DataFrame, admitted: DataFrame, waiting: DataFrame) -> DataFrame:
-    """The offers on routes where somebody still waits, without the seats just given out."""
-    taken = admitted.groupBy(F.col("offer.flight_id")).agg(*[F.sum(need).alias(need) for need in NEEDS])
+def _less_taken(options: DataFrame, seated: DataFrame, waiting: DataFrame, crowded: Column | None) -> DataFrame:
+    """The options of the queues in which somebody may still stand, without the seats just given out."""
+    taken = seated.select(F.inline("moves")).groupBy("new_flight_id").sum(*NEEDS)
+    queues = waiting.select(F.inline("legs")).select(_QUEUE).distinct()
     return (
-        join_back(offers, waiting.select(*AIRPORT_PAIR).distinct(), *AIRPORT_PAIR, how="left_semi")
-        .join(taken, "flight_id", "left")
-        .withColumns({free: F.col(free) - or_zero(need) for need, free in zip(NEEDS, FREE)})
-        .select(offers.columns)
+        join_back(options, queues, *_QUEUE, how="left_semi", hot=crowded)
+        .join(taken, "new_flight_id", "left")
+        .withColumns({free: F.col(free) - or_zero(f"sum({need})") for need, free in zip(NEEDS, FREE)})
     )
 
 
-def _horizon() -> Column:
-    """The last day that a party looks at in this pass."""
-    return F.date_add(business_date("scheduled_departure"), "days_ahead")
-
-
-def _in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], crowded: bool) -> OrderedGroups:
-    """Hot groups are looked for only while some route is ``crowded``."""
-    return OrderedGroups.of(materialize(rows), keys, order) if crowded else OrderedGroups(rows, keys, order)
+def _in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], crowded: Column | None) -> OrderedGroups:
+    """Hot groups are looked for only if some route is ``crowded``."""
+    return OrderedGroups(rows, keys, order) if crowded is None else OrderedGroups.of(materialize(rows), keys, order)

@@ -2,7 +2,6 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import pairwise
 
 import pytest
 
@@ -15,18 +14,18 @@ NOON = at("2016-09-13T12:00")
 SEATS = records("aircraft_code seat_no fare_conditions", *[("SML", f"{row}A", "Economy") for row in range(3)])
 
 
-def flight(flight_id: int, hour: int, status: str = "Scheduled", route: str = "AAA BBB") -> dict:
+def flight(flight_id: int, hour: int, status: str = "Scheduled", route: str = "AAA BBB", hours: int = 1) -> dict:
     departure = NOON + timedelta(hours=hour)
     (row,) = records(
         "flight_id status departure_airport arrival_airport aircraft_code scheduled_departure scheduled_arrival",
-        (flight_id, status, *route.split(), "SML", departure, departure + timedelta(hours=1)),
+        (flight_id, status, *route.split(), "SML", departure, departure + timedelta(hours=hours)),
     )
     return row
 
 
 @pytest.fixture
 def rebook(spark, exports):
-    """Gives each ticket's new flight, or why it has none. A ticket's first letter is its booking."""
+    """Gives each ticket's new flights, or why it has none. A ticket's first letter is its booking."""
 
     def outcomes(flights: list[dict], booked: dict[int, str], plan: str = "small") -> dict:
         legs = [(ticket, flight_id, "Economy") for flight_id, tickets in booked.items() for ticket in tickets.split()]
@@ -36,8 +35,10 @@ def rebook(spark, exports):
             ticket_flights=records("ticket_no flight_id fare_conditions", *legs),
             tickets=records("ticket_no book_ref", *[(leg[0], leg[0][0]) for leg in legs]),
         )
-        moves = disruption_rebooking(new_session(spark, PLANS[plan]), folder).collect()
-        return {move.ticket_no: move.new_flight_id or move.outcome for move in moves}
+        moves = defaultdict(list)
+        for move in disruption_rebooking(new_session(spark, PLANS[plan]), folder).orderBy("flight_id").collect():
+            moves[move.ticket_no].append(move.new_flight_id or move.outcome)
+        return {ticket: own[0] if len(own) == 1 else own for ticket, own in moves.items()}
 
     return outcomes
 
@@ -49,12 +50,34 @@ def test_a_party_waits_for_a_flight_with_room_for_all(rebook):
 
 
 def test_the_last_seat_goes_to_the_connection_that_it_saves(rebook):
-    onward = [flight(8, 2, route="BBB CCC"), flight(9, 3, route="BBB CCC")]
+    onward = [flight(8, 2, route="BBB DDD"), flight(9, 3, route="BBB CCC")]
     booked = {1: "A1 B1 C1", 2: "X1 X2", 8: "B1", 9: "C1"}
     outcomes = rebook([flight(1, 0, "Cancelled"), flight(2, 1), flight(3, 5), *onward], booked)
     assert outcomes == {"A1": 3, "B1": MISSES_CONNECTION, "C1": 2}
 
 
+def test_two_cancelled_legs_move_one_after_the_other(rebook):
+    cancelled = [flight(1, 0, "Cancelled"), flight(2, 2, "Cancelled", "BBB CCC")]
+    later = [flight(3, 24), flight(4, 25, route="BBB CCC"), flight(5, 26, route="BBB CCC")]
+    assert rebook(cancelled + later, {1: "A1", 2: "A1"}) == {"A1": [3, 5]}
+
+
+def test_a_later_but_faster_flight_saves_the_connection(rebook):
+    flights = [flight(1, 0, "Cancelled"), flight(2, 1, hours=6), flight(3, 2), flight(4, 5, route="BBB CCC")]
+    assert rebook(flights, {1: "A1", 4: "A1"}) == {"A1": 3}
+
+
+def test_an_operating_leg_moves_only_if_it_is_out_of_reach(rebook):
+    onward = [flight(2, 2, route="BBB CCC"), flight(3, 48, route="CCC AAA"), flight(5, 9, route="BBB CCC")]
+    assert rebook([flight(1, 0, "Cancelled"), flight(4, 6), *onward], {1: "A1", 2: "A1", 3: "A1"}) == {"A1": [4, 5]}
+
+
+def test_a_journey_that_cannot_be_completed_holds_no_seat(rebook):
+    flights = [flight(1, 0, "Cancelled"), flight(2, 2, "Cancelled", "BBB CCC"), flight(3, 24)]
+    outcomes = rebook(flights, {1: "A1 B1", 2: "A1", 3: "X1 X2"})
+    assert outcomes == {"A1": [MISSES_CONNECTION] * 2, "B1": 3}
+
+
 @pytest.mark.parametrize("plan", PLANS)
 def test_a_crowd_fills_the_next_flights_in_turn(rebook, plan):
     crowd = " ".join(f"{booking}1" for booking in "ABCDEFGHIJKLMNOPQRST")
@@ -71,7 +94,7 @@ def test_without_cancellations_nobody_moves(rebook):
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward"])
-def test_the_rules_hold_for_every_stranded_segment(spark, request, data):
+def test_every_final_itinerary_keeps_the_rules(spark, request, data):
     folder = request.getfixturevalue(data)
     flights = {row["flight_id"]: row for row in read_export(folder, "flights")}
     cabins = {
@@ -79,41 +102,50 @@ def test_the_rules_hold_for_every_stranded_segment(spark, request, data):
         for row in read_export(folder, "ticket_flights")
     }
     seats = Counter((row["aircraft_code"], row["fare_conditions"]) for row in read_export(folder, "seats"))
-    known = [leg for leg in cabins if leg[1] in flights]
-    known.sort(key=lambda leg: (leg[0], flights[leg[1]]["scheduled_departure"], leg[1]))
-    onward = {leg: flights[following[1]] for leg, following in pairwise(known) if leg[0] == following[0]}
-
-    moves = disruption_rebooking(spark, folder).toArrow().to_pylist()
-
-    stranded = [leg for leg in known if flights[leg[1]]["status"] == "Cancelled"]
-    assert sorted((move["ticket_no"], move["flight_id"]) for move in moves) == sorted(stranded)
-    assert any(move["outcome"] == REBOOKED for move in moves)
-    assert all((move["outcome"] == REBOOKED) == (move["new_flight_id"] is not None) for move in moves)
+    ways = defaultdict(list)
+    known = [(flights[leg]["scheduled_departure"], leg, ticket) for ticket, leg in cabins if leg in flights]
+    for _, flight_id, ticket in sorted(known):
+        if ticket in ways or flights[flight_id]["status"] == "Cancelled":
+            ways[ticket].append(flight_id)
+
+    rows = disruption_rebooking(spark, folder).toArrow().to_pylist()
+
+    moves = {(move["ticket_no"], move["flight_id"]): move for move in rows}
+    stranded = [(ticket, leg) for ticket, way in ways.items() for leg in way if flights[leg]["status"] == "Cancelled"]
+    assert len(moves) == len(rows) and {leg for leg in moves if moves[leg]["cancelled"]} == set(stranded)
+    assert any(move["outcome"] == REBOOKED for move in rows)
+    assert all((move["outcome"] == REBOOKED) == (move["new_flight_id"] is not None) for move in rows)
     taken = Counter((flight_id, cabin) for (_, flight_id), cabin in cabins.items())
-    parties = defaultdict(dict)
-    for move in moves:
-        leg = move["ticket_no"], move["flight_id"]
-        parties[move["book_ref"] or leg, move["flight_id"]][leg] = move["new_flight_id"]
-        taken[move["new_flight_id"], cabins[leg]] += 1
-
-    def can_replace(new: dict, leg: tuple) -> bool:
-        old = flights[leg[1]]
-        return (
-            all(new[end] == old[end] for end in ("departure_airport", "arrival_airport"))
+    taken.update((move["new_flight_id"], cabins[leg]) for leg, move in moves.items())
+    parties = defaultdict(list)
+    for ticket, way in ways.items():
+        parties[moves[ticket, way[0]]["book_ref"] or ticket, *way].append(ticket)
+
+    def replacements(old: dict, ready, needs: dict) -> list[dict]:
+        return [
+            new
+            for new in flights.values()
+            if all(new[end] == old[end] for end in ("departure_airport", "arrival_airport"))
             and new["status"] not in (None, "Cancelled")
             and old["scheduled_departure"] < new["scheduled_departure"] < new["scheduled_arrival"]
-            and (leg not in onward or new["scheduled_arrival"] + MIN_CONNECTION <= onward[leg]["scheduled_departure"])
-        )
-
-    def free(new: dict, cabin: str) -> int:
-        return seats[new["aircraft_code"], cabin] - taken[new["flight_id"], cabin]
-
-    for party in parties.values():
-        (new_flight_id,) = set(party.values())
-        needs = Counter(cabins[leg] for leg in party)
-        usable = [new for new in flights.values() if all(can_replace(new, leg) for leg in party)]
-        if new_flight_id is None:
-            assert not any(all(free(new, cabin) >= needs[cabin] for cabin in CABINS) for new in usable)
-        else:
-            assert flights[new_flight_id] in usable
-            assert all(free(flights[new_flight_id], cabin) >= 0 for cabin in needs)
+            and ready <= new["scheduled_departure"]
+            and all(seats[new["aircraft_code"], c] - taken[new["flight_id"], c] >= needs[c] for c in needs)
+        ]
+
+    for (_, *way), tickets in parties.items():
+        (outcome,) = {moves[leg]["outcome"] for ticket in tickets for leg in moves if leg[0] == ticket}
+        ready, could_go_on = flights[way[0]]["scheduled_departure"], True
+        for old in map(flights.get, way):
+            legs = [(ticket, old["flight_id"]) for ticket in tickets]
+            (new_id,) = {moves[leg]["new_flight_id"] if leg in moves else None for leg in legs}
+            needs = Counter(map(cabins.get, legs))
+            if old["status"] != "Cancelled" and ready <= old["scheduled_departure"]:
+                assert new_id is None
+            elif outcome == REBOOKED:
+                assert flights[new_id] in replacements(old, ready, dict.fromkeys(needs, 0))
+                ready = flights[new_id]["scheduled_arrival"] + MIN_CONNECTION
+            elif still_free := replacements(old, ready, {cabin: needs[cabin] for cabin in CABINS}):
+                ready = min(new["scheduled_arrival"] for new in still_free) + MIN_CONNECTION
+            else:
+                could_go_on = False
+        assert could_go_on == (outcome == REBOOKED)
