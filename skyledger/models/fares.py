@@ -19,8 +19,6 @@ UNTRAINED_FARE = 1.0
 
 # The late-booking surcharge is a mix of curves that fade over these numbers of days.
 _SURCHARGE_FADES = (3, 10, 30)
-# Fares no longer depend on the lead time beyond this many days.
-_LONGEST_LEAD = 90
 # A route's own deviation is believed by half when it rests on this many fares.
 _PRIOR_FARES = 3
 
@@ -35,7 +33,7 @@ def fare_model(spark: SparkSession, source: Source, first_day: date = FIRST_PRED
     ticket_flights, tickets, bookings, flights, airports = read_tables(
         spark, source, "ticket_flights", "tickets", "bookings", "flights", "airports"
     )
-    lead = F.least(F.greatest(elapsed("book_date", "scheduled_departure", DAY), F.lit(0)), F.lit(_LONGEST_LEAD))
+    lead = F.greatest(elapsed("book_date", "scheduled_departure", DAY), F.lit(0))
     market = [*AIRPORT_PAIR, "fare_conditions"]
     is_past = F.col("book_date") < start_of_day(first_day)
     segments = materialize(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import MINUTE, business_date, micros
 from skyledger.functions.numbers import floor_div
-from skyledger.functions.status import not_cancelled
+from skyledger.functions.status import has_departed, not_cancelled
 from skyledger.plans.facts import AIRPORT_PAIR
 from skyledger.sources.tables import Source, read_table, read_tables
 
@@ -14,9 +14,10 @@ _PEAK_MINUTES = 60
 
 
 def timetable_adherence(spark: SparkSession, source: Source) -> DataFrame:
-    """Per flight number and airport pair: its flights, and those on a weekday or aircraft not in ``routes``.
+    """Per flight number and airport pair: the flights that ran, and those on a weekday or aircraft not in ``routes``.
 
-    ``in_timetable`` is false for a service that ``routes`` lacks; all its flights then count as deviating.
+    Flights without an aircraft code count as ``unknown_aircraft``, not as another one. ``in_timetable`` is
+    false for a service that ``routes`` lacks, which therefore has no planned weekday or aircraft.
     """
     flights, routes = read_tables(spark, source, "flights", "routes")
     planned = routes.groupBy(_SERVICE).agg(
@@ -25,10 +26,12 @@ def timetable_adherence(spark: SparkSession, source: Source) -> DataFrame:
     weekday = F.weekday(business_date("scheduled_departure")) + 1
     as_planned = {
         "other_weekday": F.array_contains("weekdays", F.col("weekday")),
-        "other_aircraft": F.array_contains("fleet", F.col("aircraft_code")),
+        "other_aircraft": F.array_contains("fleet", F.col("aircraft_code")) | F.col("aircraft_code").isNull(),
+        "unknown_aircraft": F.col("aircraft_code").isNotNull(),
     }
     return (
-        flights.groupBy(*_SERVICE, "aircraft_code", weekday.alias("weekday"))
+        flights.where(has_departed())
+        .groupBy(*_SERVICE, "aircraft_code", weekday.alias("weekday"))
         .count()
         .join(planned, _SERVICE, "left")
         .groupBy(*_SERVICE, F.col("fleet").isNotNull().alias("in_timetable"))
