@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import join_back
+from skyledger.session import shuffle_partitions
 
 MEMBERS_PER_PIECE = 100_000
 
+_COPIES_AT_ONCE = 1_000
+
 
 def fingerprints(members: DataFrame, group: str, member: str) -> DataFrame:
     """Per group its ``size`` and a 128-bit ``fingerprint`` that equal sets share.
@@ -58,3 +61,11 @@ def row_differences(rows: DataFrame, expected: DataFrame) -> DataFrame:
         .withColumns({"surplus": F.greatest(balance, F.lit(0)), "missing": F.greatest(-balance, F.lit(0))})
         .drop("_balance")
     )
+
+
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its positive number ``times`` says. Many copies of one row are made by many tasks."""
+    batches = rows.withColumn("_left", F.explode(F.sequence(times, F.lit(1), F.lit(-_COPIES_AT_ONCE))))
+    copies = F.explode(F.sequence(F.lit(1), F.least("_left", F.lit(_COPIES_AT_ONCE))))
+    dealt = batches.repartition(shuffle_partitions(rows.sparkSession), *batches.columns)
+    return dealt.withColumn("_copy", copies).drop("_left", "_copy")

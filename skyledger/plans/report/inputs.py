@@ -35,9 +35,9 @@ NEEDED_COLUMNS = {
     "flights": ("flight_id", "status", "aircraft_code", "actual_departure"),
 }
 
-# What can be added up over a ticket's segments: all of them, the amounts on flights not cancelled, and the
-# segments and minutes on arrived flights. A sum without any value is null.
-MEASURES = ("segments", "spend", "flown_segments", "minutes")
+# What can be added up over a ticket's segments: all of them, the segments and amounts on flights not cancelled,
+# and the segments and minutes on arrived flights. A sum without any value is null.
+MEASURES = ("segments", "charged_segments", "spend", "flown_segments", "minutes")
 
 
 def report_tables(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
@@ -77,6 +77,7 @@ class ReportInputs:
         """
         totals = {
             "segments": F.count("*"),
+            "charged_segments": F.count("charged"),
             "spend": F.sum(F.when(F.col("charged"), F.col("amount"))),
             "flown_segments": F.count("flown"),
             "minutes": F.sum("minutes"),
@@ -97,7 +98,7 @@ class ReportInputs:
     def _segments(self, measures: Sequence[str]) -> DataFrame:
         """The segments with what the measures need to know of their flights, from at most one join."""
         marks = []
-        if "spend" in measures:
+        if "spend" in measures or "charged_segments" in measures:
             marks.append(self["flights"].where(not_cancelled()).select("flight_id", F.lit(True).alias("charged")))
         if "minutes" in measures or "flown_segments" in measures:
             flown = [F.lit(True).alias("flown"), duration_minutes("actual_duration").alias("minutes")]

@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.durations import format_minutes
-from skyledger.functions.status import not_cancelled
 from skyledger.operators.extremes import tied_at
-from skyledger.operators.joins import join_back
+from skyledger.operators.joins import fits_broadcast, join_back
+from skyledger.operators.sets import repeat_rows
+from skyledger.operators.skew import hot_keys
 from skyledger.plans.report.answers import answer, fields
-from skyledger.plans.report.inputs import ReportInputs, SharedInputs
+from skyledger.plans.report.inputs import SharedInputs
 from skyledger.scratch import materialize
 from skyledger.sources.tables import Source
 
@@ -23,31 +24,30 @@ _PERSON = ("passenger_id", "passenger_name", "contact_data")
 
 def lowest_spending_passengers(spark: SparkSession, source: Source) -> DataFrame:
     """8. Those who spent the least on flights that were not cancelled, once per segment, with their total."""
-    inputs = ReportInputs.of(spark, source)
-    tickets = materialize(_tickets_of(inputs, _winners(inputs, "spend", F.min)))
-    segments = tickets.join(inputs["ticket_flights"], "ticket_no")
-    return answer(8, segments.join(inputs["flights"].where(not_cancelled()), "flight_id"), fields(*_PERSON, "total"))
+    tickets = _winning_tickets(spark, source, "spend", F.min, "charged_segments")
+    return answer(8, repeat_rows(tickets.distinct(), "charged_segments"), fields(*_PERSON, "total"))
 
 
 def longest_flying_passengers(spark: SparkSession, source: Source) -> DataFrame:
     """9. Those with the most time on arrived flights, once per name and contact, with that time."""
-    inputs = SharedInputs.of(spark, source, measures=["flown_segments", "minutes"])
-    winners = _winners(inputs, "minutes", F.max)
-    totals = join_back(inputs.ticket_totals("flown_segments"), winners, "passenger_id")
-    flown = totals.where(F.col("flown_segments") > 0).select("ticket_no")
-    tickets = _tickets_of(inputs, winners).distinct().join(flown, "ticket_no")
+    tickets = _winning_tickets(spark, source, "minutes", F.max, "flown_segments")
     return answer(9, tickets, fields(*_PERSON, format_minutes(F.col("total")))).distinct()
 
 
-def _winners(inputs: ReportInputs, measure: str, extreme: Callable[[str], Column]) -> DataFrame:
-    """The passengers whose ``total`` of a measure is extreme.
+def _winning_tickets(
+    spark: SparkSession, source: Source, measure: str, extreme: Callable[[str], Column], segments: str
+) -> DataFrame:
+    """The ticket rows that have ``segments``, with their number, of the passengers with an extreme ``total``.
 
-    They are written out. Spark then sees their size, and as long as they are few it needn't shuffle the
-    tickets to find theirs.
+    The segments are read once. As long as the winners are few, the tickets aren't shuffled to find theirs.
     """
-    totals = materialize(inputs.passenger_totals(measure)).select("passenger_id", F.col(measure).alias("total"))
-    return materialize(tied_at(totals, extreme, "total"))
-
-
-def _tickets_of(inputs: ReportInputs, winners: DataFrame) -> DataFrame:
-    return join_back(inputs["tickets"].select("ticket_no", *_PERSON), winners, "passenger_id")
+    inputs = SharedInputs.of(spark, source, measures=[segments, measure])
+    totals = inputs.passenger_totals().select("passenger_id", F.col(measure).alias("total"))
+    winners = materialize(tied_at(totals, extreme, "total"))
+    if fits_broadcast(winners):
+        winners, hot = F.broadcast(winners), None
+    else:
+        hot = hot_keys(inputs["tickets"], ["passenger_id"])
+    counted = join_back(inputs.ticket_totals().where(F.col(segments) > 0), winners, "passenger_id", hot=hot)
+    named = join_back(inputs["tickets"].select("ticket_no", *_PERSON), winners, "passenger_id", hot=hot)
+    return named.join(counted.select("ticket_no", segments), "ticket_no")
