@@ -75,8 +75,8 @@ def with_ticket_buckets(target: Warehouse, buckets: int) -> Warehouse:
     """The same warehouse, set to store each ticket and its segments in the same one of ``buckets``.
 
     Removing their copies, adding up per ticket and joining the two are the largest shuffles of the report
-    and of most analyses. On tables stored this way none of these needs one. A bucket is read by one task,
-    though, so this layout doesn't suit exports in which one ticket has a large share of the rows.
+    and of most analyses. On tables stored this way none of these needs one. An export in which one ticket
+    has a large share of the rows is stored plainly, since a single task would have to read its bucket.
     """
     return replace(target, buckets={**target.buckets, **dict.fromkeys(TICKET_TABLES, Buckets(buckets, "ticket_no"))})
 

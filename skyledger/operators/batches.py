@@ -5,6 +5,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.numbers import div
+from skyledger.operators.ordered import OrderedGroups, running_sum
 from skyledger.scratch import materialize
 
 
@@ -22,3 +24,15 @@ def in_batches(rows: DataFrame, count: int, arrival: str | None = None) -> list[
     quantiles = rows.select(F.percentile_approx(F.unix_micros(arrival), shares)).first()[0] if shares else None
     before = [F.col(arrival) < F.timestamp_micros(F.lit(cut)) for cut in quantiles or []]
     return [rows.where(~earlier & so_far) for earlier, so_far in pairwise([F.lit(False), *before, F.lit(True)])]
+
+
+def in_full_files(rows: DataFrame, partition_by: str, rows_per_file: int) -> DataFrame:
+    """Deal out rows so that, of the files which the tasks write for a partition, at most one isn't full.
+
+    A hot partition is numbered through and goes to the tasks a file at a time; any other goes to one task.
+    """
+    groups = OrderedGroups.of(rows.withColumn("_row", F.monotonically_increasing_id()), [partition_by], ["_row"], rows)
+    if not groups.sliced:
+        return rows.repartition(partition_by)
+    numbered = groups.scan(_number=running_sum(F.lit(1))).result()
+    return numbered.repartition(partition_by, div(F.col("_number") - 1, rows_per_file)).select(rows.columns)

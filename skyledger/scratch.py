@@ -8,6 +8,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from threading import Lock
@@ -24,6 +25,7 @@ _folders: dict[str, set[str]] = defaultdict(set)
 _databases: dict[str, list[str]] = defaultdict(list)
 _materialized: WeakSet[DataFrame] = WeakSet()
 _first_use = Lock()
+_short_lived: ContextVar[str | None] = ContextVar("short_lived", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -31,7 +33,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     application = spark.conf.get("spark.app.id")
     folder = f"{_shared_folder(spark)}/{_RUN_FOLDER}-{application}"
     _folders[application].add(folder)
-    return f"{folder}/{label}-{uuid.uuid4().hex}"
+    return f"{_short_lived.get() or folder}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give this thread a new folder for the intermediate results of a block, and remove it afterwards."""
+    folder = scratch_path(spark, "block")
+    outer = _short_lived.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        _remove_own_folder(spark, folder)
 
 
 def scratch_database(spark: SparkSession) -> str:
@@ -74,8 +88,12 @@ def clear_scratch(spark: SparkSession) -> None:
     for database in _databases.pop(application, []):
         spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
     for folder in _folders.pop(application, []):
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        _remove_own_folder(spark, folder)
+
+
+def _remove_own_folder(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -4,10 +4,10 @@ No result of the library depends on these settings: dates carry their own zone,
 on a session that the caller built.
 """
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+import uuid
+from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -42,20 +42,15 @@ def build_session(
     return builder.getOrCreate()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply run-time settings inside a block, then put back what the caller had."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a copy of their session with further settings, which no other thread sees or changes."""
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+    rows.createGlobalTempView(view)
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        spark.catalog.dropGlobalTempView(view)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,9 +1,10 @@
-"""A warehouse table with one row per key that takes updates."""
+"""Warehouse tables that take batches in any order and any number of times."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import div
@@ -13,44 +14,86 @@ from skyledger.sources.warehouse import Warehouse, in_partitions, partition_valu
 
 SHARD = "shard"
 
+_PROPERTY = "skyledger.{}"
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """Holds, for each integer ``key``, the row with the greatest ``version`` columns merged so far.
 
-    Since the greatest version wins, batches may come in any order and any number of times.
+@dataclass(frozen=True)
+class Sharding:
+    """At most ``shards`` partitions, each taking runs of ``keys_per_run`` consecutive integer keys.
 
-    The table is partitioned into at most ``shards`` parts, each taking runs of ``keys_per_run`` consecutive
-    keys. Updates mostly concern recent, neighbouring ids, so a merge rewrites few of them. The two numbers
-    must stay the same for the life of a table.
+    Updates mostly concern recent, neighbouring ids, so a batch touches few shards. A table records the
+    sharding that it was created with, and keeps it.
     """
 
+    keys_per_run: int = 2_000
+    shards: int = 4096
+
+    def of_table(self, warehouse: Warehouse, name: str) -> Self:
+        """The sharding that a table has, or this one if the table is yet to be created."""
+        recorded = warehouse.properties(name) if name in warehouse else {}
+        return type(self)(*[int(recorded.get(setting, own)) for setting, own in self.properties().items()])
+
+    def properties(self) -> dict[str, str]:
+        return {_PROPERTY.format(name): str(value) for name, value in asdict(self).items()}
+
+    def shard(self, key: str) -> Column:
+        return F.pmod(div(F.col(key), self.keys_per_run), F.lit(self.shards)).cast("int")
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """Holds, for each integer ``key``, the row with the greatest ``version`` columns merged so far."""
+
     name: str
     key: str
     version: Sequence[str]
-    keys_per_run: int = 1_000_000
-    shards: int = 1024
+    sharding: Sharding = Sharding()
 
     def replace(self, warehouse: Warehouse, rows: DataFrame) -> None:
         """Start the table afresh from rows that have each key once."""
-        warehouse.overwrite(self.name, self._sharded(rows), SHARD)
+        sharded = rows.withColumn(SHARD, self.sharding.shard(self.key))
+        warehouse.overwrite(self.name, sharded, SHARD, self.sharding.properties())
 
     def merge(self, warehouse: Warehouse, updates: DataFrame) -> list[int]:
         """Merge a batch into the table, creating it if need be, and return the shards rewritten."""
         warehouse.finish_pending(self.name)
-        content = updates = materialize(self._sharded(latest_per_key(updates, self.key, self.version)))
+        sharding = self.sharding.of_table(warehouse, self.name)
+        latest = latest_per_key(updates, self.key, self.version)
+        updates = materialize(latest.withColumn(SHARD, sharding.shard(self.key)))
         touched = partition_values(updates, SHARD)
-        if self.name in warehouse:
-            if not touched:
-                return []
+        if self.name not in warehouse:
+            self.replace(warehouse, updates)
+        elif touched:
             stored = warehouse[self.name].where(in_partitions(SHARD, touched))
             contested = stored.join(updates, self.key, "left_semi").unionByName(updates)
-            content = stored.join(updates, self.key, "left_anti").unionByName(
-                latest_per_key(contested, self.key, self.version)
-            )
-        warehouse.replace_partitions(self.name, content, SHARD)
+            others = stored.join(updates, self.key, "left_anti")
+            content = others.unionByName(latest_per_key(contested, self.key, self.version))
+            warehouse.replace_partitions(self.name, content, SHARD)
         return touched
 
-    def _sharded(self, rows: DataFrame) -> DataFrame:
-        run = div(F.col(self.key), self.keys_per_run)
-        return rows.withColumn(SHARD, F.pmod(run, F.lit(self.shards)).cast("int"))
+
+@dataclass(frozen=True)
+class GrowingTable:
+    """Holds each row once, however much later it is delivered again. Rows with the same ``key`` must be copies.
+
+    The table is its own memory of what was seen, and its files are never rewritten.
+    """
+
+    name: str
+    key: Sequence[str]
+    partition_by: str
+
+    def add(self, warehouse: Warehouse, rows: DataFrame, properties: dict[str, str] | None = None) -> DataFrame:
+        """Append the rows that the table lacks, and return all of the batch once each.
+
+        Copies are dropped within each task before any shuffle. Only the batch's partitions are read, and
+        a small batch is sent to them. A missing table is created, with ``properties``.
+        """
+        rows, key = materialize(rows.distinct()), list(self.key)
+        if self.name not in warehouse:
+            warehouse.overwrite(self.name, rows, self.partition_by, properties)
+        elif touched := partition_values(rows, self.partition_by):
+            known = warehouse[self.name].where(in_partitions(self.partition_by, touched)).join(rows, key, "left_semi")
+            new = rows.join(known, key, "left_anti")
+            warehouse.append(self.name, new.hint("rebalance", self.partition_by))
+        return rows

@@ -1,21 +1,28 @@
 """Named tables in Spark's catalog, written so that a stop at any point can be repaired by a rerun.
 
+A table is replaced in four steps: the new rows are stored under a side name, the old table is set aside,
+the new one takes the name, and only then is the old one dropped. Until that last step the old table is the
+valid one: an error puts it back, and after a kill it is read where it is until the next write does so.
 One writer per table at a time is assumed.
 """
 
 import json
+import logging
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.batches import in_full_files
+from skyledger.operators.skew import hot_keys
 from skyledger.scratch import scratch_database, scratch_path
-from skyledger.session import session_settings
+from skyledger.session import with_settings
 
-_PENDING = "__pending"
+_PENDING, _STAGED, _PREVIOUS = "__pending", "__staged_", "__previous"
 
 _PARTITIONED_WRITE = {
     # Hive tables take their partitions from the data only with these two.
@@ -46,7 +53,8 @@ class Warehouse:
     ``names`` maps the names that the jobs use to those in the catalog, where they differ; a name with a
     dot brings its own database. ``format`` is that of new tables, for example 'parquet', 'orc' or 'hive'.
     A table named in ``buckets`` is stored in those, so joins and groupings on their column need no shuffle;
-    Spark can't do that in the format 'hive'.
+    Spark can't do that in the format 'hive'. A bucket is read by one task, so rows in which a value of that
+    column is hot are stored without buckets.
     """
 
     spark: SparkSession
@@ -72,68 +80,85 @@ class Warehouse:
 
     def qualified(self, name: str, suffix: str = "") -> str:
         """The quoted catalog name of a table."""
-        table = self.names.get(name, name) + suffix
-        return _identifier(table if "." in table else f"{self.database}.{table}")
+        return _identifier(self._full_name(name) + suffix)
 
-    def location(self, name: str) -> str:
-        """The folder that holds a table's files."""
-        description = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON").first()[0]
-        return json.loads(description)["location"]
+    def properties(self, name: str) -> dict[str, str]:
+        """What is recorded about a table."""
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._valid(name)}").collect())
+
+    def partition_column(self, name: str) -> str | None:
+        """The column that a table is partitioned by, if any."""
+        return self._partition_column(self._valid(name))
 
     def __contains__(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(name))
+        return any(self.spark.catalog.tableExists(self.qualified(name, suffix)) for suffix in ("", _PREVIOUS))
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table as it is now, also if another session wrote it last."""
-        self.spark.catalog.refreshTable(self.qualified(name))
-        return self.spark.table(self.qualified(name))
-
-    def overwrite(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace a table whole, columns and partitions included, and return it as read back.
-
-        The rows go to a side table that takes the name only once it is complete, so a write that fails
-        leaves the earlier table as it was.
-        """
+        table = self._valid(name)
+        self.spark.catalog.refreshTable(table)
+        return self.spark.table(table)
+
+    def overwrite(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, properties: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """Replace a table whole, columns, partitions and properties included, and return it as read back."""
         if name in self and not set(self[name].inputFiles()).isdisjoint(rows.inputFiles()):
             raise TargetIsSourceError(f"{self.qualified(name)} is both source and target")
         self.finish_pending(name)
-        self._write_and_swap(name, rows, partition_by)
+        self._publish(name, self._stage(name, rows, partition_by, self.buckets.get(name), properties))
+        return self[name]
+
+    def rewrite(self, name: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace a table by what ``change`` makes of it. Its old files are deleted, not moved to a trash folder."""
+        self.finish_pending(name)
+        staged = self._stage(name, change(self[name]), self.partition_column(name), self.buckets.get(name))
+        self._publish(name, staged, purge=True)
         return self[name]
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to an unpartitioned table."""
-        rows.select(self[name].columns).write.insertInto(self.qualified(name))
+        """Add rows to a table, and register their partitions."""
+        rows = rows.select(self[name].columns)
+        if self.partition_column(name):
+            rows = with_settings(rows, _PARTITIONED_WRITE)
+        rows.write.insertInto(self._valid(name))
 
     def replace_partitions(
-        self, name: str, rows: DataFrame, partition_by: str, drop_if_empty: Collection = ()
+        self, name: str, rows: DataFrame, partition_by: str, drop_if_empty: Collection = (), rows_per_file: int = 0
     ) -> None:
         """Replace the partitions that occur in ``rows`` and leave the files of all others untouched.
 
         Of the partitions ``drop_if_empty``, those that don't occur are removed. A missing table is created.
         ``rows`` may be read from the table itself. Spark exchanges partitions one after the other, so
-        their new content is first stored whole, for ``finish_pending`` to pick up after a stop.
+        their new content is first stored whole, for ``finish_pending`` to pick up after a stop. With
+        ``rows_per_file``, each gets the fewest files of at most that many rows.
         """
         if name not in self:
-            self._write_and_swap(name, rows, partition_by)
+            self.overwrite(name, rows, partition_by)
             return
-        columns = self.spark.table(self.qualified(name)).columns
-        self._write_and_swap(name, rows.select(columns).hint("rebalance", partition_by), suffix=_PENDING)
+        pending = self.qualified(name, _PENDING)
+        staged = self._stage(name, rows.select(self[name].columns).hint("rebalance", partition_by))
+        self.spark.sql(f"DROP TABLE IF EXISTS {pending}")
+        self.spark.sql(f"ALTER TABLE {staged} RENAME TO {pending}")
         emptied = set(drop_if_empty)
         if emptied:
-            emptied -= set(partition_values(self.spark.table(self.qualified(name, _PENDING)), partition_by))
-        self.finish_pending(name)
+            emptied -= set(partition_values(self.spark.table(pending), partition_by))
+        self.finish_pending(name, rows_per_file)
         self._drop_partitions(name, partition_by, emptied)
 
-    def finish_pending(self, name: str) -> None:
-        """Complete an interrupted ``replace_partitions``. Call it before reading a table to update it."""
-        pending = self.qualified(name, _PENDING)
+    def finish_pending(self, name: str, rows_per_file: int = 0) -> None:
+        """Repair what a stopped write has left. Call it before reading a table to update it."""
+        self._roll_back(name)
+        pending, table = self.qualified(name, _PENDING), self.qualified(name)
         if not self.spark.catalog.tableExists(pending):
             return
-        # In the default mode this insert would empty all other partitions. It gets a session of its own,
-        # where no other thread can change the mode.
-        session = self.spark.newSession()
-        with session_settings(session, _KEEP_OTHER_PARTITIONS):
-            session.table(pending).write.insertInto(self.qualified(name), overwrite=True)
+        self.spark.catalog.refreshTable(pending)
+        rows = self.spark.table(pending)
+        if rows_per_file:
+            rows = in_full_files(rows, self._partition_column(table), rows_per_file)
+        # In the default mode this insert would empty all other partitions.
+        settings = {**_KEEP_OTHER_PARTITIONS, "spark.sql.files.maxRecordsPerFile": str(rows_per_file)}
+        with_settings(rows, settings).write.insertInto(table, overwrite=True)
         self.spark.sql(f"DROP TABLE {pending}")
 
     def _drop_partitions(self, name: str, column: str, values: Collection) -> None:
@@ -142,21 +167,77 @@ class Warehouse:
             specs = ", ".join(f"PARTITION ({_identifier(column)} = {literal})" for literal in literals)
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS {specs}")
 
-    def _write_and_swap(
-        self, name: str, rows: DataFrame, partition_by: str | None = None, suffix: str = ""
-    ) -> None:
-        # A new name each time, so that the files of a killed attempt can't block the next one.
-        staged = self.qualified(name, f"__staged_{uuid.uuid4().hex[:12]}")
-        table = self.qualified(name, suffix)
-        writer = _writer(rows, partition_by, None if suffix else self.buckets.get(name))
-        with session_settings(rows.sparkSession, _PARTITIONED_WRITE if partition_by else {}):
-            writer.saveAsTable(staged, format=self.format, **_FORMAT_OPTIONS.get(self.format, {}))
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
-        if partition_by and self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-            # That catalog moves the files but leaves the partitions pointing at the old folder.
+    def _stage(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        buckets: Buckets | None = None,
+        properties: Mapping[str, str] | None = None,
+    ) -> str:
+        """Store rows under a side name. It is new each time, so the files of a killed attempt can't block it."""
+        staged = self.qualified(name, f"{_STAGED}{uuid.uuid4().hex[:12]}")
+        if buckets and hot_keys(rows, [buckets.column]) is not None:
+            logging.getLogger(__name__).warning("%s has a hot %s and is stored without buckets", name, buckets.column)
+            buckets = None
+        writer = _writer(with_settings(rows, _PARTITIONED_WRITE) if partition_by else rows, partition_by, buckets)
+        writer.saveAsTable(staged, format=self.format, **_FORMAT_OPTIONS.get(self.format, {}))
+        if properties:
+            pairs = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
+            self.spark.sql(f"ALTER TABLE {staged} SET TBLPROPERTIES ({pairs})")
+        return staged
+
+    def _publish(self, name: str, staged: str, purge: bool = False) -> None:
+        table, previous = self.qualified(name), self.qualified(name, _PREVIOUS)
+        if not self.spark.catalog.tableExists(table):
+            self._rename(staged, table)
+            return
+        try:
+            self._rename(table, previous)
+            self._rename(staged, table)
+        except BaseException:
+            # If the catalog is out of reach for this too, the next write does it.
+            with suppress(Exception):
+                self._roll_back(name)
+            raise
+        self.spark.sql(f"DROP TABLE {previous} PURGE" if purge else f"DROP TABLE {previous}")
+
+    def _roll_back(self, name: str) -> None:
+        """Put back a table that was set aside, and drop the side tables that never took its name."""
+        table, previous = self.qualified(name), self.qualified(name, _PREVIOUS)
+        database, _, own_name = self._full_name(name).rpartition(".")
+        listed = self.spark.sql(f"SHOW TABLES IN {_identifier(database)} LIKE {_literal(own_name + '__*')}")
+        for suffix in (row.tableName[len(own_name) :] for row in listed.collect()):
+            if suffix == _PREVIOUS:
+                self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+                self._rename(previous, table)
+            elif suffix.startswith(_STAGED):
+                self.spark.sql(f"DROP TABLE {self.qualified(name, suffix)}")
+
+    def _valid(self, name: str) -> str:
+        previous = self.qualified(name, _PREVIOUS)
+        if not self.spark.catalog.tableExists(previous):
+            return self.qualified(name)
+        self._find_moved_partitions(previous)
+        return previous
+
+    def _rename(self, table: str, new_name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {table} RENAME TO {new_name}")
+        self._find_moved_partitions(new_name)
+
+    def _find_moved_partitions(self, table: str) -> None:
+        """The in-memory catalog moves a renamed table's files but leaves its partitions at the old folder."""
+        if self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory" and self._partition_column(table):
             self.spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
 
+    def _partition_column(self, table: str) -> str | None:
+        description = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").collect()[0][0])
+        return description.get("partition_columns", [None])[0]
+
+    def _full_name(self, name: str) -> str:
+        table = self.names.get(name, name)
+        return table if "." in table else f"{self.database}.{table}"
+
 
 def partition_values(rows: DataFrame, column: str) -> list:
     """The values that a partition column takes in ``rows``: one per partition, not per row."""

@@ -4,5 +4,6 @@ Each job turns a streaming DataFrame into a writer that ``feeds.start`` runs. Be
 that replays a stored table through the job and returns the final result.
 
 The feeds deliver rows days late and repeat them at any distance, and no result may depend on that. So there
-are no watermarks: what a job has to remember is kept in warehouse tables or in RocksDB, never on the heap.
+are no watermarks: what a job has to remember about keys is kept in warehouse tables, and storing a batch a
+second time changes nothing.
 """

@@ -1,14 +1,12 @@
 """Reading feeds, and running streaming jobs over them live or as a replay."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.operators.batches import in_batches
-from skyledger.scratch import scratch_path
-from skyledger.session import session_settings, shuffle_partitions
+from skyledger.scratch import scratch_path, short_lived_scratch
 from skyledger.sources.schemas import check_schema, declared_schema
 from skyledger.sources.tables import Source, read_table
 from skyledger.sources.warehouse import Warehouse
@@ -16,50 +14,20 @@ from skyledger.sources.warehouse import Warehouse
 # The column that tells in which order a table's rows came in, where there is one.
 ARRIVAL_ORDER = {"flight_changes": "received_at"}
 
-# Streams have no adaptive execution, and each partition of their state is a database to open and save.
-_ROWS_PER_PARTITION = 20_000
-
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    # That statistic costs a lookup before every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # A join then keeps one database per task instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-}
-# Saving only what a batch changed suits many small batches, but a restart has to play it all back.
-_SAVE_CHANGES_ONLY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
-
 
 def read_feed(spark: SparkSession, folder: str, table: str, batch_bytes: int = 64 * 2**30) -> DataFrame:
     """The Parquet files delivered to a folder, as a stream with the table's declared schema."""
     return spark.readStream.schema(declared_schema(table)).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
-def first_deliveries(stream: DataFrame, *key: str) -> DataFrame:
-    """Each row once, however much later it is delivered again. Rows with the same ``key`` must be copies.
-
-    On a stream, Spark sends every copy to the one task that remembers its key. So each task first drops the
-    copies among the rows that it holds at a time, and a flood of them never reaches the shuffle.
-    """
-
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(thinned, stream.schema).dropDuplicates(list(key))
-
-
-def start(spark: SparkSession, job: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start(job: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Start a job from the progress stored at ``checkpoint``, a path in shared storage.
 
     It looks for new rows at the interval ``every``, such as '1 minute'. Without one it works off what has
     been delivered and stops.
     """
     job = job.trigger(processingTime=every) if every else job.trigger(availableNow=True)
-    with session_settings(spark, {**_STATE_ON_DISK, _SAVE_CHANGES_ONLY: "true" if every else "false"}):
-        return job.option("checkpointLocation", checkpoint).start()
+    return job.option("checkpointLocation", checkpoint).start()
 
 
 def replay(
@@ -76,28 +44,21 @@ def replay(
     """
     rows = check_schema(read_table(spark, source, table), table)
     folder, checkpoint = scratch_path(spark, "feed"), scratch_path(spark, "progress")
-    partitions = min(shuffle_partitions(spark), 2 + rows.count() // _ROWS_PER_PARTITION)
     for delivery in in_batches(rows, deliveries, ARRIVAL_ORDER.get(table)):
         delivery.write.mode("append").parquet(folder)
-        with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-            running = start(spark, job(read_feed(spark, folder, table)), checkpoint)
-        running.awaitTermination()
+        start(job(read_feed(spark, folder, table)), checkpoint).awaitTermination()
 
 
 def each_batch(
     stream: DataFrame, target: Warehouse, store: Callable[[Warehouse, DataFrame], object]
 ) -> DataStreamWriter:
-    """A writer that hands every batch to ``store``, which gets the last one again after a stop."""
-    return stream.writeStream.foreachBatch(lambda batch, _: store(target.in_session(batch.sparkSession), batch))
+    """A writer that hands every batch to ``store``, which gets the last one again after a stop.
 
+    The intermediate results of a batch are removed when it ends.
+    """
 
-def appended_to(stream: DataFrame, target: Warehouse, name: str, partition_by: str) -> DataStreamWriter:
-    """A writer that adds each row of a stream to a partitioned Parquet table exactly once.
+    def store_batch(batch: DataFrame, _: int) -> None:
+        with short_lived_scratch(batch.sparkSession):
+            store(target.in_session(batch.sparkSession), batch)
 
-    Spark keeps a log of the complete files beside them, and reads the table through that log.
-    """
-    table = target.qualified(name)
-    if name not in target:
-        empty = target.spark.createDataFrame([], stream.schema).limit(0)
-        empty.write.saveAsTable(table, format="parquet", partitionBy=partition_by)
-    return stream.writeStream.format("parquet").partitionBy(partition_by).option("path", target.location(name))
+    return stream.writeStream.foreachBatch(store_batch)

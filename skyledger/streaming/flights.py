@@ -11,32 +11,33 @@ from skyledger.functions.changes import CHANGE_ORDER, is_delete, is_late_deliver
 from skyledger.functions.numbers import floor_div
 from skyledger.functions.status import ARRIVED, DEPARTED, has_departed
 from skyledger.jobs.changes import flight_versions
-from skyledger.sources.keyed import SHARD, KeyedTable
+from skyledger.operators.joins import pair_up
+from skyledger.sources.keyed import SHARD, GrowingTable, KeyedTable
 from skyledger.sources.tables import Source, read_table
-from skyledger.sources.warehouse import Warehouse, in_partitions
-from skyledger.streaming.feeds import appended_to, each_batch, first_deliveries, replay
+from skyledger.sources.warehouse import Warehouse, in_partitions, partition_values
+from skyledger.streaming.feeds import each_batch, replay
 
-LANDED_CHANGES = "flight_changes_landed"
+LANDED_CHANGES = GrowingTable("flight_changes_landed", ["change_id"], "change_date")
 FLIGHT_BOARD = KeyedTable("flight_board", "flight_id", CHANGE_ORDER)
 FLIGHT_DEPARTURES = KeyedTable("flight_departures", "flight_id", CHANGE_ORDER)
 SHARD_DEPARTURES = "daily_departures_by_shard"
 DAILY_DEPARTURES = "daily_departures"
-REPORT_MATCHES = "departure_arrival_matches"
+REPORTS = GrowingTable("flight_reports", ["change_id"], "report_date")
+REPORT_MATCHES = GrowingTable("departure_arrival_matches", ["departure_change_id", "arrival_change_id"], "report_date")
 
 LONGEST_FLIGHT = timedelta(hours=24)
 
 
 def land_changes(changes: DataFrame, target: Warehouse) -> DataStreamWriter:
     """Store every change once, with all its columns, partitioned by the date on which it was made."""
-    once = first_deliveries(changes, "change_id").withColumn("change_date", business_date("changed_at"))
-    return appended_to(once, target, LANDED_CHANGES, "change_date")
+    return each_batch(changes.withColumn("change_date", business_date("changed_at")), target, LANDED_CHANGES.add)
 
 
 def stream_changes_landing(spark: SparkSession, source: Source) -> DataFrame:
     """Replay the feed through ``land_changes``; return the stored changes and if each was delivered late."""
     target = Warehouse.scratch(spark)
     replay(spark, source, "flight_changes", lambda changes: land_changes(changes, target))
-    return target[LANDED_CHANGES].select(
+    return target[LANDED_CHANGES.name].select(
         "change_id", "flight_id", "change_type", "changed_at", "status", "change_date", is_late_delivery().alias("late")
     )
 
@@ -98,43 +99,60 @@ def stream_daily_departures(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def match_reports(changes: DataFrame, target: Warehouse) -> DataStreamWriter:
-    """Log every departure report, and every arrival report of its flight that follows it within a day.
+    """Store every departure and arrival report, and every pair of them of one flight within a day.
 
-    An outer join of streams would need a watermark and lose late reports. So the join is an inner one, and
-    ``report_matches`` works out which departures are still unmatched when it is asked.
+    A batch's reports are paired with all stored ones of the days around them, so either may come first.
     """
+    reported = changes.where(~is_delete() & F.col("status").isin(DEPARTED, ARRIVED)).select(
+        "change_id", "flight_id", "status", "changed_at", business_date("changed_at").alias("report_date")
+    )
 
-    def reports(status: str, role: str) -> DataFrame:
-        delivered = changes.where(~is_delete() & (F.col("status") == status))
-        return (
-            first_deliveries(delivered.select("flight_id", "change_id", "changed_at"), "change_id")
-            .toDF("flight_id", f"{role}_change_id", role)
-            .withColumn("period", floor_div(F.unix_micros(role), micros(LONGEST_FLIGHT)))
-        )
+    def store(warehouse: Warehouse, batch: DataFrame) -> None:
+        batch = REPORTS.add(warehouse, batch)
+        days = {day + sign * LONGEST_FLIGHT for day in partition_values(batch, "report_date") for sign in (-1, 0, 1)}
+        near = warehouse[REPORTS.name].where(in_partitions("report_date", days))
+        REPORT_MATCHES.add(warehouse, _pairs(near, batch))
 
-    departures = reports(DEPARTED, "departure")
-    # With the period in the join key, a report meets only those of its flight that are near in time.
-    pairs = (
-        departures.withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
-        .join(reports(ARRIVED, "arrival"), ["flight_id", "period"])
-        .where(micros_between("departure", "arrival").between(0, micros(LONGEST_FLIGHT)))
-    )
-    log = pairs.unionByName(departures, allowMissingColumns=True).select(
-        "departure_change_id",
-        "arrival_change_id",
-        "flight_id",
-        elapsed("departure", "arrival", SECOND).alias("gap_seconds"),
-        business_date("departure").alias("report_date"),
-    )
-    return appended_to(log, target, REPORT_MATCHES, "report_date")
+    return each_batch(reported, target, store)
 
 
 def report_matches(target: Warehouse) -> DataFrame:
     """The pairs that ``match_reports`` has found so far, and with a null arrival the departures without one."""
-    log = target[REPORT_MATCHES].drop("report_date")
-    is_pair = F.col("arrival_change_id").isNotNull()
-    pairs = log.where(is_pair)
-    return pairs.unionByName(log.where(~is_pair).join(pairs, "departure_change_id", "left_anti"))
+    pairs = target[REPORT_MATCHES.name].drop("report_date")
+    departures = target[REPORTS.name].where(F.col("status") == DEPARTED)
+    unmatched = departures.select(F.col("change_id").alias("departure_change_id"), "flight_id").join(
+        pairs.select("departure_change_id").distinct(), "departure_change_id", "left_anti"
+    )
+    return pairs.unionByName(unmatched, allowMissingColumns=True)
+
+
+def _pairs(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The matches between a batch's reports and the stored ones; twice if both reports are in the batch.
+
+    With the period in the join key, a report meets only those of its flight that are near in time.
+    """
+    period = floor_div(F.unix_micros("changed_at"), micros(LONGEST_FLIGHT))
+    report, departs = F.struct("change_id", "changed_at"), F.col("status") == DEPARTED
+    own = stored.select("flight_id", "status", period.alias("period"), report.alias("own"))
+    sought = batch.select(
+        "flight_id",
+        F.when(departs, ARRIVED).otherwise(DEPARTED).alias("status"),
+        F.explode(F.array(period, period + F.when(departs, 1).otherwise(-1))).alias("period"),
+        report.alias("other"),
+    )
+    roles = {"departure": departs, "arrival": ~departs}
+    return (
+        pair_up(own, sought, "flight_id", "status", "period")
+        .withColumns({role: F.when(is_own, F.col("own")).otherwise(F.col("other")) for role, is_own in roles.items()})
+        .where(micros_between("departure.changed_at", "arrival.changed_at").between(0, micros(LONGEST_FLIGHT)))
+        .select(
+            F.col("departure.change_id").alias("departure_change_id"),
+            F.col("arrival.change_id").alias("arrival_change_id"),
+            "flight_id",
+            elapsed("departure.changed_at", "arrival.changed_at", SECOND).alias("gap_seconds"),
+            business_date("departure.changed_at").alias("report_date"),
+        )
+    )
 
 
 def stream_departure_arrival_match(spark: SparkSession, source: Source) -> DataFrame:

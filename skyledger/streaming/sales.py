@@ -8,13 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.calendar import BUSINESS_ZONE, SECOND
 from skyledger.functions.status import not_cancelled
-from skyledger.scratch import materialize
-from skyledger.sources.keyed import KeyedTable
+from skyledger.sources.keyed import SHARD, GrowingTable, KeyedTable
 from skyledger.sources.tables import Source, read_table
-from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming.feeds import each_batch, first_deliveries, replay
+from skyledger.sources.warehouse import Warehouse, in_partitions, partition_values
+from skyledger.streaming.feeds import each_batch, replay
 
 BOOKING_WINDOWS = "booking_windows"
+SOLD_SEGMENTS = GrowingTable("segments_sold", ["ticket_no", "flight_id"], SHARD)
 # A flight's count only grows, so the greater count marks the newer totals.
 FLIGHT_REVENUE = KeyedTable("flight_revenue", "flight_id", ["segment_count"])
 
@@ -50,21 +50,24 @@ def stream_booking_windows(spark: SparkSession, source: Source) -> DataFrame:
 def keep_flight_revenue(segments: DataFrame, flights: DataFrame, target: Warehouse) -> DataStreamWriter:
     """Keep the segments sold and the revenue of each flight not cancelled, counting every segment once.
 
-    Segments are added up within each task before they meet their flight's totals, and only the totals that
-    changed are joined with ``flights``.
+    A batch's new segments are stored, and the shards of flights that it touched are added up afresh. Unlike
+    adding to the old totals, that is safe to do twice.
     """
-    totals = (
-        first_deliveries(segments.select("ticket_no", "flight_id", "amount"), "ticket_no", "flight_id")
-        .groupBy("flight_id")
-        .agg(F.count("*").alias("segment_count"), F.sum("amount").alias("revenue"))
-    )
     operated = flights.where(not_cancelled()).select("flight_id", "flight_no")
 
     def store(warehouse: Warehouse, batch: DataFrame) -> None:
-        # Written out first: the state is saved only if the batch is read whole, which a join may skip.
-        FLIGHT_REVENUE.merge(warehouse, materialize(batch).join(operated, "flight_id"))
-
-    return each_batch(totals, target, store).outputMode("update")
+        sharding = FLIGHT_REVENUE.sharding.of_table(warehouse, SOLD_SEGMENTS.name)
+        sharded = batch.withColumn(SHARD, sharding.shard("flight_id"))
+        touched = partition_values(SOLD_SEGMENTS.add(warehouse, sharded, sharding.properties()), SHARD)
+        totals = (
+            warehouse[SOLD_SEGMENTS.name]
+            .where(in_partitions(SHARD, touched))
+            .groupBy("flight_id")
+            .agg(F.count("*").alias("segment_count"), F.sum("amount").alias("revenue"))
+        )
+        FLIGHT_REVENUE.merge(warehouse, totals.join(operated, "flight_id"))
+
+    return each_batch(segments.select("ticket_no", "flight_id", "amount"), target, store)
 
 
 def stream_flight_revenue(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from skyledger.concurrency import side_by_side
 from skyledger.scratch import SHARED_FOLDER_SETTING, clear_scratch, materialize, scratch_path
-from skyledger.session import session_settings
+from skyledger.session import shuffle_partitions, with_settings
 
 
 def test_intermediate_rows_are_stored_once_in_the_shared_folder(spark):
@@ -35,10 +35,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_path(on_cluster, "rows")
 
 
-def test_settings_are_put_back_after_an_error(spark):
+def test_further_settings_stay_out_of_the_callers_session(spark):
     before = spark.conf.getAll
-    with pytest.raises(KeyError), session_settings(spark, {"spark.sql.shuffle.partitions": "3", "unknown": "1"}):
-        raise KeyError
+    rows = with_settings(spark.range(3), {"spark.sql.shuffle.partitions": "3"})
+    assert (rows.count(), shuffle_partitions(rows.sparkSession)) == (3, 3)
     assert spark.conf.getAll == before
 
 

@@ -1,7 +1,9 @@
 """The streaming jobs under the worst delivery: newest rows first, repeats, and a batch that is done twice."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -21,7 +23,7 @@ def deliver(spark, tmp_path) -> Callable[..., None]:
 
     def run(job: Callable, table: str, rows: DataFrame, crash: bool = False) -> None:
         rows.write.mode("append").parquet(str(feed))
-        feeds.start(spark, job(feeds.read_feed(spark, str(feed), table)), str(progress)).awaitTermination()
+        feeds.start(job(feeds.read_feed(spark, str(feed), table)), str(progress)).awaitTermination()
         if crash:
             last = max(int(commit.name) for commit in progress.glob("commits/[0-9]*"))
             for name in (str(last), f".{last}.crc"):
@@ -41,10 +43,30 @@ def deliver_changes_backwards(spark, awkward, deliver) -> Callable[[Callable], N
 
 
 def test_each_change_lands_once_in_the_partition_of_its_date(spark, awkward, warehouse, deliver_changes_backwards):
+    warehouse = replace(warehouse, format="orc")
     deliver_changes_backwards(lambda changes: flights.land_changes(changes, warehouse))
-    landed = warehouse[flights.LANDED_CHANGES]
+    landed = warehouse[flights.LANDED_CHANGES.name]
     assert rows_of(landed.drop("change_date")) == rows_of(read_table(spark, awkward, "flight_changes").distinct())
-    assert all(f"change_date={day}" in name for day, names in files_by(landed, "change_date").items() for name in names)
+    files = files_by(landed, "change_date")
+    assert all(f"change_date={day}" in name and name.endswith(".orc") for day in files for name in files[day])
+    registered = spark.sql(f"SHOW PARTITIONS {warehouse.qualified(flights.LANDED_CHANGES.name)}")
+    assert rows_of(registered) == [(f"change_date={day}",) for day in sorted(files)]
+
+
+def test_ten_small_batches_leave_no_scratch_and_most_files_untouched(spark, exports, warehouse, deliver):
+    updates = [(number, "update", at("2016-09-12T12:00"), number) for number in range(15_010)]
+    folder = exports(flight_changes=records("change_id change_type changed_at flight_id", *updates))
+    changes, shared = read_table(spark, folder, "flight_changes"), Path(spark.conf.get("spark.checkpoint.dir"))
+
+    def files_after(condition: str) -> set[str]:
+        deliver(lambda feed: flights.keep_flight_board(feed, warehouse), "flight_changes", changes.where(condition))
+        return set(warehouse[flights.FLIGHT_BOARD.name].inputFiles())
+
+    first, scratch = files_after("change_id < 15000"), set(shared.glob("*/*"))
+    for number in range(15_000, 15_010):
+        assert len(first & files_after(f"change_id = {number}")) >= 0.8 * len(first)
+    assert set(shared.glob("*/*")) == scratch
+    assert flights.flight_board(warehouse).count() == len(updates)
 
 
 def test_older_changes_neither_overwrite_nor_revive(awkward, warehouse, deliver_changes_backwards):

@@ -1,14 +1,15 @@
 """Writing warehouse tables, and what is left when a write goes wrong."""
 
+from contextlib import suppress
 from dataclasses import replace
 from datetime import date
-from itertools import permutations
+from itertools import count, permutations
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from skyledger.sources.keyed import KeyedTable
+from skyledger.sources.keyed import KeyedTable, Sharding
 from skyledger.sources.warehouse import TargetIsSourceError, Warehouse, in_partitions
 from tests.compare import files_by, rows_of
 
@@ -38,6 +39,41 @@ def test_a_failed_write_leaves_the_earlier_table(spark, warehouse):
     assert rows_of(warehouse["numbers"]) == [(0,), (1,)]
 
 
+@pytest.mark.parametrize("partition_by", [None, "day"])
+def test_a_kill_before_any_catalog_statement_leaves_a_whole_table(spark, warehouse, dated, monkeypatch, partition_by):
+    old, new, run_sql = [(1, MONDAY), (2, None)], [(3, TUESDAY)], spark.sql
+
+    def until_killed(statement: str):
+        if not statement.startswith(("SHOW", "DESCRIBE")) and next(changes) >= allowed:
+            raise InterruptedError
+        return run_sql(statement)
+
+    for allowed in count():
+        warehouse.overwrite("days", dated(*old), partition_by)
+        assert [table.name for table in spark.catalog.listTables(warehouse.database)] == ["days"]
+        changes = count()
+        with monkeypatch.context() as patch, suppress(InterruptedError):
+            patch.setattr(spark, "sql", until_killed)
+            warehouse.overwrite("days", dated(*new), partition_by)
+            break
+        assert "days" in warehouse and rows_of(warehouse["days"]) == old
+    assert allowed >= 3 and rows_of(warehouse["days"]) == new
+
+
+def test_an_error_between_the_renames_puts_the_old_table_back(spark, warehouse, monkeypatch):
+    def refusing(statement: str, run_sql=spark.sql):
+        if "__staged_" in statement and "RENAME" in statement:
+            raise InterruptedError
+        return run_sql(statement)
+
+    warehouse.overwrite("numbers", spark.range(2))
+    monkeypatch.setattr(spark, "sql", refusing)
+    with pytest.raises(InterruptedError):
+        warehouse.overwrite("numbers", spark.range(9))
+    assert rows_of(spark.table(warehouse.qualified("numbers"))) == [(0,), (1,)]
+    assert [table.name for table in spark.catalog.listTables(warehouse.database)] == ["numbers"]
+
+
 def test_a_table_is_not_replaced_by_itself(spark, warehouse):
     stored = warehouse.overwrite("numbers", spark.range(2))
     with pytest.raises(TargetIsSourceError):
@@ -78,16 +114,18 @@ def test_the_partition_filter_knows_the_null_partition(dated):
 def test_a_keyed_table_ends_the_same_for_any_order_and_repetition(spark, warehouse):
     batches = [[(1, 1, "old"), (1, 3, None), (-20, 1, "only")], [(1, 2, "late"), (35, 1, "new")]]
     for number, order in enumerate(permutations(batches)):
-        table = KeyedTable(f"latest_{number}", "key", ["version"], keys_per_run=10, shards=4)
+        table = KeyedTable(f"latest_{number}", "key", ["version"], Sharding(keys_per_run=10, shards=4))
         for batch in [*order, order[0]]:
             table.merge(warehouse, spark.createDataFrame(batch, "key bigint, version int, value string"))
         assert rows_of(warehouse[table.name].drop("shard")) == [(-20, 1, "only"), (1, 3, None), (35, 1, "new")]
 
 
 def test_a_merge_rewrites_only_the_shards_of_its_keys(spark, warehouse):
-    table = KeyedTable("latest", "id", ["version"], keys_per_run=10, shards=4)
+    table = KeyedTable("latest", "id", ["version"], Sharding(keys_per_run=10, shards=4))
     table.replace(warehouse, spark.range(40).withColumn("version", F.lit(1)))
     before = files_by(warehouse["latest"], "shard")
+    # The table's recorded sharding counts, not that of whoever merges.
+    table = replace(table, sharding=Sharding())
     assert table.merge(warehouse, spark.range(22, 25).withColumn("version", F.lit(2))) == [2]
     after = files_by(warehouse["latest"], "shard")
     assert [shard for shard in before if after[shard] != before[shard]] == [2]
