@@ -3,6 +3,8 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DecimalType, DoubleType, NullType, StructType
 
 _FLIGHT = {
     "flight_id": "bigint",
@@ -72,9 +74,12 @@ COLUMNS: dict[str, dict[str, str]] = {
 
 FLIGHT_COLUMNS = tuple(_FLIGHT)
 
+# The digits of the largest value of each integer type.
+_INTEGER_DIGITS = {"tinyint": 3, "smallint": 5, "int": 10, "bigint": 19}
+
 
 class SchemaError(ValueError):
-    """A source lacks a column, or has it with another type than declared."""
+    """A source lacks a column, or has it in a type that can't be stored without loss."""
 
 
 def declared_schema(table: str) -> str:
@@ -91,11 +96,50 @@ def require_columns(rows: DataFrame, table: str, columns: Iterable[str]) -> Data
 
 
 def check_schema(rows: DataFrame, table: str) -> DataFrame:
-    """Return ``rows`` if it has every declared column with its declared type. Further columns are fine."""
-    found = dict(require_columns(rows, table, COLUMNS[table]).dtypes)
-    wrong = [
-        f"{name} is {found[name]}, not {kind}" for name, kind in COLUMNS[table].items() if found[name] != kind
-    ]
-    if wrong:
-        raise SchemaError(f"{table} has unexpected types: {'; '.join(wrong)}")
-    return rows
+    """``rows`` with every declared column in its declared type, as ``widened`` gives them."""
+    return widened(rows, table, StructType.fromDDL(declared_schema(table)))
+
+
+def widened(rows: DataFrame, table: str, schema: StructType) -> DataFrame:
+    """``rows`` with the columns of ``schema`` in its types. Their order and any further columns stay as they are.
+
+    Raises ``SchemaError`` naming the columns that are missing or whose type doesn't widen without loss.
+    The types decide, not the values.
+    """
+    found, casts, faults = {field.name: field.dataType for field in rows.schema}, {}, []
+    for name in differing_columns(rows, schema):
+        wanted = schema[name].dataType
+        if name not in found:
+            faults.append(f"{name} is missing")
+        elif _widens(found[name], wanted):
+            casts[name] = F.col(name).cast(wanted)
+        else:
+            faults.append(f"{name} is {found[name].simpleString()}, not {wanted.simpleString()}")
+    if faults:
+        raise SchemaError(f"{table} doesn't fit: {'; '.join(faults)}")
+    return rows.withColumns(casts) if casts else rows
+
+
+def differing_columns(rows: DataFrame, schema: StructType) -> list[str]:
+    """The columns of ``schema`` that ``rows`` lacks or has in another type, in alphabetical order."""
+    found = dict(rows.dtypes)
+    return sorted(field.name for field in schema if found.get(field.name) != field.dataType.simpleString())
+
+
+def _widens(found: DataType, wanted: DataType) -> bool:
+    """Whether every value of one type is also a value of the other."""
+    digits, wanted_digits = (_INTEGER_DIGITS.get(kind.simpleString(), 0) for kind in (found, wanted))
+    match found, wanted:
+        case NullType(), _:
+            return True
+        case ArrayType(), ArrayType():
+            return _widens(found.elementType, wanted.elementType)
+        case DecimalType(), DecimalType():
+            return found.scale <= wanted.scale and found.precision - found.scale <= wanted.precision - wanted.scale
+        case DecimalType(), _:
+            return found.scale == 0 and found.precision < wanted_digits
+        case _, DecimalType():
+            return 0 < digits <= wanted.precision - wanted.scale
+        case _, DoubleType():
+            return found.simpleString() in ("tinyint", "smallint", "int", "float")
+    return 0 < digits <= wanted_digits
