@@ -36,3 +36,11 @@ def duration_minutes(column: str) -> Column:
 def format_minutes(minutes: Column) -> Column:
     """Minutes as 'H:M:00' without padding, so 65 is '1:5:00'; null stays null."""
     return F.concat(div(minutes, 60).cast("string"), F.lit(":"), (minutes % 60).cast("string"), F.lit(":00"))
+
+
+def format_micros(span: Column) -> Column:
+    """Microseconds as '[-]HH:MM:SS', cut toward zero and with as many hours as it takes; null stays null."""
+    seconds = div(span, 1_000_000)
+    sign, length = F.when(seconds < 0, "-").otherwise(""), F.abs(seconds)
+    text = F.format_string("%s%02d:%02d:%02d", sign, div(length, 3600), div(length, 60) % 60, length % 60)
+    return F.when(span.isNotNull(), text)
