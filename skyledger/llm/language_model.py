@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from skyledger.llm import batches
 from skyledger.llm.maxent import SYMBOLS, WIDTH, MaxEnt
 from skyledger.llm.words import Words, scramble
+from skyledger.operators.joins import join_back
+from skyledger.operators.skew import hot_keys
 from skyledger.scratch import materialize
 from skyledger.session import shuffle_partitions
 
@@ -106,9 +108,10 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     # So far, every token outside the lexicon has been taken for unknown.
     gain = F.log10((F.col("count") + SMOOTHING) / SMOOTHING).cast("decimal(20, 14)")
+    others = scored.select("row", F.explode("others").alias("token"))
     rare = (
-        scored.select("row", F.explode("others").alias("token"))
-        .join(model.rare_counts, "token")
+        # A token that is rare in training can still flood the texts that are scored.
+        join_back(others, model.rare_counts, "token", hot=hot_keys(others, ["token"]))
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum(gain).cast("double").alias("gain"))
     )
