@@ -42,7 +42,7 @@ _DEEPEST, _WIDEST, _LEAST_REPEATS = 120, 64, 4
 
 
 class Node(NamedTuple):
-    """An element, or several siblings of one kind. ``kind`` is its class, without numbers.
+    """An element, or a series of siblings of one kind. ``kind`` is its class, without numbers.
 
     Only ``TEXT`` nodes have ``blocks``: the position in the page, the text, and how much of it is links.
     """
@@ -52,6 +52,7 @@ class Node(NamedTuple):
     is_furniture: bool
     children: list["Node"]
     blocks: list[tuple[int, str, int]]
+    is_series: bool = False
 
 
 def parse(html: str) -> Node:
@@ -143,18 +144,27 @@ def _describe(attributes: str) -> tuple[str, frozenset[str]]:
 
 
 def _fold(series: list[Node]) -> Node:
-    """One node for several of the same kind, without the elements that hold no text."""
+    """One node for several of the same kind, without the elements that hold no text.
+
+    Prose, and named containers of paragraphs, form a series however few they are. Other siblings do if
+    many have the same shape; if few, they are parts of the layout that their position tells apart.
+    """
     groups: dict[tuple, list[Node]] = {}
     for node in series:
-        totals, seen = Counter(child[:3] for child in node.children), Counter()
-        for child in node.children:
-            label = child[:3]
-            seen[label] += not (child.tag in PROSE or child.tag == "section" or totals[label] >= _LEAST_REPEATS)
-            groups.setdefault((label, seen[label]), []).append(child)
+        shapes = [(child[:3], frozenset(inner.tag for inner in child.children)) for child in node.children]
+        totals, seen = Counter(shapes), Counter()
+        for child, (label, inner_tags) in zip(node.children, shapes):
+            is_chapter = "p" in inner_tags and (child.tag == "section" or child.kind)
+            if child.tag in PROSE or is_chapter:
+                key = label
+            else:
+                seen[label, inner_tags] += totals[label, inner_tags] < _LEAST_REPEATS
+                key = label, inner_tags, seen[label, inner_tags]
+            groups.setdefault(key, []).append(child)
     if len(groups) > _WIDEST:
         by_tag: dict[tuple, list[Node]] = {}
         for group in groups.values():
             by_tag.setdefault((group[0].tag, group[0].is_furniture), []).extend(group)
         groups = by_tag
     children = [child for child in map(_fold, groups.values()) if child.children or child.blocks]
-    return Node(*series[0][:3], children, [block for node in series for block in node.blocks])
+    return Node(*series[0][:3], children, [block for node in series for block in node.blocks], len(series) > 1)

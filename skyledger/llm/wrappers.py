@@ -16,7 +16,7 @@ _CONSTANT_SHARE = 0.8
 # Pages often share a plain paragraph by quoting, so it takes more of them to make one template.
 _LEAST_PAGES, _LEAST_PAGES_FOR_PROSE = 2, 5
 _NOVEL_SHARE, _LINK_SHARE = 0.1, 0.6
-_DOMINANT_SHARE, _LANDMARK_SHARE = 2 / 3, 0.2
+_FRAME_SHARE, _DOMINANT_SHARE, _LANDMARK_SHARE = 0.9, 2 / 3, 0.2
 _LANDMARKS = ("main", "article", "h1")
 
 
@@ -52,12 +52,15 @@ class Slot:
         self.label = self.tag, self.kind, self._is_marked = node[:3]
         self._in_prose = parent is not None and parent.tag in PROSE and not parent.kind
         self._in_headline = parent is not None and parent.tag == "h1"
+        self._root = parent._root if parent else self
         self.children: list[Slot] = []
         self.texts: Counter[str] = Counter()
         self.pages = self._chars = self._link_chars = 0
+        self.is_series = False
 
     def absorb(self, node: Node, pairs: Pairs, counted: bool) -> Filled:
         """Take in a matching node. A child without a partner gets a new slot after that of the child before."""
+        self.is_series |= node.is_series
         if counted:
             self.pages += 1
             for text, link_chars in {text: link_chars for _, text, link_chars in node.blocks}.items():
@@ -77,19 +80,11 @@ class Slot:
         least, among = (_LEAST_PAGES_FOR_PROSE, all_pages) if self._in_prose else (_LEAST_PAGES, self.pages)
         return self.texts[text] >= max(least, _CONSTANT_SHARE * among)
 
-    @cached_property
-    def tags(self) -> frozenset[str]:
-        return frozenset([self.tag]).union(*(child.tags for child in self.children))
-
     @cached_property
     def is_furniture(self) -> bool:
-        """Menus and adverts vary too. They are told by their links, or because the markup says what they are.
-
-        A frame around the whole page may be named after its sidebar, and an article after its comments.
-        """
-        holds_article = "main" in self.tags or self.tag not in ("header", "nav") and {"h1", "p"} <= self.tags
+        """Menus and adverts vary too. They are told by their links, or because the markup says what they are."""
         is_links = self._link_chars > _LINK_SHARE * self._chars and not self._in_headline
-        return is_links or self._is_marked and not holds_article
+        return is_links or self._is_marked and not self._is_frame()
 
     @cached_property
     def varying_chars(self) -> int:
@@ -102,6 +97,22 @@ class Slot:
         """Whether the markup calls some of the varying text the main part, an article or its headline."""
         return self.varying_chars > 0 and (self.tag in _LANDMARKS or any(c.has_landmark for c in self.children))
 
+    def _is_frame(self) -> bool:
+        """A frame around the whole page may be named after its sidebar, and an article after its comments."""
+        tags = {self.tag, *(slot.tag for slot in self._descendants)}
+        if self.tag in ("header", "nav", "aside", "footer"):
+            return "main" in tags
+        holds_all = self._all_chars >= _FRAME_SHARE * self._root._all_chars
+        return "main" in tags or {"h1", "p"} <= tags or holds_all and any(s._is_marked for s in self._descendants)
+
+    @cached_property
+    def _descendants(self) -> list["Slot"]:
+        return [slot for child in self.children for slot in (child, *child._descendants)]
+
+    @cached_property
+    def _all_chars(self) -> int:
+        return self._chars + sum(child._all_chars for child in self.children)
+
 
 def match(slot: Slot, node: Node) -> tuple[int, Pairs]:
     """The largest mapping between two trees that keeps parents and the order of siblings, and its size.
@@ -150,6 +161,9 @@ def _main_region(region: Filled) -> Filled:
         marked = [part for part in parts if part.slot.has_landmark and weight(part) >= _LANDMARK_SHARE * total]
         main = max(marked or parts, key=weight)
         is_running_text = any(part.slot.tag in PROSE or part.slot.has_landmark for part in parts)
+        # A series that is too short to be folded on this page is still one, as other pages show.
+        alike = [part.slot for part in parts if part.slot.label == main.slot.label]
+        is_running_text |= len(alike) > 1 and any(slot.is_series for slot in alike)
         if main.slot.tag in PROSE or not marked and (is_running_text or weight(main) < _DOMINANT_SHARE * total):
             break
         region = main

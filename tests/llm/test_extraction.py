@@ -42,6 +42,33 @@ def test_comparing_pages_separates_template_from_content():
     assert "Tell a friend" in alone(unmarked_page(10))
 
 
+@pytest.mark.parametrize(
+    "layout, paragraph",
+    [
+        ("<div>{menu}</div><div>{advert}</div><div class=q>{body}</div><div>{imprint}</div>", "<div>{}</div>"),
+        ("<div>{menu}</div><div>{advert}</div><div>{body}</div><div>{remarks}</div><div>{imprint}</div>", "<p>{}</p>"),
+        ("<table><tr><td>{imprint}<tr><td>{menu}<td>{body}<td>{advert}<tr><td>{remarks}</table>", "{}<br><br>"),
+        ("<main><div class=q>{body}<div class=r>{menu}</div></div><div class=s>{remarks}</div></main>", "<p>{}"),
+        ("<section>{menu}</section><section>{body}</section><section>{remarks}</section><p>{imprint}", "<p>{}"),
+        ("<form><div class='page with-sidebar'><div id=text>{body}</div><div id=sidebar>{advert}</div></div>", "<p>{}"),
+    ],
+    ids=["divs", "bare", "table", "main", "sections", "framed"],
+)
+def test_layouts_without_a_headline(layout, paragraph):
+    def page(number: int) -> str:
+        remarks = [f"<div><b>reader</b><p>{prose(-100 * number - i, 7)}</p></div>" for i in range(number % 3)]
+        return layout.format(
+            menu=" | ".join(f"<a href=/>{prose(number * 50 + i + 9000, 2)}</a>" for i in range(5)),
+            advert=prose(-number, 8),
+            body="".join(map(paragraph.format, article(number))),
+            remarks="".join(remarks),
+            imprint=prose(7, 60),
+        )
+
+    texts = main_texts_of_site([parse(page(number)) for number in range(10, 22)])
+    assert texts == [" ".join(article(number)) for number in range(10, 22)]
+
+
 def test_tree_matching_keeps_parents_and_order():
     first = parse("<div class=a>1</div><div class=b><p>2</p></div><div class=c>3</div>")
     wrapper = Slot(first, None)
