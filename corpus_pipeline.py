@@ -4,6 +4,8 @@ A stage is a function of a session, the documents that the stage before has kept
 that also holds ``labels`` and ``benchmark``. All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.llm.decontamination import decontaminate
@@ -11,7 +13,8 @@ from skyledger.llm.mixing import mix_sources
 from skyledger.llm.near_duplicates import drop_near_duplicates
 from skyledger.llm.quality import drop_low_quality
 from skyledger.llm.queries import quality_model, written_token_digests
-from skyledger.scratch import materialize, scratch_path
+from skyledger.scratch import clear_scratch, materialize, scratch_path
+from skyledger.session import build_session
 from skyledger.sources.tables import Source, read_table
 
 
@@ -62,3 +65,22 @@ def run(spark: SparkSession, sf_dir: Source, path: str | None = None) -> DataFra
     for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir))
     return materialize(encode_tokens(spark, docs, sf_dir, path))
+
+
+def main() -> None:
+    """Run the pipeline in a session of its own, and print how many documents and tokens it wrote."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token files")
+    parser.add_argument("--master", help="default: that of spark-submit")
+    options = parser.parse_args()
+    with build_session("corpus-pipeline", options.master) as spark:
+        try:
+            written = run(spark, options.tables, options.output)
+            written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+        finally:
+            clear_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
