@@ -1,3 +1,3 @@
 """Warehouse loads, reports and analytics for airline bookings on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
