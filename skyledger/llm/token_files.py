@@ -25,7 +25,7 @@ from skyledger.llm.batches import expose_package, offsets_of, pack_bytes, pack_l
 from skyledger.llm.huffman import BLOCK_TOKENS, CanonicalCode, code_lengths
 from skyledger.llm.tokenizer import load_tokenizer, read_definition, token_ids
 from skyledger.operators.joins import look_up
-from skyledger.scratch import scratch_path
+from skyledger.scratch import scratch_path, short_lived_scratch
 from skyledger.session import shuffle_partitions
 
 END_ID = 2
@@ -55,12 +55,39 @@ def write_token_files(
     n_ids = max(end_id, *load_tokenizer(definition).get_vocab().values()) + 1
     id_type = np.dtype("<u2" if n_ids <= 1 << 16 else "<u4")
     ids = F.concat(token_ids(spark, definition, id_type), F.lit(np.array(end_id, id_type).tobytes()))
-    # Stored, so that texts are tokenized once for both the counts and the codes.
-    stored = scratch_path(spark, "ids")
     numbered = docs.select(F.col("doc_id").cast("long"), ids.alias("ids"), F.monotonically_increasing_id().alias("row"))
-    numbered.write.parquet(stored, compression="zstd")
-    tokenized = spark.read.schema(numbered.schema).parquet(stored)
+    with short_lived_scratch(spark):
+        # Stored, so that texts are tokenized once for both the counts and the codes.
+        stored = scratch_path(spark, "ids")
+        numbered.write.parquet(stored, compression="zstd")
+        tokenized = spark.read.schema(numbered.schema).parquet(stored)
+        code, n_tokens = _write_codebook(tokenized, id_type, n_ids, path)
+        _write_frames(tokenized, id_type, code, max(shuffle_partitions(spark), n_tokens // SHARD_TOKENS), path)
+    _write_shards(spark, path)
 
+
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every document: ``doc_id``, ``start`` (the number of ids before it), ``n_tokens`` and ``ids``.
+
+    ``ids`` holds little-endian unsigned 32-bit integers, as ``numpy.frombuffer(ids, "<u4")`` reads them.
+    """
+    decode = partial(_decode_documents, _code(spark, path))
+    return _placed_frames(spark, path).mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
+
+
+def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
+    """The ids from position ``start`` to before ``stop``, as runs with their ``start`` and ``ids``.
+
+    Only the blocks that hold them are decoded.
+    """
+    first = F.greatest(F.lit(start) - F.col("start"), F.lit(0))
+    end = F.least(F.lit(stop) - F.col("start"), F.col("n_tokens"))
+    wanted = _placed_frames(spark, path).withColumns({"first": first, "end": end}).where(F.col("first") < F.col("end"))
+    return wanted.mapInArrow(partial(_decode_ranges, _code(spark, path)), "start long, ids binary")
+
+
+def _write_codebook(tokenized: DataFrame, id_type: np.dtype, n_ids: int, path: str) -> tuple[CanonicalCode, int]:
+    """Count every id, and return the code for those counts and their sum."""
     totals = (
         tokenized.select("ids")
         .mapInArrow(partial(_count_ids, id_type, n_ids), "token_id long, count long")
@@ -72,44 +99,31 @@ def write_token_files(
     used, counts = totals["token_id"].to_numpy(), totals["count"].to_numpy()
     lengths = code_lengths(counts)
     spark.createDataFrame(pa.table({"token_id": used, "length": lengths})).coalesce(1).write.parquet(f"{path}/codebook")
+    return CanonicalCode(used, lengths), int(counts.sum())
+
 
+def _write_frames(tokenized: DataFrame, id_type: np.dtype, code: CanonicalCode, n_shards: int, path: str) -> None:
     # The row number lets even the copies of one row be spread over shards.
     order = [F.asc_nulls_last("doc_id"), F.col("content"), F.col("row")]
     (
         tokenized.withColumn("content", F.xxhash64("ids"))
-        .repartitionByRange(max(shuffle_partitions(spark), int(counts.sum()) // SHARD_TOKENS), *order)
+        .repartitionByRange(n_shards, *order)
         .sortWithinPartitions(*order)
         .select(F.spark_partition_id().alias("shard"), "doc_id", "ids")
-        .mapInArrow(partial(_encode_shard, CanonicalCode(used, lengths), id_type), _FRAMES)
+        .mapInArrow(partial(_encode_shard, code, id_type), _FRAMES)
         .write.options(**_FRAME_FILES)
         .parquet(f"{path}/frames")
     )
+
+
+def _write_shards(spark: SparkSession, path: str) -> None:
+    """The window sees one row per file."""
     earlier = Window.partitionBy(F.lit(0)).orderBy("shard")
     shards = _frames(spark, path).groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))
     start = F.sum("n_tokens").over(earlier) - F.col("n_tokens")
     shards.select("shard", start.alias("shard_start")).write.parquet(f"{path}/shards")
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every document: ``doc_id``, ``start`` (the number of ids before it), ``n_tokens`` and ``ids``.
-
-    ``ids`` holds little-endian unsigned 32-bit integers, as ``numpy.frombuffer(ids, "<u4")`` reads them.
-    """
-    decode = partial(_decode_documents, _code(spark, path))
-    return _placed_frames(spark, path).mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
-
-
-def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
-    """The ids from position ``start`` to before ``stop``, as runs with their ``start`` and ``ids``.
-
-    Only the blocks that hold them are decoded.
-    """
-    first = F.greatest(F.lit(start) - F.col("start"), F.lit(0))
-    end = F.least(F.lit(stop) - F.col("start"), F.col("n_tokens"))
-    wanted = _placed_frames(spark, path).withColumns({"first": first, "end": end}).where(F.col("first") < F.col("end"))
-    return wanted.mapInArrow(partial(_decode_ranges, _code(spark, path)), "start long, ids binary")
-
-
 def _code(spark: SparkSession, path: str) -> CanonicalCode:
     expose_package(spark)
     codebook = spark.read.parquet(f"{path}/codebook").toArrow()
