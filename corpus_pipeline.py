@@ -13,7 +13,7 @@ from skyledger.llm.mixing import mix_sources
 from skyledger.llm.near_duplicates import drop_near_duplicates
 from skyledger.llm.quality import drop_low_quality
 from skyledger.llm.queries import quality_model, written_token_digests
-from skyledger.scratch import clear_scratch, materialize, scratch_path
+from skyledger.scratch import clear_scratch, materialize, scratch_path, short_lived_scratch
 from skyledger.session import build_session
 from skyledger.sources.tables import Source, read_table
 
@@ -59,11 +59,14 @@ def run(spark: SparkSession, sf_dir: Source, path: str | None = None) -> DataFra
     """Apply the stages to ``documents``, with the token files going to the new folder ``path``.
 
     Each stage's result is written to shared storage as Parquet and read again, so a lost executor costs
-    no work of an earlier stage.
+    no work of an earlier stage. A stage's own intermediate files are removed when it is done.
     """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES[:-1]:
+        kept = scratch_path(spark, name)
+        with short_lived_scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(kept)
+        docs = spark.read.parquet(kept)
     return materialize(encode_tokens(spark, docs, sf_dir, path))
 
 
