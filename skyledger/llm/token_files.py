@@ -98,7 +98,8 @@ def _write_codebook(tokenized: DataFrame, id_type: np.dtype, n_ids: int, path: s
     )
     used, counts = totals["token_id"].to_numpy(), totals["count"].to_numpy()
     lengths = code_lengths(counts)
-    spark.createDataFrame(pa.table({"token_id": used, "length": lengths})).coalesce(1).write.parquet(f"{path}/codebook")
+    codebook = tokenized.sparkSession.createDataFrame(pa.table({"token_id": used, "length": lengths}))
+    codebook.coalesce(1).write.parquet(f"{path}/codebook")
     return CanonicalCode(used, lengths), int(counts.sum())
 
 
