@@ -44,7 +44,8 @@ class MaxEnt:
         return cls(priors, np.zeros((rows, WIDTH), np.float32), np.zeros(rows))
 
     def copy(self) -> Self:
-        return type(self)(self.priors, self.weights.copy(), self.visits.copy())
+        # A plain copy of an unpickled array keeps its own dtype object, with which ``add.at`` is 30 times slower.
+        return type(self)(self.priors, self.weights.astype(np.float32), self.visits.astype(np.float64))
 
     def log10_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Of each symbol, given those before it in its sequence. ``offsets`` divides the sequences."""
