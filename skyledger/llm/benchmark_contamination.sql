@@ -1,16 +1,16 @@
 WITH texts AS (
-  SELECT doc_id, item_id,
+  SELECT row_number() OVER () AS text_no, doc_id, item_id,
          regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                             '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
   FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id::VARCHAR AS item_id, text FROM benchmark)
+), ahead AS (
+  SELECT doc_id, item_id, start, list(word) OVER thirteen AS next_words
+  FROM (SELECT text_no, doc_id, item_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM texts)
+  WINDOW thirteen AS (PARTITION BY text_no ORDER BY start ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
 ), windows AS (
-  SELECT item_id, least(len(words), 13) AS width,
-         unnest([array_to_string(words[i:i + 12], ' ') FOR i IN generate_series(1, greatest(len(words) - 12, 1))]) AS phrase
-  FROM texts WHERE doc_id IS NULL AND len(words) > 0
+  SELECT item_id, len(next_words) AS width, next_words AS phrase FROM ahead WHERE doc_id IS NULL AND (start = 0 OR width = 13)
 ), places AS (
-  SELECT doc_id, width, unnest(generate_series(1, len(words) - width + 1)) AS start,
-         unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN generate_series(1, len(words) - width + 1)]) AS phrase
-  FROM texts, (SELECT DISTINCT width FROM windows) WHERE doc_id IS NOT NULL
+  SELECT doc_id, start, width, next_words[:width] AS phrase FROM ahead, (SELECT DISTINCT width FROM windows) WHERE doc_id IS NOT NULL
 ), hits AS (
   SELECT doc_id, item_id, unnest(range(start, start + width)) AS word FROM places JOIN windows USING (phrase, width)
 )

@@ -4,9 +4,10 @@ WITH RECURSIVE texts AS (
                             '[^\x20\x09-\x0D]+') AS words
   FROM documents
 ), shingles AS (
-  SELECT DISTINCT doc_id,
-         unnest([array_to_string(words[i:i + 4], ' ') FOR i IN generate_series(1, greatest(len(words) - 4, 1))]) AS shingle
-  FROM texts WHERE len(words) > 0
+  SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five AS shingle
+  FROM (SELECT doc_id, n_words, unnest(words) AS word, unnest(range(n_words)) AS start FROM (SELECT *, len(words) AS n_words FROM texts))
+  WINDOW five AS (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+  QUALIFY start = 0 OR start + 5 <= n_words
 ), sizes AS (
   SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), links AS (
