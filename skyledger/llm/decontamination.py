@@ -9,6 +9,7 @@ hash is in the set go on to be compared with the window's words.
 """
 
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 HASHES_PER_SCAN = 4_000_000
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD = f"[^{_SEPARATORS}]+"
+_SEPARATORS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
+_SEPARATOR_CLASS = "".join(f"\\x{ord(char):02X}" for char in _SEPARATORS)
 
 
 def with_contamination(
@@ -43,7 +44,7 @@ def with_contamination(
     in several scans, which bounds the broadcast.
     """
     rows = _with_hits(docs, benchmark, window_words, percent, hashes_per_scan)
-    n_words = F.coalesce("n_words", F.regexp_count("doc.text", F.lit(_WORD)), F.lit(0))
+    n_words = F.coalesce("n_words", F.array_size(_words("doc.text")), F.lit(0))
     return unpacked(
         rows,
         n_words=n_words.cast("long"),
@@ -70,13 +71,14 @@ def decontaminate(
     if not cut_spans:
         return unpacked(rows)
     text, spans = F.col("doc.text"), F.col("spans")
-    words = F.regexp_extract_all(F.when(spans.isNotNull(), text), F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
+    word_and_after = F.lit(f"[^{_SEPARATOR_CLASS}]+[{_SEPARATOR_CLASS}]*")
+    words = F.regexp_extract_all(F.when(spans.isNotNull(), text), word_and_after, 0)
     between = F.zip_with(
         F.array_prepend(spans["stop"], 0),
         F.array_append(spans["start"], F.size("words")),
         lambda start, stop: F.array_join(F.slice("words", start + 1, stop - start), ""),
     )
-    rest = F.concat(F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0), F.array_join(between, ""))
+    rest = F.concat(F.regexp_extract(text, f"^[{_SEPARATOR_CLASS}]*", 0), F.array_join(between, ""))
     return unpacked(rows.withColumn("words", words), text=F.coalesce(rest, text))
 
 
@@ -94,9 +96,10 @@ def _with_hits(
     return with_findings(docs, key, _per_text(hits)).withColumn("contaminated", F.coalesce(contaminated, F.lit(False)))
 
 
-def _words() -> Column:
-    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.regexp_extract_all(lower, F.lit(_WORD), 0)
+def _words(text: str = "text") -> Column:
+    """Several times faster than a regular expression for a word."""
+    spaced = F.translate(text, ascii_uppercase + _SEPARATORS, ascii_lowercase + " " * len(_SEPARATORS))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _hashes(words: str) -> Column:
