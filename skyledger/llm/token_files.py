@@ -26,13 +26,15 @@ from skyledger.llm.huffman import BLOCK_TOKENS, CanonicalCode, code_lengths
 from skyledger.llm.tokenizer import load_tokenizer, read_definition, token_ids
 from skyledger.operators.joins import look_up
 from skyledger.scratch import scratch_path, short_lived_scratch
-from skyledger.session import shuffle_partitions
+from skyledger.session import shuffle_partitions, with_settings
 
 END_ID = 2
 FRAME_TOKENS = 1 << 18
 SHARD_TOKENS = 1 << 26
 
 _FRAMES = "shard int, offset long, doc_ids array<long>, doc_lengths array<long>, checkpoints array<long>, bits binary"
+# The tokenizer and what it remembers leave a worker little room for texts in transit.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(3 << 20)}
 # Frames are few, large and incompressible. Small row groups keep what a reader must hold small.
 _FRAME_FILES = {
     "compression": "none",
@@ -59,7 +61,7 @@ def write_token_files(
     with short_lived_scratch(spark):
         # Stored, so that texts are tokenized once for both the counts and the codes.
         stored = scratch_path(spark, "ids")
-        numbered.write.parquet(stored, compression="zstd")
+        with_settings(numbered, _SMALL_BATCHES).write.parquet(stored, compression="zstd")
         tokenized = spark.read.schema(numbered.schema).parquet(stored)
         code, n_tokens = _write_codebook(tokenized, id_type, n_ids, path)
         _write_frames(tokenized, id_type, code, max(shuffle_partitions(spark), n_tokens // SHARD_TOKENS), path)

@@ -23,7 +23,7 @@ from skyledger.llm.batches import map_texts, pack_bytes, unpack_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_REMEMBERED_PIECES, _LONGEST_REMEMBERED = 690_000, 48
+_REMEMBERED_PIECES, _LONGEST_REMEMBERED = 340_000, 48
 
 
 def _among(characters: str) -> np.ndarray:
