@@ -43,11 +43,9 @@ def with_contamination(
     listed; a repeated item counts once. A benchmark of more than ``hashes_per_scan`` windows is looked for
     in several scans, which bounds the broadcast.
     """
-    rows = _with_hits(docs, benchmark, window_words, percent, hashes_per_scan)
-    n_words = F.coalesce("n_words", F.array_size(_words("doc.text")), F.lit(0))
     return unpacked(
-        rows,
-        n_words=n_words.cast("long"),
+        _with_hits(docs, benchmark, window_words, percent, hashes_per_scan),
+        n_words=F.coalesce("n_words", F.lit(0)).cast("long"),
         n_hit=F.coalesce("n_hit", F.lit(0)).cast("long"),
         item_ids=F.coalesce("item_ids", F.array()),
         spans=F.coalesce("spans", F.array()),
@@ -93,12 +91,13 @@ def _with_hits(
     suspects = [materialize(_scan(texts, windows.where(F.pmod("hash", scans) == scan))) for scan in range(scans)]
     hits = look_up(reduce(DataFrame.union, suspects), windows.select("window", "item_ids"), "window")
     contaminated = F.col("n_hit").cast("long") * 100 >= F.col("n_words").cast("long") * percent
-    return with_findings(docs, key, _per_text(hits)).withColumn("contaminated", F.coalesce(contaminated, F.lit(False)))
+    findings = _per_text(hits).withColumn("contaminated", contaminated).drop("n_words")
+    return with_findings(docs, key, findings, n_words=F.array_size(_words())).fillna({"contaminated": False})
 
 
-def _words(text: str = "text") -> Column:
+def _words() -> Column:
     """Several times faster than a regular expression for a word."""
-    spaced = F.translate(text, ascii_uppercase + _SEPARATORS, ascii_lowercase + " " * len(_SEPARATORS))
+    spaced = F.translate("text", ascii_uppercase + _SEPARATORS, ascii_lowercase + " " * len(_SEPARATORS))
     return F.array_remove(F.split(spaced, " "), "")
 
 

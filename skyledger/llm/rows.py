@@ -24,9 +24,10 @@ def unpacked(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, *[value.alias(name) for name, value in columns.items()])
 
 
-def with_findings(docs: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
+def with_findings(docs: DataFrame, key: Column, findings: DataFrame, **columns: Column) -> DataFrame:
     """Packed documents with the columns of the one row of ``findings`` that has their ``key``, or nulls.
 
     The texts stay where they are if the findings are measured to be small, and are shuffled once if not.
+    Further ``columns`` are worked out before that, so a caller that keeps only those moves no text at all.
     """
-    return look_up(packed(docs, key=key), materialize(findings), "key", "left")
+    return look_up(packed(docs, key=key, **columns), materialize(findings), "key", "left")

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from skyledger.llm.decontamination import decontaminate, with_contamination
@@ -5,6 +7,7 @@ from skyledger.llm.queries import benchmark_contamination
 from skyledger.sqltext import sql_for
 from tests.compare import assert_matches_sql
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
+from tests.sessions import AS_IF_LARGE, new_session
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 QUESTION = prose(1, 30).split()
@@ -70,6 +73,13 @@ def test_empty_tables(spark):
     assert (row.n_words, row.n_hit, row.item_ids, row.contaminated) == (2, 0, [], False)
 
 
+def test_the_report_shuffles_no_text_however_many_documents_are_hit(spark, sample, capsys):
+    benchmark_contamination(new_session(spark, AS_IF_LARGE), sample).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert any("n_words#" in columns for columns in shuffled)
+    assert not any(re.search(r"\b(doc|text)#|_extract_text", columns) for columns in shuffled)
+
+
 def test_the_query_matches_its_sql(spark, sample):
     result = benchmark_contamination(spark, sample)
     assert [kind for _, kind in result.dtypes] == ["bigint"] * 4 + ["string", "boolean"]
