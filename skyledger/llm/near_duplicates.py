@@ -21,7 +21,7 @@ from skyledger.llm import minhash
 from skyledger.llm.batches import map_texts
 from skyledger.llm.rows import document_key, unpacked, with_findings
 from skyledger.operators.components import connected_components
-from skyledger.operators.joins import join_back, look_up
+from skyledger.operators.joins import join_back, look_up, pair_up
 from skyledger.operators.skew import hot_keys
 from skyledger.scratch import materialize
 
@@ -74,6 +74,22 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return unpacked(kept)
 
 
+def confirmed_links(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The distinct edges (``src``, ``dst``) whose ``sets`` (``node``, ``shingles``, ``size``) are similar enough.
+
+    The edges of a node that has very many, such as the centre of a large star, are dealt out to all tasks.
+    """
+    compared = edges = materialize(candidates.distinct())
+    if edges.isEmpty():
+        return edges
+    for end in ("dst", "src"):
+        at_end = sets.toDF(end, f"{end}_shingles", f"{end}_size")
+        compared = join_back(compared, at_end, end, hot=hot_keys(edges, [end]))
+    common = F.size(F.array_intersect("src_shingles", "dst_shingles")).cast("long")
+    linked = similarity.reached(common, F.col("src_size"), F.col("dst_size"))
+    return materialize(compared.where(linked).select("src", "dst"))
+
+
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``key`` and ``n_shingles`` of each row, and the least key of its ``component``."""
     sketch = partial(minhash.sketches, width=similarity.words, bands=similarity.bands, rows=similarity.rows)
@@ -85,8 +101,8 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     members = _members_of_shared_buckets(nodes)
     sets = _full_sets(docs, members, similarity)
-    components = _components(sets.select("node"), _confirmed(_stars(members), sets, similarity))
-    more_links = _confirmed(_pairs_beyond_stars(members, components, sets, similarity), sets, similarity)
+    components = _components(sets.select("node"), confirmed_links(_stars(members), sets, similarity))
+    more_links = confirmed_links(_pairs_beyond_stars(members, components, sets, similarity), sets, similarity)
     if not more_links.isEmpty():
         known = components.select(F.col("node").alias("src"), F.col("component").alias("dst"))
         components = _components(sets.select("node"), known.union(more_links))
@@ -131,18 +147,6 @@ def _full_sets(docs: DataFrame, members: DataFrame, similarity: Similarity) -> D
     return materialize(sets.withColumn("size", F.size("shingles").cast("long")))
 
 
-def _confirmed(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The candidate edges whose full sets are similar enough."""
-    common = F.size(F.array_intersect("src_shingles", "dst_shingles")).cast("long")
-    return materialize(
-        candidates.distinct()
-        .join(sets.toDF("dst", "dst_shingles", "dst_size"), "dst")
-        .join(sets.toDF("src", "src_shingles", "src_size"), "src")
-        .where(similarity.reached(common, F.col("src_size"), F.col("dst_size")))
-        .select("src", "dst")
-    )
-
-
 def _pairs_beyond_stars(
     members: DataFrame, components: DataFrame, sets: DataFrame, similarity: Similarity
 ) -> DataFrame:
@@ -160,9 +164,10 @@ def _pairs_beyond_stars(
             similarity.reached(F.col("left"), F.col("size"), F.col("least_size"))
         )
     )
-    own, other = hopeful.where(F.col("group") != F.col("largest")).alias("own"), hopeful.alias("other")
+    entry = F.struct("node", "group", "size", "left")
+    own = hopeful.where(F.col("group") != F.col("largest")).select("shingle", entry.alias("own"))
     return (
-        own.join(other, "shingle")
+        pair_up(own, hopeful.select("shingle", entry.alias("other")), "shingle")
         .where(F.col("own.group") < F.col("other.group"))
         .where(similarity.reached(F.least("own.left", "other.left"), F.col("own.size"), F.col("other.size")))
         .select(F.col("own.node").alias("src"), F.col("other.node").alias("dst"))

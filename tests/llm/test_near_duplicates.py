@@ -4,13 +4,15 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.llm.minhash import shingle_sets, signature, sketches
-from skyledger.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_groups
+from skyledger.llm.near_duplicates import Similarity, confirmed_links, drop_near_duplicates, duplicate_groups
 from skyledger.llm.queries import near_duplicate_groups
 from skyledger.sqltext import sql_for
 from tests.compare import assert_matches_sql, in_order, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
+from tests.sessions import AS_IF_LARGE, new_session
 
 
 def shingles_of(text: str | None) -> set[tuple]:
@@ -70,6 +72,21 @@ def test_no_link_within_a_bucket_is_lost_to_the_star(either_plan):
     assert rows_of(groups) == brute_force(texts, lambda a, b: buckets[a] == buckets[b])
 
 
+def test_a_large_star_is_confirmed_by_many_tasks(spark):
+    session = new_session(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"})
+    sets = session.range(401).select(F.col("id").alias("node"), F.lit([1, 2, 3]), F.lit(3))
+    star = session.range(1, 401).select(F.lit(0).cast("long").alias("src"), F.col("id").alias("dst"))
+    by_task = confirmed_links(star, sets, Similarity()).groupBy(F.input_file_name()).count()
+    sizes = [size for _, size in by_task.collect()]
+    assert sum(sizes) == 400 and max(sizes) < 300
+
+
+def test_an_empty_table_has_no_groups(spark):
+    docs = documents(spark, [])
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns and kept.isEmpty()
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 60)
     stay = [(1, text), (2, "other"), (3, None), (4, None), (None, text)]
