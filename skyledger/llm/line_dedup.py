@@ -3,14 +3,17 @@
 Texts are cut into chunks by their content. A hash rolls over the hashes of two adjacent lines, and a text
 is cut between them where it is lower than at the line breaks before and after. So a chunk has at least two
 lines and about three on average, and lines added elsewhere in a text don't move its borders.
+
+The borders near the ends of a passage do depend on its neighbours. Long passages are therefore also compared
+by overlapping chunks: the shortest long run that starts at each line, and the shortest that ends there.
+Those that lie within a long passage cover all of it, whatever stands around it.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.rows import document_key, unpacked, with_findings
-from skyledger.operators.joins import join_back, look_up
-from skyledger.operators.skew import hot_keys
+from skyledger.operators.joins import look_up
 from skyledger.scratch import materialize
 
 PARAGRAPH_WORDS = 50
@@ -19,24 +22,34 @@ PARAGRAPH_WORDS = 50
 def remove_repeated_chunks(docs: DataFrame, paragraph_words: int | None = PARAGRAPH_WORDS) -> DataFrame:
     """Remove from ``text`` every chunk that has occurred before, byte for byte, and add ``n_lines_removed``.
 
-    "Before" is in the order of ``doc_id`` (null first) and then of position, so each chunk stays once. Only
-    chunks with two lines that aren't blank count. A line of more than ``paragraph_words`` words is a
-    paragraph that merely lacks its line breaks, and counts as a chunk too, unless that is ``None``.
+    "Before" is in the order of ``doc_id`` (null first) and then of position, so the first of equal lines always
+    stays. Only chunks with two lines that aren't blank count. Unless ``paragraph_words`` is ``None``, a repeated
+    passage of more words than that goes too, from its first to its last line with a word, be it one line or many.
 
     No row is dropped: a null text stays null, and a text that loses all lines is empty. Rows equal in id
-    and text are one document and fare alike. A few short lines at either end of a repeated passage
-    can stay, since the borders there depend on the lines around it.
+    and text are one document and fare alike. Of a shorter passage, only the chunks that are cut alike go.
     """
-    chunks = _chunks(docs, paragraph_words)
+    texts = docs.where(F.col("text").isNotNull()).select(document_key().alias("key"), "text")
+    chunks = materialize(_chunks(texts, paragraph_words))
     repeated = chunks.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-    suspects = materialize(look_up(chunks, materialize(repeated), "hash"))
-    originals = suspects.groupBy("hash", "content").agg(F.min("place").alias("original"))
-    removals = (
-        join_back(suspects, originals, "hash", "content", hot=hot_keys(suspects, ["hash"]))
-        .where(F.col("place") != F.col("original"))
+    suspects = materialize(
+        look_up(chunks, materialize(repeated), "hash").groupBy("key").agg(F.collect_set("span").alias("spans"))
+    )
+    # Chunks overlap, so only the suspects' bytes are put together, and they are shuffled just once.
+    originals = (
+        look_up(texts, suspects, "key")
+        .withColumn("lines", F.split("text", "\n"))
+        .select("key", F.inline(F.transform("spans", _with_content)))
+        .groupBy(F.xxhash64("content"), "content")
+        .agg(F.min(F.struct("key", "span")).alias("place"))
         .groupBy("place.key")
-        .agg(F.flatten(F.collect_set(F.sequence("place.first", "place.last"))).alias("removed"))
-        .withColumn("removed", F.array_distinct("removed"))
+        .agg(F.collect_list("place.span").alias("originals"))
+    )
+    repeats = F.array_except("spans", F.coalesce("originals", F.array()))
+    removals = (
+        suspects.join(originals, "key", "left")
+        .select("key", F.array_distinct(F.flatten(F.transform(repeats, _line_numbers))).alias("removed"))
+        .where(F.size("removed") > 0)
     )
 
     text, removed = F.col("doc.text"), F.col("removed")
@@ -50,33 +63,67 @@ def remove_repeated_chunks(docs: DataFrame, paragraph_words: int | None = PARAGR
     )
 
 
-def _chunks(docs: DataFrame, paragraph_words: int | None) -> DataFrame:
-    """The ``content``, its ``hash`` and the ``place`` of every chunk. Lines are counted from 1."""
+def _chunks(texts: DataFrame, paragraph_words: int | None) -> DataFrame:
+    """The document's ``key``, the ``span`` and the ``hash`` of every chunk."""
     n_lines, hashes, rolling = F.size("lines"), F.col("hashes"), F.col("rolling")
 
-    def chunk(first: Column, last: Column) -> Column:
-        content = F.array_join(F.slice("lines", first, last - first + 1), "\n")
-        return F.struct(first.alias("first"), last.alias("last"), content.alias("content"))
-
     def line_if_lowest(value: Column, i: Column) -> Column:
         return F.when((value < F.get(rolling, i - 1)) & (value <= F.get(rolling, i + 1)), i + 1)
 
-    def chunk_if_paragraph(line: Column, i: Column) -> Column:
-        return F.when(line.rlike(rf"^\s*+(?:\S++\s++){{{paragraph_words}}}\S"), chunk(i + 1, i + 1))
+    def with_hash(span: Column) -> Column:
+        return F.struct(span.alias("span"), F.xxhash64(_within("hashes", span)).alias("hash"))
 
-    chunks = F.filter(
-        F.zip_with(F.array_prepend("cuts", 0), F.array_append("cuts", n_lines), lambda cut, last: chunk(cut + 1, last)),
-        lambda found: F.btrim(found["content"], F.lit(" \t\r\n")).contains("\n"),
+    spans = F.filter(
+        F.zip_with(F.array_prepend("cuts", 0), F.array_append("cuts", n_lines), lambda cut, last: _span(cut + 1, last)),
+        lambda span: F.btrim(_with_content(span)["content"], F.lit(" \t\r\n")).contains("\n"),
     )
     if paragraph_words is not None:
-        chunks = F.concat(chunks, F.array_compact(F.transform("lines", chunk_if_paragraph)))
+        spans = F.array_union(spans, _shortest_runs(paragraph_words))
     adjacent = F.slice(hashes, 1, n_lines - 1), F.slice(hashes, 2, n_lines - 1)
     return (
-        docs.where(F.col("text").isNotNull())
-        .select(document_key().alias("key"), F.split("text", "\n").alias("lines"))
+        texts.select("key", F.split("text", "\n").alias("lines"))
         .withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
         .withColumn("rolling", F.zip_with(*adjacent, lambda before, after: F.xxhash64(before, after)))
         .withColumn("cuts", F.array_compact(F.transform(rolling, line_if_lowest)))
-        .select("key", F.inline(chunks))
-        .select(F.xxhash64("content").alias("hash"), "content", F.struct("key", "first", "last").alias("place"))
+        .withColumn("words", F.transform("lines", lambda line: F.regexp_count(line, F.lit(r"\S+"))))
+        .withColumn("filled", F.array_compact(F.transform("words", lambda words, i: F.when(words > 0, i + 1))))
+        .select("key", F.inline(F.transform(spans, with_hash)))
     )
+
+
+def _shortest_runs(limit: int) -> Column:
+    """From each ``filled`` line, forwards and backwards, the span of the shortest run of over ``limit`` ``words``."""
+
+    def extend(run: Column, i: Column) -> Column:
+        line = F.get("filled", i)
+        longer = F.struct(line.alias("end"), (run["words"] + F.element_at("words", line)).alias("words"))
+        return F.when(run["words"] > limit, run).otherwise(longer)
+
+    def runs_from(line: Column, i: Column) -> Column:
+        def span_if_long(run: Column) -> Column:
+            return F.when(run["words"] > limit, _span(F.least(line, run["end"]), F.greatest(line, run["end"])))
+
+        # Every filled line has a word, so no run needs more than ``limit`` further ones.
+        furthest = F.least(i + limit, F.size("filled") - 1), F.greatest(i - limit, F.lit(0))
+        empty = F.struct(line.alias("end"), F.lit(0).alias("words"))
+        return F.array(*[F.aggregate(F.sequence(i, end), empty, extend, span_if_long) for end in furthest])
+
+    return F.array_compact(F.flatten(F.transform("filled", runs_from)))
+
+
+def _span(first: Column, last: Column) -> Column:
+    """The first line, counted from 1, and how many follow, in one number. Sets of structs take quadratic time."""
+    return F.shiftleft((last - first).cast("long"), 32) + first
+
+
+def _line_numbers(span: Column) -> Column:
+    first = (span % (1 << 32)).cast("int")
+    return F.sequence(first, first + F.shiftright(span, 32).cast("int"))
+
+
+def _within(per_line: str, span: Column) -> Column:
+    return F.transform(_line_numbers(span), lambda line: F.element_at(per_line, line))
+
+
+def _with_content(span: Column) -> Column:
+    return F.struct(span.alias("span"), F.array_join(_within("lines", span), "\n").alias("content"))

@@ -1,3 +1,5 @@
+from itertools import accumulate
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,16 @@ def own_lines(seed: int, count: int) -> list[str]:
     return [f"{seed} {number} {prose(number, 4)}" for number in range(count)]
 
 
+def shortest_long_runs(lines: list[str]) -> set[tuple[int, int]]:
+    sizes, runs = [len(line.split()) for line in lines], set()
+    for start in filter(sizes.__getitem__, range(len(lines))):
+        for ends in range(start, len(lines)), range(start, -1, -1):
+            totals = accumulate(sizes[end] for end in ends)
+            if (end := next((end for end, total in zip(ends, totals) if total > 50), None)) is not None:
+                runs.add((min(start, end), max(start, end) + 1))
+    return runs
+
+
 def brute_force(spark, texts: list[str | None]) -> list[str | None]:
     """One document after the other. Spark only supplies the rolling hash of two adjacent lines."""
     adjacent = {pair for text in texts if text for pair in zip(text.split("\n"), text.split("\n")[1:])}
@@ -27,7 +39,7 @@ def brute_force(spark, texts: list[str | None]) -> list[str | None]:
         filled = [bool(line.strip()) for line in lines]
         chunks = [(a, b) for a, b in zip([0, *cuts], [*cuts, len(lines)]) if sum(filled[a:b]) > 1]
         gone = set()
-        for start, stop in chunks + [(i, i + 1) for i, line in enumerate(lines) if len(line.split()) > 50]:
+        for start, stop in sorted({*chunks, *shortest_long_runs(lines)}):
             gone.update(range(start, stop) if tuple(lines[start:stop]) in seen else ())
             seen.add(tuple(lines[start:stop]))
         results.append(text and "\n".join(line for i, line in enumerate(lines) if i not in gone))
@@ -54,6 +66,20 @@ def test_a_passage_is_found_wherever_it_is_shifted_to(spark):
         assert set(PASSAGE[6:-6]) <= set(before) - set(lines) <= set(PASSAGE)
 
 
+def test_a_long_passage_goes_whole_between_any_neighbours(either_plan):
+    shapes = [[50 // n_lines + 1] * n_lines for n_lines in range(2, 9)]
+    shapes += [[1] * 51, [60, 2, 3], [2, 3, 60], [30, 0, 0, 30, 1]]
+    texts, expected = [], []
+    for number, shape in enumerate(shapes):
+        passage = [" ".join([f"{number}.{line}"] * n_words) for line, n_words in enumerate(shape)]
+        for copy in range(4):
+            before, after = own_lines(len(texts), copy), own_lines(-1 - len(texts), 3)
+            texts.append("\n".join(before + passage + after))
+            expected.append("\n".join(before + after) if copy else texts[-1])
+    result = remove_repeated_chunks(documents(either_plan, enumerate(texts)))
+    assert [row.text for row in result.orderBy("doc_id").collect()] == expected
+
+
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda *columns: F.lit(0).cast("long"))
     docs = documents(spark, [(1, "a\nb"), (2, "c\nd"), (3, "c\nd")])
