@@ -1,8 +1,9 @@
 """Training a word-level language model on a corpus and scoring texts with it.
 
-The tokens of a text are its words, with A-Z in lower case, and then one end. The most frequent tokens are
-symbols of their own; every other is represented by a symbol for its last two bytes. A maximum-entropy model
-predicts the symbol from the context, and the tokens of one symbol share its probability by their counts.
+The tokens of a text are its words, with A-Z in lower case, and then one end. A maximum-entropy model
+predicts each token's symbol from the full ids of the tokens before it. Every token of the lexicon is a symbol of
+its own; all but the commonest are reached through a class for their last two bytes. Tokens outside the lexicon
+have one more symbol in that class, and share its probability by their counts.
 
 The counts of all tokens are a table that grows with the corpus. Tasks get a bounded part of it, the
 frequent tokens, and the others are looked up by a join.
@@ -39,16 +40,21 @@ _SCORES = "struct<n_tokens: long, n_known: long, log_counts: double, log_rest: d
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The sorted ids of the frequent tokens, their counts and symbols, and each symbol's smoothed count."""
+    """The sorted ids of the frequent tokens, their counts and symbols, and each symbol's smoothed count.
+
+    ``others`` has, by ending, the symbol of all other tokens, and ``parents`` is as in ``MaxEnt``.
+    """
 
     ids: np.ndarray
     counts: np.ndarray
     symbols: np.ndarray
     masses: np.ndarray
+    others: np.ndarray
+    parents: np.ndarray
 
     def look_up(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The symbol of each token, and its count if it is a frequent one, else 0."""
-        symbols, counts = (ids % _ENDINGS).astype(np.uint16), np.zeros(len(ids), np.int64)
+        symbols, counts = self.others[ids % _ENDINGS], np.zeros(len(ids), np.int64)
         if len(self.ids):
             places = np.searchsorted(self.ids, ids).clip(max=len(self.ids) - 1)
             listed = self.ids[places] == ids
@@ -83,13 +89,12 @@ def train_language_model(
     lexicon, least_count, n_tokens, n_distinct = _lexicon(counts, lexicon_size)
 
     shared = spark.sparkContext.broadcast(lexicon)
-    symbols = batches.map_texts(spark, lambda texts: _symbols(shared.value, texts), "binary")
-    encoded = materialize(docs.select(F.xxhash64("doc_id", "text").alias("lot"), symbols.alias("symbols")))
-    shared.destroy()
+    dealt = docs.select(F.xxhash64("doc_id", "text").alias("lot"), "text")
     workers = min(shuffle_partitions(spark), max(1, ceil(n_tokens / rounds / _LEAST_TOKENS_PER_WORKER)))
-    predictor = MaxEnt.untrained(lexicon.masses, rows_per_template)
+    predictor = MaxEnt.untrained(lexicon.masses, rows_per_template, lexicon.parents)
     for turn in range(rounds):
-        predictor = _train_round(encoded.where(F.pmod("lot", rounds) == turn), predictor, workers)
+        predictor = _train_round(dealt.where(F.pmod("lot", rounds) == turn), shared, predictor, workers)
+    shared.destroy()
     return LanguageModel(lexicon, counts.where(F.col("count") < least_count), predictor, n_tokens, n_distinct)
 
 
@@ -141,23 +146,36 @@ def _lexicon(counts: DataFrame, size: int) -> tuple[Lexicon, int, int, int]:
     frequent = counts.where(F.col("count") >= least_count).toArrow().sort_by("token")
     ids, seen = frequent["token"].to_numpy(), frequent["count"].to_numpy()
 
-    masses = np.bincount(endings, tokens + SMOOTHING * distinct, SYMBOLS).astype(float)
-    masses[:_ENDINGS] += SMOOTHING
-    symbols = (ids % _ENDINGS).astype(np.uint16)
-    own = np.argsort(-seen, kind="stable")[: SYMBOLS - _ENDINGS]
-    np.subtract.at(masses, symbols[own], seen[own] + SMOOTHING)
+    ending_masses = np.bincount(endings, tokens + SMOOTHING * distinct, _ENDINGS) + SMOOTHING
+    return _with_symbols(ids, seen, ending_masses), least_count, int(tokens.sum()), int(distinct.sum())
+
+
+def _with_symbols(ids: np.ndarray, seen: np.ndarray, ending_masses: np.ndarray) -> Lexicon:
+    """Below each ending is a tree of classes, laid out like a heap, with the more frequent tokens nearer its top."""
+    own, rest = np.split(np.argsort(-seen, kind="stable"), [SYMBOLS - _ENDINGS])
+    symbols, others, parents = np.zeros(len(ids), np.int32), np.arange(_ENDINGS, dtype=np.int32), []
     symbols[own] = _ENDINGS + np.arange(len(own))
-    masses[symbols[own]] = seen[own] + SMOOTHING
-    return Lexicon(ids, seen, symbols, masses), least_count, int(tokens.sum()), int(distinct.sum())
+    endings = (ids[rest] % _ENDINGS).astype(np.int16)
+    for ending in np.unique(endings):
+        members = rest[endings == ending]
+        first = SYMBOLS + WIDTH * len(parents)
+        others[ending] = first + ceil(len(members) / (WIDTH - 1)) - 1
+        parents += [ending, *range(first, others[ending])]
+        symbols[members] = others[ending] + 1 + np.arange(len(members))
+
+    masses = np.zeros(SYMBOLS + WIDTH * len(parents))
+    masses[symbols] = seen + SMOOTHING
+    masses[others] = ending_masses - np.bincount(ids % _ENDINGS, seen + SMOOTHING, _ENDINGS)
+    return Lexicon(ids, seen, symbols, masses, others, np.array(parents, np.int32))
 
 
-def _train_round(encoded: DataFrame, predictor: MaxEnt, workers: int) -> MaxEnt:
+def _train_round(dealt: DataFrame, lexicon: Broadcast, predictor: MaxEnt, workers: int) -> MaxEnt:
     """The workers' changes are averaged by blocks of rows, so only one copy of the weights comes back."""
-    shared = encoded.sparkSession.sparkContext.broadcast(predictor)
+    shared = dealt.sparkSession.sparkContext.broadcast(predictor)
     changes = (
-        encoded.repartitionById(workers, F.pmod(F.hash("lot"), workers))
+        dealt.repartitionById(workers, F.pmod(F.hash("lot"), workers))
         .sortWithinPartitions("lot")
-        .mapInArrow(partial(_learn, shared), _UPDATES)
+        .mapInArrow(partial(_learn, lexicon, shared), _UPDATES)
         .groupBy("first_row")
         .applyInArrow(_mean_change, _UPDATES)
         .toArrow()
@@ -170,13 +188,11 @@ def _train_round(encoded: DataFrame, predictor: MaxEnt, workers: int) -> MaxEnt:
     return predictor
 
 
-def _learn(shared: Broadcast, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _learn(lexicon: Broadcast, shared: Broadcast, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     start, own, random = shared.value, shared.value.copy(), np.random.default_rng(0)
     for batch in rows:
-        data, offsets = batches.unpack_bytes(batch["symbols"])
-        for texts in batches.slices(np.diff(offsets), batches.SLICE_BYTES // 4):
-            bounds = offsets[texts.start : texts.stop + 1]
-            own.learn(data[bounds[0] : bounds[-1]].view(np.uint16), (bounds - bounds[0]) // 2, random)
+        for ids, codes, offsets in map(_tokens, batches.text_slices(batch["text"])):
+            own.learn(lexicon.value.look_up(ids)[0][codes], offsets, random, ids[codes])
     visits, weights = own.visits - start.visits, own.weights - start.weights
     for first_row in range(0, len(visits), _ROWS_PER_BLOCK):
         block = slice(first_row, first_row + _ROWS_PER_BLOCK)
@@ -221,18 +237,13 @@ def _count_tokens(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from totals.rename_columns({"seen_sum": "count"}).to_batches()
 
 
-def _symbols(lexicon: Lexicon, texts: pa.Array) -> pa.Array:
-    ids, codes, offsets = _tokens(texts)
-    return batches.pack_bytes(lexicon.look_up(ids)[0][codes], offsets)
-
-
 def _scores(lexicon: Lexicon, predictor: MaxEnt, texts: pa.Array) -> pa.Array:
     """A token's probability is its smoothed count times the rest: its symbol's probability per count."""
     ids, codes, offsets = _tokens(texts)
     symbols, counts = lexicon.look_up(ids)
     symbols, is_other, starts = symbols[codes], (counts == 0)[codes], offsets[:-1]
     other_offsets = batches.offsets_of(is_other)[offsets]
-    log_rest = predictor.log10_probabilities(symbols, offsets) - np.log10(lexicon.masses[symbols])
+    log_rest = predictor.log10_probabilities(symbols, offsets, ids[codes]) - np.log10(lexicon.masses[symbols])
     return batches.pack_struct(
         n_tokens=np.diff(offsets),
         n_known=np.diff(offsets - other_offsets),

@@ -2,10 +2,11 @@
 
 Symbol ``s`` is member ``s % WIDTH`` of class ``s // WIDTH``. Its probability is that of its class times that
 of the member within the class, so a prediction touches ``2 * WIDTH`` outputs instead of ``WIDTH ** 2``.
-Each feature of the context is hashed to a row of ``WIDTH`` weights for either choice.
+Beyond the first ``SYMBOLS``, each class subdivides an earlier symbol, so the vocabulary can have any size.
+Each feature of the context is hashed to a row of ``WIDTH`` weights for every choice on the way to a symbol.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -18,6 +19,8 @@ SYMBOLS = WIDTH**2
 # How far back the symbols of each feature lie: bigram, trigram, and two skip bigrams.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
 
+# Each template is filled with the tokens themselves, and with the first ``SYMBOLS`` symbols that they fall under.
+_FEATURES = 2 * len(TEMPLATES)
 _REACH = max(map(max, TEMPLATES))
 _BATCH_TOKENS = 2048
 _LEARNING_RATE, _WARM_UP = 1.0, 100.0
@@ -27,49 +30,60 @@ _LEARNING_RATE, _WARM_UP = 1.0, 100.0
 class MaxEnt:
     """``priors`` are the logits without any context: a row for each class's members, and a last for the classes.
 
-    ``visits`` counts the updates of each row of ``weights``, and slows the later ones.
+    ``visits`` counts the updates of each row of ``weights``, and slows the later ones. ``parents`` has the symbol
+    that each class beyond the first ``SYMBOLS`` subdivides. Such a symbol doesn't occur itself.
     """
 
     priors: np.ndarray
     weights: np.ndarray
     visits: np.ndarray
+    parents: np.ndarray
 
     @classmethod
-    def untrained(cls, masses: np.ndarray, rows_per_template: int) -> Self:
+    def untrained(cls, masses: np.ndarray, rows_per_template: int, parents: Sequence[int] = ()) -> Self:
         """The model that predicts symbols in proportion to their masses."""
-        members = masses.reshape(WIDTH, WIDTH)
-        shares = np.maximum(np.vstack([members, members.sum(axis=1)]), 1e-20)
+        members = masses.reshape(-1, WIDTH).copy()
+        for branch in reversed(range(len(parents))):
+            members.flat[parents[branch]] += members[WIDTH + branch].sum()
+        shares = np.maximum(np.vstack([members, members[:WIDTH].sum(axis=1)]), 1e-20)
         priors = np.log(shares / shares.sum(axis=1, keepdims=True)).astype(np.float32)
-        rows = rows_per_template * len(TEMPLATES)
-        return cls(priors, np.zeros((rows, WIDTH), np.float32), np.zeros(rows))
+        rows = rows_per_template * _FEATURES
+        return cls(priors, np.zeros((rows, WIDTH), np.float32), np.zeros(rows), np.array(parents, np.int32))
 
     def copy(self) -> Self:
         # A plain copy of an unpickled array keeps its own dtype object, with which ``add.at`` is 30 times slower.
-        return type(self)(self.priors, self.weights.astype(np.float32), self.visits.astype(np.float64))
+        return type(self)(self.priors, self.weights.astype(np.float32), self.visits.astype(np.float64), self.parents)
 
-    def log10_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Of each symbol, given those before it in its sequence. ``offsets`` divides the sequences."""
+    def log10_probabilities(
+        self, symbols: np.ndarray, offsets: np.ndarray, tokens: np.ndarray | None = None
+    ) -> np.ndarray:
+        """Of each symbol, given what is before it in its sequence. ``offsets`` divides the sequences.
+
+        ``tokens`` are 64-bit ids that tell apart, as context, what shares a symbol.
+        """
         result = np.zeros(len(symbols))
-        for priors, rows, choices in self._choices(symbols, offsets):
-            for start in range(0, len(symbols), _BATCH_TOKENS):
+        for places, priors, rows, choices in self._choices(symbols, offsets, tokens):
+            for start in range(0, len(places), _BATCH_TOKENS):
                 batch = slice(start, start + _BATCH_TOKENS)
                 odds = self._odds(priors[batch], rows[:, batch])
                 chosen = odds[np.arange(len(odds)), choices[batch]]
-                result[batch] += np.log10(chosen / np.einsum("ij->i", odds).astype(float))
+                result[places[batch]] += np.log10(chosen / np.einsum("ij->i", odds).astype(float))
         return result
 
-    def learn(self, symbols: np.ndarray, offsets: np.ndarray, random: np.random.Generator) -> None:
+    def learn(
+        self, symbols: np.ndarray, offsets: np.ndarray, random: np.random.Generator, tokens: np.ndarray | None = None
+    ) -> None:
         """One pass of stochastic gradient ascent on the likelihood of the sequences, in place.
 
         The gradient is the choice seen minus the model's probabilities. One draw from those stands in for
         them, which is right on average and changes two weights of a row instead of all.
         """
-        batches = -(-len(symbols) // _BATCH_TOKENS)
         cells, adding_up = self.weights.reshape(-1), np.triu(np.ones((WIDTH, WIDTH), np.float32))
-        for priors, rows, choices in self._choices(symbols, offsets):
+        for places, priors, rows, choices in self._choices(symbols, offsets, tokens):
+            batches = -(-len(places) // _BATCH_TOKENS)
             # A batch takes every so many symbols, and thus few of any one text.
             for batch in (slice(first, None, batches) for first in range(batches)):
-                active = np.ascontiguousarray(rows[:, batch])
+                active = np.ascontiguousarray(rows[:, batch], np.intp)
                 sums = self._odds(priors[batch], active) @ adding_up
                 drawn = (sums >= random.random((len(sums), 1), np.float32) * sums[:, -1:]).argmax(axis=1)
                 np.add.at(self.visits, active.ravel(), 1.0)
@@ -83,16 +97,31 @@ class MaxEnt:
             logits += self.weights.take(row, axis=0)
         return np.exp(logits.clip(-80, 80, out=logits), out=logits)
 
-    def _choices(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For the choice of the class, then of the member: the rows of priors and weights, and what was chosen."""
-        # A symbol of its own stands for whatever precedes a sequence.
-        padded = np.insert(symbols.astype(np.uint64), np.repeat(offsets[:-1], _REACH), SYMBOLS)
-        places = np.flatnonzero(padded != SYMBOLS)
-        earlier = {back: padded[places - back] for back in range(1, _REACH + 1)}
-        contexts = np.array([scramble(sum(earlier[back] + 1 << 12 * back for back in each)) for each in TEMPLATES])
-
-        size = len(self.weights) // len(TEMPLATES)
-        first_rows, hashes = np.arange(len(TEMPLATES))[:, None] * size, (contexts >> 32).astype(np.uint32)
-        classes, members = np.divmod(symbols, WIDTH)
-        yield np.full(len(symbols), WIDTH), first_rows + (hashes + WIDTH) % size, classes
-        yield classes, first_rows + (hashes + classes) % size, members
+    def _choices(
+        self, symbols: np.ndarray, offsets: np.ndarray, tokens: np.ndarray | None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each level of choices: the places that make one, the rows of priors and weights, and what was chosen."""
+        size, root = len(self.weights) // _FEATURES, len(self.priors) - 1
+
+        def rows(hashes: np.ndarray, classes: np.ndarray) -> np.ndarray:
+            first_rows = np.arange(len(hashes), dtype=np.uint32)[:, None] * size
+            return first_rows + (hashes + classes.astype(np.uint32)) % size
+
+        symbols, by_token = symbols.astype(np.int32), _contexts(symbols if tokens is None else tokens, offsets)
+        while len(places := np.flatnonzero(symbols >= SYMBOLS)):
+            classes, members = np.divmod(symbols[places], WIDTH)
+            yield places, classes, rows(by_token.take(places, axis=1), classes), members
+            symbols[places] = self.parents[classes - WIDTH]
+
+        places, hashes = np.arange(len(symbols)), np.vstack([by_token, _contexts(symbols, offsets)])
+        (classes, members), roots = np.divmod(symbols, WIDTH), np.full(len(symbols), root)
+        yield places, roots, rows(hashes, roots), classes
+        yield places, classes, rows(hashes, classes), members
+
+
+def _contexts(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each template and place, a hash of the earlier values. 0 stands for whatever precedes a sequence."""
+    padded = np.insert(scramble(values.astype(np.uint64) + 1), np.repeat(offsets[:-1], _REACH), 0)
+    places = np.arange(len(values)) + np.repeat(np.arange(1, len(offsets)) * _REACH, np.diff(offsets))
+    earlier = {back: padded[places - back] * (2 * back + 1) for back in range(1, _REACH + 1)}
+    return np.array([sum(earlier[back] for back in each) >> 32 for each in TEMPLATES], np.uint32)

@@ -50,6 +50,15 @@ def test_counts_are_exact_however_few_fit_the_lexicon(spark, lexicon_size):
     assert all(-np.inf < row.score < 0 for row in scores)
 
 
+def test_uncommon_words_of_one_ending_are_told_apart(spark):
+    common = " ".join(f"common{i}" for i in range(600))
+    texts = [common] * 150 + [f"{i}asking {i}replying" for i in range(40)] * 100
+    model = train_language_model(documents(spark, enumerate(texts)))
+    tried = ["7asking 7replying", "7asking 8replying", "8asking 8replying", "8asking 7replying"]
+    scores = [row.score for row in score_texts(documents(spark, enumerate(tried)), model).orderBy("doc_id").collect()]
+    assert scores[0] > scores[1] + 0.5 and scores[2] > scores[3] + 0.5
+
+
 def test_empty_tables(spark):
     model = train_language_model(documents(spark, []), rounds=1, rows_per_template=1024)
     assert score_texts(documents(spark, [(1, "two words")]), model).first()[1:] == (
