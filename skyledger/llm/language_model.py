@@ -26,13 +26,13 @@ from skyledger.llm.words import Words, scramble
 from skyledger.operators.joins import join_back
 from skyledger.operators.skew import hot_keys
 from skyledger.scratch import materialize
-from skyledger.session import shuffle_partitions
 
 SMOOTHING = 0.5
 
 # A token's id is a 64-bit hash. Its lowest bits tell the token's ending, and 0 is the end of a text.
 _ENDINGS = 512
-_LEAST_TOKENS_PER_WORKER = 3_000_000
+_LEAST_WORKERS = 4
+_TOKENS_PER_WORKER = 3_000_000
 _ROWS_PER_BLOCK = 4096
 _UPDATES = "first_row long, visits binary, weights binary"
 _SCORES = "struct<n_tokens: long, n_known: long, log_counts: double, log_rest: double, others: array<long>>"
@@ -80,6 +80,7 @@ def train_language_model(
 
     The documents are dealt out to ``rounds`` rounds by a hash of id and text. In a round, workers descend
     the gradient on their own documents from common weights, which are then set to the workers' mean.
+    There is a worker for every three million tokens of a round, and at least four, whatever the session's settings.
     Repeated rows count as often as they occur. Without documents, all tokens are unknown and equally likely.
     """
     spark = docs.sparkSession
@@ -90,7 +91,7 @@ def train_language_model(
 
     shared = spark.sparkContext.broadcast(lexicon)
     dealt = docs.select(F.xxhash64("doc_id", "text").alias("lot"), "text")
-    workers = min(shuffle_partitions(spark), max(1, ceil(n_tokens / rounds / _LEAST_TOKENS_PER_WORKER)))
+    workers = max(_LEAST_WORKERS, ceil(n_tokens / rounds / _TOKENS_PER_WORKER))
     predictor = MaxEnt.untrained(lexicon.masses, rows_per_template, lexicon.parents)
     for turn in range(rounds):
         predictor = _train_round(dealt.where(F.pmod("lot", rounds) == turn), shared, predictor, workers)

@@ -10,6 +10,7 @@ from skyledger.llm.maxent import SYMBOLS, MaxEnt
 from skyledger.llm.queries import language_model_scores
 from tests.exports import read_export
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
+from tests.sessions import new_session
 
 
 def tokens_of(text: str | None) -> list[str | None]:
@@ -59,6 +60,20 @@ def test_uncommon_words_of_one_ending_are_told_apart(spark):
     assert scores[0] > scores[1] + 0.5 and scores[2] > scores[3] + 0.5
 
 
+def test_several_workers_learn_whatever_the_partitions(spark, monkeypatch):
+    frame, workers, results = type(spark.range(0)), [], []
+    deal = frame.repartitionById
+    monkeypatch.setattr(frame, "repartitionById", lambda rows, n, by: workers.append(n) or deal(rows, n, by))
+    rows = [(i, f"{prose(i % 5, 20)} {prose(100 + i, 5)}") for i in range(220)]
+    for partitions in "1", "7":
+        session = new_session(spark, {"spark.sql.shuffle.partitions": partitions})
+        model = train_language_model(documents(session, rows[:200]), rounds=1, rows_per_template=1024)
+        results.append(score_texts(documents(session, rows[200:]), model).orderBy("doc_id").collect())
+    assert workers == [4, 4]
+    assert results[0] == results[1]
+    assert all(row.score - row.base_score > 0.5 * row.n_tokens for row in results[0])
+
+
 def test_empty_tables(spark):
     model = train_language_model(documents(spark, []), rounds=1, rows_per_template=1024)
     assert score_texts(documents(spark, [(1, "two words")]), model).first()[1:] == (
