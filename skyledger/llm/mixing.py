@@ -19,7 +19,7 @@ from skyledger.scratch import materialize
 from skyledger.session import shuffle_partitions
 
 # Sums of decimals don't depend on how they are split over tasks.
-_COPIES = "decimal(20, 12)"
+_COPIES = "decimal(24, 12)"
 
 
 @dataclass(frozen=True)
@@ -41,18 +41,33 @@ def plan_mix(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """For each row: ``doc_id``, ``source``, ``size``, ``source_size``, the source's ``target``, and ``copies``.
 
     Null is a source like any other. A document without words isn't taken. Rows equal in id, source and
-    text are drawn together and get the same number of copies. The result depends on the rows and the
+    text lie side by side and divide their copies as evenly as can be. The result depends on the rows and the
     seed alone, not on their order or partitions.
     """
     return _draw(docs, mix).withColumn("row", _repeat("rows")).select(
-        "key.doc_id", "key.source", "size", "source_size", "target", "copies"
+        "key.doc_id", "key.source", "size", "source_size", "target", _copies_of_row().alias("copies")
     )
 
 
 def mix_sources(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """The documents, each as often as ``plan_mix`` says and with its columns unchanged."""
-    taken = _draw(docs, mix).where(F.col("copies") > 0).select("key", "copies")
-    return unpacked(with_findings(docs, _key(), taken).withColumn("copy", _repeat("copies")))
+    taken = materialize(_draw(docs, mix).where(F.col("copies") > 0).select("key", "rows", "copies"))
+    found, uneven = with_findings(docs, _key(), taken), F.col("copies") % F.col("rows") > 0
+    rows = found.where(~uneven).select("doc", "rows", "copies", F.lit(1).alias("row"))
+    if not taken.where(uneven).isEmpty():
+        # The other columns decide which rows get a copy more. ``tie`` lets many identical rows be split over tasks.
+        order = {"lot": F.xxhash64(F.to_json("doc"), F.lit(mix.seed)), "tie": F.monotonically_increasing_id()}
+        repeats = materialize(found.where(uneven).withColumns(order))
+        numbered = OrderedGroups.of(repeats, ["key"], list(order)).scan(row=running_sum(F.lit(1))).result()
+        rows = rows.union(numbered.select(rows.columns))
+    copied = rows.withColumn("copies", _copies_of_row()).where(F.col("copies") > 0)
+    return unpacked(copied.withColumn("copy", _repeat("copies")))
+
+
+def _copies_of_row() -> Column:
+    """What the ``row``-th of so many equal ``rows`` gets of their ``copies``."""
+    one_more = F.col("row") <= F.col("copies") % F.col("rows")
+    return (F.expr("copies DIV rows") + one_more.cast("int")).cast("int")
 
 
 def _key() -> Column:
@@ -64,6 +79,7 @@ def _repeat(times: str) -> Column:
 
 
 def _draw(docs: DataFrame, mix: Mix) -> DataFrame:
+    """For each ``key``, how many ``rows`` have it and how many ``copies`` they get in all."""
     size = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long")
     # As a struct, the null source joins like the others and sorts after them.
     origin = F.struct(F.col("key.source").isNull().alias("unnamed"), F.col("key.source").alias("name"))
@@ -74,7 +90,7 @@ def _draw(docs: DataFrame, mix: Mix) -> DataFrame:
     )
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0)
     line = look_up(units, _targets(units, mix), "origin").withColumns(
-        {"expected": rate.cast(_COPIES), "lot": F.xxhash64("key", F.lit(mix.seed))}
+        {"expected": (rate * F.col("rows")).cast(_COPIES), "lot": F.xxhash64("key", F.lit(mix.seed))}
     )
     offset = (F.pmod(F.xxhash64("origin", F.lit(mix.seed)), 10**9) / 10**9).cast(_COPIES)
     end = F.col("so_far") + offset
@@ -82,7 +98,7 @@ def _draw(docs: DataFrame, mix: Mix) -> DataFrame:
         OrderedGroups.slicing(line, ["origin"], ["size", "lot", "key"], F.col("large"))
         .scan(so_far=running_sum(F.col("expected")))
         .result()
-        .withColumn("copies", (F.floor(end) - F.floor(end - F.col("expected"))).cast("int"))
+        .withColumn("copies", (F.floor(end) - F.floor(end - F.col("expected"))).cast("long"))
     )
 
 

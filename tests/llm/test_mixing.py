@@ -59,6 +59,16 @@ def test_the_mix_follows_the_plan_whatever_the_partitions(spark):
     assert Counter(row.doc_id for row in mixed.collect()) == +planned
 
 
+@pytest.mark.parametrize("share", [0.5, 1.25])
+def test_equal_rows_are_drawn_one_by_one(either_plan, share):
+    rows = [(1, "a b c", "web", {"shard": i % 3}) for i in range(200)] + [(2, "d e f", "web", {})]
+    docs = either_plan.createDataFrame(rows, "doc_id long, text string, source string, tags map<string, int>")
+    copies = [row.copies for row in plan_mix(docs, Mix(share=share)).collect()]
+    assert len(copies) == len(rows) and set(copies) == {floor(share), ceil(share)}
+    assert abs(sum(copies) - share * len(rows)) <= 1
+    assert mix_sources(docs, Mix(share=share)).count() == sum(copies)
+
+
 def test_named_weights_and_a_budget_beyond_all_limits(spark):
     docs = documents(spark, [(1, "a b", "wanted"), (2, "c", None), (3, "d e f", "other")])
     plan = plan_mix(docs, Mix({"wanted": 1, None: 9}, share=10, most_copies=2))
