@@ -1,9 +1,7 @@
 """Working on Arrow batches inside tasks, a few megabytes at a time."""
 
-import os
 from collections.abc import Callable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,14 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 << 20
-
+from skyledger.session import expose_package
 
-def expose_package(spark: SparkSession) -> None:
-    """Let Python workers import this package from where this process found it, as when run from a checkout."""
-    environment = spark.sparkContext.environment
-    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
+SLICE_BYTES = 4 << 20
 
 
 def map_texts(spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str) -> Column:

@@ -19,9 +19,10 @@ from skyledger.functions.status import is_cancelled, not_cancelled
 from skyledger.operators.joins import join_back, look_up
 from skyledger.operators.ordered import group_sum, running_sum
 from skyledger.operators.skew import hot_keys
-from skyledger.plans.facts import AIRPORT_PAIR, CABINS, MIN_CONNECTION, distinct_segments, distinct_tickets
+from skyledger.plans.facts import AIRPORT_PAIR, CABINS, MIN_CONNECTION, distinct_tickets, segments_on
 from skyledger.plans.journeys.itineraries import ticket_legs
-from skyledger.plans.operations.seating import FREE, NEEDS, assign_seats
+from skyledger.plans.operations.queues import FREE, NEEDS
+from skyledger.plans.operations.seating import assign_seats
 from skyledger.scratch import materialize
 from skyledger.sources.tables import Source, read_tables
 
@@ -68,9 +69,10 @@ def _remaining_segments(flights: DataFrame, ticket_flights: DataFrame, tickets:
     """Each ticket's segments from its first cancelled one on, with their ``party``."""
     on_cancelled = look_up(ticket_flights, flights.where(is_cancelled()).select("flight_id"), "flight_id")
     affected = materialize(on_cancelled.select("ticket_no").distinct())
+    booked = materialize(look_up(ticket_flights.drop("amount"), affected, "ticket_no"))
     cancelled = F.coalesce(is_cancelled(), F.lit(False))
     segments = (
-        ticket_legs(look_up(ticket_flights, affected, "ticket_no"), flights, "fare_conditions", "status")
+        ticket_legs(booked, flights, "fare_conditions", "status")
         .scan(cancellations=running_sum(cancelled.cast("int")))
         .where(F.col("cancellations") > 0)
         .scan(way=group_sum(F.xxhash64("flight_id").cast("decimal(20, 0)")))
@@ -96,7 +98,8 @@ def _parties(segments: DataFrame) -> DataFrame:
 def _free_seats(flights: DataFrame, ticket_flights: DataFrame, seats: DataFrame) -> DataFrame:
     """The flights that operate, with their free seats per cabin."""
     usable = flights.where(not_cancelled() & (F.col("scheduled_arrival") > F.col("scheduled_departure")))
-    sold = distinct_segments(ticket_flights, "fare_conditions").groupBy("flight_id").agg(*_cabin_counts(NEEDS))
+    segments = segments_on(usable.select("flight_id"), ticket_flights, "fare_conditions")
+    sold = materialize(segments.groupBy("flight_id").agg(*_cabin_counts(NEEDS)))
     balances = [F.col(free) - or_zero(taken) for free, taken in zip(FREE, NEEDS)]
     # Those beyond an oversold cabin will need seats in the others.
     overflow = sum(F.greatest(-balance, F.lit(0)) for balance in balances)

@@ -14,20 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import micros
-from skyledger.functions.numbers import div, or_zero
+from skyledger.functions.numbers import or_zero
 from skyledger.operators.joins import join_back
-from skyledger.operators.ordered import OrderedGroups, first_after, running_min, running_sum
+from skyledger.operators.ordered import OrderedGroups, running_sum
 from skyledger.operators.skew import hot_keys
-from skyledger.plans.facts import AIRPORT_PAIR, CABINS
+from skyledger.plans.facts import AIRPORT_PAIR
+from skyledger.plans.operations.queues import EARLIEST, FREE, NEEDS, OFFER, QUEUE, make_offers
 from skyledger.scratch import materialize
 
-# The columns that hold the seats needed and free per cabin.
-NEEDS = [f"needs_{cabin}" for cabin in CABINS]
-FREE = [f"free_{cabin}" for cabin in CABINS]
-
-_QUEUE = [*AIRPORT_PAIR, *NEEDS]
-_OFFER = ["new_flight_id", "leaves", "lands", *FREE]
-_MOVES = f"array<struct<{', '.join(f'{name}: bigint' for name in ['flight_id', *NEEDS, *_OFFER])}>>"
+_MOVES = f"array<struct<{', '.join(f'{name}: bigint' for name in ['flight_id', *NEEDS, *OFFER])}>>"
 
 
 def assign_seats(parties: DataFrame, offers: DataFrame, min_connection: timedelta) -> DataFrame:
@@ -38,47 +33,46 @@ def assign_seats(parties: DataFrame, offers: DataFrame, min_connection: timedelt
     ``offers`` has ``new_flight_id``, the airport pair, ``leaves``, ``lands`` and the ``FREE`` seats.
     A move has the columns of a leg and of the offer that replaces it.
     """
-    waiting, offers = materialize(parties).withColumn("queues", F.lit(False)), materialize(offers)
-    legs = waiting.select(F.inline("legs"))
-    # Every queue lies within one route, and from pass to pass the routes only empty.
-    crowded = hot_keys(legs.select(*AIRPORT_PAIR).union(offers.select(*AIRPORT_PAIR)), AIRPORT_PAIR)
-    options = join_back(offers, legs.select(_QUEUE).distinct(), *AIRPORT_PAIR, hot=crowded)
-    decided = []
+    open_leg = _first_open_leg(min_connection)
+    waiting = materialize(parties).withColumn("queues", F.lit(False))
+    decided, crowded = [], True
     while True:
-        options = materialize(_with_room(options, crowded))
-        answers = materialize(_admit(_plans(waiting, options, min_connection, crowded), crowded))
+        legs = waiting.select(F.inline("legs"))
+        # Every queue and flight lies within one route, and from pass to pass the routes only empty.
+        crowded = crowded and hot_keys(legs, AIRPORT_PAIR) is not None
+        offers = materialize(_of_use(offers, legs))
+        answers = materialize(_admit(_plans(waiting, offers, open_leg, crowded), crowded))
         is_decided = F.col("seated") | ~(F.col("complete") | F.col("waited"))
         decided.append(answers.where(is_decided).select("party", "seated", "moves"))
         # Who was turned away now queues. Who found nothing by queueing tries for the best flights again.
         waiting = answers.where(~is_decided).withColumn("queues", F.col("complete")).select(waiting.columns)
         if waiting.isEmpty():
             return reduce(DataFrame.union, decided)
-        options = _less_taken(options, answers.where("seated"), waiting, crowded)
-
+        offers = _less_taken(offers, answers.where("seated"))
 
-def _with_room(options: DataFrame, crowded: Column | None) -> DataFrame:
-    """The flights with ``room`` for parties of each queue, and whether a later one of them has ``overtaken`` them.
 
-    Of those not overtaken, the first to leave is also the first to land, and so the best for any later leg.
-    """
-    room = F.least(*[F.when(F.col(need) > 0, div(F.col(free), F.col(need))) for need, free in zip(NEEDS, FREE)])
-    roomy = options.select(*_QUEUE, *_OFFER, room.alias("room"), (-F.col("leaves")).alias("last_first"))
-    return (
-        _in_order(roomy.where(F.col("room") > 0), _QUEUE, ["last_first", "lands"], crowded)
-        .scan(soonest_landing=running_min(F.col("lands")))
-        .result()
-        .select(*_QUEUE, *_OFFER, "room", (F.col("soonest_landing") < F.col("lands")).alias("overtaken"))
-    )
+def _of_use(offers: DataFrame, legs: DataFrame) -> DataFrame:
+    """The flights that have a free seat and leave after the first leg on their route."""
+    routes = legs.groupBy(*AIRPORT_PAIR).agg(F.min(F.coalesce("leaves", F.lit(EARLIEST))).alias("first_leg"))
+    with_seats = join_back(offers.where(F.greatest(*FREE) > 0), routes, *AIRPORT_PAIR)
+    return with_seats.where(F.col("leaves") > F.col("first_leg")).drop("first_leg")
 
 
-def _plans(waiting: DataFrame, options: DataFrame, min_connection: timedelta, crowded: Column | None) -> DataFrame:
+def _plans(waiting: DataFrame, offers: DataFrame, open_leg: Column, crowded: bool) -> DataFrame:
     """Move each party's first open ``leg`` until its plan is ``complete`` or it is stuck."""
-    openings = options.where(~F.col("overtaken")).select(*_QUEUE, "leaves", "room", F.struct(_OFFER).alias("opening"))
+    move = F.struct("leg.flight_id", *NEEDS, *[f"offer.{name}" for name in OFFER])
+    outcome = {
+        "moves": F.when(F.isnull("offer"), F.col("moves")).otherwise(F.concat("moves", F.array(move))),
+        "waited": F.col("waited") | F.col("waits"),
+        "stuck": F.isnull("offer"),
+    }
     planning = waiting.withColumns({"moves": F.array().cast(_MOVES), "waited": F.lit(False)})
-    planning = planning.withColumn("leg", _first_open_leg(min_connection))
+    planning = planning.withColumn("leg", open_leg)
     goes_on, plans = F.col("leg").isNotNull() & ~F.col("stuck"), []
     while True:
-        moved = materialize(_move_leg(planning, openings, crowded).withColumn("leg", _first_open_leg(min_connection)))
+        requests = planning.select("*", *[f"leg.{name}" for name in (*QUEUE, "leaves")])
+        offered = make_offers(requests, offers, hot_keys(requests, QUEUE) if crowded else None)
+        moved = materialize(offered.withColumns(outcome).select(*planning.columns, "stuck").withColumn("leg", open_leg))
         plans.append(moved.where(~goes_on).withColumn("complete", ~F.col("stuck")).drop("leg", "stuck"))
         planning = moved.where(goes_on).drop("stuck")
         if planning.isEmpty():
@@ -97,47 +91,7 @@ def _first_open_leg(min_connection: timedelta) -> Column:
     return F.get(F.array_compact(F.transform("legs", if_open)), 0)
 
 
-def _move_leg(planning: DataFrame, openings: DataFrame, crowded: Column | None) -> DataFrame:
-    """Add a move for each party's ``leg``: to the soonest flight or, if it ``queues``, to that of its turn.
-
-    Parties with the same route and needs form a queue, and a flight has room for a whole number of them.
-    Serving that queue in order spreads a crowd over as many flights as it takes, in a single pass.
-    """
-    arrivals = planning.select("*", *[f"leg.{name}" for name in (*_QUEUE, "leaves")], F.lit(0).alias("room"))
-    # Parties have no opening and so sort first at equal times.
-    in_time_order = ["leaves", "opening", "urgency", "party"]
-    is_party = F.col("opening").isNull()
-    # Room that goes by while nobody waits is lost; the rest is the number of parties served so far.
-    served = F.col("offered") + F.least(F.col("shortfall"), F.lit(0))
-    numbered = (
-        _in_order(arrivals.unionByName(openings, allowMissingColumns=True), _QUEUE, in_time_order, crowded)
-        .scan(
-            soonest=first_after(F.col("opening")),
-            offered=running_sum(F.col("room")),
-            queued=running_sum(or_zero(F.col("queues").cast("int"))),
-        )
-        .scan(shortfall=running_min(F.col("queued") - F.col("offered")))
-        .result()
-        .withColumn("number", F.when(is_party, F.col("queued")).otherwise(served))
-    )
-    offer = F.when(F.col("queues"), F.col("in_turn")).otherwise(F.col("soonest"))
-    move = F.struct("leg.flight_id", *NEEDS, *[offer[name].alias(name) for name in _OFFER])
-    outcome = {
-        "moves": F.when(offer.isNull(), F.col("moves")).otherwise(F.concat("moves", F.array(move))),
-        "waited": F.col("waited") | ~offer.eqNullSafe(F.col("soonest")),
-        "stuck": offer.isNull(),
-    }
-    return (
-        _in_order(numbered, _QUEUE, ["number", *in_time_order], crowded)
-        .scan(in_turn=first_after(F.col("opening")))
-        .where(is_party)
-        .result()
-        .withColumns(outcome)
-        .select(*planning.columns, "stuck")
-    )
-
-
-def _admit(plans: DataFrame, crowded: Column | None) -> DataFrame:
+def _admit(plans: DataFrame, crowded: bool) -> DataFrame:
     """Add whether each party is ``seated``. All flights rank the parties alike, so the first of all always is."""
     claims = {f"claimed_{free}": running_sum(F.col(need)) for need, free in zip(NEEDS, FREE)}
     fits = [(F.col(need) == 0) | (F.col(claimed) <= F.col(free)) for need, claimed, free in zip(NEEDS, claims, FREE)]
@@ -152,17 +106,16 @@ def _admit(plans: DataFrame, crowded: Column | None) -> DataFrame:
     return plans.join(answers, "party", "left").withColumn("seated", F.coalesce("seated", F.lit(False)))
 
 
-def _less_taken(options: DataFrame, seated: DataFrame, waiting: DataFrame, crowded: Column | None) -> DataFrame:
-    """The options of the queues in which somebody may still stand, without the seats just given out."""
+def _less_taken(offers: DataFrame, seated: DataFrame) -> DataFrame:
+    """The offers without the seats just given out."""
     taken = seated.select(F.inline("moves")).groupBy("new_flight_id").sum(*NEEDS)
-    queues = waiting.select(F.inline("legs")).select(_QUEUE).distinct()
     return (
-        join_back(options, queues, *_QUEUE, how="left_semi", hot=crowded)
-        .join(taken, "new_flight_id", "left")
+        offers.join(taken, "new_flight_id", "left")
         .withColumns({free: F.col(free) - or_zero(f"sum({need})") for need, free in zip(NEEDS, FREE)})
+        .select(offers.columns)
     )
 
 
-def _in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], crowded: Column | None) -> OrderedGroups:
+def _in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], crowded: bool) -> OrderedGroups:
     """Hot groups are looked for only if some route is ``crowded``."""
-    return OrderedGroups(rows, keys, order) if crowded is None else OrderedGroups.of(materialize(rows), keys, order)
+    return OrderedGroups.of(rows, keys, order) if crowded else OrderedGroups(rows, keys, order)

@@ -4,8 +4,10 @@ No result of the library depends on these settings: dates carry their own zone,
 on a session that the caller built.
 """
 
+import os
 import uuid
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,3 +58,10 @@ def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def expose_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from where this process found it, as when run from a checkout."""
+    environment = spark.sparkContext.environment
+    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))

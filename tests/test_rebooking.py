@@ -2,11 +2,16 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from skyledger.plans.facts import CABINS, MIN_CONNECTION
+from skyledger.plans.facts import AIRPORT_PAIR, CABINS, MIN_CONNECTION
+from skyledger.plans.operations import seating
+from skyledger.plans.operations.queues import OFFER, QUEUE, make_offers
 from skyledger.plans.operations.rebooking import MISSES_CONNECTION, NO_SEATS, REBOOKED, disruption_rebooking
+from skyledger.scratch import materialize
 from tests.exports import at, read_export, records
 from tests.sessions import PLANS, new_session
 
@@ -85,6 +90,32 @@ def test_a_crowd_fills_the_next_flights_in_turn(rebook, plan):
     assert Counter(outcomes.values()) == dict.fromkeys(range(1, 7), 3) | {7: 2}
 
 
+def test_flights_are_not_stored_once_for_every_size_of_party(rebook, monkeypatch):
+    stored = []
+    monkeypatch.setattr(seating, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    cancelled = [flight(100 + hour, hour, "Cancelled") for hour in range(3)]
+    later = [flight(hour, hour) for hour in range(1, 41)]
+    outcomes = rebook(cancelled + later, {100: "A1", 101: "B1 B2", 102: "C1 C2 C3"})
+    assert outcomes == {"A1": 1, "B1": 2, "B2": 2, "C1": 3, "C2": 3, "C3": 3}
+    assert max(rows.count() for rows in stored) == len(later)
+
+
+def test_hot_queues_get_the_same_offers_as_others(spark):
+    draw = Random(0).randrange
+    times = [draw(30) for _ in range(60)]
+    flights = spark.createDataFrame(
+        [("A", "BCD"[i % 3], i, time, time + 1 + draw(4), draw(6), draw(3), 0) for i, time in enumerate(times)],
+        [*AIRPORT_PAIR, *OFFER],
+    )
+    requests = spark.createDataFrame(
+        [("A", "BCE"[i % 3], 1 + draw(3), draw(2), 0, draw(32) or None, draw(3), i, draw(4) > 0) for i in range(200)],
+        [*QUEUE, "leaves", "urgency", "party", "queues"],
+    )
+    plain, hot = (make_offers(requests, flights, is_hot).orderBy("party").collect() for is_hot in (None, F.lit(True)))
+    assert plain == hot
+    assert len({(row.offer is None, row.waits) for row in plain}) == 4
+
+
 def test_the_only_flight_may_be_a_year_away(rebook):
     assert rebook([flight(1, 0, "Cancelled"), flight(2, 24 * 365)], {1: "A1"}) == {"A1": 2}
 
