@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.geography import great_circle_km
 from skyledger.operators.joins import look_up
+from skyledger.operators.sizing import in_bounded_tasks
 
 # The city that the network is built around.
 HUB = "Москва"
@@ -35,7 +36,9 @@ def segments_on(flights: DataFrame, ticket_flights: DataFrame, *columns: str, ho
     """Each segment on one of the flights once, with the further columns named and all of its flight's.
 
     One flight can hold a large share of all segments, such as the holding flight for open-dated tickets.
+    A plan that starts from the result has as many tasks as the number of segments calls for.
     """
+    ticket_flights = in_bounded_tasks(ticket_flights)
     segments = ticket_flights.select("ticket_no", "flight_id", *columns)
     return look_up(segments, flights, "flight_id", how, sized_by=ticket_flights, distinct=True)
 
