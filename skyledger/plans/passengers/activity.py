@@ -7,6 +7,7 @@ from skyledger.functions.durations import duration_minutes
 from skyledger.functions.numbers import MONEY_TOTAL, money_sum, or_zero
 from skyledger.functions.status import has_arrived, not_cancelled
 from skyledger.operators.ordered import OrderedGroups, first_after, group_sum, running_sum
+from skyledger.operators.sizing import in_bounded_tasks
 from skyledger.plans.facts import counted_tickets, segments_on, ticket_holders, with_passenger
 from skyledger.scratch import materialize
 from skyledger.sources.tables import Source, read_tables
@@ -33,7 +34,7 @@ def passenger_totals(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     return (
-        counted_tickets(with_passenger(tickets), "passenger_id", "book_ref")
+        counted_tickets(with_passenger(in_bounded_tasks(tickets, ticket_flights)), "passenger_id", "book_ref")
         .join(per_ticket, "ticket_no", "left")
         .groupBy("passenger_id")
         .agg(
