@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.concurrency import side_by_side
 from skyledger.functions.calendar import business_date
 from skyledger.operators.joins import look_up
+from skyledger.operators.sizing import in_bounded_tasks
 from skyledger.plans.facts import AIRPORT_PAIR, segments_on, ticket_holders, with_passenger
 from skyledger.scratch import materialize
 from skyledger.sources.tables import Source, read_tables
@@ -71,6 +72,7 @@ def sales_mart_load(spark: SparkSession, source: Source, target: Warehouse | Non
     ticket_flights, tickets, flights, airports, aircrafts = read_tables(
         spark, source, "ticket_flights", "tickets", "flights", "airports", "aircrafts"
     )
+    tickets = in_bounded_tasks(tickets)
     last_name = F.max_by("passenger_name", F.when(F.col("passenger_name").isNotNull(), F.col("ticket_no")))
     passengers = with_passenger(tickets).groupBy("passenger_id").agg(last_name.alias("passenger_name"))
     members = {PASSENGERS: passengers, AIRPORTS: airports, AIRCRAFT: aircrafts}
@@ -90,7 +92,7 @@ def sales_mart_load(spark: SparkSession, source: Source, target: Warehouse | Non
 
 def described_sales(target: Warehouse) -> DataFrame:
     """The stored facts, each with its passenger, its two cities and its aircraft model."""
-    facts = rows = target[SALES]
+    facts = rows = in_bounded_tasks(target[SALES])
     attributes = {
         "passenger_key": (PASSENGERS, ["passenger_id", "passenger_name"]),
         "departure_airport_key": (AIRPORTS, [F.col("city").alias("departure_city")]),
