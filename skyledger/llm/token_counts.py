@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import map_texts, pack_lists
-from skyledger.llm.tokenizer import PieceMap, load_tokenizer, read_definition, single_word, works_by_pieces
+from skyledger.llm.tokenizer import PieceMap, load_tokenizer, one_by_one, read_definition, single_word, works_by_pieces
 
 _REMEMBERED_PAIRS = 200_000
 
@@ -72,7 +72,7 @@ class PrefixCounter:
         added = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len)
         self._added = re.compile(f"({'|'.join(map(re.escape, reversed(added))) or '(?!)'})")
         self._fits = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
-        self._steps = PieceMap(self._steps_of_piece)
+        self._steps = PieceMap(one_by_one(self._steps_of_piece))
 
     def of_texts(self, texts: pa.Array) -> pa.Array:
         """For each text the list of its prefixes' counts."""

@@ -11,11 +11,13 @@ import re
 from codecs import charmap_decode
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 from string import ascii_letters, digits, whitespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
@@ -24,6 +26,11 @@ from skyledger.llm.batches import map_texts, pack_bytes, unpack_bytes
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _REMEMBERED_PIECES, _LONGEST_REMEMBERED = 340_000, 48
+# What a use of a piece still counts one batch later.
+_FADING = 0.99
+_WORDS_AT_ONCE = 32
+# No UTF-8 text has this byte.
+_SEPARATOR = b"\xff"
 
 
 def _among(characters: str) -> np.ndarray:
@@ -34,6 +41,7 @@ _IS_SPACE, _IS_ALPHANUMERIC, _IS_MARK = _among(whitespace), _among(ascii_letters
 # The last two bytes of each white space character beyond ASCII.
 _WIDE_SPACE_ENDS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
 _LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xC3[^\x97\xB7])++")
+_LATIN_WORD_FOR_ARROW = f"^{_LATIN_WORD.pattern.decode().replace('++', '+')}$"
 # Byte-level models write a visible byte as its Latin-1 character, and number the others from U+0100.
 _HIDDEN_BYTES = [byte for byte in range(256) if not chr(byte).isprintable() or byte == 0x20]
 _BYTE_SPELLING = "".join(chr(256 + _HIDDEN_BYTES.index(b) if b in _HIDDEN_BYTES else b) for b in range(256))
@@ -81,38 +89,56 @@ def single_word(piece: bytes) -> str | None:
     return charmap_decode(piece, "strict", _BYTE_SPELLING)[0] if _LATIN_WORD.fullmatch(piece) else None
 
 
-class PieceMap(dict[bytes, bytes]):
-    """Applies a function to the UTF-8 pieces of texts, and remembers its results for a bounded number of them."""
+def one_by_one(function: Callable[[bytes], bytes]) -> Callable[[pa.Array], pa.Array]:
+    """Make a function of one binary value take and give arrays of them."""
+    return lambda values: pa.array(list(map(function, values.to_numpy(zero_copy_only=False))), pa.binary())
 
-    def __init__(self, function: Callable[[bytes], bytes]) -> None:
-        self._function = function
 
-    def __missing__(self, piece: bytes) -> bytes:
-        result = self._function(piece)
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= _LONGEST_REMEMBERED:
-            self[piece] = result
-        return result
+class PieceMap:
+    """Applies a function to the UTF-8 pieces of texts, and remembers its results for a bounded number of them.
+
+    The function gets all new pieces of a batch at once. Those used least of late are forgotten first.
+    """
+
+    def __init__(self, function: Callable[[pa.Array], pa.Array]) -> None:
+        self._function = function
+        self._memory = pa.array([], pa.binary()), pa.array([], pa.binary()), np.zeros(0)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The results of all pieces end to end, and the offsets of each text's bytes among them."""
         pieces, first_piece = _cut(texts)
         coded = pieces.dictionary_encode()
-        results = list(map(self.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)))
-        data, offsets = unpack_bytes(pa.array(results, pa.large_binary()).take(coded.indices))
+        data, offsets = unpack_bytes(self._of_distinct(coded.dictionary).take(coded.indices))
         return data, offsets[first_piece]
 
+    def _of_distinct(self, pieces: pa.Array) -> pa.Array:
+        known, results, uses = self._memory
+        found = pc.index_in(known, pieces).fill_null(-1).to_numpy()
+        places, seen = np.full(len(pieces), -1), np.flatnonzero(found >= 0)
+        places[found[seen]] = seen
+        new = pieces.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new))
+
+        known, results = pa.concat_arrays([known, new]), pa.concat_arrays([results, self._function(new)])
+        uses = np.append(uses * _FADING + (found >= 0), pc.binary_length(new).to_numpy() <= _LONGEST_REMEMBERED)
+        kept = uses > 0
+        if len(uses) > _REMEMBERED_PIECES:
+            kept[np.argpartition(uses, -_REMEMBERED_PIECES)[:-_REMEMBERED_PIECES]] = False
+        self._memory = known.filter(kept), results.filter(kept), uses[kept]
+        return results.take(places).cast(pa.large_binary())
+
 
 def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts, and the offsets of each text's pieces."""
     data, offsets = unpack_bytes(texts)
     begins = np.zeros(len(data) + 1, bool)
-    places = np.flatnonzero((_IS_SPACE | _IS_MARK).take(data))
-    previous = data[places - 1]
-    ending = data.take(places - 2, mode="clip").astype(np.int32) << 8 | previous
-    after_solid = (previous > 0x20) & ~np.isin(ending, _WIDE_SPACE_ENDS)
-    begins[places] = np.where(_IS_SPACE[data[places]], after_solid, _IS_ALPHANUMERIC[previous])
+    # White space and marks all lie below the letters.
+    places = np.flatnonzero(data < 0x40)
+    own, previous = data.take(places), data.take(places - 1)
+    after_solid, wide = previous > 0x20, np.flatnonzero(previous >= 0x80)
+    ending = data.take(places[wide] - 2, mode="clip").astype(np.int32) << 8 | previous[wide]
+    after_solid[wide] = ~np.isin(ending, _WIDE_SPACE_ENDS)
+    begins[places] = _IS_SPACE.take(own) & after_solid | _IS_MARK.take(own) & _IS_ALPHANUMERIC.take(previous)
     begins[offsets] = True
     starts = np.flatnonzero(begins)
     return pack_bytes(data, starts), np.searchsorted(starts, offsets)
@@ -122,16 +148,29 @@ def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _encoder(definition: str, id_type: np.dtype) -> Callable[[pa.Array], pa.Array]:
     """Lives as long as the Python worker, so that later tasks profit from what earlier ones have seen."""
     tokenizer = load_tokenizer(definition)
-    merge = tokenizer.model.tokenize
+    merge, vocabulary, separator = tokenizer.model.tokenize, tokenizer.get_vocab(), _BYTE_SPELLING[ord(_SEPARATOR)]
+    separates = [token for token in vocabulary if separator in token] == [separator]
 
+    @one_by_one
     def encode(text: bytes) -> bytes:
         return np.array(tokenizer.encode(text.decode(), add_special_tokens=False).ids, id_type).tobytes()
 
-    def encode_piece(piece: bytes) -> bytes:
-        word = single_word(piece)
-        return np.array([token.id for token in merge(word)], id_type).tobytes() if word else encode(piece)
+    def encode_words(words: pa.Array) -> pa.Array:
+        """The model takes many words in one call if a byte that it never merges stands after each."""
+        data, offsets = unpack_bytes(pc.binary_join_element_wise(words, b"", _SEPARATOR))
+        spelled = charmap_decode(data, "strict", _BYTE_SPELLING)[0]
+        runs = pairwise([*offsets[:-1:_WORDS_AT_ONCE].tolist(), len(spelled)])
+        ids = np.array([token.id for start, stop in runs for token in merge(spelled[start:stop])], id_type)
+        is_end = ids == tokenizer.token_to_id(separator)
+        return pack_bytes(ids[~is_end], np.append(0, np.flatnonzero(is_end) - np.arange(len(words))))
+
+    def encode_pieces(pieces: pa.Array) -> pa.Array:
+        is_word = pc.match_substring_regex(pieces, _LATIN_WORD_FOR_ARROW).to_numpy(zero_copy_only=False)
+        words, others = encode_words(pieces.filter(is_word)), encode(pieces.filter(~is_word))
+        places = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1
+        return pa.concat_arrays([words, others]).take(places)
 
     if not works_by_pieces(definition):
-        return lambda texts: pa.array(map(encode, texts.cast(pa.large_binary()).to_pylist()), pa.binary())
-    by_pieces = PieceMap(encode_piece)
+        return lambda texts: encode(texts.cast(pa.large_binary()))
+    by_pieces = PieceMap(encode_pieces if separates else encode)
     return lambda texts: pack_bytes(*by_pieces(texts))

@@ -18,7 +18,7 @@ from skyledger.llm.huffman import BLOCK_TOKENS, CanonicalCode, code_lengths
 from skyledger.llm.queries import token_counts as token_counts_query
 from skyledger.llm.queries import token_file_digests
 from skyledger.llm.token_files import read_token_files, read_token_range, write_token_files
-from skyledger.llm.tokenizer import load_tokenizer, read_definition
+from skyledger.llm.tokenizer import PieceMap, load_tokenizer, read_definition
 from tests.compare import rows_of
 from tests.exports import read_export
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -49,6 +49,15 @@ def test_every_prefix_has_the_count_of_encoding_it_alone(encode, counter, texts)
     assert counter.of_texts(pa.array(texts)).to_pylist() == expected
 
 
+def test_a_full_memory_keeps_the_frequent_pieces(monkeypatch):
+    monkeypatch.setattr("skyledger.llm.tokenizer._REMEMBERED_PIECES", 4)
+    asked = []
+    unchanged = PieceMap(lambda pieces: asked.append(pieces.to_pylist()) or pieces)
+    texts = [f"the a{i} b{i} c{i}" for i in (0, 1, 2, 3, 0)]
+    assert [unchanged(pa.array([text]))[0].tobytes().decode() for text in texts] == texts
+    assert [(len(pieces), b"the" in pieces) for pieces in asked] == [(4, True)] + [(3, False)] * 4
+
+
 def test_budgets_are_answered_from_the_stored_counts(spark, encode):
     texts = [*ODD_TEXTS[:-1], "understanding it", "they're " + prose(1, 9)]
     counted = token_counts.with_prefix_counts(documents(spark, [(None, text) for text in texts * 2]))
