@@ -15,7 +15,10 @@ TASK_ROWS_SETTING = "spark.skyledger.taskRows"
 DEFAULT_TASK_ROWS = 400_000
 
 _SHUFFLED_ROW_BYTES = 20
-_MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_MERGE_LIMITS = (
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize",
+)
 
 
 def in_bounded_tasks(rows: DataFrame, *partners: DataFrame) -> DataFrame:
@@ -30,10 +33,8 @@ def in_bounded_tasks(rows: DataFrame, *partners: DataFrame) -> DataFrame:
     tasks = ceil(max(table.count() for table in (rows, *partners)) / task_rows)
     if tasks <= 1:
         return rows
-    merged_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(_MERGED_BYTES))
-    settings = {
-        "spark.sql.shuffle.partitions": max(tasks, shuffle_partitions(spark)),
-        _MERGED_BYTES: min(task_rows * _SHUFFLED_ROW_BYTES, merged_bytes),
-    }
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    settings = {name: min(task_rows * _SHUFFLED_ROW_BYTES, in_bytes(spark.conf.get(name))) for name in _MERGE_LIMITS}
+    settings["spark.sql.shuffle.partitions"] = max(tasks, shuffle_partitions(spark))
     # Handing over the frame itself would take it out of the cache.
     return with_settings(rows.select("*"), {name: str(value) for name, value in settings.items()})
