@@ -12,7 +12,7 @@ from skyledger.operators.joins import look_up
 from skyledger.operators.sizing import in_bounded_tasks
 from skyledger.plans.facts import AIRPORT_PAIR, segments_on, ticket_holders, with_passenger
 from skyledger.scratch import materialize
-from skyledger.sources.tables import Source, read_tables
+from skyledger.sources.tables import Source, read_in_bounded_tasks
 from skyledger.sources.warehouse import Warehouse
 
 SALES = "fact_sales"
@@ -69,7 +69,7 @@ def sales_mart_load(spark: SparkSession, source: Source, target: Warehouse | Non
     grow, so every key names a member whenever a load stops.
     """
     target = target or Warehouse.scratch(spark)
-    ticket_flights, tickets, flights, airports, aircrafts = read_tables(
+    ticket_flights, tickets, flights, airports, aircrafts = read_in_bounded_tasks(
         spark, source, "ticket_flights", "tickets", "flights", "airports", "aircrafts"
     )
     tickets = in_bounded_tasks(tickets)

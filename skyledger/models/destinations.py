@@ -10,7 +10,7 @@ from skyledger.functions.status import has_arrived
 from skyledger.operators.joins import join_back
 from skyledger.plans.facts import segments_on, ticket_holders
 from skyledger.scratch import materialize
-from skyledger.sources.tables import Source, read_tables
+from skyledger.sources.tables import Source, read_in_bounded_tasks
 
 FIRST_PREDICTED_DAY = date(2016, 10, 1)
 
@@ -27,7 +27,7 @@ def destination_recommendations(
     with the same home, the city of the first departure, and last all other cities by their visitors. Every
     list here is one of different cities, so none grows with the number of passengers or flights.
     """
-    tickets, ticket_flights, flights = read_tables(spark, source, "tickets", "ticket_flights", "flights_v")
+    tickets, ticket_flights, flights = read_in_bounded_tasks(spark, source, "tickets", "ticket_flights", "flights_v")
     is_past = F.col("scheduled_departure") < start_of_day(first_day)
     profiles = materialize(
         segments_on(flights.where(has_arrived() & is_past & F.col("arrival_city").isNotNull()), ticket_flights)

@@ -2,12 +2,12 @@
 
 Spark sizes tasks by compressed bytes, and never makes more of them after a shuffle than the session says. A narrow
 row of ten bytes in a file takes about a hundred in every hash table and sort that it passes through.
-Scans are left as they are, bounded by ``spark.sql.files.maxPartitionBytes``.
+A scan is split by the session that opened its table, and never within a Parquet row group.
 """
 
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.session import shuffle_partitions, with_settings
 
@@ -15,18 +15,20 @@ TASK_ROWS_SETTING = "spark.skyledger.taskRows"
 DEFAULT_TASK_ROWS = 400_000
 
 _SHUFFLED_ROW_BYTES = 20
+_SCAN_TASKS = "spark.sql.files.minPartitionNum"
 _MERGE_LIMITS = (
     "spark.sql.adaptive.advisoryPartitionSizeInBytes",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize",
 )
 
 
-def in_bounded_tasks(rows: DataFrame, *partners: DataFrame) -> DataFrame:
+def in_bounded_tasks(rows: DataFrame, *partners: DataFrame, later_scans: bool = False) -> DataFrame:
     """Count stored rows, and return them so that shuffles have a task for every so many of them.
 
     This holds for each plan that starts from the result, including the frames that are joined to it; name those
     as ``partners`` if they may have more rows. Adaptive execution still splits hot keys and merges small
     partitions. The caller's session isn't changed, and where it asks for smaller tasks, it gets them.
+    With ``later_scans``, files opened in the result's session, such as materialized rows, get as many tasks.
     """
     spark = rows.sparkSession
     task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
@@ -36,5 +38,12 @@ def in_bounded_tasks(rows: DataFrame, *partners: DataFrame) -> DataFrame:
     in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
     settings = {name: min(task_rows * _SHUFFLED_ROW_BYTES, in_bytes(spark.conf.get(name))) for name in _MERGE_LIMITS}
     settings["spark.sql.shuffle.partitions"] = max(tasks, shuffle_partitions(spark))
+    if later_scans:
+        settings[_SCAN_TASKS] = max(tasks, _scan_tasks(spark))
     # Handing over the frame itself would take it out of the cache.
     return with_settings(rows.select("*"), {name: str(value) for name, value in settings.items()})
+
+
+def _scan_tasks(spark: SparkSession) -> int:
+    asked = spark.conf.get(_SCAN_TASKS, None) or spark.conf.get("spark.sql.leafNodeDefaultParallelism", None)
+    return int(asked or spark.sparkContext.defaultParallelism)

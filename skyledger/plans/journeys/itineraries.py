@@ -14,7 +14,7 @@ from skyledger.functions.numbers import money_sum
 from skyledger.functions.status import CANCELLED
 from skyledger.operators.ordered import OrderedGroups, last_before, running_sum
 from skyledger.plans.facts import AIRPORT_PAIR, CITY_PAIR, segments_on
-from skyledger.sources.tables import Source, read_tables
+from skyledger.sources.tables import Source, read_in_bounded_tasks, read_tables
 
 LONGEST_STOPOVER = timedelta(hours=24)
 # With less than this between landing and take-off, a passenger doesn't make the connection.
@@ -29,7 +29,7 @@ def ticket_journeys(spark: SparkSession, source: Source) -> DataFrame:
 
 def unserved_pair_demand(spark: SparkSession, source: Source) -> DataFrame:
     """The journeys with changes between cities that have no direct route: the case for a new route."""
-    ticket_flights, flights, routes = read_tables(spark, source, "ticket_flights", "flights_v", "routes")
+    ticket_flights, flights, routes = read_in_bounded_tasks(spark, source, "ticket_flights", "flights_v", "routes")
     pair = ["origin_city", "destination_city"]
     return (
         _journeys(ticket_flights, flights, *CITY_PAIR)

@@ -10,7 +10,7 @@ from skyledger.operators.ordered import OrderedGroups, first_after, group_sum, r
 from skyledger.operators.sizing import in_bounded_tasks
 from skyledger.plans.facts import counted_tickets, segments_on, ticket_holders, with_passenger
 from skyledger.scratch import materialize
-from skyledger.sources.tables import Source, read_tables
+from skyledger.sources.tables import Source, read_in_bounded_tasks, read_tables
 
 # How an event changes the number of segments under way. At equal times ends sort first: touching is no overlap.
 _STARTS, _ENDS = 1, -1
@@ -18,7 +18,7 @@ _STARTS, _ENDS = 1, -1
 
 def passenger_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Every passenger's bookings, tickets, segments, spend on flights not cancelled, and minutes flown."""
-    tickets, ticket_flights, flights = read_tables(spark, source, "tickets", "ticket_flights", "flights_v")
+    tickets, ticket_flights, flights = read_in_bounded_tasks(spark, source, "tickets", "ticket_flights", "flights_v")
     operated = flights.where(not_cancelled()).select(
         "flight_id",
         F.lit(True).alias("operated"),
@@ -78,7 +78,7 @@ def overlapping_passenger_segments(spark: SparkSession, source: Source) -> DataF
     The overlapping pairs are counted, never formed. Along a passenger's time line, a segment that starts
     overlaps all those still under way.
     """
-    tickets, ticket_flights, flights = read_tables(spark, source, "tickets", "ticket_flights", "flights")
+    tickets, ticket_flights, flights = read_in_bounded_tasks(spark, source, "tickets", "ticket_flights", "flights")
     timed = flights.where(not_cancelled() & (F.col("scheduled_arrival") > F.col("scheduled_departure")))
     segments = materialize(
         segments_on(timed, ticket_flights)

@@ -7,7 +7,7 @@ from skyledger.functions.calendar import business_date, business_month
 from skyledger.functions.numbers import div, money_sum
 from skyledger.functions.status import has_departed
 from skyledger.plans.facts import segments_on, ticket_book_dates
-from skyledger.sources.tables import Source, read_tables
+from skyledger.sources.tables import Source, read_in_bounded_tasks, read_tables
 
 
 def booking_size_distribution(spark: SparkSession, source: Source) -> DataFrame:
@@ -40,7 +40,7 @@ def booking_curve(spark: SparkSession, source: Source) -> DataFrame:
 
     Only flights that have left count, because only their sales are complete.
     """
-    ticket_flights, tickets, bookings, flights = read_tables(
+    ticket_flights, tickets, bookings, flights = read_in_bounded_tasks(
         spark, source, "ticket_flights", "tickets", "bookings", "flights_v"
     )
     departed = flights.where(has_departed() & F.col("departure_city").isNotNull())

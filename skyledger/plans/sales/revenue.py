@@ -15,7 +15,7 @@ from skyledger.plans.facts import (
     segments_on,
     ticket_holders,
 )
-from skyledger.sources.tables import Source, read_tables
+from skyledger.sources.tables import Source, read_in_bounded_tasks, read_tables
 
 FARE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -99,7 +99,7 @@ def approx_fare_quantiles(spark: SparkSession, source: Source, accuracy: int = 2
     Each is a fare that occurs, off by at most 1 / ``accuracy`` of the group's rows. Tasks exchange
     summaries of bounded size instead of fares.
     """
-    ticket_flights, flights = read_tables(spark, source, "ticket_flights", "flights")
+    ticket_flights, flights = read_in_bounded_tasks(spark, source, "ticket_flights", "flights")
     return (
         segments_on(flights, ticket_flights.where(F.col("amount").isNotNull()), "fare_conditions", "amount")
         .groupBy(*AIRPORT_PAIR, "fare_conditions")

@@ -6,11 +6,12 @@ for a table name, such as a ``Warehouse``, a ``JdbcSource`` or a plain dict.
 
 import os
 from functools import partial
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.concurrency import side_by_side
+from skyledger.operators.sizing import in_bounded_tasks
 
 
 class Tables(Protocol):
@@ -36,6 +37,10 @@ class ParquetFolder:
             self._opened[name] = self._spark.read.parquet(f"{self._path}/{name}.parquet")
         return self._opened[name]
 
+    def in_session(self, spark: SparkSession) -> Self:
+        """The same folder as seen from another session."""
+        return type(self)(spark, self._path)
+
 
 def tables_of(spark: SparkSession, source: Source) -> Tables:
     """A source as something to look tables up in."""
@@ -50,3 +55,17 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
     """Several tables of a source, in the order named. Their files and schemas are looked up side by side."""
     return side_by_side(spark, [partial(read_table, spark, source, name) for name in names])
+
+
+def read_in_bounded_tasks(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
+    """Like ``read_tables``, with as many tasks for scans and shuffles as the largest table's rows call for.
+
+    A scan task that drops copies or feeds a shuffle holds all its rows at once. Large tables of a folder or a
+    warehouse are therefore opened again with smaller splits. Any other source keeps the partitions that it gives.
+    """
+    tables = tables_of(spark, source)
+    opened = read_tables(spark, tables, *names)
+    if not hasattr(tables, "in_session"):
+        return opened
+    sized = in_bounded_tasks(*opened, later_scans=True).sparkSession
+    return opened if sized is opened[0].sparkSession else read_tables(spark, tables.in_session(sized), *names)
