@@ -11,7 +11,7 @@ from skyledger.functions.calendar import DAY, elapsed, start_of_day
 from skyledger.functions.numbers import or_zero
 from skyledger.plans.facts import AIRPORT_PAIR, CABINS, segments_on, ticket_book_dates, with_distance
 from skyledger.scratch import materialize
-from skyledger.sources.tables import Source, read_tables
+from skyledger.sources.tables import Source, read_in_bounded_tasks
 
 FIRST_PREDICTED_DAY = date(2016, 10, 1)
 # Without a single fare to learn from there is no scale, and every segment gets this.
@@ -30,7 +30,7 @@ def fare_model(spark: SparkSession, source: Source, first_day: date = FIRST_PRED
     which also prices routes never sold before. Each route and cabin then adds its own deviation from that.
     On the logarithmic scale, a mistyped tenfold fare has little pull.
     """
-    ticket_flights, tickets, bookings, flights, airports = read_tables(
+    ticket_flights, tickets, bookings, flights, airports = read_in_bounded_tasks(
         spark, source, "ticket_flights", "tickets", "bookings", "flights", "airports"
     )
     lead = F.greatest(elapsed("book_date", "scheduled_departure", DAY), F.lit(0))
