@@ -76,7 +76,7 @@ def revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
     ``depth`` says how many of the three columns a row is grouped by, which tells a subtotal from a real
     null. Cancelled flights are left out.
     """
-    ticket_flights, flights, tickets = read_tables(spark, source, "ticket_flights", "flights_v", "tickets")
+    ticket_flights, flights, tickets = read_in_bounded_tasks(spark, source, "ticket_flights", "flights_v", "tickets")
     operated = flights.where(not_cancelled()).withColumn("flight_month", business_month("scheduled_departure"))
     levels = ["flight_month", "departure_city", "fare_conditions"]
     return (
