@@ -10,7 +10,7 @@ from skyledger.operators.ordered import OrderedGroups, first_after, group_sum, r
 from skyledger.operators.sizing import in_bounded_tasks
 from skyledger.plans.facts import counted_tickets, segments_on, ticket_holders, with_passenger
 from skyledger.scratch import materialize
-from skyledger.sources.tables import Source, read_in_bounded_tasks, read_tables
+from skyledger.sources.tables import Source, read_in_bounded_tasks
 
 # How an event changes the number of segments under way. At equal times ends sort first: touching is no overlap.
 _STARTS, _ENDS = 1, -1
@@ -49,7 +49,7 @@ def passenger_totals(spark: SparkSession, source: Source) -> DataFrame:
 
 def segment_share_of_spend(spark: SparkSession, source: Source) -> DataFrame:
     """Each paid segment of a flight not cancelled, beside its passenger's total and running spend."""
-    ticket_flights, tickets, flights = read_tables(spark, source, "ticket_flights", "tickets", "flights")
+    ticket_flights, tickets, flights = read_in_bounded_tasks(spark, source, "ticket_flights", "tickets", "flights")
     segments = materialize(
         segments_on(flights.where(not_cancelled()), ticket_flights.where(F.col("amount").isNotNull()), "amount")
         .join(ticket_holders(tickets), "ticket_no")
