@@ -7,7 +7,7 @@ from skyledger.functions.calendar import business_month
 from skyledger.functions.status import has_departed
 from skyledger.plans.facts import segments_on, ticket_holders, with_passenger
 from skyledger.session import shuffle_partitions
-from skyledger.sources.tables import Source, read_table, read_tables
+from skyledger.sources.tables import Source, read_in_bounded_tasks, read_table
 from skyledger.sources.warehouse import Warehouse
 
 SKETCH_TABLE = "city_passenger_sketches"
@@ -21,7 +21,7 @@ def approx_city_passengers(spark: SparkSession, source: Source, target: Warehous
     One HyperLogLog sketch per city and month is stored. Any longer period comes from merging those,
     without reading the tickets again.
     """
-    ticket_flights, tickets, flights = read_tables(spark, source, "ticket_flights", "tickets", "flights_v")
+    ticket_flights, tickets, flights = read_in_bounded_tasks(spark, source, "ticket_flights", "tickets", "flights_v")
     departed = flights.where(has_departed() & F.col("departure_city").isNotNull())
     # The ids are hashed first, because a sketch would skip empty text.
     sketch = F.hll_sketch_agg(F.xxhash64("passenger_id"), _SKETCH_PRECISION)
