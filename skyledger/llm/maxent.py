@@ -24,6 +24,7 @@ _FEATURES = 2 * len(TEMPLATES)
 _REACH = max(map(max, TEMPLATES))
 _BATCH_TOKENS = 2048
 _LEARNING_RATE, _WARM_UP = 1.0, 100.0
+_UP_AND_DOWN = np.array([[1], [-1]], np.float32)
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,10 @@ class MaxEnt:
 
     def copy(self) -> Self:
         # A plain copy of an unpickled array keeps its own dtype object, with which ``add.at`` is 30 times slower.
-        return type(self)(self.priors, self.weights.astype(np.float32), self.visits.astype(np.float64), self.parents)
+        return type(self)(self.priors, _aligned(self.weights), self.visits.astype(np.float64), self.parents)
+
+    def __setstate__(self, state: dict[str, np.ndarray]) -> None:
+        vars(self).update(state, weights=_aligned(state["weights"]))
 
     def log10_probabilities(
         self, symbols: np.ndarray, offsets: np.ndarray, tokens: np.ndarray | None = None
@@ -63,11 +67,13 @@ class MaxEnt:
         """
         result = np.zeros(len(symbols))
         for places, priors, rows, choices in self._choices(symbols, offsets, tokens):
+            chosen, totals = np.empty((2, len(places)))
             for start in range(0, len(places), _BATCH_TOKENS):
                 batch = slice(start, start + _BATCH_TOKENS)
                 odds = self._odds(priors[batch], rows[:, batch])
-                chosen = odds[np.arange(len(odds)), choices[batch]]
-                result[places[batch]] += np.log10(chosen / np.einsum("ij->i", odds).astype(float))
+                chosen[batch] = odds.take(np.arange(0, odds.size, WIDTH) + choices[batch])
+                totals[batch] = np.einsum("ij->i", odds)
+            result[places] += np.log10(chosen / totals)
         return result
 
     def learn(
@@ -78,23 +84,26 @@ class MaxEnt:
         The gradient is the choice seen minus the model's probabilities. One draw from those stands in for
         them, which is right on average and changes two weights of a row instead of all.
         """
-        cells, adding_up = self.weights.reshape(-1), np.triu(np.ones((WIDTH, WIDTH), np.float32))
-        for places, priors, rows, choices in self._choices(symbols, offsets, tokens):
-            batches = -(-len(places) // _BATCH_TOKENS)
-            # A batch takes every so many symbols, and thus few of any one text.
-            for batch in (slice(first, None, batches) for first in range(batches)):
-                active = np.ascontiguousarray(rows[:, batch], np.intp)
-                sums = self._odds(priors[batch], active) @ adding_up
-                drawn = (sums >= random.random((len(sums), 1), np.float32) * sums[:, -1:]).argmax(axis=1)
-                np.add.at(self.visits, active.ravel(), 1.0)
-                steps = _LEARNING_RATE / np.sqrt(self.visits.take(active.ravel()) + _WARM_UP, dtype=np.float32)
-                np.add.at(cells, (active * WIDTH + choices[batch]).ravel(), steps)
-                np.subtract.at(cells, (active * WIDTH + drawn).ravel(), steps)
+        cells, adding_up = self.weights.reshape(-1), np.tril(np.ones((WIDTH, WIDTH), np.float32))
+        for _, *level in self._choices(symbols, offsets, tokens):
+            for priors, rows, choices in _interleaved_batches(*level):
+                rows = rows.astype(np.intp)
+                sums = adding_up @ self._odds(priors, rows).T
+                below = sums < random.random(len(choices), np.float32) * sums[-1]
+                drawn = below.view(np.uint8).sum(axis=0, dtype=np.uint8)
+                seen_and_drawn = np.array([choices, drawn], np.intp)
+                # Features share no rows. Taken one at a time, their rows stay in the processor's cache.
+                for row in rows:
+                    np.add.at(self.visits, row, 1.0)
+                    steps = _LEARNING_RATE / np.sqrt((self.visits.take(row) + _WARM_UP).astype(np.float32))
+                    np.add.at(cells, (row * WIDTH + seen_and_drawn).ravel(), (steps * _UP_AND_DOWN).ravel())
 
     def _odds(self, priors: np.ndarray, rows: np.ndarray) -> np.ndarray:
         logits = self.priors.take(priors, axis=0)
+        weights = np.empty_like(logits)
         for row in rows:
-            logits += self.weights.take(row, axis=0)
+            # No row is out of range, but the default mode would go through a copy of ``out``.
+            logits += self.weights.take(row, axis=0, out=weights, mode="clip")
         return np.exp(logits.clip(-80, 80, out=logits), out=logits)
 
     def _choices(
@@ -104,8 +113,11 @@ class MaxEnt:
         size, root = len(self.weights) // _FEATURES, len(self.priors) - 1
 
         def rows(hashes: np.ndarray, classes: np.ndarray) -> np.ndarray:
-            first_rows = np.arange(len(hashes), dtype=np.uint32)[:, None] * size
-            return first_rows + (hashes + classes.astype(np.uint32)) % size
+            result = hashes + classes.astype(np.uint32)
+            for feature, row in enumerate(result):
+                # NumPy vectorises the division by a constant, but not the remainder.
+                row += (feature - row // size) * size
+            return result
 
         symbols, by_token = symbols.astype(np.int32), _contexts(symbols if tokens is None else tokens, offsets)
         while len(places := np.flatnonzero(symbols >= SYMBOLS)):
@@ -119,9 +131,30 @@ class MaxEnt:
         yield places, classes, rows(hashes, classes), members
 
 
+def _aligned(weights: np.ndarray) -> np.ndarray:
+    """A copy whose rows start at a multiple of their size, and so take up two cache lines instead of three."""
+    room = np.empty(weights.size + WIDTH, np.float32)
+    start = -room.ctypes.data // room.itemsize % WIDTH
+    copy = room[start : start + weights.size].reshape(weights.shape)
+    copy[:] = weights
+    return copy
+
+
+def _interleaved_batches(*arrays: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Split arrays alike along their last axis. A batch takes every so many places, and thus few of any one text."""
+    count = arrays[0].shape[-1]
+    batches = max(1, -(-count // _BATCH_TOKENS))
+    order = (np.arange(batches)[:, None] + np.arange(0, count, batches)).ravel()
+    order = order[order < count]
+    return zip(*(np.array_split(array.take(order, axis=-1), batches, axis=-1) for array in arrays))
+
+
 def _contexts(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For each template and place, a hash of the earlier values. 0 stands for whatever precedes a sequence."""
     padded = np.insert(scramble(values.astype(np.uint64) + 1), np.repeat(offsets[:-1], _REACH), 0)
     places = np.arange(len(values)) + np.repeat(np.arange(1, len(offsets)) * _REACH, np.diff(offsets))
-    earlier = {back: padded[places - back] * (2 * back + 1) for back in range(1, _REACH + 1)}
-    return np.array([sum(earlier[back] for back in each) >> 32 for each in TEMPLATES], np.uint32)
+    earlier = {back: padded[_REACH - back : -back] * (2 * back + 1) for back in range(1, _REACH + 1)}
+    hashes = np.empty((len(TEMPLATES), len(earlier[1])), np.uint32)
+    for template, (first, *further) in enumerate(TEMPLATES):
+        hashes[template] = sum((earlier[back] for back in further), earlier[first]) >> 32
+    return hashes.take(places - _REACH, axis=1)

@@ -1,3 +1,4 @@
+import pickle
 import zlib
 from collections import Counter
 from math import log10
@@ -6,7 +7,7 @@ import numpy as np
 import pytest
 
 from skyledger.llm.language_model import score_texts, train_language_model
-from skyledger.llm.maxent import SYMBOLS, MaxEnt
+from skyledger.llm.maxent import SYMBOLS, MaxEnt, _interleaved_batches
 from skyledger.llm.queries import language_model_scores
 from tests.exports import read_export
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
@@ -36,6 +37,23 @@ def test_the_model_learns_a_skip_and_its_probabilities_add_up_to_one():
     assert probabilities[301] > 0.9
 
 
+@pytest.mark.parametrize("rows_per_template", [3, 1000, 1 << 15])
+def test_copied_and_shipped_weights_start_on_a_cache_line(rows_per_template):
+    model = MaxEnt.untrained(np.ones(SYMBOLS), rows_per_template)
+    model.weights[:] = np.random.default_rng(0).random(model.weights.shape)
+    for other in model.copy(), pickle.loads(pickle.dumps(model)):
+        assert other.weights.ctypes.data % other.weights.strides[0] == 0
+        assert np.array_equal(other.weights, model.weights) and not np.shares_memory(other.weights, model.weights)
+
+
+@pytest.mark.parametrize(("count", "batches"), [(0, 1), (1, 1), (2048, 1), (2049, 2), (10_001, 5)])
+def test_every_place_is_in_one_batch(count, batches):
+    places = np.arange(count)
+    dealt = list(_interleaved_batches(places, np.array([places, -places])))
+    assert [own.tolist() for own, _ in dealt] == [list(range(first, count, batches)) for first in range(batches)]
+    assert all(np.array_equal(rows, [own, -own]) for own, rows in dealt)
+
+
 @pytest.mark.parametrize("lexicon_size", [0, 20, 100_000])
 def test_counts_are_exact_however_few_fit_the_lexicon(spark, lexicon_size):
     training = [*ODD_TEXTS, *[prose(seed, 200) for seed in (1, 1, 2, 3)]]
