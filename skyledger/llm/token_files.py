@@ -18,10 +18,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import expose_package, offsets_of, pack_bytes, pack_lists, slices, unpack_bytes
+from skyledger.llm.batches import expose_package, offsets_of, pack_bytes, pack_lists, slices, text_slices, unpack_bytes
 from skyledger.llm.huffman import BLOCK_TOKENS, CanonicalCode, code_lengths
 from skyledger.llm.tokenizer import load_tokenizer, read_definition, token_ids
 from skyledger.operators.joins import look_up
@@ -33,6 +34,14 @@ FRAME_TOKENS = 1 << 18
 SHARD_TOKENS = 1 << 26
 
 _FRAMES = "shard int, offset long, doc_ids array<long>, doc_lengths array<long>, checkpoints array<long>, bits binary"
+# A row is either a document or the count of an id in one task's documents.
+_TOKENIZED = "doc_id long, ids binary, token_id long, count long"
+# These files are short-lived, so they are compressed in the fastest way that still saves much room.
+_TOKENIZED_FILES = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+}
 # The tokenizer and what it remembers leave a worker little room for texts in transit.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(3 << 20)}
 # Frames are few, large and incompressible. Small row groups keep what a reader must hold small.
@@ -56,15 +65,20 @@ def write_token_files(
     spark, definition = docs.sparkSession, read_definition(tokenizer)
     n_ids = max(end_id, *load_tokenizer(definition).get_vocab().values()) + 1
     id_type = np.dtype("<u2" if n_ids <= 1 << 16 else "<u4")
-    ids = F.concat(token_ids(spark, definition, id_type), F.lit(np.array(end_id, id_type).tobytes()))
-    numbered = docs.select(F.col("doc_id").cast("long"), ids.alias("ids"), F.monotonically_increasing_id().alias("row"))
+    expose_package(spark)
+    numbered = (
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
+        .mapInArrow(partial(_tokenize, definition, id_type, n_ids, end_id), _TOKENIZED)
+        .withColumn("row", F.monotonically_increasing_id())
+    )
     with short_lived_scratch(spark):
         # Stored, so that texts are tokenized once for both the counts and the codes.
         stored = scratch_path(spark, "ids")
-        with_settings(numbered, _SMALL_BATCHES).write.parquet(stored, compression="zstd")
-        tokenized = spark.read.schema(numbered.schema).parquet(stored)
-        code, n_tokens = _write_codebook(tokenized, id_type, n_ids, path)
-        _write_frames(tokenized, id_type, code, max(shuffle_partitions(spark), n_tokens // SHARD_TOKENS), path)
+        with_settings(numbered, _SMALL_BATCHES).write.options(**_TOKENIZED_FILES).parquet(stored)
+        tokenized, is_count = spark.read.schema(numbered.schema).parquet(stored), F.col("token_id").isNotNull()
+        code, n_tokens = _write_codebook(tokenized.where(is_count), path)
+        n_shards = max(shuffle_partitions(spark), n_tokens // SHARD_TOKENS)
+        _write_frames(tokenized.where(~is_count), id_type, code, n_shards, path)
     _write_shards(spark, path)
 
 
@@ -88,19 +102,12 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
     return wanted.mapInArrow(partial(_decode_ranges, _code(spark, path)), "start long, ids binary")
 
 
-def _write_codebook(tokenized: DataFrame, id_type: np.dtype, n_ids: int, path: str) -> tuple[CanonicalCode, int]:
-    """Count every id, and return the code for those counts and their sum."""
-    totals = (
-        tokenized.select("ids")
-        .mapInArrow(partial(_count_ids, id_type, n_ids), "token_id long, count long")
-        .groupBy("token_id")
-        .agg(F.sum("count").alias("count"))
-        .toArrow()
-        .sort_by("token_id")
-    )
+def _write_codebook(counted: DataFrame, path: str) -> tuple[CanonicalCode, int]:
+    """Add up the counts of every id, and return the code for those counts and their sum."""
+    totals = counted.groupBy("token_id").agg(F.sum("count").alias("count")).toArrow().sort_by("token_id")
     used, counts = totals["token_id"].to_numpy(), totals["count"].to_numpy()
     lengths = code_lengths(counts)
-    codebook = tokenized.sparkSession.createDataFrame(pa.table({"token_id": used, "length": lengths}))
+    codebook = counted.sparkSession.createDataFrame(pa.table({"token_id": used, "length": lengths}))
     codebook.coalesce(1).write.parquet(f"{path}/codebook")
     return CanonicalCode(used, lengths), int(counts.sum())
 
@@ -143,14 +150,21 @@ def _placed_frames(spark: SparkSession, path: str) -> DataFrame:
     return frames.withColumn("start", F.col("shard_start") + F.col("offset"))
 
 
-def _count_ids(id_type: np.dtype, n_ids: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(n_ids, np.int64)
+def _tokenize(
+    definition: str, id_type: np.dtype, n_ids: int, end_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The documents with their ids, and then the counts of those ids, which saves reading them again."""
+    counts, end = np.zeros(n_ids, np.int64), np.array(end_id, id_type).tobytes()
     for batch in batches:
-        ids = unpack_bytes(batch["ids"])[0].view(id_type)
+        parts = [token_ids(texts, definition, id_type) for texts in text_slices(batch["text"])]
+        packed, nulls = pc.binary_join_element_wise(pa.concat_arrays(parts), end, b""), pa.nulls(len(batch), pa.int64())
+        ids = unpack_bytes(packed)[0].view(id_type)
         for start in range(0, len(ids), FRAME_TOKENS):
             counts += np.bincount(ids[start : start + FRAME_TOKENS], minlength=n_ids)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": packed, "token_id": nulls, "count": nulls})
     used = np.flatnonzero(counts)
-    yield pa.record_batch({"token_id": used, "count": counts[used]})
+    no_document = {"doc_id": pa.nulls(len(used), pa.int64()), "ids": pa.nulls(len(used), pa.binary())}
+    yield pa.record_batch({**no_document, "token_id": used, "count": counts[used]})
 
 
 def _encode_shard(code: CanonicalCode, id_type: np.dtype, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,17 +18,20 @@ from string import ascii_letters, digits, whitespace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from skyledger.llm.batches import map_texts, pack_bytes, unpack_bytes
+from skyledger.llm.batches import pack_bytes, unpack_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _REMEMBERED_PIECES, _LONGEST_REMEMBERED = 340_000, 48
 # What a use of a piece still counts one batch later.
 _FADING = 0.99
-_WORDS_AT_ONCE = 32
+_SLOT_BITS = 20
+# Half a slot is a piece with its length. The other is an Arrow view, which holds up to 12 bytes itself.
+_SLOT_PIECE_BYTES, _SLOT_RESULT_BYTES = 15, 12
+_FIRST_BYTES = np.tri(17, 16, -1, np.uint8) * 0xFF
+_PIECES_AT_ONCE, _WORDS_AT_ONCE = 8192, 32
 # No UTF-8 text has this byte.
 _SEPARATOR = b"\xff"
 
@@ -40,8 +43,9 @@ def _among(characters: str) -> np.ndarray:
 _IS_SPACE, _IS_ALPHANUMERIC, _IS_MARK = _among(whitespace), _among(ascii_letters + digits), _among('!"#$%&)*,.:;?')
 # The last two bytes of each white space character beyond ASCII.
 _WIDE_SPACE_ENDS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
+_WIDE_LETTERS = [int.from_bytes(chr(code).encode()) for code in range(0xC0, 0x100) if chr(code).isalpha()]
 _LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xC3[^\x97\xB7])++")
-_LATIN_WORD_FOR_ARROW = f"^{_LATIN_WORD.pattern.decode().replace('++', '+')}$"
+_LATIN_WORD_FOR_ARROW = _LATIN_WORD.pattern.decode().replace("++", "+")
 # Byte-level models write a visible byte as its Latin-1 character, and number the others from U+0100.
 _HIDDEN_BYTES = [byte for byte in range(256) if not chr(byte).isprintable() or byte == 0x20]
 _BYTE_SPELLING = "".join(chr(256 + _HIDDEN_BYTES.index(b) if b in _HIDDEN_BYTES else b) for b in range(256))
@@ -79,9 +83,9 @@ def works_by_pieces(definition: str) -> bool:
     )
 
 
-def token_ids(spark: SparkSession, definition: str, id_type: np.dtype) -> Column:
-    """The ids of ``text`` as packed numbers of ``id_type``, without added special tokens."""
-    return map_texts(spark, lambda texts: _encoder(definition, id_type)(texts), "binary")
+def token_ids(texts: pa.Array, definition: str, id_type: np.dtype) -> pa.Array:
+    """The ids of each text as packed numbers of ``id_type``, without added special tokens."""
+    return _encoder(definition, id_type)(texts)
 
 
 def single_word(piece: bytes) -> str | None:
@@ -119,14 +123,75 @@ class PieceMap:
         new = pieces.filter(places < 0)
         places[places < 0] = len(known) + np.arange(len(new))
 
-        known, results = pa.concat_arrays([known, new]), pa.concat_arrays([results, self._function(new)])
-        uses = np.append(uses * _FADING + (found >= 0), pc.binary_length(new).to_numpy() <= _LONGEST_REMEMBERED)
+        new_results = self._function(new)
+        known, results = pa.concat_arrays([known, new]), pa.concat_arrays([results, new_results])
+        uses = np.append(uses * _FADING + (found >= 0), self._worth_remembering(new, new_results))
         kept = uses > 0
         if len(uses) > _REMEMBERED_PIECES:
             kept[np.argpartition(uses, -_REMEMBERED_PIECES)[:-_REMEMBERED_PIECES]] = False
         self._memory = known.filter(kept), results.filter(kept), uses[kept]
         return results.take(places).cast(pa.large_binary())
 
+    def _worth_remembering(self, pieces: pa.Array, results: pa.Array) -> np.ndarray:
+        return pc.binary_length(pieces).to_numpy() <= _LONGEST_REMEMBERED
+
+
+class SlottedPieceMap(PieceMap):
+    """For results that are mostly short. A short piece finds itself and its result in one slot of a table.
+
+    A slot holds the last piece that was hashed to it. What doesn't fit a slot is remembered as by ``PieceMap``.
+    """
+
+    def __init__(self, function: Callable[[pa.Array], pa.Array]) -> None:
+        super().__init__(function)
+        self._table = np.zeros(1 << _SLOT_BITS, "V32")
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        pieces, first_piece = _cut(texts)
+        data, offsets = unpack_bytes(pieces)
+        windows = np.ndarray(len(data), "V16", np.append(data, np.zeros(16, np.uint8)), strides=1)
+        starts, stops = offsets[:-1], offsets[1:]
+        views, is_missed = np.empty(len(pieces), "V16"), np.empty(len(pieces), bool)
+        for first in range(0, len(pieces), _PIECES_AT_ONCE):
+            run = slice(first, first + _PIECES_AT_ONCE)
+            keys, slots = _keys_and_slots(windows, starts[run], stops[run])
+            held = self._table.take(slots).view(np.uint64)
+            is_missed[run] = (held[0::4] != keys[:, 0]) | (held[1::4] != keys[:, 1])
+            views[run] = held.view("V16")[1::2]
+
+        missed = np.flatnonzero(is_missed)
+        asked = pieces.take(missed)
+        coded = asked.dictionary_encode()
+        results = self._of_distinct(coded.dictionary).take(coded.indices)
+        _, new_views, *long_results = results.cast(pa.binary_view()).buffers()
+        views[missed] = np.frombuffer(new_views, "V16", len(missed))
+
+        stored = missed[_fit_slots(asked, results)]
+        keys, slots = _keys_and_slots(windows, starts[stored], stops[stored])
+        self._table[slots] = np.column_stack([keys.view("V16"), views[stored]]).view("V32").ravel()
+
+        buffers = [None, pa.py_buffer(views.view(np.uint8)), *filter(None, long_results)]
+        data, offsets = unpack_bytes(pa.Array.from_buffers(pa.binary_view(), len(views), buffers))
+        return data, offsets[first_piece]
+
+    def _worth_remembering(self, pieces: pa.Array, results: pa.Array) -> np.ndarray:
+        return super()._worth_remembering(pieces, results) & ~_fit_slots(pieces, results)
+
+
+def _fit_slots(pieces: pa.Array, results: pa.Array) -> np.ndarray:
+    piece_bytes, result_bytes = pc.binary_length(pieces).to_numpy(), pc.binary_length(results).to_numpy()
+    return (piece_bytes <= _SLOT_PIECE_BYTES) & (result_bytes <= _SLOT_RESULT_BYTES)
+
+
+def _keys_and_slots(windows: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A piece's key is two numbers: its bytes, zeros, and its length, or 16 if it is too long for a slot."""
+    lengths, keys = np.minimum(stops - starts, 16), windows[starts].view(np.uint8).reshape(-1, 16)
+    keys &= _FIRST_BYTES.take(lengths, axis=0)
+    keys[:, -1] = lengths
+    keys = keys.view(np.uint64)
+    hashes = keys[:, 0] * np.uint64(0xBF58476D1CE4E5B9) + keys[:, 1] * np.uint64(0x94D049BB133111EB)
+    return keys, (hashes >> 64 - _SLOT_BITS).view(np.int64)
+
 
 def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts, and the offsets of each text's pieces."""
@@ -138,7 +203,9 @@ def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     after_solid, wide = previous > 0x20, np.flatnonzero(previous >= 0x80)
     ending = data.take(places[wide] - 2, mode="clip").astype(np.int32) << 8 | previous[wide]
     after_solid[wide] = ~np.isin(ending, _WIDE_SPACE_ENDS)
-    begins[places] = _IS_SPACE.take(own) & after_solid | _IS_MARK.take(own) & _IS_ALPHANUMERIC.take(previous)
+    after_alphanumeric = _IS_ALPHANUMERIC.take(previous)
+    after_alphanumeric[wide] = np.isin(ending, _WIDE_LETTERS)
+    begins[places] = _IS_SPACE.take(own) & after_solid | _IS_MARK.take(own) & after_alphanumeric
     begins[offsets] = True
     starts = np.flatnonzero(begins)
     return pack_bytes(data, starts), np.searchsorted(starts, offsets)
@@ -150,6 +217,8 @@ def _encoder(definition: str, id_type: np.dtype) -> Callable[[pa.Array], pa.Arra
     tokenizer = load_tokenizer(definition)
     merge, vocabulary, separator = tokenizer.model.tokenize, tokenizer.get_vocab(), _BYTE_SPELLING[ord(_SEPARATOR)]
     separates = [token for token in vocabulary if separator in token] == [separator]
+    breaks_stand_alone = not any("\n" in token.content for token in tokenizer.get_added_tokens_decoder().values())
+    word_pattern = ("^\n?" if breaks_stand_alone else "^") + _LATIN_WORD_FOR_ARROW + "$"
 
     @one_by_one
     def encode(text: bytes) -> bytes:
@@ -164,13 +233,18 @@ def _encoder(definition: str, id_type: np.dtype) -> Callable[[pa.Array], pa.Arra
         is_end = ids == tokenizer.token_to_id(separator)
         return pack_bytes(ids[~is_end], np.append(0, np.flatnonzero(is_end) - np.arange(len(words))))
 
+    def encode_with_breaks(words: pa.Array) -> pa.Array:
+        """A line break before a word is never merged with it."""
+        breaks = pc.if_else(pc.starts_with(words, "\n"), encode(pa.array([b"\n"]))[0], b"")
+        return pc.binary_join_element_wise(breaks, encode_words(pc.replace_substring(words, "\n", "")), b"")
+
     def encode_pieces(pieces: pa.Array) -> pa.Array:
-        is_word = pc.match_substring_regex(pieces, _LATIN_WORD_FOR_ARROW).to_numpy(zero_copy_only=False)
-        words, others = encode_words(pieces.filter(is_word)), encode(pieces.filter(~is_word))
+        is_word = pc.match_substring_regex(pieces, word_pattern).to_numpy(zero_copy_only=False)
+        words, others = encode_with_breaks(pieces.filter(is_word)), encode(pieces.filter(~is_word))
         places = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1
         return pa.concat_arrays([words, others]).take(places)
 
     if not works_by_pieces(definition):
         return lambda texts: encode(texts.cast(pa.large_binary()))
-    by_pieces = PieceMap(encode_pieces if separates else encode)
+    by_pieces = SlottedPieceMap(encode_pieces if separates else encode)
     return lambda texts: pack_bytes(*by_pieces(texts))

@@ -3,7 +3,8 @@
 import heapq
 import os
 import zlib
-from itertools import accumulate, product
+from collections import Counter
+from itertools import accumulate, pairwise, product
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,7 @@ from skyledger.llm.huffman import BLOCK_TOKENS, CanonicalCode, code_lengths
 from skyledger.llm.queries import token_counts as token_counts_query
 from skyledger.llm.queries import token_file_digests
 from skyledger.llm.token_files import read_token_files, read_token_range, write_token_files
-from skyledger.llm.tokenizer import PieceMap, load_tokenizer, read_definition
+from skyledger.llm.tokenizer import PieceMap, SlottedPieceMap, load_tokenizer, one_by_one, read_definition, token_ids
 from tests.compare import rows_of
 from tests.exports import read_export
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -26,6 +27,11 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose
 FRAGMENTS = [*" \n\t\x1c\x85\xa0 　'.!1é×à…漢🙂", "  ", "re", "ll", "s", "the", "<|endoftext|>", "<|", "aaa"]
 
 
+@pytest.fixture(scope="module")
+def definition():
+    return read_definition()
+
+
 @pytest.fixture(scope="module")
 def encode():
     tokenizer = load_tokenizer(read_definition())
@@ -58,6 +64,44 @@ def test_a_full_memory_keeps_the_frequent_pieces(monkeypatch):
     assert [(len(pieces), b"the" in pieces) for pieces in asked] == [(4, True)] + [(3, False)] * 4
 
 
+@settings(max_examples=400, deadline=None, database=None)
+@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join) | st.text(), min_size=1))
+def test_pieces_give_the_ids_of_the_whole_text(encode, definition, texts):
+    packed = token_ids(pa.array(texts), definition, np.dtype("<u2")).to_pylist()
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in packed] == list(map(encode, texts))
+
+
+def test_an_added_token_may_begin_with_a_line_break(definition):
+    tokenizer, text = load_tokenizer(definition), "one\nChapter two\nVerse"
+    tokenizer.add_tokens(["\nChapter"])
+    (packed,) = token_ids(pa.array([text]), tokenizer.to_str(), np.dtype("<u4")).to_pylist()
+    assert np.frombuffer(packed, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("slot_bits", [1, 20])
+def test_pieces_that_share_a_slot_or_a_beginning_keep_their_own_results(monkeypatch, slot_bits):
+    def result_of(piece: bytes) -> bytes:
+        return (zlib.crc32(piece).to_bytes(4) * 5)[: 4 + zlib.crc32(piece) % 12]
+
+    monkeypatch.setattr("skyledger.llm.tokenizer._SLOT_BITS", slot_bits)
+    mapped = SlottedPieceMap(one_by_one(result_of))
+    texts = [first * n + last for first in "a\0" for n in range(19) for last in "ab\0\x10é"]
+    for batch in texts, texts[::-1], texts[:3]:
+        data, offsets = mapped(pa.array(batch))
+        assert [data[start:stop].tobytes() for start, stop in pairwise(offsets)] == [
+            result_of(text.encode()) for text in batch
+        ]
+
+
+def test_short_pieces_leave_the_memory_to_long_pieces_and_results(monkeypatch):
+    monkeypatch.setattr("skyledger.llm.tokenizer._REMEMBERED_PIECES", 2)
+    asked, pieces = [], [b" a", b" b", b" c", b" longer", b" longerthananyslotholds"]
+    doubled = SlottedPieceMap(one_by_one(lambda piece: asked.append(piece) or piece * 2))
+    for _ in range(3):
+        assert doubled(pa.array([b"".join(pieces * 2)]))[0].tobytes() == b"".join(piece * 2 for piece in pieces * 2)
+    assert asked == pieces
+
+
 def test_budgets_are_answered_from_the_stored_counts(spark, encode):
     texts = [*ODD_TEXTS[:-1], "understanding it", "they're " + prose(1, 9)]
     counted = token_counts.with_prefix_counts(documents(spark, [(None, text) for text in texts * 2]))
@@ -130,6 +174,19 @@ def test_files_give_back_every_row_in_order(spark, encode, tmp_path):
         write_token_files(documents(spark, []), path)
 
 
+def test_ids_are_counted_without_being_read_again(spark, encode, monkeypatch, tmp_path):
+    frame, inputs = type(spark.range(0)), []
+    run = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda rows, *how: inputs.append(rows.columns) or run(rows, *how))
+    texts = [*ODD_TEXTS, *[prose(seed, 300) for seed in (1, 1, 2, 3)]]
+    write_token_files(documents(spark, [(None, text) for text in texts]), str(tmp_path / "tokens"))
+    assert sum("ids" in columns for columns in inputs) == 1
+
+    ids, counts = zip(*sorted(Counter(token for text in texts for token in [*encode(text), 2]).items()))
+    codebook = spark.read.parquet(str(tmp_path / "tokens" / "codebook")).orderBy("token_id").collect()
+    assert codebook == list(zip(ids, code_lengths(np.array(counts))))
+
+
 def test_files_of_another_kind_of_tokenizer_and_of_no_rows(spark, word_tokenizer, tmp_path):
     write_token_files(documents(spark, [(1, "Hello,  World")]), str(tmp_path / "one"), word_tokenizer, end_id=70_000)
     expected = load_tokenizer(read_definition(word_tokenizer)).encode("Hello,  World", add_special_tokens=False).ids
