@@ -1,5 +1,6 @@
 """Canonical Huffman codes of limited length, written and read in blocks that don't depend on each other."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 import numpy as np
@@ -46,11 +47,13 @@ class CanonicalCode:
     def encode(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
         """The codes of one or more ids, highest bit first, and the bit offset of every block of them."""
         codes, lengths = self._by_id
+        ids = ids.astype(np.intp)
         offsets = offsets_of(lengths.take(ids))
-        starts = offsets[:-1].view(np.uint64)
         # A code lies within the 64 bits from the 32-bit word in which it starts.
-        placed = codes.take(ids) >> (starts & 31)
-        sums = np.add.reduceat(placed, np.flatnonzero(np.diff(offsets[:-1] >> 5, prepend=-1)))
+        placed, shifts = codes.take(ids), offsets[:-1].astype(np.uint8) & 31
+        placed >>= shifts
+        last_of_words = np.flatnonzero(np.append(shifts[1:] <= shifts[:-1], True))
+        sums = np.diff(np.cumsum(placed, out=placed).take(last_of_words), prepend=np.uint64(0))
         words = np.append(sums >> 32, np.uint64(0))
         words[1:] |= sums & 0xFFFFFFFF
         return words.astype(">u4").tobytes()[: (offsets[-1] + 7) // 8], offsets[:-1:BLOCK_TOKENS]
@@ -71,6 +74,12 @@ class CanonicalCode:
             position += table_lengths.take(entry)
         return table_ids.take(entries).T.ravel()
 
+    def decode_each(self, bits: Sequence[bytes], checkpoints: Sequence[np.ndarray]) -> list[np.ndarray]:
+        """Like ``decode`` for several runs of codes, which together take no more steps than one."""
+        starts = offsets_of([8 * len(run) for run in bits])
+        ids = self.decode(b"".join(bits), np.concatenate([own + start for own, start in zip(checkpoints, starts)]))
+        return np.split(ids, offsets_of([BLOCK_TOKENS * len(own) for own in checkpoints])[1:-1])
+
     @cached_property
     def _by_id(self) -> tuple[np.ndarray, np.ndarray]:
         """Each id's code, in the highest of 64 bits, and its length."""

@@ -33,6 +33,7 @@ END_ID = 2
 FRAME_TOKENS = 1 << 18
 SHARD_TOKENS = 1 << 26
 
+_DECODED_AT_ONCE = 4 * FRAME_TOKENS
 _FRAMES = "shard int, offset long, doc_ids array<long>, doc_lengths array<long>, checkpoints array<long>, bits binary"
 # A row is either a document or the count of an id in one task's documents.
 _TOKENIZED = "doc_id long, ids binary, token_id long, count long"
@@ -186,11 +187,17 @@ def _each_frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
         yield from batch.to_struct_array()
 
 
+def _with_ids(code: CanonicalCode, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StructScalar, np.ndarray]]:
+    for batch in batches:
+        for run in slices(batch["n_tokens"].to_numpy(), _DECODED_AT_ONCE):
+            checkpoints = [own.values.to_numpy() for own in batch["checkpoints"][run]]
+            yield from zip(batch[run].to_struct_array(), code.decode_each(batch["bits"][run].to_pylist(), checkpoints))
+
+
 def _decode_documents(code: CanonicalCode, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for frame in _each_frame(batches):
+    for frame, ids in _with_ids(code, batches):
         lengths = frame["doc_lengths"].values.to_numpy()
         offsets = offsets_of(lengths)
-        ids = code.decode(frame["bits"].as_py(), frame["checkpoints"].values.to_numpy())
         yield pa.record_batch(
             {
                 "doc_id": frame["doc_ids"].values,

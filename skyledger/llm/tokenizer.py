@@ -27,7 +27,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _REMEMBERED_PIECES, _LONGEST_REMEMBERED = 340_000, 48
 # What a use of a piece still counts one batch later.
 _FADING = 0.99
-_SLOT_BITS = 20
+_SLOT_BITS = 21
 # Half a slot is a piece with its length. The other is an Arrow view, which holds up to 12 bytes itself.
 _SLOT_PIECE_BYTES, _SLOT_RESULT_BYTES = 15, 12
 _FIRST_BYTES = np.tri(17, 16, -1, np.uint8) * 0xFF

@@ -78,7 +78,7 @@ def test_an_added_token_may_begin_with_a_line_break(definition):
     assert np.frombuffer(packed, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
-@pytest.mark.parametrize("slot_bits", [1, 20])
+@pytest.mark.parametrize("slot_bits", [1, 20, 21])
 def test_pieces_that_share_a_slot_or_a_beginning_keep_their_own_results(monkeypatch, slot_bits):
     def result_of(piece: bytes) -> bytes:
         return (zlib.crc32(piece).to_bytes(4) * 5)[: 4 + zlib.crc32(piece) % 12]
@@ -153,6 +153,14 @@ def test_blocks_decode_on_their_own(n_symbols, n_ids):
         assert np.array_equal(code.decode(bits, checkpoints[[block]])[: len(expected)], expected)
 
 
+def test_runs_of_any_length_decode_together():
+    symbols, random = np.arange(40) * 3_000, np.random.default_rng(0)
+    code = CanonicalCode(symbols, code_lengths(2 ** np.arange(40)))
+    runs = [random.choice(symbols, n_ids) for n_ids in (1, BLOCK_TOKENS, 700, 3)]
+    decoded = code.decode_each(*zip(*map(code.encode, runs)))
+    assert [ids[: len(run)].tolist() for ids, run in zip(decoded, runs, strict=True)] == [run.tolist() for run in runs]
+
+
 def test_files_give_back_every_row_in_order(spark, encode, tmp_path):
     rows = [(-5, prose(1, 120_000)), *enumerate([*ODD_TEXTS, *FRAGMENTS, "".join(FRAGMENTS)]), *[(70, "again")] * 40]
     rows.append((None, "no id"))
