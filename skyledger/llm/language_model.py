@@ -56,9 +56,13 @@ class Lexicon:
         """The symbol of each token, and its count if it is a frequent one, else 0."""
         symbols, counts = self.others[ids % _ENDINGS], np.zeros(len(ids), np.int64)
         if len(self.ids):
+            # In ascending order, each search finds most of its way in the processor's cache.
+            order = np.argsort(ids)
+            ids = ids[order]
             places = np.searchsorted(self.ids, ids).clip(max=len(self.ids) - 1)
-            listed = self.ids[places] == ids
-            symbols[listed], counts[listed] = self.symbols[places[listed]], self.counts[places[listed]]
+            found = np.flatnonzero(self.ids[places] == ids)
+            listed, places = order[found], places[found]
+            symbols[listed], counts[listed] = self.symbols[places], self.counts[places]
         return symbols, counts
 
 
@@ -193,7 +197,7 @@ def _learn(lexicon: Broadcast, shared: Broadcast, rows: Iterator[pa.RecordBatch]
     start, own, random = shared.value, shared.value.copy(), np.random.default_rng(0)
     for batch in rows:
         for ids, codes, offsets in map(_tokens, batches.text_slices(batch["text"])):
-            own.learn(lexicon.value.look_up(ids)[0][codes], offsets, random, ids[codes])
+            own.learn(lexicon.value.look_up(ids)[0].take(codes), offsets, random, ids.take(codes))
     visits, weights = own.visits - start.visits, own.weights - start.weights
     for first_row in range(0, len(visits), _ROWS_PER_BLOCK):
         block = slice(first_row, first_row + _ROWS_PER_BLOCK)
@@ -242,13 +246,14 @@ def _scores(lexicon: Lexicon, predictor: MaxEnt, texts: pa.Array) -> pa.Array:
     """A token's probability is its smoothed count times the rest: its symbol's probability per count."""
     ids, codes, offsets = _tokens(texts)
     symbols, counts = lexicon.look_up(ids)
-    symbols, is_other, starts = symbols[codes], (counts == 0)[codes], offsets[:-1]
+    tokens, is_other, starts = ids.take(codes), (counts == 0).take(codes), offsets[:-1]
     other_offsets = batches.offsets_of(is_other)[offsets]
-    log_rest = predictor.log10_probabilities(symbols, offsets, ids[codes]) - np.log10(lexicon.masses[symbols])
+    log_rest = predictor.log10_probabilities(symbols.take(codes), offsets, tokens)
+    log_rest -= np.log10(lexicon.masses[symbols]).take(codes)
     return batches.pack_struct(
         n_tokens=np.diff(offsets),
         n_known=np.diff(offsets - other_offsets),
-        log_counts=np.add.reduceat(np.log10(counts + SMOOTHING)[codes], starts),
+        log_counts=np.add.reduceat(np.log10(counts + SMOOTHING).take(codes), starts),
         log_rest=np.add.reduceat(log_rest, starts),
-        others=batches.pack_lists(ids[codes[is_other]], other_offsets),
+        others=batches.pack_lists(tokens[is_other], other_offsets),
     )

@@ -8,6 +8,7 @@ Each feature of the context is hashed to a row of ``WIDTH`` weights for every ch
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice, starmap, zip_longest
 from typing import Self
 
 import numpy as np
@@ -23,8 +24,10 @@ TEMPLATES = ((1,), (1, 2), (2,), (3,))
 _FEATURES = 2 * len(TEMPLATES)
 _REACH = max(map(max, TEMPLATES))
 _BATCH_TOKENS = 2048
+_BATCHES_AHEAD = 16
 _LEARNING_RATE, _WARM_UP = 1.0, 100.0
-_UP_AND_DOWN = np.array([[1], [-1]], np.float32)
+_FEATURE_NUMBERS = np.arange(_FEATURES, dtype=np.uint32)[:, None]
+_SYMBOL_HASHES = scramble(np.arange(SYMBOLS, dtype=np.uint64) + 1)
 
 
 @dataclass(frozen=True)
@@ -66,14 +69,15 @@ class MaxEnt:
         ``tokens`` are 64-bit ids that tell apart, as context, what shares a symbol.
         """
         result = np.zeros(len(symbols))
-        for places, priors, rows, choices in self._choices(symbols, offsets, tokens):
-            chosen, totals = np.empty((2, len(places)))
-            for start in range(0, len(places), _BATCH_TOKENS):
+        for places, hashes, nodes in self._levels(symbols, offsets, tokens):
+            shares = np.empty(len(nodes))
+            for start in range(0, len(nodes), _BATCH_TOKENS):
                 batch = slice(start, start + _BATCH_TOKENS)
-                odds = self._odds(priors[batch], rows[:, batch])
-                chosen[batch] = odds.take(np.arange(0, odds.size, WIDTH) + choices[batch])
-                totals[batch] = np.einsum("ij->i", odds)
-            result[places] += np.log10(chosen / totals)
+                priors, rows, choices = self._choices(hashes[:, batch], nodes[batch])
+                odds = self._odds(priors, rows)
+                shares[batch] = odds.take(np.arange(0, odds.size, WIDTH) + choices)
+                shares[batch] /= np.einsum("ij->i", odds)
+            result[places] += np.log10(shares, out=shares)
         return result
 
     def learn(
@@ -84,51 +88,73 @@ class MaxEnt:
         The gradient is the choice seen minus the model's probabilities. One draw from those stands in for
         them, which is right on average and changes two weights of a row instead of all.
         """
-        cells, adding_up = self.weights.reshape(-1), np.tril(np.ones((WIDTH, WIDTH), np.float32))
-        for _, *level in self._choices(symbols, offsets, tokens):
-            for priors, rows, choices in _interleaved_batches(*level):
-                rows = rows.astype(np.intp)
-                sums = adding_up @ self._odds(priors, rows).T
+        adding_up = np.tril(np.ones((WIDTH, WIDTH), np.float32))
+        for _, *level in self._levels(symbols, offsets, tokens):
+            pending = []
+            for priors, rows, choices, steps in self._visited(starmap(self._choices, _interleaved_batches(*level))):
+                sums = adding_up @ self._odds(priors, rows, pending).T
                 below = sums < random.random(len(choices), np.float32) * sums[-1]
-                drawn = below.view(np.uint8).sum(axis=0, dtype=np.uint8)
-                seen_and_drawn = np.array([choices, drawn], np.intp)
-                # Features share no rows. Taken one at a time, their rows stay in the processor's cache.
-                for row in rows:
-                    np.add.at(self.visits, row, 1.0)
-                    steps = _LEARNING_RATE / np.sqrt((self.visits.take(row) + _WARM_UP).astype(np.float32))
-                    np.add.at(cells, (row * WIDTH + seen_and_drawn).ravel(), (steps * _UP_AND_DOWN).ravel())
-
-    def _odds(self, priors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+                drawn = below.view(np.uint8).sum(axis=0, dtype=np.uint8).astype(np.intp)
+                rows *= WIDTH
+                pending = list(zip(rows + choices, np.add(rows, drawn, out=rows), steps))
+            for update in pending:
+                self._update(*update)
+
+    def _visited(self, batches: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+        """Count the updates of batches of choices, and give each batch with the sizes of its steps.
+
+        Counts don't depend on weights. One feature's are advanced over many batches while they are in the cache.
+        """
+        while ahead := list(islice(batches, _BATCHES_AHEAD)):
+            counts = [np.empty(rows.shape, np.float32) for _, rows, _ in ahead]
+            for feature in range(len(counts[0])):
+                for (_, rows, _), count in zip(ahead, counts):
+                    np.add.at(self.visits, rows[feature], 1.0)
+                    count[feature] = self.visits.take(rows[feature], mode="wrap") + _WARM_UP
+            for batch, count in zip(ahead, counts):
+                yield *batch, np.divide(_LEARNING_RATE, np.sqrt(count, out=count), out=count)
+
+    def _update(self, seen: np.ndarray, drawn: np.ndarray, steps: np.ndarray) -> None:
+        cells = self.weights.reshape(-1)
+        np.add.at(cells, seen, steps)
+        np.subtract.at(cells, drawn, steps)
+
+    def _odds(self, priors: np.ndarray, rows: np.ndarray, pending: Sequence[tuple] = ()) -> np.ndarray:
+        """Features share no rows, so each one's ``pending`` update can wait until its weights are fetched anyway."""
         logits = self.priors.take(priors, axis=0)
         weights = np.empty_like(logits)
-        for row in rows:
+        for row, update in zip_longest(rows, pending):
+            if update:
+                self._update(*update)
             # No row is out of range, but the default mode would go through a copy of ``out``.
             logits += self.weights.take(row, axis=0, out=weights, mode="clip")
         return np.exp(logits.clip(-80, 80, out=logits), out=logits)
 
-    def _choices(
+    def _levels(
         self, symbols: np.ndarray, offsets: np.ndarray, tokens: np.ndarray | None
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each level of choices: the places that make one, the rows of priors and weights, and what was chosen."""
-        size, root = len(self.weights) // _FEATURES, len(self.priors) - 1
-
-        def rows(hashes: np.ndarray, classes: np.ndarray) -> np.ndarray:
-            result = hashes + classes.astype(np.uint32)
-            for feature, row in enumerate(result):
-                # NumPy vectorises the division by a constant, but not the remainder.
-                row += (feature - row // size) * size
-            return result
-
-        symbols, by_token = symbols.astype(np.int32), _contexts(symbols if tokens is None else tokens, offsets)
+    ) -> Iterator[tuple[np.ndarray | slice, np.ndarray, np.ndarray]]:
+        """For each level of choices: the places that make one, their features' hashes, and the nodes chosen.
+
+        A node is a symbol or a class, numbered like the cells of ``priors``.
+        """
+        by_token = _contexts(scramble((symbols if tokens is None else tokens).astype(np.uint64) + 1), offsets)
+        symbols = symbols.astype(np.uint32)
         while len(places := np.flatnonzero(symbols >= SYMBOLS)):
-            classes, members = np.divmod(symbols[places], WIDTH)
-            yield places, classes, rows(by_token.take(places, axis=1), classes), members
-            symbols[places] = self.parents[classes - WIDTH]
+            nodes = symbols.take(places)
+            yield places, by_token.take(places, axis=1), nodes
+            symbols[places] = self.parents.take(nodes // WIDTH - WIDTH)
+
+        hashes = np.vstack([by_token, _contexts(_SYMBOL_HASHES.take(symbols), offsets)])
+        yield slice(None), hashes, symbols // WIDTH + (self.priors.size - WIDTH)
+        yield slice(None), hashes, symbols
 
-        places, hashes = np.arange(len(symbols)), np.vstack([by_token, _contexts(symbols, offsets)])
-        (classes, members), roots = np.divmod(symbols, WIDTH), np.full(len(symbols), root)
-        yield places, roots, rows(hashes, roots), classes
-        yield places, classes, rows(hashes, classes), members
+    def _choices(self, hashes: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rows of priors and weights by which some nodes are chosen, and the nodes' columns in those rows."""
+        size, priors = len(self.weights) // _FEATURES, nodes // WIDTH
+        rows = hashes + priors
+        # NumPy vectorises the division by a constant, but not the remainder.
+        rows += (_FEATURE_NUMBERS[: len(rows)] - rows // size) * size
+        return priors, rows.astype(np.intp), (nodes - priors * WIDTH).astype(np.intp)
 
 
 def _aligned(weights: np.ndarray) -> np.ndarray:
@@ -144,17 +170,23 @@ def _interleaved_batches(*arrays: np.ndarray) -> Iterator[tuple[np.ndarray, ...]
     """Split arrays alike along their last axis. A batch takes every so many places, and thus few of any one text."""
     count = arrays[0].shape[-1]
     batches = max(1, -(-count // _BATCH_TOKENS))
-    order = (np.arange(batches)[:, None] + np.arange(0, count, batches)).ravel()
-    order = order[order < count]
-    return zip(*(np.array_split(array.take(order, axis=-1), batches, axis=-1) for array in arrays))
+    size, longer = divmod(count, batches)
+    dealt = [np.empty((*array.shape[:-1], batches, size + 1), array.dtype) for array in arrays]
+    for array, own in zip(arrays, dealt):
+        own[..., :size] = array[..., : count - longer].reshape(*array.shape[:-1], size, batches).swapaxes(-1, -2)
+        own[..., :longer, size] = array[..., count - longer :]
+    return (tuple(own[..., batch, : size + (batch < longer)] for own in dealt) for batch in range(batches))
 
 
 def _contexts(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each template and place, a hash of the earlier values. 0 stands for whatever precedes a sequence."""
-    padded = np.insert(scramble(values.astype(np.uint64) + 1), np.repeat(offsets[:-1], _REACH), 0)
-    places = np.arange(len(values)) + np.repeat(np.arange(1, len(offsets)) * _REACH, np.diff(offsets))
-    earlier = {back: padded[_REACH - back : -back] * (2 * back + 1) for back in range(1, _REACH + 1)}
-    hashes = np.empty((len(TEMPLATES), len(earlier[1])), np.uint32)
-    for template, (first, *further) in enumerate(TEMPLATES):
-        hashes[template] = sum((earlier[back] for back in further), earlier[first]) >> 32
-    return hashes.take(places - _REACH, axis=1)
+    """For each template and place, a hash of the earlier 64-bit values. 0 stands for what precedes a sequence."""
+    earlier = {}
+    for back in range(1, _REACH + 1):
+        shifted = np.empty(len(values) + back, np.uint64)
+        np.multiply(values, 2 * back + 1, out=shifted[back:])
+        shifted[offsets[:-1, None] + np.arange(back)] = 0
+        earlier[back] = shifted[:-back]
+    hashes = np.empty((len(TEMPLATES), len(values)), np.uint32)
+    for row, (first, *further) in zip(hashes, TEMPLATES):
+        np.right_shift(sum((earlier[back] for back in further), earlier[first]), 32, out=row)
+    return hashes

@@ -1,4 +1,5 @@
 import pickle
+import tracemalloc
 import zlib
 from collections import Counter
 from math import log10
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 
 from skyledger.llm.language_model import score_texts, train_language_model
-from skyledger.llm.maxent import SYMBOLS, MaxEnt, _interleaved_batches
+from skyledger.llm.maxent import SYMBOLS, WIDTH, MaxEnt, _interleaved_batches
 from skyledger.llm.queries import language_model_scores
 from tests.exports import read_export
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
@@ -54,6 +55,40 @@ def test_every_place_is_in_one_batch(count, batches):
     assert all(np.array_equal(rows, [own, -own]) for own, rows in dealt)
 
 
+def test_counting_ahead_and_updating_late_change_no_weight():
+    symbols, offsets = np.random.default_rng(1).integers(1, SYMBOLS + WIDTH, 40_000), np.array([0, 1, 3, 40_000])
+    model = MaxEnt.untrained(np.bincount(symbols).astype(float), 1000, parents=[0])
+    plain, random = model.copy(), np.random.default_rng(0)
+    model.learn(symbols, offsets, np.random.default_rng(0))
+
+    for _, *level in plain._levels(symbols, offsets, None):
+        for batch in _interleaved_batches(*level):
+            priors, rows, choices = plain._choices(*batch)
+            sums = np.tri(WIDTH, dtype=np.float32) @ plain._odds(priors, rows).T
+            drawn = (sums < random.random(len(choices), np.float32) * sums[-1]).sum(axis=0)
+            np.add.at(plain.visits, rows, 1)
+            steps = 1 / np.sqrt(plain.visits[rows] + 100, dtype=np.float32)
+            np.add.at(plain.weights, (rows, choices), steps)
+            np.add.at(plain.weights, (rows, drawn), -steps)
+    assert np.array_equal(model.weights, plain.weights) and np.array_equal(model.visits, plain.visits)
+
+
+def test_the_rows_of_weights_are_never_listed_for_all_symbols_at_once():
+    random, model = np.random.default_rng(0), MaxEnt.untrained(np.ones(SYMBOLS), 1024)
+    symbols, offsets = random.integers(SYMBOLS, size=200_000), np.array([0, 200_000])
+
+    def bytes_per_symbol(method, *arguments) -> float:
+        tracemalloc.start()
+        try:
+            method(symbols, offsets, *arguments)
+            return tracemalloc.get_traced_memory()[1] / len(symbols)
+        finally:
+            tracemalloc.stop()
+
+    assert bytes_per_symbol(model.learn, random) < 145
+    assert bytes_per_symbol(model.log10_probabilities) < 110
+
+
 @pytest.mark.parametrize("lexicon_size", [0, 20, 100_000])
 def test_counts_are_exact_however_few_fit_the_lexicon(spark, lexicon_size):
     training = [*ODD_TEXTS, *[prose(seed, 200) for seed in (1, 1, 2, 3)]]
